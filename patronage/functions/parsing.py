@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 # A decimal numeral. Its groups are the digits before the point, the digits after it and the exponent.
 _NUMERAL = r"\A *+[+-]?+(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?+[0-9]++))?+ *+\z"
-_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-_DATE_AND_OPTIONAL_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_INTEGER = r"\A *[+-]?[0-9]+ *\z"
+# Nearly all exported numbers look like this. The cast alone judges them rightly, and short ones cannot overflow.
+_PLAIN_DIGITS = r"\A[0-9.-]+\z"
+_MAX_PLAIN_LENGTH = 300
+_DATE_AND_OPTIONAL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def finite(number: Column) -> Column:
@@ -22,8 +25,10 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal numeral as a double. A sign, an exponent and outer spaces are allowed."""
+    number = text.try_cast("double")
+    is_plain = text.rlike(_PLAIN_DIGITS) & (F.octet_length(text) <= _MAX_PLAIN_LENGTH)
     # Adding zero turns -0.0 into 0.0, so that equal numbers are also equal as keys of streaming state.
-    return F.when(text.rlike(_NUMERAL), finite(text.try_cast("double")) + 0.0)
+    return F.when(is_plain, number).when(text.rlike(_NUMERAL), finite(number)) + 0.0
 
 
 def parse_integer(text: Column) -> Column:

@@ -8,6 +8,7 @@ WHITE_SPACE = (
     " \t\n\x0b\x0c\r\x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
+_ALREADY_TITLE_CASE = r"\A\P{L}*+(?:\p{Lu}\p{Ll}*+(?:\P{L}++|\z))*+\z"
 
 
 def trim(text: Column) -> Column:
@@ -18,7 +19,8 @@ def trim(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalize each run of letters: ``multi-year`` becomes ``Multi-Year``, where ``initcap`` gives ``Multi-year``."""
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}++|\P{L}++"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.when(run.rlike(r"\A\p{L}"), _capitalize(run)).otherwise(run)), "")
+    capitalized = F.transform(runs, lambda run: F.when(run.rlike(r"\A\p{L}"), _capitalize(run)).otherwise(run))
+    return F.when(text.rlike(_ALREADY_TITLE_CASE), text).otherwise(F.array_join(capitalized, ""))
 
 
 def _capitalize(word: Column) -> Column:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.joins import lookup_join
 from patronage.sources.workspace import materialize
 
 
@@ -41,4 +42,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if mentions.agg((F.sum("as_node") + F.max("as_root")).alias("roles")).where("roles > 1").isEmpty():
             return links
         onward = links.groupBy("node").agg(F.min("root")).toDF("root", "next_root")
-        edges = links.join(onward, "root", "left").select("node", F.coalesce("next_root", "root").alias("root"))
+        edges = lookup_join(links, onward, "root", "left").select("node", F.coalesce("next_root", "root").alias("root"))

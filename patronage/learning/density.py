@@ -5,6 +5,8 @@ grid cells so small that a cell's points are all neighbours (Gan and Tao, 2015),
 Their number depends on the volume that the data fill, not on the number of rows.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,13 +15,14 @@ from pyspark.sql import functions as F
 from patronage.functions.vectors import distance, norm, to_matrix
 from patronage.learning import kdtree
 from patronage.learning.components import connected_components, unite
-from patronage.learning.neighbours import Regions, search, with_search_radius, without_surplus_copies
-from patronage.operators.keys import lookup_join
+from patronage.learning.distances import MARGIN, lengths
+from patronage.learning.neighbours import search, with_search_radius, without_surplus_copies
+from patronage.learning.regions import Regions
+from patronage.operators.joins import lookup_join, small_lookup_join
 from patronage.sources.workspace import materialize
 
 NOISE = -1
 
-_MARGIN = 1e-9
 _CELLS_PER_LEAF = 128
 _EDGES_PER_MERGE = 200_000
 _POINTS_PER_CHUNK = 2_000
@@ -47,21 +50,22 @@ def density_clusters(df: DataFrame, key: str, radius: float = 0.5, min_points: i
     )
     labelled = materialize(lookup_join(rows, labels, "features").select(F.col("id").alias(key), "role", "cluster"))
     sizes = labelled.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    return lookup_join(labelled, sizes, "cluster").select(key, "role", "cluster", "cluster_size")
+    return small_lookup_join(labelled, sizes, "cluster").select(key, "role", "cluster", "cluster_size")
 
 
 def _sparse_points(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     """The distinct points that are not core, each with its complete, short list of neighbours."""
     regions = Regions.fit(points)
-    undecided = with_search_radius(points, regions, min_points).where((F.col("copy_no") == 1) & (F.col("radius") > radius))
+    undecided = with_search_radius(points, regions, min_points).where("copy_no = 1").where(F.col("radius") > radius)
     found = search(points, regions, undecided.withColumn("radius", F.lit(float(radius))), min_points)
     return found.where(F.size("nearest") < min_points)
 
 
 def _label_core(core: DataFrame, radius: float) -> DataFrame:
     """The distinct core points as ``id``, ``features`` and ``cluster``."""
-    side = radius * (1 - _MARGIN) / F.sqrt(F.size("features"))
-    members = materialize(core.select("id", "features", F.transform("features", lambda x: F.floor(x / side)).alias("cell")))
+    side = radius * (1 - MARGIN) / F.sqrt(F.size("features"))
+    cell = F.transform("features", lambda x: F.floor(x / side))
+    members = materialize(core.select("id", "features", cell.alias("cell")))
     first = members.first()
     if first is None:
         return members.select("id", "features", F.col("id").alias("cluster"))
@@ -80,7 +84,8 @@ def _label_core(core: DataFrame, radius: float) -> DataFrame:
     links = materialize(_cell_links(cells, radius))
     confirmed = _touching(links.where("NOT sure"), cells, members, radius)
     roots = connected_components(links.where("sure").select("a", "b").unionByName(confirmed))
-    clusters = cells.join(roots, F.col("id") == F.col("node"), "left").select("cell", F.coalesce("root", "id").alias("cluster"))
+    rooted = cells.join(roots, F.col("id") == F.col("node"), "left")
+    clusters = rooted.select("cell", F.coalesce("root", "id").alias("cluster"))
     return lookup_join(members, clusters, "cell").select("id", "features", "cluster")
 
 
@@ -101,12 +106,12 @@ def _cell_links(cells: DataFrame, radius: float) -> DataFrame:
 
         # Of two cells that are not yet connected, at least one lies outside the largest component.
         strays = np.flatnonzero(roots != np.bincount(roots).argmax())
-        reaches = (radius + spread[strays] + spread.max()) * (1 + _MARGIN)
+        reaches = (radius + spread[strays] + spread.max()) * (1 + MARGIN)
         for stray, b, _ in kdtree.pairs_within(tree, centres, centres[strays], reaches):
             apart = roots[strays[stray]] != roots[b]
             a, b = strays[stray[apart]], b[apart]
             gaps = np.maximum(np.maximum(low[a] - high[b], low[b] - high[a]), 0)
-            close = kdtree.lengths(gaps) <= radius * (1 + _MARGIN)
+            close = lengths(gaps) <= radius * (1 + MARGIN)
             pairs.append((a[close], b[close]))
         a, b = (ids[np.concatenate(end)] for end in zip(*pairs))
         return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b), "sure": np.arange(len(a)) < len(joined)})
@@ -118,7 +123,7 @@ def _cell_links(cells: DataFrame, radius: float) -> DataFrame:
     return regions.grouped(boxes, visited).applyInArrow(link, "a bigint, b bigint, sure boolean").distinct()
 
 
-def _connect(pairs, nodes: int) -> np.ndarray:
+def _connect(pairs: Iterable[kdtree.Pairs], nodes: int) -> np.ndarray:
     """Each node's component. Once a dense area is connected, its further edges are dropped as they come."""
     roots, edges, pending = np.arange(nodes), [np.empty((2, 0), int)], 0
     for left, right, _ in pairs:
@@ -134,9 +139,9 @@ def _touching(pairs: DataFrame, cells: DataFrame, members: DataFrame, radius: fl
 
     Only points within reach of the other cell's box take part, in chunks, so that no task gets all of a crowded cell.
     """
+    extent = F.struct("cell", "low", "high", F.ceil(F.col("points") / _POINTS_PER_CHUNK).alias("chunks"))
     for end in "ab":
-        chunks = F.ceil(F.col("points") / _POINTS_PER_CHUNK).alias("chunks")
-        pairs = pairs.join(cells.select(F.col("id").alias(end), F.struct("cell", "low", "high", chunks).alias(f"{end}_box")), end)
+        pairs = pairs.join(cells.select(F.col("id").alias(end), extent.alias(f"{end}_box")), end)
 
     def facing(own: str, other: str) -> DataFrame:
         box = F.col(f"{other}_box")
@@ -146,7 +151,7 @@ def _touching(pairs: DataFrame, cells: DataFrame, members: DataFrame, radius: fl
 
         return (
             members.join(pairs, F.col("cell") == F.col(f"{own}_box.cell"))
-            .where(norm(F.transform("features", gap)) <= radius * (1 + _MARGIN))
+            .where(norm(F.transform("features", gap)) <= radius * (1 + MARGIN))
             .select(
                 "a",
                 "b",
@@ -159,4 +164,5 @@ def _touching(pairs: DataFrame, cells: DataFrame, members: DataFrame, radius: fl
     keys = ["a", "b", "a_chunk", "b_chunk"]
     left, right = facing("a", "b").alias("left"), facing("b", "a").alias("right")
     same_chunks = [F.col(f"left.{name}") == F.col(f"right.{name}") for name in keys]
-    return left.join(right, [*same_chunks, distance("a_point", "b_point") <= radius], "left_semi").select("a", "b").distinct()
+    touching = left.join(right, [*same_chunks, distance("a_point", "b_point") <= radius], "left_semi")
+    return touching.select("a", "b").distinct()

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from patronage.functions.draws import SEED
-from patronage.learning.kmeans import describe_clusters, fit_centres, nearest_centre
+from patronage.learning.kmeans import describe_clusters, fit_centres, nearest_cluster
 from patronage.sources.workspace import small_table
 
 LEAVES = 200
@@ -20,13 +20,13 @@ def ward_tree(points: DataFrame, leaves: int = LEAVES, seed: int = SEED) -> Data
     """One row per node: first the leaves, then each merge of the two closest unmerged nodes."""
     nodes = []
     if len(centres := fit_centres(points, leaves, seed, _LEAF_ITERATIONS)):
-        clusters = describe_clusters(points, nearest_centre(centres))
+        clusters = describe_clusters(points, nearest_cluster(centres))
         nodes = _merge_all(clusters.sizes, clusters.means)
     return small_table(points.sparkSession, nodes, _SCHEMA)
 
 
 def _merge_all(sizes: np.ndarray, centres: np.ndarray) -> list[tuple]:
-    nodes = [(no, None, None, None, int(size), centre.tolist()) for no, (size, centre) in enumerate(zip(sizes, centres))]
+    nodes = [(no, None, None, None, *leaf) for no, leaf in enumerate(zip(sizes.tolist(), centres.tolist()))]
     unmerged, sizes, height = np.arange(len(sizes)), sizes.astype(float), 0.0
     while len(unmerged) > 1:
         weights = 2 * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)

@@ -3,6 +3,7 @@
 MLlib does the fitting. This module adds what it lacks: starting from given centres, and never leaving a cluster empty.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from patronage.functions.draws import SEED
 from patronage.functions.vectors import distance, to_matrix
-from patronage.sources.workspace import collect_at_most
+from patronage.session import concurrent_map
+from patronage.sources.workspace import collect_at_most, materialize
 
 MAX_ITERATIONS = 100
+# A fit ends once no centre moves farther than this, in standard deviations.
+_TOLERANCE = 1e-3
 _MAX_COLLECTED_COORDINATES = 1_000_000
 # Up to this many coordinates in all, distances are generated code; larger sets of centres go to numpy.
 _MAX_INLINE_COORDINATES = 64
@@ -54,23 +58,33 @@ def describe_clusters(points: DataFrame, cluster: Column) -> Clusters:
 
 
 def nearest_centre(centres: np.ndarray) -> Column:
-    """The number of the centre nearest to the row's ``features``; the smallest on ties."""
+    """The ``squared_distance`` from the row's ``features`` to the nearest centre, and its number as ``cluster``.
+
+    The smallest number wins ties.
+    """
     if centres.size <= _MAX_INLINE_COORDINATES:
-        squared = ", ".join(
+        squares = (
             " + ".join(f"pow(get(features, {axis}) - {x!r}D, 2)" for axis, x in enumerate(centre))
             for centre in centres.tolist()
         )
-        return F.expr(f"int(array_position(array({squared}), array_min(array({squared}))) - 1)")
+        options = (f"struct({square} AS squared_distance, {no} AS cluster)" for no, square in enumerate(squares))
+        return F.array_min(F.array(*map(F.expr, options)))
 
-    @F.arrow_udf("int")
+    @F.arrow_udf("squared_distance double, cluster int")
     def nearest(features: pa.Array) -> pa.Array:
         axes = np.ascontiguousarray(to_matrix(features).T)
-        squared = [np.square(axes - centre[:, None]).sum(axis=0) for centre in centres]
-        return pa.array(np.argmin(squared, axis=0).astype(np.int32))
+        squared = np.array([sum((axis - x) ** 2 for axis, x in zip(axes, centre)) for centre in centres])
+        fields = {"squared_distance": squared.min(axis=0), "cluster": squared.argmin(axis=0).astype(np.int32)}
+        return pa.record_batch(fields).to_struct_array()
 
     return nearest("features")
 
 
+def nearest_cluster(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to the row's ``features``; the smallest on ties."""
+    return nearest_centre(centres)["cluster"]
+
+
 def distance_to_centre(cluster: Column, centres: np.ndarray, labels: Sequence[int] | None = None) -> Column:
     """The distance from the row's ``features`` to its cluster's centre. Centres are numbered from 0 unless labelled."""
     entries = ", ".join(
@@ -92,21 +106,34 @@ def distinct_points(points: DataFrame, limit: int) -> np.ndarray | None:
 
 def fit_centres(points: DataFrame, k: int, seed: int = SEED, iterations: int = MAX_ITERATIONS) -> np.ndarray:
     """``k`` centres, each nearest to at least one point; fewer only if there are fewer distinct points."""
-    if (few := distinct_points(points, k)) is not None:
-        return few
-    vectors = points.select(array_to_vector("features").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=iterations, tol=1e-3).fit(vectors)
-    centres = np.array(model.clusterCenters())
-    if len(centres) == k and all(model.summary.clusterSizes):
-        return centres
-    return refine_centres(points, _replace_unused(points, centres, k), iterations, keep_all_used=True)
+    few = distinct_points(points, k)
+    return fit_several(points, [k], seed, iterations)[0] if few is None else few
+
+
+def fit_several(
+    points: DataFrame, counts: Sequence[int], seed: int = SEED, iterations: int = MAX_ITERATIONS
+) -> list[np.ndarray]:
+    """The centres for each number of clusters, fitted side by side. There must be more distinct points than that."""
+    vectors = materialize(points.select(array_to_vector("features").alias("features")))
+
+    def fit(k: int) -> np.ndarray:
+        return np.array(KMeans(k=k, seed=seed, maxIter=iterations, tol=_TOLERANCE).fit(vectors).clusterCenters())
+
+    fitted = list(concurrent_map(points.sparkSession, fit, counts).values())
+    assignments = points.select(F.array(*map(nearest_cluster, fitted)).alias("clusters"))
+    used = Counter(fit_no for fit_no, _ in assignments.select(F.posexplode("clusters")).distinct().collect())
+    for fit_no, k in enumerate(counts):
+        if used[fit_no] < k:
+            completed = _replace_unused(points, fitted[fit_no], k)
+            fitted[fit_no] = refine_centres(points, completed, iterations, keep_all_used=True)
+    return fitted
 
 
 def _replace_unused(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
     """Make up ``k`` used centres by moving the missing ones onto the points that are served worst."""
-    while len(used := describe_clusters(points, nearest_centre(centres)).labels) < k:
+    while len(used := describe_clusters(points, nearest_cluster(centres)).labels) < k:
         centres = centres[used]
-        remoteness = distance_to_centre(nearest_centre(centres), centres)
+        remoteness = nearest_centre(centres)["squared_distance"]
         candidates = points.select("features").distinct().withColumn("remoteness", remoteness).where("remoteness > 0")
         if not (farthest := candidates.orderBy(F.desc("remoteness"), "features").take(k - len(used))):
             break
@@ -120,7 +147,7 @@ def refine_centres(points: DataFrame, centres: np.ndarray, iterations: int, keep
     A centre without points stays where it is, unless all are to be kept in use.
     """
     for _ in range(iterations):
-        clusters = describe_clusters(points, nearest_centre(centres))
+        clusters = describe_clusters(points, nearest_cluster(centres))
         moved = centres.copy()
         moved[clusters.labels] = clusters.means
         if np.array_equal(moved, centres):
@@ -133,6 +160,6 @@ def with_clusters(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each point's nearest centre as ``cluster``, and its ``distance`` to the mean of that cluster's points."""
     if not len(centres):
         return points.limit(0).selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
-    assigned = points.withColumn("cluster", nearest_centre(centres))
+    assigned = points.withColumn("cluster", nearest_cluster(centres))
     clusters = describe_clusters(assigned, F.col("cluster"))
     return assigned.withColumn("distance", distance_to_centre(F.col("cluster"), clusters.means, clusters.labels))

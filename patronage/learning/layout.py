@@ -1,4 +1,4 @@
-"""Laying rows out for iterative learning."""
+"""Laying rows out for work that costs far more per row than the rows' bytes suggest."""
 
 import math
 
@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 
 from patronage.sources.workspace import materialize
 
-_MIN_ROWS_PER_TASK = 4_000
+# Starting a task takes about as long as one pass of a learner over this many rows.
+_ROWS_WORTH_A_TASK = 2_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
-def task_count(df: DataFrame, rows: int, min_rows_per_task: int = _MIN_ROWS_PER_TASK) -> int:
-    """Enough tasks to use all cores and keep each task small, but no more than the rows can keep busy."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, rows // min_rows_per_task), math.ceil(rows / _MAX_ROWS_PER_TASK))
+def task_count(rows: int, rows_worth_a_task: int = _ROWS_WORTH_A_TASK, max_rows: int = _MAX_ROWS_PER_TASK) -> int:
+    """The number of tasks that balances the cost of starting them against the rows that each has to work through.
+
+    It ignores the size of the cluster on purpose: a seeded result must not change when executors come and go.
+    """
+    balanced = math.sqrt(max(rows / rows_worth_a_task, 1))
+    return max(2 ** math.floor(math.log2(balanced)), math.ceil(rows / max_rows))
 
 
 def lay_out(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
@@ -22,5 +26,11 @@ def lay_out(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
     MLlib seeds its samples by partition and position, so this is what makes a seeded fit repeatable. ``rows``, even
     if approximate, saves counting.
     """
-    tasks = task_count(df, df.count() if rows is None else rows)
+    tasks = task_count(df.count() if rows is None else rows)
     return materialize(df.repartition(tasks, *keys).sortWithinPartitions(*keys))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread the rows over all cores for one costly pass. The table is scanned twice."""
+    rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(task_count(rows), min(cores, rows // _ROWS_WORTH_A_TASK)), key)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.draws import SEED
-from patronage.learning.kmeans import Clusters, describe_clusters, distinct_points, fit_centres, nearest_centre
-from patronage.learning.validity import mean_silhouette
-from patronage.session import concurrent_map
+from patronage.learning.kmeans import distinct_points, fit_several, nearest_centre
+from patronage.learning.validity import mean_silhouettes
+from patronage.session import concurrently
+from patronage.sources.workspace import materialize
 
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
 
@@ -20,28 +21,27 @@ class Candidate(NamedTuple):
 
     k: int
     centres: np.ndarray
-    clusters: Clusters
+    inertia: float
     silhouette: float
 
-    @property
-    def inertia(self) -> float:
-        return self.clusters.inertia(self.centres)
-
 
 def try_cluster_counts(
     points: DataFrame, key: str, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED
 ) -> list[Candidate]:
-    """Fit and rate, side by side, each k that is below the number of distinct points."""
-
-    def candidate(k: int) -> Candidate:
-        centres = fit_centres(points, k, seed)
-        assigned = points.withColumn("cluster", nearest_centre(centres))
-        clusters = describe_clusters(assigned, F.col("cluster"))
-        return Candidate(k, centres, clusters, mean_silhouette(assigned, key, clusters, seed))
-
+    """Fit each k that is below the number of distinct points, and rate all of them in the same scans."""
     few = distinct_points(points, max(counts))
     possible = [k for k in counts if few is None or k < len(few)]
-    return list(concurrent_map(points.sparkSession, candidate, possible).values())
+    if not possible:
+        return []
+    fitted = fit_several(points, possible, seed)
+    assigned = materialize(points.select(key, "features", F.array(*map(nearest_centre, fitted)).alias("nearest")))
+    squares = [F.sum(F.get("nearest", no)["squared_distance"]) for no in range(len(fitted))]
+    inertias, silhouettes = concurrently(
+        points.sparkSession,
+        lambda: assigned.agg(*squares).first(),
+        lambda: mean_silhouettes(assigned.withColumn("clusters", F.col("nearest.cluster")), key, seed),
+    )
+    return list(map(Candidate, possible, fitted, inertias, silhouettes))
 
 
 def best_candidate(candidates: Sequence[Candidate]) -> Candidate | None:

@@ -1,28 +1,30 @@
 """How well clusters separate: silhouettes and the Davies-Bouldin and Calinski-Harabasz indices.
 
-Points have a unique key, ``features`` and a non-null ``cluster``. Distances are Euclidean and not squared, which rules
-out MLlib's evaluator.
+Distances are Euclidean and not squared, which rules out MLlib's evaluator. The exact mean silhouette would need the
+distance of every pair of points. Instead random *probes* are scored exactly against every point of the table.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.draws import SEED, random_fraction
 from patronage.functions.labels import map_labels
 from patronage.functions.vectors import to_matrix
-from patronage.learning.kdtree import lengths, rough_squared_distances
+from patronage.learning.distances import lengths, rough_squared_distances_to
 from patronage.learning.kmeans import Clusters, distance_to_centre
 
 # Scores lie between -1 and 1, so the mean of this many has a standard error below 0.023, and typically near 0.005.
 PROBES = 2_000
 _CLUSTERS_PER_SCAN = 10
-_DISTANCES_PER_BLOCK = 200_000
+_DISTANCES_PER_BLOCK = 130_000
 
 
 class ValidityIndices(NamedTuple):
@@ -35,7 +37,10 @@ class ValidityIndices(NamedTuple):
 
 
 def validity_indices(points: DataFrame, clusters: Clusters) -> ValidityIndices:
-    """The exact Davies-Bouldin index (lower is better) and Calinski-Harabasz index (higher is better)."""
+    """The exact Davies-Bouldin index (lower is better) and Calinski-Harabasz index (higher is better).
+
+    ``points`` has ``features`` and a non-null ``cluster``, which ``clusters`` describes.
+    """
     n, k = int(clusters.sizes.sum()), len(clusters.labels)
     if not 1 < k < n:
         return ValidityIndices(n, k)
@@ -52,25 +57,19 @@ def validity_indices(points: DataFrame, clusters: Clusters) -> ValidityIndices:
     return ValidityIndices(n, k, float(np.mean(worst_overlaps)), float(variance_ratio))
 
 
-def cluster_silhouettes(
-    points: DataFrame, key: str, clusters: Clusters, probes: Mapping[int, float] | None = None, seed: int = SEED
-) -> dict[int, float | None]:
-    """Each cluster's mean silhouette; ``None`` with fewer than two clusters.
+def cluster_silhouettes(points: DataFrame, key: str, clusters: Clusters, seed: int = SEED) -> dict[int, float | None]:
+    """Each cluster's mean silhouette, from about ``PROBES`` of its points or all; ``None`` for a lone cluster.
 
-    The exact mean needs the distance of every pair. Instead about ``PROBES`` random points of each cluster, or all of a
-    smaller one, are scored exactly against every point of the table. ``probes`` sets other numbers per cluster.
+    ``points`` has a unique key, ``features`` and a non-null ``cluster``, which ``clusters`` describes.
     """
     sizes = dict(zip(clusters.labels, clusters.sizes.tolist()))
     if len(sizes) < 2:
         return dict.fromkeys(sizes)
-    silhouettes = {}
+    listed, silhouettes = points.withColumn("clusters", F.array("cluster")), {}
     for labels in batched(sizes, _CLUSTERS_PER_SCAN):
-        shares = {label: (probes[label] if probes else PROBES) / sizes[label] for label in labels}
-        drawn = points.where(random_fraction(key, "silhouette", seed) < map_labels(F.col("cluster"), shares, 0.0))
-        sample = drawn.select(key, "cluster", "features").toArrow().sort_by(key)
-        own = np.searchsorted(clusters.labels, sample["cluster"].to_numpy())
-        scores = _scores(points, to_matrix(sample["features"]), own, clusters)
-        silhouettes |= {label: float(scores[own == clusters.labels.index(label)].mean()) for label in labels}
+        share = map_labels(F.col("cluster"), {label: PROBES / sizes[label] for label in labels}, 0.0)
+        scores = _probe_scores(listed, random_fraction(key, "silhouette", seed) < share)
+        silhouettes.update(scores.groupBy("own").agg(F.avg("score")).collect())
     return silhouettes
 
 
@@ -81,49 +80,63 @@ def overall_silhouette(silhouettes: Mapping[int, float | None], clusters: Cluste
     return float(np.average([silhouettes[label] for label in clusters.labels], weights=clusters.sizes))
 
 
-def mean_silhouette(points: DataFrame, key: str, clusters: Clusters, seed: int = SEED) -> float | None:
-    """The mean silhouette of all points alone, for which one set of probes can be shared out among the clusters."""
-    shares = np.maximum(clusters.sizes / clusters.sizes.sum(), 0.05)
-    probes = dict(zip(clusters.labels, (shares * PROBES).tolist()))
-    return overall_silhouette(cluster_silhouettes(points, key, clusters, probes, seed), clusters)
-
-
-def _scores(points: DataFrame, probes: np.ndarray, own: np.ndarray, clusters: Clusters) -> np.ndarray:
-    """The exact silhouette of each probe, whose cluster is given by its index in ``clusters``."""
-    shared = points.sparkSession.sparkContext.broadcast(probes)
-    index_of = {label: index for index, label in enumerate(clusters.labels)}
-    sizes = clusters.sizes
-
-    def mean_distance_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per task, cluster and probe: this task's part of the mean distance from the probe to the cluster."""
-        sums, step = {}, max(16, _DISTANCES_PER_BLOCK // len(own))
-        for batch in batches:
-            labels, matrix = batch["cluster"].to_numpy(), to_matrix(batch["features"])
-            for label in np.unique(labels).tolist():
-                members = matrix[labels == label]
-                for start in range(0, len(members), step):
-                    squared = rough_squared_distances(members[start : start + step], shared.value)
-                    sums[label] = sums.get(label, 0) + np.sqrt(np.maximum(squared, 0, out=squared), out=squared).sum(axis=0)
-        for label, total in sums.items():
-            is_own = own == index_of[label]
-            yield pa.record_batch(
-                {
-                    "probe": np.arange(len(own)),
-                    "cluster": np.full(len(own), label),
-                    "is_own": is_own,
-                    "part": total / np.maximum(sizes[index_of[label]] - is_own, 1),
-                }
-            )
-
-    scored = (
-        points.select("cluster", "features")
-        .mapInArrow(mean_distance_parts, "probe bigint, cluster bigint, is_own boolean, part double")
-        .groupBy("probe", "cluster", "is_own")
-        .agg(F.sum("part").alias("mean"))
-        .groupBy("probe")
-        .agg(F.expr("min(mean) FILTER (WHERE is_own) AS a"), F.expr("min(mean) FILTER (WHERE NOT is_own) AS b"))
-        .selectExpr("probe", "coalesce(try_divide(b - a, greatest(a, b)), 0) AS score")
+def mean_silhouettes(points: DataFrame, key: str, seed: int = SEED) -> list[float]:
+    """The mean silhouettes of several clusterings of the same points, at the cost of one.
+
+    ``points`` has a unique key, ``features``, and ``clusters``, which lists its cluster in each clustering.
+    """
+    scores = _probe_scores(points, random_fraction(key, "silhouette", seed) * points.count() < PROBES)
+    return [mean for _, mean in sorted(scores.groupBy("clustering").agg(F.avg("score")).collect())]
+
+
+def _probe_scores(points: DataFrame, is_probe: Column) -> DataFrame:
+    """Per ``clustering`` and probe: the probe's ``own`` cluster and its exact silhouette ``score``."""
+    probes = points.where(is_probe).select("features", "clusters").toArrow()
+    per_task = points.select("features", "clusters").mapInArrow(
+        partial(_distance_sums, probes=to_matrix(probes["features"]), own=to_matrix(probes["clusters"])),
+        "clustering bigint, probe bigint, own bigint, cluster bigint, points bigint, distances double",
+    )
+    # The only point of a cluster has no mean distance to the others, and so scores 0.
+    return (
+        per_task.groupBy("clustering", "probe", "own", "cluster")
+        .agg(F.expr("try_divide(sum(distances), sum(points) - int(cluster = own)) AS mean"))
+        .groupBy("clustering", "probe", "own")
+        .agg(
+            F.expr("min(mean) FILTER (WHERE cluster = own) AS a"),
+            F.expr("min(mean) FILTER (WHERE cluster != own) AS b"),
+        )
+        .selectExpr("clustering", "own", "coalesce(try_divide(b - a, greatest(a, b)), 0) AS score")
     )
-    scores = scored.toArrow().sort_by("probe")["score"].to_numpy()
-    shared.unpersist()
-    return np.where(sizes[own] > 1, scores, 0.0)
+
+
+def _distance_sums(batches: Iterator[pa.RecordBatch], probes: np.ndarray, own: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per probe and cluster: the number of the cluster's ``points`` in this task, and their summed ``distances``."""
+    squared_distances, step = rough_squared_distances_to(probes), max(16, _DISTANCES_PER_BLOCK // len(probes))
+
+    def summed(members: np.ndarray) -> np.ndarray:
+        blocks = (squared_distances(members[start : start + step]) for start in range(0, len(members), step))
+        return sum(np.sqrt(block.clip(0, np.inf, out=block), out=block).sum(axis=0) for block in blocks)
+
+    sizes, sums = Counter(), defaultdict(float)
+    for batch in batches:
+        matrix = to_matrix(batch["features"])
+        # Points that share a cluster in every clustering are measured once for all of them.
+        kinds, kind_of = np.unique(to_matrix(batch["clusters"]), axis=0, return_inverse=True)
+        for kind, clusters in enumerate(kinds.tolist()):
+            members = matrix[kind_of == kind]
+            distances = summed(members)
+            for group in enumerate(clusters):
+                sizes[group] += len(members)
+                sums[group] += distances
+
+    for (clustering, cluster), distances in sums.items():
+        yield pa.record_batch(
+            {
+                "clustering": np.full(len(probes), clustering),
+                "probe": np.arange(len(probes)),
+                "own": own[:, clustering].astype(np.int64),
+                "cluster": np.full(len(probes), cluster),
+                "points": np.full(len(probes), sizes[clustering, cluster]),
+                "distances": distances,
+            }
+        )

@@ -1,108 +1,75 @@
-"""Bootstrap intervals for group sums, in one scan and without shuffling rows.
+"""Bootstrap intervals for group sums, at little more than the cost of the sums themselves.
 
-This is the Poisson bootstrap (Hanley and MacGibbon, 2006): in each resample every row counts a Poisson(1) number of
-times, and the resample's sum is the group's size times its weighted mean. Weights are hashed from the row's key, so
-they do not depend on partitioning, and one row's weights serve all the dimensions.
+Resampling rows would multiply the work by the number of resamples. Instead each group's rows are dealt at random into
+a fixed number of buckets, and the buckets are resampled (Chamandy, Muralidharan, Najmi and Naidu, 2012). Every row
+takes part, the variance of the sum is preserved, and in a small group nearly every row is a bucket of its own.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.draws import SEED, random_bits
-from patronage.functions.vectors import from_matrix
 from patronage.operators.keys import drop_incomplete
-from patronage.operators.profiling import stack_dimensions
 
-_DRAWS_PER_HASH = 4
-_DRAW_VALUES = 1 << 16
-_ROWS_PER_BLOCK = 256
+# With this many buckets an interval's width is within about 1% of what resampling the rows would give.
+BUCKETS = 4_096
 
 
-def _poisson_table() -> np.ndarray:
-    """The Poisson(1) count for each value of a uniform 16-bit draw."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    return np.searchsorted(cumulative, (np.arange(_DRAW_VALUES) + 0.5) / _DRAW_VALUES).astype(np.uint8)
+def _mean_bounds(buckets: Column, confidence: float, resamples: int, seed: int) -> Column:
+    """The lower and upper percentile of the mean value, over resamples of a list of buckets."""
 
+    def bounds(rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        random = np.random.default_rng(seed)
+        draws = (random.integers(len(rows), size=len(rows)) for _ in range(resamples))
+        means = [totals[drawn].sum() / rows[drawn].sum() for drawn in draws]
+        return np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2])
 
-def _draws(seeds: np.ndarray, count: int) -> np.ndarray:
-    """``count`` uniform 16-bit draws for each seed, by the SplitMix64 generator (Steele, Lea and Flood, 2014)."""
-    steps = np.arange(1, math.ceil(count / _DRAWS_PER_HASH) + 1, dtype=np.uint64)
-    state = seeds.view(np.uint64)[:, None] + steps * 0x9E3779B97F4A7C15
-    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
-    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
-    return (state ^ (state >> 31)).view(np.uint16)[:, :count]
+    @F.arrow_udf("array<double>")
+    def resample(groups: pa.Array) -> pa.Array:
+        fields = ((group.values.field(name).to_numpy() for name in ("rows", "total")) for group in groups)
+        return pa.array([bounds(*group) for group in fields], pa.list_(pa.float64()))
 
-
-def _resample(batches: Iterator[pa.RecordBatch], dimensions: Sequence[str], resamples: int) -> Iterator[pa.RecordBatch]:
-    """Per batch and group: each resample's total weight and weighted sum."""
-    poisson = _poisson_table()
-    for batch in batches:
-        seeds, values = batch["_seed"].to_numpy(), batch["_value"].to_numpy()
-        labels, groups = [], []
-        for name in dimensions:
-            encoded = batch[name].dictionary_encode(null_encoding="encode")
-            groups.append(encoded.indices.to_numpy() + len(labels))
-            labels += [(name, value) for value in encoded.dictionary.to_pylist()]
-        groups = np.array(groups)
-
-        weights, sums = np.zeros((2, len(labels), resamples))
-        for start in range(0, len(values), _ROWS_PER_BLOCK):
-            block = slice(start, start + _ROWS_PER_BLOCK)
-            counts = poisson.take(_draws(seeds[block], resamples)).astype(float)
-            met = np.unique(groups[:, block])
-            membership = (groups[:, block] == met[:, None, None]).any(axis=1).astype(float)
-            weights[met] += membership @ counts
-            sums[met] += (membership * values[block]) @ counts
-
-        names, texts = (pa.array(part, pa.string()) for part in zip(*labels))
-        yield pa.record_batch(
-            {"dimension": names, "dimension_value": texts, "weight": from_matrix(weights), "sum": from_matrix(sums)}
-        )
+    return resample(buckets)
 
 
 def sum_intervals(
     df: DataFrame,
     key: str,
     value: str,
-    dimensions: Sequence[str],
+    by: Sequence[str],
     confidence: float = 0.95,
-    resamples: int = 1000,
+    resamples: int = 1_000,
     seed: int = SEED,
 ) -> DataFrame:
-    """Per dimension and non-null value of it: ``row_count``, ``total`` and the interval from ``lower`` to ``upper``."""
-    group = ["dimension", "dimension_value"]
-    rows = drop_incomplete(df, [value])
-    partial_sums = rows.select(
-        random_bits(key, "bootstrap", seed).alias("_seed"),
-        F.col(value).cast("double").alias("_value"),
-        *(F.col(name).cast("string") for name in dimensions),
-    ).mapInArrow(
-        partial(_resample, dimensions=dimensions, resamples=resamples),
-        "dimension string, dimension_value string, weight array<double>, sum array<double>",
-    )
-    tail = (1 - confidence) / 2
-    mean_bounds = (
-        partial_sums.select(*group, "weight", F.posexplode("sum").alias("resample", "sum"))
-        .groupBy(*group, "resample")
-        .agg(F.try_divide(F.sum("sum"), F.sum(F.get("weight", "resample"))).alias("mean"))
-        .groupBy(*group)
-        .agg(F.percentile("mean", [tail, 1 - tail]).alias("means"))
-    )
-    observed = (
-        stack_dimensions(rows, dimensions, [value])
-        .groupBy(*group)
+    """Per group: the ``row_count`` and ``total`` of its non-null values, and the interval from ``lower`` to ``upper``.
+
+    ``key`` identifies a row within its group and decides its bucket, so partitioning has no say in the result.
+    """
+    buckets = (
+        drop_incomplete(df, [value])
+        .groupBy(*by, F.pmod(random_bits(key, "bootstrap", seed), BUCKETS).alias("bucket"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.sum(value).alias("total"),
+            F.count("*").alias("rows"),
+            F.sum(F.col(value).cast("double")).alias("total"),
             F.min(value).alias("smallest"),
             F.max(value).alias("largest"),
         )
     )
-    lower, upper = (F.col("row_count") * F.least(F.greatest(F.get("means", end), "smallest"), "largest") for end in (0, 1))
-    return observed.join(mean_bounds, group).select(*group, "row_count", "total", lower.alias("lower"), upper.alias("upper"))
+    groups = buckets.groupBy(*by).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("total").alias("total"),
+        F.min("smallest").alias("smallest"),
+        F.max("largest").alias("largest"),
+        F.sort_array(F.collect_list(F.struct("bucket", "rows", "total"))).alias("buckets"),
+    )
+
+    def bound(end: int) -> Column:
+        # Rounding can put the mean of equal values a hair outside them.
+        return F.col("row_count") * F.least(F.greatest(F.get("means", end), "smallest"), "largest")
+
+    resampled = groups.withColumn("means", _mean_bounds(F.col("buckets"), confidence, resamples, seed))
+    return resampled.select(*by, "row_count", "total", bound(0).alias("lower"), bound(1).alias("upper"))

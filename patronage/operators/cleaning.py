@@ -17,6 +17,7 @@ from patronage.operators.columns import numeric_columns, stack_values
 from patronage.operators.profiling import describe_text_columns, null_counts
 from patronage.operators.quantiles import summarize
 from patronage.session import concurrently
+from patronage.sources.workspace import collect_at_most
 
 Fills = dict[str, float | str | None]
 SkewCorrections = dict[str, Literal["log", "sqrt"]]
@@ -32,7 +33,8 @@ FENCE_RANGES = 1.5
 
 def dense_columns(df: DataFrame, columns: Sequence[str], null_share_below: float) -> list[str]:
     """Those of the columns whose share of nulls is strictly below the limit. An empty table has none."""
-    shares = {row.column_name: row.null_share for row in null_counts(df, columns).collect()}
+    counted = collect_at_most(null_counts(df, columns), len(columns), "columns")
+    shares = {row.column_name: row.null_share for row in counted}
     return [name for name in columns if shares[name] is not None and shares[name] < null_share_below]
 
 

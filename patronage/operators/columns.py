@@ -86,7 +86,8 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_values(df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, as ``column_no`` (from 0) and ``value``, so that one aggregate can serve all the columns."""
     cells = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in columns)
-    return df.selectExpr(*map(quoted, keep), f"posexplode(CAST(array({cells}) AS array<{data_type}>)) AS (column_no, value)")
+    stacked = f"posexplode(CAST(array({cells}) AS array<{data_type}>)) AS (column_no, value)"
+    return df.selectExpr(*map(quoted, keep), stacked)
 
 
 def name_columns(stacked: DataFrame, names: Sequence[str], name_as: str = "column_name") -> DataFrame:

@@ -1,7 +1,7 @@
 """Pearson correlations over pairwise-complete rows.
 
-As SQL this is one aggregate per pair of columns, hundreds of them, far beyond what code generation handles. Each task
-instead reduces its rows to one set of moments per pair with matrix operations, and Spark merges those.
+As SQL this is one aggregate per pair of columns, hundreds of them, far beyond what code generation handles. Each batch
+of rows is instead reduced to one set of moments per pair by matrix products, and Spark merges those.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,39 +10,47 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.names import quoted
+from patronage.functions.names import named
+
+# A difference that keeps less than this share of its operands has lost too many digits to be trusted.
+_MIN_KEPT_SHARE = 1e-4
 
 
 class _Moments(NamedTuple):
-    """Matrices whose entry ``[a, b]`` describes column ``a`` over the rows where ``b`` is also present."""
+    """Matrices whose entry ``[a, b]`` describes column ``a`` over the rows where ``b`` is also present.
+
+    ``squares`` and ``products`` are sums of deviations from the pair's own means.
+    """
 
     rows: np.ndarray
     mean: np.ndarray
     squares: np.ndarray
     products: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
 
 
 def _batch_moments(batch: pa.RecordBatch) -> _Moments:
     values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
     present = ~np.isnan(values)
-    weights, zeroed = present.astype(float), np.nan_to_num(values)
-    rows = weights @ weights.T
-    mean = zeroed @ weights.T / np.maximum(rows, 1)
-    squares, products, low, high = np.empty((4, *rows.shape))
-    for b, has_b in enumerate(present):
-        # Centring on each pair's own mean keeps the sums accurate whatever the other rows hold.
-        centred = (zeroed - mean[:, [b]]) * (present & has_b)
-        squares[:, b] = np.einsum("ar,ar->a", centred, centred)
-        products[:, b] = np.einsum("ar,ar->a", centred, zeroed[b] - mean[[b]].T)
-        shared = values.compress(has_b, axis=1)
-        low[:, b] = np.fmin.reduce(shared, axis=1, initial=np.inf)
-        high[:, b] = np.fmax.reduce(shared, axis=1, initial=-np.inf)
-    return _Moments(rows, mean, squares, products, low, high)
+    weights = present.astype(float)
+    origin = np.nansum(values, axis=1, keepdims=True) / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    shifted = np.where(present, values - origin, 0.0)
+
+    rows, sums, raw_squares = weights @ weights.T, shifted @ weights.T, (shifted * shifted) @ weights.T
+    offset = sums / np.maximum(rows, 1)
+    moments = _Moments(rows, origin + offset, raw_squares - offset * sums, shifted @ shifted.T - offset * sums.T)
+
+    # Where a column is constant or nearly so on a pair's rows, measure from one of those rows, which is exact.
+    for a, b in np.argwhere((rows > 0) & (moments.squares <= _MIN_KEPT_SHARE * raw_squares)):
+        shared = values[[a, b]].compress(present[a] & present[b], axis=1)
+        steps = shared - shared[:, :1]
+        own, other = steps - steps.mean(axis=1, keepdims=True)
+        moments.mean[a, b] = shared[0, 0] + steps[0].mean()
+        moments.squares[a, b] = own @ own
+        moments.products[a, b] = moments.products[b, a] = own @ other
+    return moments
 
 
 def _merge(left: _Moments, right: _Moments) -> _Moments:
@@ -51,58 +59,66 @@ def _merge(left: _Moments, right: _Moments) -> _Moments:
     right_share = right.rows / np.maximum(rows, 1)
     return _Moments(
         rows,
-        left.mean + step * right_share,
+        np.where(left.rows > 0, left.mean + step * right_share, right.mean),
         left.squares + right.squares + step * step * left.rows * right_share,
         left.products + right.products + step * step.T * left.rows * right_share,
-        np.minimum(left.low, right.low),
-        np.maximum(left.high, right.high),
     )
 
 
-_SIDED = ("mean", "squares", "low", "high")
-_TASK_SCHEMA = "pair bigint, rows double, products double, " + ", ".join(
-    f"{name}_{side} double" for name in _SIDED for side in "ab"
-)
-
-
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each pair of columns that occurs together in the task's rows."""
     parts = map(_batch_moments, batches)
     if (first := next(parts, None)) is not None:
-        moments = reduce(_merge, parts, first)
-        matrices = {"rows": moments.rows, "products": moments.products}
-        for name in _SIDED:
-            matrices |= {f"{name}_a": getattr(moments, name), f"{name}_b": getattr(moments, name).T}
-        flat = {name: matrix.ravel() for name, matrix in matrices.items()}
-        yield pa.record_batch({"pair": np.arange(moments.rows.size)} | flat)
+        rows, mean, squares, products = reduce(_merge, parts, first)
+        a, b = np.nonzero(rows)
+        yield pa.record_batch(
+            {
+                "a": a.astype(np.int32),
+                "b": b.astype(np.int32),
+                "rows": rows[a, b].astype(np.int64),
+                "mean_a": mean[a, b],
+                "mean_b": mean[b, a],
+                "squares_a": squares[a, b],
+                "squares_b": squares[b, a],
+                "products": products[a, b],
+            }
+        )
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pair_count`` and ``correlation`` for every ordered pair of columns; null where either is constant."""
-    width = len(columns)
-    per_task = df.selectExpr(*(f"double({quoted(name)})" for name in columns)).mapInArrow(_task_moments, _TASK_SCHEMA)
+    per_task = df.select(*(named(name).cast("double") for name in columns)).mapInArrow(
+        _task_moments,
+        "a int, b int, rows bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double",
+    )
     # A row without observations keeps each pair in the result, even for an empty table.
-    every_pair = df.sparkSession.range(width * width, numPartitions=1).selectExpr("id AS pair", "0D AS rows")
+    width = len(columns)
+    every_pair = df.sparkSession.range(width * width, numPartitions=1).selectExpr(
+        f"int(id DIV {width}) AS a", f"int(id % {width}) AS b", "0L AS rows"
+    )
+
+    def from_overall(mean: str) -> Column:
+        pair = Window.partitionBy("a", "b")
+        return F.col(mean) - F.try_divide(F.sum(F.col("rows") * F.col(mean)).over(pair), F.sum("rows").over(pair))
 
-    rows, pair = F.col("rows"), Window.partitionBy("pair")
-    offsets = {
-        side: F.col(f"mean_{side}") - F.try_divide(F.sum(rows * F.col(f"mean_{side}")).over(pair), F.sum(rows).over(pair))
-        for side in "ab"
-    }
     merged = (
         per_task.unionByName(every_pair, allowMissingColumns=True)
-        .withColumns(offsets)
-        .groupBy("pair")
+        .withColumns({"step_a": from_overall("mean_a"), "step_b": from_overall("mean_b")})
+        .groupBy("a", "b")
         .agg(
-            F.expr("bigint(sum(rows)) AS pair_count"),
-            F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS varies"),
-            F.expr("sum(products + rows * a * b) AS products"),
-            F.expr("sqrt(sum(squares_a + rows * a * a)) * sqrt(sum(squares_b + rows * b * b)) AS scale"),
+            F.sum("rows").alias("pair_count"),
+            F.expr("max(squares_a) > 0 OR min(mean_a) < max(mean_a) AS a_varies"),
+            F.expr("max(squares_b) > 0 OR min(mean_b) < max(mean_b) AS b_varies"),
+            F.expr("sqrt(sum(squares_a + rows * step_a * step_a)) AS scale_a"),
+            F.expr("sqrt(sum(squares_b + rows * step_b * step_b)) AS scale_b"),
+            F.expr("sum(products + rows * (step_a * step_b)) AS products"),
         )
     )
-    names = F.lit(list(columns))
+    names, defined = F.lit(list(columns)), F.expr("a_varies AND b_varies AND scale_a * scale_b > 0")
+    coefficient = F.expr("IF(a = b, 1D, greatest(-1D, least(1D, products / (scale_a * scale_b))))")
     return merged.select(
-        names[F.expr(f"int(pair DIV {width})")].alias("column_a"),
-        names[F.expr(f"int(pair % {width})")].alias("column_b"),
+        F.get(names, "a").alias("column_a"),
+        F.get(names, "b").alias("column_b"),
         "pair_count",
-        F.expr("CASE WHEN varies AND scale > 0 THEN greatest(-1D, least(1D, products / scale)) END AS correlation"),
+        F.when(defined, coefficient).alias("correlation"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from patronage.operators.cleaning import outlier_fences
 from patronage.operators.columns import name_columns, stack_values, union_by_name
-from patronage.operators.keys import drop_incomplete, lookup_join
+from patronage.operators.joins import small_lookup_join
+from patronage.operators.keys import drop_incomplete
 from patronage.operators.quantiles import QUARTILES, Summary, grouped_quantiles, summarize
 from patronage.sources.workspace import materialize
 
@@ -65,7 +66,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int | None = None) -
 
 
 def joint_histogram(df: DataFrame, axes: Mapping[str, str], by: str, bins: int) -> DataFrame:
-    """Rows per group and occupied cell of one grid that all groups share. ``axes`` maps each bin column to its source."""
+    """Rows per group and occupied cell of one grid that all groups share. ``axes`` names each bin column's source."""
     sources = list(axes.values())
     points = materialize(drop_incomplete(df, [by, *sources]).groupBy(by, *sources).count())
     summaries = summarize(points, sources)
@@ -78,7 +79,8 @@ def joint_histogram(df: DataFrame, axes: Mapping[str, str], by: str, bins: int)
 
 def _frequencies(df: DataFrame, column: str, by: str) -> DataFrame:
     """How often each value occurs in each group. Repeats are folded before anything else is done with them."""
-    return materialize(drop_incomplete(df, [by, column]).groupBy(by, F.col(column).cast("double").alias("value")).count())
+    value = F.col(column).cast("double").alias("value")
+    return materialize(drop_incomplete(df, [by, column]).groupBy(by, value).count())
 
 
 def density_curves(df: DataFrame, column: str, by: str, points: int = 200) -> DataFrame:
@@ -96,7 +98,7 @@ def density_curves(df: DataFrame, column: str, by: str, points: int = 200) -> Da
     )
     deviation = F.sqrt(F.sum(count * (value - F.col("mean")) ** 2) / (rows - 1))
     kernels = (
-        lookup_join(frequencies, extents.where("low < high"), by)
+        small_lookup_join(frequencies, extents.where("low < high"), by)
         .groupBy(by, "rows", "low", "high")
         .agg((deviation * rows**-0.2).alias("bandwidth"))
     )
@@ -105,7 +107,7 @@ def density_curves(df: DataFrame, column: str, by: str, points: int = 200) -> Da
     x = start + (stop - start) * F.col("point_no") / (points - 1)
     z = (x - value) / bandwidth
     heights = (
-        lookup_join(frequencies, kernels, by)
+        small_lookup_join(frequencies, kernels, by)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy(*kernels.columns, "point_no")
         .agg(F.sum(count * F.exp(-0.5 * z * z)).alias("height"))
@@ -117,10 +119,10 @@ def density_curves(df: DataFrame, column: str, by: str, points: int = 200) -> Da
 def box_plots(df: DataFrame, column: str, by: str) -> DataFrame:
     """Each group's exact quartiles, its whiskers at the last values within the fences, and its number of outliers."""
     frequencies = _frequencies(df, column, by)
-    quartiles = materialize(grouped_quantiles(frequencies, by, QUARTILES))
+    quartiles = grouped_quantiles(frequencies, by, QUARTILES)
     inside = F.col("value").between(*outlier_fences(F.col("q1"), F.col("q3")))
     return (
-        lookup_join(frequencies, quartiles, by)
+        small_lookup_join(frequencies, quartiles, by)
         .groupBy(*quartiles.columns)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),

@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.labels import map_labels
 from patronage.functions.names import named
 from patronage.operators.columns import existing, stack_values
-from patronage.operators.keys import drop_incomplete, lookup_join
+from patronage.operators.joins import lookup_join
+from patronage.operators.keys import drop_incomplete, leading_rows
 from patronage.operators.ordering import with_position
 from patronage.sources.workspace import materialize
 
@@ -43,10 +44,10 @@ def _label(source: str, level: str | float | None) -> str:
 
 def _first_levels(df: DataFrame, columns: Sequence[str], data_type: str, limit: int) -> dict[str, list]:
     """Each column's distinct values in order, null last. A list longer than ``limit`` is incomplete."""
-    place = F.row_number().over(Window.partitionBy("column_no").orderBy(F.asc_nulls_last("value")))
-    distinct = stack_values(df, columns, data_type).distinct().withColumn("place", place)
+    distinct = stack_values(df, columns, data_type).distinct()
+    first = leading_rows(distinct, ["column_no"], [F.asc_nulls_last("value")], limit + 1)
     levels = {name: [] for name in columns}
-    for row in sorted(distinct.where(F.col("place") <= limit + 1).collect(), key=lambda row: row.place):
+    for row in sorted(first.collect(), key=lambda row: row.place):
         levels[columns[row.column_no]].append(row.value)
     return levels
 

@@ -1,81 +1,40 @@
-"""Operators on keys, written for tables in which one key may hold a large share of all rows."""
+"""Filters on keys, written for tables in which one key may hold a large share of all rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.names import named, quoted
 
-HOT_KEY_ROWS_SETTING = "spark.patronage.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-# Bounds what is broadcast. A key that misses the list holds under 1/10,000 of the rows and takes the ordinary path.
-MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-
 
 def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Drop rows with a null in any required column. Unlike ``dropna``, this filter reaches the Parquet scan."""
     return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in required))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: str, *extra: Column) -> DataFrame:
-    """The row with the smallest ``order`` for each non-null key, with any ``extra`` aggregates of the key's rows.
+def leading_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Each key's first ``count`` rows, with their ``place`` from 1.
 
-    ``order`` must be unique within a key. As an aggregate this shrinks a hot key before the shuffle, and with one
-    ``min_by`` per column the columns that nobody asks for are never read.
+    For a ``count`` up to 1,000 Spark applies the limit in every task before the shuffle, so the rows of a hot key never
+    meet.
     """
-    firsts = [
-        F.expr(f"min_by({quoted(name)}, {quoted(order)}) AS {quoted(name)}") for name in df.columns if name not in keys
-    ]
-    return drop_incomplete(df, keys).groupBy(*keys).agg(*firsts, *extra)
-
-
-def restrict_to_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key occurs in the other table."""
-    return df.join(other.select(key).distinct(), key, "left_semi")
-
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("place", place).where(F.col("place") <= count)
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The values of a key column, null possibly among them, that have too many rows for one task."""
 
-    key: str
-    values: DataFrame
+def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row with the smallest ``order`` for each non-null key. ``order`` must be unique within a key."""
+    return leading_rows(drop_incomplete(df, keys), keys, [order], 1).drop("place")
 
-    @classmethod
-    def find(cls, df: DataFrame, key: str) -> "HotKeys | None":
-        """Estimate the hot keys from a sample. The answer only chooses a plan; no result depends on it."""
-        spark = df.sparkSession
-        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        counts = df.select(named(key).alias("_hot_key")).sample(fraction, seed=0).groupBy("_hot_key").count()
-        hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        found = hottest.toArrow()
-        return cls(key, spark.createDataFrame(found, hottest.schema)) if found.num_rows else None
 
-    def only(self, df: DataFrame) -> DataFrame:
-        """The rows of the hot keys."""
-        return self._filter(df, "left_semi")
+def first_and_count_per_key(df: DataFrame, keys: Sequence[str], order: str, count_as: str) -> DataFrame:
+    """Like ``first_per_key``, with the number of the key's rows. As an aggregate, it too shrinks before the shuffle."""
+    firsts = [F.min_by(named(name), named(order)).alias(name) for name in df.columns if name not in keys]
+    return drop_incomplete(df, keys).groupBy(*keys).agg(*firsts, F.count("*").alias(count_as))
 
-    def without(self, df: DataFrame) -> DataFrame:
-        """The rows of all other keys."""
-        return self._filter(df, "left_anti")
 
-    def _filter(self, df: DataFrame, how: str) -> DataFrame:
-        return df.join(F.broadcast(self.values), named(self.key).eqNullSafe(F.col("_hot_key")), how)
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Attach the columns of a table with one row per key; ``how`` is ``inner`` or ``left``.
-
-    Rows of hot keys are never shuffled: their few lookup rows are broadcast to them. Adaptive execution cannot be
-    left to do this, because it does not split a skewed join whose other side comes straight from an aggregate.
-    """
-    hot = HotKeys.find(rows, key)
-    if hot is None:
-        return rows.join(lookup, key, how)
-    ordinary = hot.without(rows).join(lookup, key, how)
-    return ordinary.unionByName(hot.only(rows).join(F.broadcast(hot.only(lookup)), key, how))
+def restrict_to_keys(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key occurs in the other table."""
+    # The optimizer would move a semi join ahead of the step that thins out a hot key. An inner join stays where it is.
+    return df.join(other.select(key).distinct(), key).select(*map(named, df.columns))

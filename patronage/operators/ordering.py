@@ -7,12 +7,12 @@ each slice, and then carry one small record from slice to slice.
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.functions.names import named
-from patronage.operators.keys import HotKeys
+from patronage.operators.joins import HotKeys
 from patronage.sources.workspace import collect_at_most, materialize, small_table
 
 Order = Sequence[Column | str]
@@ -75,7 +75,7 @@ def with_history(
     return ordinary.unionByName(_sliced_history(hot.only(df), key, order, value, total_as, lags_as))
 
 
-def _history_columns(window, value: str, total_as: str, lags_as: Sequence[str]) -> dict[str, Column]:
+def _history_columns(window: WindowSpec, value: str, total_as: str, lags_as: Sequence[str]) -> dict[str, Column]:
     running = F.sum(F.coalesce(value, F.lit(0))).over(window.rowsBetween(Window.unboundedPreceding, 0))
     return {total_as: running} | {name: F.lag(value, back).over(window) for back, name in enumerate(lags_as, 1)}
 
@@ -85,7 +85,8 @@ def _sliced_history(
 ) -> DataFrame:
     sliced = _range_slices(df, [key, *order])
     window = Window.partitionBy(key, _SLICE).orderBy(_ROW)
-    local = sliced.withColumns(_history_columns(window, value, total_as, lags_as) | {"_place": F.row_number().over(window)})
+    within_slice = _history_columns(window, value, total_as, lags_as) | {"_place": F.row_number().over(window)}
+    local = sliced.withColumns(within_slice)
 
     # One row per slice of a hot key: at most the number of slices plus the number of hot keys.
     carried = _carried_into_slices(sliced, key, value, len(lags_as))
@@ -115,6 +116,6 @@ def _carried_into_slices(sliced: DataFrame, key: str, value: str, depth: int) ->
         .agg(F.sort_array(F.collect_list(F.struct(_ROW, value)), asc=False)[value].alias("_end"))
     )
     earlier = Window.partitionBy("_key").orderBy("_into")
-    before = F.sum("_total").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.coalesce(F.sum("_total").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     recent = [F.coalesce(F.lag("_end", back).over(earlier), F.array()) for back in range(1, max(depth, 1) + 1)]
-    return ends.select("_key", "_into", F.coalesce(before, F.lit(0)).alias("_before"), F.concat(*recent).alias("_recent"))
+    return ends.select("_key", "_into", before.alias("_before"), F.concat(*recent).alias("_recent"))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.names import named, quoted
-from patronage.operators.columns import name_columns, stack_values
+from patronage.operators.columns import name_columns, stack_values, union_by_name
 from patronage.operators.quantiles import QUARTILES, summarize
 from patronage.sources.workspace import small_table
 
@@ -18,7 +18,8 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the table's ``row_count``, the ``null_count`` and the ``null_share``, which is null without rows."""
     counts = ", ".join(f"count({quoted(name)})" for name in columns)
     totals = df.selectExpr("count(*) AS row_count", f"CAST(array({counts}) AS array<bigint>) AS filled")
-    return name_columns(totals.selectExpr("posexplode(filled) AS (column_no, filled)", "row_count"), columns).selectExpr(
+    per_column = totals.selectExpr("posexplode(filled) AS (column_no, filled)", "row_count")
+    return name_columns(per_column, columns).selectExpr(
         "column_name",
         "row_count",
         "row_count - filled AS null_count",
@@ -28,40 +29,40 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_overview(df: DataFrame) -> DataFrame:
     """Per column: its position and type, and exact counts of rows, nulls, values and distinct values."""
-    # A cell keeps its own type, in that type's slot, because comparing numbers as text is slow.
-    types = sorted({data_type for _, data_type in df.dtypes})
-    slots = [f"slot_{slot_no}" for slot_no in range(len(types))]
-    cells = ", ".join(
-        ", ".join([str(no), f"{quoted(name)} IS NULL", *(quoted(name) if slot == own else "NULL" for slot in types)])
-        for no, (name, own) in enumerate(df.dtypes, 1)
-    )
-    frequencies = (
-        df.selectExpr(f"stack({len(df.columns)}, {cells}) AS (column_no, missing, {', '.join(slots)})")
-        .groupBy("column_no", "missing", *slots)
-        .count()
-    )
-    counts = frequencies.groupBy("column_no").agg(
-        F.sum("count").alias("row_count"),
-        F.expr("sum(count) FILTER (WHERE missing) AS null_count"),
-        F.expr("sum(count) FILTER (WHERE NOT missing) AS non_null_count"),
-        F.expr("count_if(NOT missing) AS distinct_count"),
-    )
+
+    def count_columns(data_type: str) -> DataFrame:
+        names = [name for name, own_type in df.dtypes if own_type == data_type]
+        frequencies = stack_values(df, names, data_type).groupBy("column_no", "value").count()
+        per_column = frequencies.groupBy("column_no").agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS non_null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+        return name_columns(per_column, names)
+
+    # Columns of one type are counted together, because comparing numbers as text is slow. Each is still read once.
+    counts = union_by_name(map(count_columns, sorted({data_type for _, data_type in df.dtypes})))
     declared = small_table(
         df.sparkSession,
         [(name, no, data_type) for no, (name, data_type) in enumerate(df.dtypes, 1)],
         "column_name string, column_no int, data_type string",
     )
-    return declared.join(counts, "column_no", "left").fillna(0).select(*declared.columns, *counts.columns[1:])
+    return declared.join(counts, "column_name", "left").fillna(0)
 
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """Per column: the exact ``non_null_count`` and a ``distinct_estimate``. Only fixed-size sketches are shuffled."""
-    sketches = ", ".join(
-        f"struct({no} AS column_no, count({name}) AS non_null_count, "
-        f"hll_sketch_estimate(hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS})) AS distinct_estimate)"
-        for no, name in enumerate(map(quoted, df.columns))
-    )
-    return name_columns(df.selectExpr(f"inline(array({sketches}))"), df.columns)
+
+    def counts(name: str) -> Column:
+        sketch = F.hll_sketch_agg(F.when(named(name).isNotNull(), F.xxhash64(named(name))), _SKETCH_BITS)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(named(name)).alias("non_null_count"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        )
+
+    return df.agg(F.array(*map(counts, df.columns)).alias("counts")).select(F.inline("counts"))
 
 
 def describe_numeric_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -78,7 +79,7 @@ def describe_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: counts of values and distinct values, and the commonest value, the smallest on ties."""
     frequencies = stack_values(df, columns, "string").where("value IS NOT NULL").groupBy("column_no", "value").count()
     # A row without a value keeps each column in the result, even if it is all null.
-    every_column = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS column_no", "0L AS count")
+    every_column = small_table(df.sparkSession, [(no, 0) for no in range(len(columns))], "column_no int, count bigint")
     described = (
         frequencies.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_no")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.columns import stack_values
-from patronage.operators.keys import lookup_join
+from patronage.operators.joins import small_lookup_join
 from patronage.operators.ordering import with_history
 from patronage.sources.workspace import small_table
 
@@ -159,7 +159,7 @@ def grouped_quantiles(frequencies: DataFrame, group: str, probabilities: Mapping
     ``frequencies`` has one row per non-null group and ``value``, with the ``count`` of its occurrences.
     """
     sizes = frequencies.groupBy(group).agg(F.sum("count").alias("value_count"))
-    cumulative = with_history(lookup_join(frequencies, sizes, group), group, ["value"], "count", "through")
+    cumulative = with_history(small_lookup_join(frequencies, sizes, group), group, ["value"], "count", "through")
 
     def quantile(probability: float):
         position = (F.col("value_count") - 1) * probability

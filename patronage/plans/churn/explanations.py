@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.learning.boosting import DEEP, Boosting, classify, fit_classifier
-from patronage.learning.layout import lay_out
+from patronage.learning.layout import lay_out, spread
 from patronage.learning.shapley import Explainer, strongest
 from patronage.operators.cleaning import fill_nulls, fit_medians
-from patronage.operators.columns import name_columns
+from patronage.operators.columns import name_columns, union_by_name
 from patronage.plans.churn.balancing import NUMERIC_FEATURES
-from patronage.plans.churn.model import PREDICTION, PROBABILITY, explanation_of, spread_for_explaining
+from patronage.plans.churn.model import PREDICTION, PROBABILITY, explanation_of
 from patronage.plans.customers import KEY, LABEL, is_labelled, load_customers
-from patronage.sources.workspace import materialize
+from patronage.sources.workspace import materialize, small_table
 
 
 def explain_customers(customers: DataFrame, size: Boosting = DEEP) -> DataFrame:
@@ -23,10 +23,10 @@ def explain_customers(customers: DataFrame, size: Boosting = DEEP) -> DataFrame:
     customers = materialize(customers)
     filled = fill_nulls(customers, fit_medians(customers, NUMERIC_FEATURES, default=0.0))
     vectors = filled.select(KEY, LABEL, F.array(*NUMERIC_FEATURES).alias("features"))
-    classifier = fit_classifier(lay_out(vectors.where(is_labelled()), KEY), LABEL, size)
+    classifier = fit_classifier(lay_out(vectors.where(is_labelled()), KEY), LABEL, len(NUMERIC_FEATURES), size)
     explainer = Explainer.of(customers.sparkSession, classifier)
     per_feature = (
-        classify(classifier, spread_for_explaining(vectors), PROBABILITY, PREDICTION)
+        classify(classifier, spread(vectors, KEY), PROBABILITY, PREDICTION)
         .withColumn("contributions", explainer.contributions())
         .withColumn("top_feature", strongest(F.col("contributions"), NUMERIC_FEATURES))
         .select("*", F.posexplode_outer("contributions").alias("column_no", "contribution"))
@@ -38,7 +38,10 @@ def explain_customers(customers: DataFrame, size: Boosting = DEEP) -> DataFrame:
 def rank_features(explained: DataFrame) -> DataFrame:
     """Per feature of ``explain_customers``: for how many customers it matters most, and how much it matters overall."""
     is_top = F.col("feature") == F.col("top_feature")
-    return explained.groupBy("feature", explanation_of(F.col("feature")).alias("explanation")).agg(
+    # A row without a customer keeps each feature in the result, even if there are no customers.
+    names = small_table(explained.sparkSession, zip(NUMERIC_FEATURES), "feature string")
+    listed = union_by_name([explained, names])
+    return listed.groupBy("feature", explanation_of(F.col("feature")).alias("explanation")).agg(
         F.count_if(is_top).alias("customer_count"),
         F.count_if(is_top & (F.col(PREDICTION) == 1)).alias("predicted_churners"),
         F.avg(F.abs("contribution")).alias("mean_abs_contribution"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.engagement import ADOPTION, USERS
 from patronage.operators.distributions import box_plots, density_curves, histograms, joint_histogram
-from patronage.operators.keys import drop_incomplete, lookup_join
+from patronage.operators.joins import lookup_join
+from patronage.operators.keys import drop_incomplete
 from patronage.operators.quantiles import QUARTILES
 from patronage.plans.customers import KEY, LABEL, load_customers
 from patronage.plans.revenue.orders import load_orders

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.names import named
 from patronage.operators.columns import numeric_columns, text_columns, union_by_name
 from patronage.operators.correlation import correlations
 from patronage.operators.profiling import (
@@ -31,8 +32,14 @@ def _per_table(spark: SparkSession, profile: Callable[[str], DataFrame], names:
 
 
 def preview(df: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """A table's first rows, in the order of its first column."""
-    return df.orderBy(F.asc_nulls_last(df.columns[0])).limit(rows)
+    """A table's first rows, in the order of its first column.
+
+    That column is searched alone first, so the others are read only from the few row groups that can hold these rows.
+    """
+    first = named(df.columns[0])
+    smallest = df.select(first).where(first.isNotNull()).orderBy(first).take(rows)
+    candidates = df.where(first <= smallest[-1][0]) if len(smallest) == rows else df
+    return candidates.orderBy(first.asc_nulls_last()).limit(rows)
 
 
 def run_table_overview(spark: SparkSession, data_dir: str, output: str) -> JobResult:

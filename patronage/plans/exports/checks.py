@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.parsing import parse_integer, parse_number, parse_whole
-from patronage.functions.records import field_at
+from patronage.functions.records import field_at, unquote
 from patronage.functions.text import trim
 from patronage.plans.job import JobResult, finish, listing
 from patronage.session import concurrently
@@ -39,7 +39,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     cells = (
         with_fields(lines, headers)
         .where("is_data AND well_formed")
-        .select("file_path", F.posexplode("fields").alias("index", "value"))
+        .select("file_path", F.posexplode("fields").alias("index", "field"))
+        .withColumn("value", unquote(F.col("field")))
         .where(value != "")
         .select("file_path", "index", own_type.alias("type"))
     )

@@ -14,7 +14,7 @@ from patronage.operators.cleaning import (
     tidy_text,
 )
 from patronage.operators.columns import union_by_name
-from patronage.operators.keys import first_per_key
+from patronage.operators.keys import first_and_count_per_key
 from patronage.operators.profiling import null_counts
 from patronage.plans.churn.training_table import SPARSE_FROM as SPARSE_FOR_CHURN
 from patronage.plans.job import JobResult, finish
@@ -22,7 +22,7 @@ from patronage.plans.revenue.orders import load_orders
 from patronage.plans.segments.clustering_table import SPARSE_FROM as SPARSE_FOR_SEGMENTS
 from patronage.sources.schemas import CUSTOMERS, USAGE, USAGE_MEASURES
 from patronage.sources.tables import load, read_table, table_path, write_table
-from patronage.sources.workspace import scratch_path, small_table
+from patronage.sources.workspace import collect_at_most, scratch_path, small_table
 
 MEASURES = list(USAGE_MEASURES)
 
@@ -34,7 +34,7 @@ def _as_doubles(df: DataFrame, columns: list[str]) -> DataFrame:
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first reported usage row of each customer and month, and how often that month was reported."""
     usage = load(spark, data_dir, "fact_usage_monthly")
-    return first_per_key(usage, ["customer_id", "usage_month"], "row_no", F.count("*").alias("report_count"))
+    return first_and_count_per_key(usage, ["customer_id", "usage_month"], "row_no", "report_count")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def run_sparse_column_check(spark: SparkSession, customers: str, usage: str, out
     verdicts = null_counts(stack, stack.columns).withColumns(
         {name: (F.col("null_share") < limit).eqNullSafe(True) for name, limit in limits.items()}
     )
-    columns = verdicts.collect()
+    columns = collect_at_most(verdicts, len(stack.columns), "columns")
     kept = [column.column_name for column in columns if column.kept_for_churn]
     shape = write_table(stack.select(kept), f"{output}/stack").shape if kept else None
     return finish(small_table(spark, columns, verdicts.schema), output, stack=shape, kept_for_churn=kept)

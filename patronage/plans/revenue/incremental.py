@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.arithmetic import total
+from patronage.functions.revenue import net_revenue_usd
 from patronage.plans.job import JobResult, finish
-from patronage.plans.revenue.billing import IDENTITY, kept_transactions
+from patronage.plans.revenue.billing import IDENTITY, complete_transactions
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import TRANSACTIONS
 from patronage.sources.tables import read_table, table_path, write_table
@@ -22,6 +23,7 @@ _TOTALS = {
     "first_load": "int",
     "last_load": "int",
 }
+_MAX_LISTED_QUARTERS = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,23 +42,19 @@ class RevenueStore:
         return KeyedTable(self.spark, f"{self.path}/totals", _TOTALS, _KEYS)
 
     def merge(self, raw: DataFrame, load_no: int) -> bool:
-        """Merge a complete load of raw billing rows; numbers must rise. False if that load was merged before."""
+        """Merge a complete load of raw billing rows; numbers must rise. False if that load was merged before.
+
+        Only the quarters that the load mentions are read back, so its cost does not grow with the years of history.
+        """
         finished = self.totals.versions()
         if load_no in finished:
             return False
-        fresh = kept_transactions(raw)
-        if finished:
-            known = self.spark.read.schema(fresh.schema).parquet(*map(self._ledger, finished))
-            same = [fresh[name] == known[name] for name in IDENTITY if name != "discount_pct"]
-            fresh = fresh.join(known, [*same, fresh.discount_pct.eqNullSafe(known.discount_pct)], "left_anti")
-        added = write_table(fresh, self._ledger(load_no)).table
-
-        additions = added.selectExpr(
+        touched = _in_quarters_of(raw)
+        added = self._record_new(raw, load_no, finished, touched).selectExpr(
             *_KEYS, "1L AS transaction_count", "revenue_usd", f"{load_no} AS first_load", f"{load_no} AS last_load"
         )
-        touched = self.totals.read().join(added.select(*_KEYS).distinct(), _KEYS, "left_semi")
-        changed = (
-            additions.unionByName(touched)
+        merged = (
+            added.unionByName(self.totals.read().where(touched))
             .groupBy(*_KEYS)
             .agg(
                 F.sum("transaction_count").alias("transaction_count"),
@@ -65,13 +63,30 @@ class RevenueStore:
                 F.max("last_load").alias("last_load"),
             )
         )
-        self.totals.upsert(changed, load_no)
+        self.totals.upsert(merged.where(F.col("last_load") == load_no), load_no)
         return True
 
+    def _record_new(self, raw: DataFrame, load_no: int, finished: list[int], touched: Column) -> DataFrame:
+        """Write the load's transactions that no finished load had to the ledger, and return them with their revenue."""
+        arrived = complete_transactions(raw).select(*IDENTITY)
+        both = arrived.withColumn("known", F.lit(False))
+        if finished:
+            ledger = self.spark.read.schema(arrived.schema).parquet(*map(self._ledger, finished))
+            both = both.unionByName(ledger.where(touched).withColumn("known", F.lit(True)))
+        new = both.groupBy(*IDENTITY).agg(F.bool_or("known").alias("known")).where("NOT known").drop("known")
+        written = write_table(new.sortWithinPartitions("fiscal_quarter"), self._ledger(load_no))
+        return written.table.withColumn("revenue_usd", net_revenue_usd())
+
     def _ledger(self, load_no: int) -> str:
         return f"{self.path}/ledger/{load_no}"
 
 
+def _in_quarters_of(raw: DataFrame) -> Column:
+    """A filter for the quarter labels of a load, as a list that reaches the scan; for all if there are too many."""
+    labels = [label for (label,) in raw.select("fiscal_quarter").distinct().take(_MAX_LISTED_QUARTERS + 1)]
+    return F.col("fiscal_quarter").isin(labels) if len(labels) <= _MAX_LISTED_QUARTERS else F.lit(True)
+
+
 def _loaded_in(year: int) -> Column:
     """Bounds on the timestamp itself, which let the scan skip the files of other years."""
     return F.expr(f"loaded_at >= TIMESTAMP_NTZ '{year:04d}-01-01' AND loaded_at < TIMESTAMP_NTZ '{year + 1:04d}-01-01'")

@@ -113,5 +113,6 @@ def revenue_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_sum_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order revenue by fiscal year, customer segment and region, with a 95% bootstrap interval around each sum."""
     orders = load_orders(spark, data_dir)
-    intervals = sum_intervals(orders, "row_no", "revenue_usd", existing(orders, DIMENSIONS))
+    stacked = stack_dimensions(orders, existing(orders, DIMENSIONS), ["row_no", "revenue_usd"])
+    intervals = sum_intervals(stacked, "row_no", "revenue_usd", by=["dimension", "dimension_value"])
     return intervals.withColumnsRenamed({"total": "revenue_usd", "lower": "lower_usd", "upper": "upper_usd"})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.names import quoted
-from patronage.learning.kmeans import distance_to_centre, nearest_centre
+from patronage.learning.kmeans import describe_clusters, distance_to_centre, nearest_cluster
 from patronage.learning.layout import lay_out
 from patronage.learning.selection import best_candidate, try_cluster_counts
 from patronage.learning.validity import validity_indices
@@ -15,7 +15,7 @@ from patronage.plans.job import JobResult, finish
 from patronage.plans.segments.clustering_table import feature_stages, population_paths, read_population
 from patronage.session import concurrently
 from patronage.sources.tables import write_table
-from patronage.sources.workspace import scratch_path
+from patronage.sources.workspace import materialize, scratch_path
 
 # The features by which people read a cluster.
 INTERPRETATION_FEATURES = (
@@ -59,14 +59,15 @@ def run_segmentation(spark: SparkSession, customers: str, scored: str, output: s
         nobody = points.limit(0).selectExpr("*", "0 AS cluster", "0D AS distance").selectExpr(*columns)
         return finish(write_table(nobody, f"{output}/clustered").table, output, k=None, silhouette=None, tried=[])
 
-    assigned = points.withColumn("cluster", nearest_centre(best.centres))
-    measured = assigned.withColumn("distance", distance_to_centre(F.col("cluster"), best.clusters.means))
+    assigned = materialize(points.withColumn("cluster", nearest_cluster(best.centres)))
+    clusters = describe_clusters(assigned, F.col("cluster"))
+    measured = assigned.withColumn("distance", distance_to_centre(F.col("cluster"), clusters.means))
     clustered, indices = concurrently(
         spark,
         lambda: write_table(measured.selectExpr(*columns), f"{output}/clustered").table,
-        lambda: validity_indices(assigned, best.clusters),
+        lambda: validity_indices(assigned, clusters),
     )
-    profiles = {cluster: {} for cluster in best.clusters.labels}
+    profiles = {cluster: {} for cluster in clusters.labels}
     for row in sorted(profile_clusters(clustered).collect()):
         profiles[row.cluster] |= {"customer_count": row.customer_count, row.feature: row.mean_value}
     return finish(

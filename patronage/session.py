@@ -1,7 +1,10 @@
 """Starting a Spark session and sharing it between independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -9,16 +12,24 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 18
 
-DEFAULT_SETTINGS = {
+# The JVM never compiles a method of over 8,000 bytes, and a stage over a few dozen columns generates one. With this
+# limit Spark compiles such a stage operator by operator instead, which is about three times as fast.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+DEFAULT_SETTINGS = WIDE_TABLE_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_open_blocks = Counter()
+_changing_settings = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Leave ``master`` unset under ``spark-submit``."""
@@ -26,6 +37,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use SQL settings for the length of a block, except those that the session has chosen for itself.
+
+    Blocks may overlap across threads; the last one to end puts the session back as it was.
+    """
+    with _changing_settings:
+        names = [name for name in settings if _open_blocks[spark, name] or spark.conf.get(name, None) is None]
+        for name in names:
+            spark.conf.set(name, settings[name])
+            _open_blocks[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            for name in names:
+                _open_blocks[spark, name] -= 1
+                if not _open_blocks[spark, name]:
+                    del _open_blocks[spark, name]
+                    spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's short stages do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

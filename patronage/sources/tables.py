@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from patronage.operators.columns import coerce, normalize_names, rename_aliases, require_columns
 from patronage.operators.ordering import with_position
+from patronage.session import WIDE_TABLE_SETTINGS, unless_set
 from patronage.sources.files import has_extension
 from patronage.sources.schemas import ALIASES, TABLES, Schema
 
@@ -108,5 +109,6 @@ def write_table(df: DataFrame, path: str) -> Written:
 def _write(df: DataFrame, path: str, file_format: str, **options: object) -> int:
     """Write the rows and count them on the way, without a second pass."""
     written = Observation()
-    df.observe(written, F.count("*").alias("rows")).write.save(path, file_format, "overwrite", **options)
+    with unless_set(df.sparkSession, WIDE_TABLE_SETTINGS):
+        df.observe(written, F.count("*").alias("rows")).write.save(path, file_format, "overwrite", **options)
     return written.get["rows"]

@@ -9,7 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from patronage.session import WIDE_TABLE_SETTINGS, unless_set
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SMALL_TABLE_ROWS_SETTING = "spark.patronage.smallTableRows"
+DEFAULT_SMALL_TABLE_ROWS = 50_000
 
 _choosing_folder = threading.Lock()
 
@@ -37,19 +41,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, with their partitioning, where they outlive any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with unless_set(df.sparkSession, WIDE_TABLE_SETTINGS):
+        return df.checkpoint()
 
 
 def stage_table(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: later scans prune columns, and joins know the table's true size."""
     path = scratch_path(df.sparkSession, "staged")
-    df.write.parquet(path)
+    with unless_set(df.sparkSession, WIDE_TABLE_SETTINGS):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def if_small(df: DataFrame) -> DataFrame | None:
+    """The table, computed and held in the query plan, or ``None`` if it has more rows than ``smallTableRows``."""
+    spark = df.sparkSession
+    limit = int(spark.conf.get(SMALL_TABLE_ROWS_SETTING, str(DEFAULT_SMALL_TABLE_ROWS)))
+    rows = df.limit(limit + 1).toArrow()
+    return spark.createDataFrame(rows, df.schema) if rows.num_rows <= limit else None
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is meant to be small, and refuse one that is not."""
-    rows = df.take(limit + 1)
+    with unless_set(df.sparkSession, WIDE_TABLE_SETTINGS):
+        rows = df.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"more than {limit:,} {what}")
     return rows

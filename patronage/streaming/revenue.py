@@ -1,11 +1,11 @@
 """Revenue figures that follow billing rows and orders as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.arithmetic import row_mean, total
 from patronage.operators.columns import union_by_name
-from patronage.operators.keys import drop_incomplete
+from patronage.operators.keys import drop_incomplete, leading_rows
 from patronage.plans.customers import KEY
 from patronage.plans.job import JobResult, finish
 from patronage.plans.revenue.billing import kept_transactions
@@ -53,8 +53,7 @@ def updated_customer_values(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """
     # Orders compare like these structs: by date, with the undated ones last, then by arrival.
     order = F.struct(F.isnull("transaction_date").alias("undated"), "transaction_date", "row_no", "revenue_usd")
-    newest_first = Window.partitionBy(KEY).orderBy(F.desc_nulls_first("transaction_date"), F.desc("row_no"))
-    latest = orders.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= RECENT_ORDERS)
+    latest = leading_rows(orders, [KEY], [F.desc_nulls_first("transaction_date"), F.desc("row_no")], RECENT_ORDERS)
     sums = orders.groupBy(KEY).agg(
         F.count("*").alias("transaction_count"), total("revenue_usd").alias("lifetime_value_usd")
     )

@@ -1,12 +1,12 @@
 """Reading arriving files, and running a stream into its table."""
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.operators.columns import coerce
+from patronage.session import unless_set
 from patronage.sources.files import escape_glob, is_file
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import Schema, ddl
@@ -19,7 +19,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_starting = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, source: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
@@ -37,16 +36,9 @@ def read_arrivals(spark: SparkSession, source: str, schema: Schema, files_per_ba
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None) -> None:
     """Process all that has arrived and return; or, given an interval such as ``"5 minutes"``, keep going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _starting:
-        # A query copies the session's settings as it starts, after which they can be put back.
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STATE_SETTINGS[name])
-            query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    # A query copies the session's settings as it starts, after which they can be put back.
+    with unless_set(spark, _STATE_SETTINGS):
+        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

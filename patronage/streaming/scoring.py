@@ -44,7 +44,7 @@ class UsageModel:
     def fit(cls, records: DataFrame, size: Boosting = DEEP) -> "UsageModel":
         examples = materialize(first_records(records, LABEL, *USAGE_FEATURES).where(is_labelled()))
         fills = fit_medians(examples, USAGE_FEATURES, default=0.0)
-        return cls(fills, fit_classifier(lay_out(_with_features(examples, fills), KEY), LABEL, size))
+        return cls(fills, fit_classifier(lay_out(_with_features(examples, fills), KEY), LABEL, len(fills), size))
 
     def score(self, usage: DataFrame) -> DataFrame:
         """Each usage row's identifiers with its churn probability and prediction."""
