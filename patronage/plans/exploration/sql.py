@@ -10,12 +10,18 @@ def _cells(table: str, names: list[str], data_type: str, source: str | None = No
     return each(cell, names, " UNION ALL ")
 
 
+def _never_empty(table: str) -> str:
+    """The table, or one row of nulls if it has none."""
+    return f"(SELECT 1) LEFT JOIN {table} ON true"
+
+
 def _measures(table: str) -> list[str]:
     return [name for name, kind in TABLES[table].items() if kind != "string" and not name.endswith(("_id", "row_no"))]
 
 
 def _text_cells(table: str) -> str:
-    return _cells(table, [name for name, kind in TABLES[table].items() if kind == "string"], "VARCHAR")
+    names = [name for name, kind in TABLES[table].items() if kind == "string"]
+    return _cells(table, names, "VARCHAR", _never_empty(table))
 
 
 _LABELLED_USAGE = f"""{CUSTOMERS},
@@ -32,11 +38,13 @@ TABLE_OVERVIEW = " UNION ALL ".join(
     for no, (name, kind) in enumerate(TABLES[table].items(), 1)
 )
 
+_ORDER_MEASURES = [*_measures("transaction_history"), "revenue_usd"]
+
 DESCRIBE_NUMERIC = f"""
 WITH {ORDER_LINES},
 cells AS (
-    {_cells("fact_customers", _measures("fact_customers"), "DOUBLE")} UNION ALL
-    {_cells("transaction_history", [*_measures("transaction_history"), "revenue_usd"], "DOUBLE", "order_lines")})
+    {_cells("fact_customers", _measures("fact_customers"), "DOUBLE", _never_empty("fact_customers"))} UNION ALL
+    {_cells("transaction_history", _ORDER_MEASURES, "DOUBLE", _never_empty("order_lines"))})
 SELECT table_name, column_name, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
        quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
 FROM cells GROUP BY ALL"""

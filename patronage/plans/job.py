@@ -23,9 +23,14 @@ class JobResult:
     report: dict
 
 
+def report_text(report: dict) -> str:
+    """A job's report as JSON."""
+    return json.dumps(report, indent=2, ensure_ascii=False, default=str)
+
+
 def finish(table: DataFrame, output: str, **report: object) -> JobResult:
     """Log the report and store it beside the job's outputs."""
-    text = json.dumps(report, indent=2, ensure_ascii=False, default=str)
+    text = report_text(report)
     write_text(table.sparkSession, f"{output}/{REPORT_FILE}", text)
     log.info("finished %s\n%s", output, text)
     return JobResult(table, report)

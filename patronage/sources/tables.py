@@ -18,10 +18,11 @@ BYTE_ORDER_MARK = "\ufeff"
 # A CSV file with line breaks inside quotes cannot be split between tasks, so no file may grow large.
 ROWS_PER_CSV_FILE = 1_000_000
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes, trim values and cut times to milliseconds.
+# RFC 4180 quoting. Spark's defaults would escape with backslash and NUL, trim values and cut times to milliseconds.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -1,16 +1,23 @@
 """Helpers for comparing Spark results with DuckDB and with brute force."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import csv
+import io
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patronage.functions.names import named
+from patronage.plans.sql import CUSTOMERS
 from patronage.sources.schemas import TABLES, Schema
 from patronage.sources.tables import table_path
 from patronage.sources.workspace import small_table
@@ -62,7 +69,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def rows(df: DataFrame, *order: str) -> list[tuple]:
     """The table as tuples, ordered by the named columns or else by all of them."""
-    return [tuple(row) for row in df.orderBy(*(order or range(1, len(df.columns) + 1))).collect()]
+    return [tuple(row) for row in df.orderBy(*map(named, order or df.columns)).collect()]
+
+
+def columns_of(df: DataFrame) -> dict[str, list]:
+    """The table's columns by name, in the order of its rows."""
+    return df.toArrow().to_pydict()
+
+
+def table_of(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A table with the given columns, in which NaN stands for null."""
+    return spark.createDataFrame(pa.table({name: pa.array(cells, from_pandas=True) for name, cells in columns.items()}))
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string") -> dict:
+    """What a column function gives for each input."""
+    table = small_table(spark, zip(inputs), f"input {kind}").repartition(1)
+    return dict(table.select("input", function(F.col("input"))).collect())
 
 
 def write_rows(path: Path | str, schema: Schema, records: Sequence[Mapping]) -> str:
@@ -73,6 +96,44 @@ def write_rows(path: Path | str, schema: Schema, records: Sequence[Mapping]) ->
     return str(path)
 
 
+def write_tables(folder: Path | str, **tables: Sequence[Mapping]) -> str:
+    """Write records as the named CRM tables of a data folder."""
+    for name, records in tables.items():
+        write_rows(table_path(str(folder), name), TABLES[name], records)
+    return str(folder)
+
+
+def read_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """One of a data folder's tables in pandas."""
+    return run_sql(f"SELECT * FROM {name}", data_dir).to_pandas()
+
+
+def first_records_of(data_dir: str, condition: str = "true") -> pa.Table:
+    """Each customer's first record, if it meets an SQL condition, in the order of the ids."""
+    return run_sql(f"WITH {CUSTOMERS} SELECT * FROM customers WHERE {condition} ORDER BY customer_id", data_dir)
+
+
+def frame(df: DataFrame, *order: str) -> pd.DataFrame:
+    """The table in pandas, ordered by the named columns."""
+    return df.toArrow().sort_by([(name, "ascending") for name in order]).to_pandas()
+
+
+def read_csv_folder(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder's CSV files, as Python's own reader sees them."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8-sig", newline="") as lines:
+            records.extend(csv.DictReader(lines))
+    return records
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def points_table(spark: SparkSession, matrix: np.ndarray, ids: Sequence[int] | None = None) -> DataFrame:
     """A matrix as a table of ``id`` and ``features``; ids are row numbers unless given."""
     ids = range(len(matrix)) if ids is None else map(int, ids)
@@ -94,6 +155,20 @@ def exact_silhouettes(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.where(sizes[own] > 1, (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0)
 
 
+def exact_density_clusters(matrix: np.ndarray, ids: np.ndarray, radius: float, min_points: int) -> list[tuple]:
+    """DBSCAN by brute force, as ``(id, role, cluster, cluster_size)`` for ids in rising order."""
+    near = all_distances(matrix) <= radius
+    core = near.sum(axis=1) >= min_points
+    labels, reached = np.full(len(ids), -1), np.zeros(len(ids), bool)
+    for start in np.flatnonzero(core):
+        frontier = (np.arange(len(ids)) == start) & ~reached
+        while frontier.any():
+            labels[frontier], reached[frontier] = ids[start], True
+            frontier = near[frontier & core].any(axis=0) & ~reached
+    roles, sizes = np.select([core, reached], ["core", "border"], "noise"), Counter(labels.tolist())
+    return list(zip(ids.tolist(), roles.tolist(), labels.tolist(), map(sizes.get, labels.tolist())))
+
+
 def exact_auc(labels: np.ndarray, scores: np.ndarray) -> float:
     """The area under the ROC curve, from all positive-negative pairs."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -102,9 +177,9 @@ def exact_auc(labels: np.ndarray, scores: np.ndarray) -> float:
 
 def standardized(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     """The columns as a matrix, median-filled and standardized with pandas."""
-    frame = table.select(list(columns)).to_pandas().astype(float)
-    frame = frame.fillna(frame.median())
-    return ((frame - frame.mean()) / frame.std(ddof=0).where(frame.nunique() > 1)).fillna(0).to_numpy()
+    values = table.select(list(columns)).to_pandas().astype(float)
+    values = values.fillna(values.median())
+    return ((values - values.mean()) / values.std(ddof=0).where(values.nunique() > 1)).fillna(0).to_numpy()
 
 
 @contextmanager
