@@ -1,13 +1,11 @@
 """Joins of many rows to one, for tables in which one key may hold a large share of all rows."""
 
-from dataclasses import dataclass
 from typing import Literal
 
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.names import named
+from patronage.functions.names import quoted
 from patronage.sources.workspace import if_small
 
 JoinKind = Literal["inner", "left"]
@@ -20,53 +18,40 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The values of a key column, null possibly among them, that have too many rows for one task."""
+def hot_key_filter(df: DataFrame, key: str) -> Column | None:
+    """A condition for the keys, null possibly among them, that have too many rows for one task; ``None`` if none has.
 
-    key: str
-    values: DataFrame
-
-    @classmethod
-    def find(cls, df: DataFrame, key: str) -> "HotKeys | None":
-        """The keys with more rows than the ``hotKeyRows`` setting, and more than an average shuffle partition gets.
-
-        Sizes are estimated from a sample. The answer only chooses a plan; no result depends on it.
-        """
-        spark = df.sparkSession
-        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        sample = df.select(named(key).alias("_hot_key")).sample(fraction, seed=0)
-        sizes = sample.groupBy("_hot_key").agg((F.count("*") / fraction).alias("_rows"))
-        large = sizes.where(F.col("_rows") >= hot_rows).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).toArrow()
-        if large.num_rows:
-            rows_per_partition = df.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
-            large = large.filter(pc.field("_rows") >= rows_per_partition)
-        return cls(key, spark.createDataFrame(large, sizes.schema)) if large.num_rows else None
-
-    def only(self, df: DataFrame) -> DataFrame:
-        """The rows of the hot keys."""
-        return self._filter(df, "left_semi")
-
-    def without(self, df: DataFrame) -> DataFrame:
-        """The rows of all other keys."""
-        return self._filter(df, "left_anti")
-
-    def _filter(self, df: DataFrame, how: str) -> DataFrame:
-        return df.join(F.broadcast(self.values), named(self.key).eqNullSafe(F.col("_hot_key")), how)
+    Such a key has more rows than the ``hotKeyRows`` setting, and more than an average shuffle partition gets. Sizes are
+    estimated from a sample. The answer only chooses a plan; no result depends on it.
+    """
+    settings = df.sparkSession.conf
+    hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    # Hashes stand in for the keys, which may be long texts or vectors.
+    key_hash = f"xxhash64({quoted(key)})"
+    sample = df.selectExpr(f"{key_hash} AS hash").sample(fraction, seed=0)
+    sizes = sample.groupBy("hash").agg((F.count("*") / fraction).alias("rows"))
+    large = sizes.where(F.col("rows") >= hot_rows).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
+    if not large:
+        return None
+    rows_per_partition = df.count() / int(settings.get("spark.sql.shuffle.partitions"))
+    hashes = [f"{size.hash}L" for size in large if size.rows >= rows_per_partition]
+    return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: JoinKind = "inner") -> DataFrame:
-    """Attach the columns of a table of any size that has one row per key.
+    """Attach the columns of a table of any size that has one row per key. The key has the same type in both.
 
     Rows of hot keys are never shuffled: their few lookup rows are broadcast to them. Adaptive execution cannot be
     left to do this, because it does not split a skewed join whose other side comes straight from an aggregate.
     """
-    hot = HotKeys.find(rows, key)
-    if hot is None:
+    if len(types := {dict(side.dtypes)[key] for side in (rows, lookup)}) > 1:
+        raise TypeError(f"{key} must have one type, not {' and '.join(sorted(types))}")
+    is_hot = hot_key_filter(rows, key)
+    if is_hot is None:
         return rows.join(lookup, key, how)
-    ordinary = hot.without(rows).join(lookup, key, how)
-    return ordinary.unionByName(hot.only(rows).join(F.broadcast(hot.only(lookup)), key, how))
+    ordinary = rows.where(~is_hot).join(lookup, key, how)
+    return ordinary.unionByName(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how))
 
 
 def small_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: JoinKind = "inner") -> DataFrame:

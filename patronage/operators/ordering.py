@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.functions.names import named
-from patronage.operators.joins import HotKeys
+from patronage.operators.joins import hot_key_filter
 from patronage.sources.workspace import collect_at_most, materialize, small_table
 
 Order = Sequence[Column | str]
@@ -67,12 +67,12 @@ def with_history(
     The total includes the row itself and skips nulls. Rows with a null key form one sequence like any other. Ordinary
     keys take one window; hot keys are sliced.
     """
-    hot = HotKeys.find(df, key)
+    is_hot = hot_key_filter(df, key)
     window = Window.partitionBy(key).orderBy(*order)
-    if hot is None:
+    if is_hot is None:
         return df.withColumns(_history_columns(window, value, total_as, lags_as))
-    ordinary = hot.without(df).withColumns(_history_columns(window, value, total_as, lags_as))
-    return ordinary.unionByName(_sliced_history(hot.only(df), key, order, value, total_as, lags_as))
+    ordinary = df.where(~is_hot).withColumns(_history_columns(window, value, total_as, lags_as))
+    return ordinary.unionByName(_sliced_history(df.where(is_hot), key, order, value, total_as, lags_as))
 
 
 def _history_columns(window: WindowSpec, value: str, total_as: str, lags_as: Sequence[str]) -> dict[str, Column]:

@@ -13,7 +13,7 @@ from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import CUSTOMERS, EVENTS, USAGE
 from patronage.sources.tables import read_table, table_path
 from patronage.sources.workspace import scratch_path, stage_table
-from patronage.streaming.runner import read_arrivals, run_stream, upserting
+from patronage.streaming.runner import read_arrivals, run_stream, upserting, without_repeats
 
 _MONTHLY_COUNTS = {
     KEY: "bigint",
@@ -29,16 +29,16 @@ def run_engagement_stream(
     spark: SparkSession, events: str, output: str, files_per_batch: int | None = None, every: str | None = None
 ) -> JobResult:
     """Keep each customer's interactions, support tickets and minutes per month up to date in ``counts``."""
+    arrivals = drop_incomplete(read_arrivals(spark, events, EVENTS, files_per_batch), [KEY, "event_time"])
+    deliveries = arrivals.select(
+        "event_id",
+        KEY,
+        month_of(F.col("event_time")).alias("event_month"),
+        is_support_ticket().alias("ticket"),
+        "duration_minutes",
+    )
     counts = (
-        drop_incomplete(read_arrivals(spark, events, EVENTS, files_per_batch), [KEY, "event_time"])
-        .select(
-            "event_id",
-            KEY,
-            month_of(F.col("event_time")).alias("event_month"),
-            is_support_ticket().alias("ticket"),
-            "duration_minutes",
-        )
-        .dropDuplicates(["event_id"])
+        without_repeats(deliveries, ["event_id"])
         .groupBy(KEY, "event_month")
         .agg(
             F.count("*").alias("event_count"),

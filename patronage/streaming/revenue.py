@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.arithmetic import row_mean, total
+from patronage.functions.revenue import net_revenue_usd
 from patronage.operators.columns import union_by_name
 from patronage.operators.keys import drop_incomplete, leading_rows
 from patronage.plans.customers import KEY
 from patronage.plans.job import JobResult, finish
-from patronage.plans.revenue.billing import kept_transactions
+from patronage.plans.revenue.billing import IDENTITY, complete_transactions
 from patronage.plans.revenue.orders import with_parsed_date, with_revenue
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import ORDERS, TRANSACTIONS
 from patronage.sources.tables import table_path
 from patronage.sources.workspace import scratch_path
-from patronage.streaming.runner import read_arrivals, run_stream, upserting
+from patronage.streaming.runner import read_arrivals, run_stream, upserting, without_repeats
 
 RECENT_ORDERS = 3
 
@@ -35,10 +36,11 @@ def run_quarter_revenue_stream(
     spark: SparkSession, transactions: str, output: str, files_per_batch: int | None = None, every: str | None = None
 ) -> JobResult:
     """Keep net revenue per quarter up to date in ``totals``. A repeat counts once, however late it arrives."""
+    arrivals = complete_transactions(read_arrivals(spark, transactions, TRANSACTIONS, files_per_batch))
     totals = (
-        kept_transactions(read_arrivals(spark, transactions, TRANSACTIONS, files_per_batch))
+        without_repeats(arrivals.select(*IDENTITY), IDENTITY)
         .groupBy("fiscal_quarter")
-        .agg(F.count("*").alias("transaction_count"), total("revenue_usd").alias("revenue_usd"))
+        .agg(F.count("*").alias("transaction_count"), total(net_revenue_usd()).alias("revenue_usd"))
     )
     table = KeyedTable(spark, f"{output}/totals", _QUARTER_TOTALS, ["fiscal_quarter"])
     run_stream(spark, upserting(totals, table), output, every)

@@ -1,7 +1,8 @@
 """Reading arriving files, and running a stream into its table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -33,6 +34,20 @@ def read_arrivals(spark: SparkSession, source: str, schema: Schema, files_per_ba
     return coerce(reader.parquet(source), schema)
 
 
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, however often and however late its copies arrive. Rows with equal keys must be copies.
+
+    Unlike its batch form, ``dropDuplicates`` on a stream shuffles every copy to the one task that holds its key. Each
+    task therefore drops the copies among its own rows first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates(list(keys))
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None) -> None:
     """Process all that has arrived and return; or, given an interval such as ``"5 minutes"``, keep going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

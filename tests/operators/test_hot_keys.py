@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import HotKeys, lookup_join, small_lookup_join
+from patronage.operators.joins import hot_key_filter, lookup_join, small_lookup_join
 from patronage.operators.keys import first_and_count_per_key, first_per_key, restrict_to_keys
 from patronage.operators.ordering import top_k, with_history, with_position
 from tests.support import assert_same_rows, plan_of, rows, settings, table_of
@@ -28,12 +28,12 @@ def largest_partition(df: DataFrame) -> int:
 
 
 def test_nothing_is_hot_in_a_small_table(skewed):
-    assert HotKeys.find(skewed, "key") is None
+    assert hot_key_filter(skewed, "key") is None
 
 
 @pytest.mark.usefixtures("large_table_plans")
 def test_only_keys_beyond_a_fair_share_are_hot(skewed):
-    assert rows(HotKeys.find(skewed, "key").only(skewed).select("key").distinct()) == [(None,), (17,)]
+    assert rows(skewed.where(hot_key_filter(skewed, "key")).select("key").distinct()) == [(None,), (17,)]
 
 
 @pytest.mark.usefixtures("large_table_plans")
@@ -46,6 +46,19 @@ def test_lookups_equal_a_plain_join_without_gathering_the_hot_key(spark, skewed,
     assert largest_partition(joined) < ROWS / 6
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_hot_vector_can_be_looked_up_in_a_union(spark, skewed):
+    vectors = skewed.select("id", F.array(F.col("key").cast("double")).alias("key")).checkpoint()
+    sizes = vectors.groupBy("key").count().checkpoint()
+    lookup = sizes.where("count > 3").unionByName(sizes.where("count <= 3"))
+    assert rows(lookup_join(vectors, lookup, "key")) == rows(vectors.join(sizes, "key"))
+
+
+def test_a_lookup_by_keys_of_two_types_is_refused(spark, skewed):
+    with pytest.raises(TypeError, match="bigint and int"):
+        lookup_join(skewed, spark.range(5).selectExpr("int(id) AS key"), "key")
+
+
 @pytest.mark.usefixtures("large_table_plans")
 @pytest.mark.parametrize(("limit", "slices"), [(ROWS, 8), (60, 40)], ids=["long slices", "shorter than the lags"])
 def test_history_equals_one_window_without_gathering_the_hot_key(spark, skewed, limit, slices):
