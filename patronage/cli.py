@@ -68,7 +68,7 @@ OPTIONS = {
     "forecast_year": {"type": int, "help": "year to forecast (default: %(default)s)"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch (default: all that have arrived)"},
     "every": {"help": "keep running, and look for new files at an interval such as '5 minutes'"},
-    "ask": {"type": pkgutil.resolve_name, "help": "module:function that sends a prompt and returns the answer"},
+    "ask": {"type": pkgutil.resolve_name, "help": "module:function that answers a prompt (default: hosted model)"},
     "tasks": {"type": int, "help": "tasks that send requests (default: %(default)s)"},
     "requests_per_task": {"type": int, "help": "open requests in each task (default: %(default)s)"},
 }

@@ -16,10 +16,10 @@ _LEAF_ITERATIONS = 10
 _SCHEMA = "node_id int, left_node int, right_node int, distance double, size bigint, centre array<double>"
 
 
-def ward_tree(points: DataFrame, leaves: int = LEAVES, seed: int = SEED) -> DataFrame:
+def ward_tree(points: DataFrame, key: str, leaves: int = LEAVES, seed: int = SEED) -> DataFrame:
     """One row per node: first the leaves, then each merge of the two closest unmerged nodes."""
     nodes = []
-    if len(centres := fit_centres(points, leaves, seed, _LEAF_ITERATIONS)):
+    if len(centres := fit_centres(points, key, leaves, seed, _LEAF_ITERATIONS)):
         clusters = describe_clusters(points, nearest_cluster(centres))
         nodes = _merge_all(clusters.sizes, clusters.means)
     return small_table(points.sparkSession, nodes, _SCHEMA)

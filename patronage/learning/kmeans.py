@@ -10,14 +10,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.draws import SEED
 from patronage.functions.vectors import distance, to_matrix
+from patronage.learning.layout import VECTOR, lay_out
 from patronage.session import concurrent_map
-from patronage.sources.workspace import collect_at_most, materialize
+from patronage.sources.workspace import collect_at_most
 
 MAX_ITERATIONS = 100
 # A fit ends once no centre moves farther than this, in standard deviations.
@@ -35,10 +35,6 @@ class Clusters(NamedTuple):
     means: np.ndarray
     squares: np.ndarray
 
-    def inertia(self, centres: np.ndarray) -> float:
-        """The sum of all points' squared distances to ``centres``, which are indexed by label."""
-        return float(self.squares.sum() + self.sizes @ ((self.means - centres[self.labels]) ** 2).sum(axis=1))
-
 
 def describe_clusters(points: DataFrame, cluster: Column) -> Clusters:
     """Measure the clusters in one scan; ``cluster`` is never null."""
@@ -63,10 +59,7 @@ def nearest_centre(centres: np.ndarray) -> Column:
     The smallest number wins ties.
     """
     if centres.size <= _MAX_INLINE_COORDINATES:
-        squares = (
-            " + ".join(f"pow(get(features, {axis}) - {x!r}D, 2)" for axis, x in enumerate(centre))
-            for centre in centres.tolist()
-        )
+        squares = map(_squared_distance_sql, centres.tolist())
         options = (f"struct({square} AS squared_distance, {no} AS cluster)" for no, square in enumerate(squares))
         return F.array_min(F.array(*map(F.expr, options)))
 
@@ -80,6 +73,14 @@ def nearest_centre(centres: np.ndarray) -> Column:
     return nearest("features")
 
 
+def _squared_distance_sql(centre: list[float]) -> str:
+    # An index that depends on the row keeps the coordinates out of the generated code. Every iteration then runs the
+    # same, already compiled code, which halves its time.
+    coordinates, width = f"array({', '.join(f'{x!r}D' for x in centre)})", len(centre)
+    steps = (f"get(features, {axis}) - get({coordinates}, size(features) - {width - axis})" for axis in range(width))
+    return " + ".join(f"pow({step}, 2)" for step in steps)
+
+
 def nearest_cluster(centres: np.ndarray) -> Column:
     """The number of the centre nearest to the row's ``features``; the smallest on ties."""
     return nearest_centre(centres)["cluster"]
@@ -104,20 +105,21 @@ def distinct_points(points: DataFrame, limit: int) -> np.ndarray | None:
     return np.array(sorted(row.features for row in found)) if len(found) <= limit else None
 
 
-def fit_centres(points: DataFrame, k: int, seed: int = SEED, iterations: int = MAX_ITERATIONS) -> np.ndarray:
+def fit_centres(points: DataFrame, key: str, k: int, seed: int = SEED, iterations: int = MAX_ITERATIONS) -> np.ndarray:
     """``k`` centres, each nearest to at least one point; fewer only if there are fewer distinct points."""
     few = distinct_points(points, k)
-    return fit_several(points, [k], seed, iterations)[0] if few is None else few
+    return fit_several(points, key, [k], seed, iterations)[0] if few is None else few
 
 
 def fit_several(
-    points: DataFrame, counts: Sequence[int], seed: int = SEED, iterations: int = MAX_ITERATIONS
+    points: DataFrame, key: str, counts: Sequence[int], seed: int = SEED, iterations: int = MAX_ITERATIONS
 ) -> list[np.ndarray]:
     """The centres for each number of clusters, fitted side by side. There must be more distinct points than that."""
-    vectors = materialize(points.select(array_to_vector("features").alias("features")))
+    vectors = lay_out(points.select(key, "features"), key)
 
     def fit(k: int) -> np.ndarray:
-        return np.array(KMeans(k=k, seed=seed, maxIter=iterations, tol=_TOLERANCE).fit(vectors).clusterCenters())
+        model = KMeans(featuresCol=VECTOR, k=k, seed=seed, maxIter=iterations, tol=_TOLERANCE).fit(vectors)
+        return np.array(model.clusterCenters())
 
     fitted = list(concurrent_map(points.sparkSession, fit, counts).values())
     assignments = points.select(F.array(*map(nearest_cluster, fitted)).alias("clusters"))

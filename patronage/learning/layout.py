@@ -2,10 +2,13 @@
 
 import math
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from patronage.sources.workspace import materialize
 
+VECTOR = "_vector"
+
 # Starting a task takes about as long as one pass of a learner over this many rows.
 _ROWS_WORTH_A_TASK = 2_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -20,14 +23,19 @@ def task_count(rows: int, rows_worth_a_task: int = _ROWS_WORTH_A_TASK, max_rows:
     return max(2 ** math.floor(math.log2(balanced)), math.ceil(rows / max_rows))
 
 
+def with_vector(df: DataFrame) -> DataFrame:
+    """Add the ``features`` array in the form that MLlib takes, under the name ``VECTOR``."""
+    return df.withColumn(VECTOR, array_to_vector("features"))
+
+
 def lay_out(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
-    """Materialize the rows in partitions and an order that depend only on their unique keys.
+    """Materialize rows for an MLlib fit: as vectors, in partitions and an order that depend only on their unique keys.
 
-    MLlib seeds its samples by partition and position, so this is what makes a seeded fit repeatable. ``rows``, even
-    if approximate, saves counting.
+    MLlib seeds its samples by partition and position, so this is what makes a seeded fit repeatable. ``rows`` saves
+    counting them.
     """
     tasks = task_count(df.count() if rows is None else rows)
-    return materialize(df.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    return materialize(with_vector(df.repartition(tasks, *keys).sortWithinPartitions(*keys)).drop("features"))
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

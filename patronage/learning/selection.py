@@ -33,7 +33,7 @@ def try_cluster_counts(
     possible = [k for k in counts if few is None or k < len(few)]
     if not possible:
         return []
-    fitted = fit_several(points, possible, seed)
+    fitted = fit_several(points, key, possible, seed)
     assigned = materialize(points.select(key, "features", F.array(*map(nearest_centre, fitted)).alias("nearest")))
     squares = [F.sum(F.get("nearest", no)["squared_distance"]) for no in range(len(fitted))]
     inertias, silhouettes = concurrently(

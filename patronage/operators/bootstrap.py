@@ -25,7 +25,7 @@ def _mean_bounds(buckets: Column, confidence: float, resamples: int, seed: int)
     def bounds(rows: np.ndarray, totals: np.ndarray) -> np.ndarray:
         random = np.random.default_rng(seed)
         draws = (random.integers(len(rows), size=len(rows)) for _ in range(resamples))
-        means = [totals[drawn].sum() / rows[drawn].sum() for drawn in draws]
+        means = [totals.take(drawn).sum() / rows.take(drawn).sum() for drawn in draws]
         return np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2])
 
     @F.arrow_udf("array<double>")

@@ -44,6 +44,8 @@ def _label(source: str, level: str | float | None) -> str:
 
 def _first_levels(df: DataFrame, columns: Sequence[str], data_type: str, limit: int) -> dict[str, list]:
     """Each column's distinct values in order, null last. A list longer than ``limit`` is incomplete."""
+    if not columns:
+        return {}
     distinct = stack_values(df, columns, data_type).distinct()
     first = leading_rows(distinct, ["column_no"], [F.asc_nulls_last("value")], limit + 1)
     levels = {name: [] for name in columns}

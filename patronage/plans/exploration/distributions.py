@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.engagement import ADOPTION, USERS
+from patronage.operators.columns import name_columns, stack_values
 from patronage.operators.distributions import box_plots, density_curves, histograms, joint_histogram
 from patronage.operators.joins import lookup_join
 from patronage.operators.keys import drop_incomplete
@@ -24,16 +25,37 @@ def _labelled_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(usage, load_customers(spark, data_dir, LABEL), KEY)
 
 
+def _cells(df: DataFrame, columns: list[str]) -> DataFrame:
+    return name_columns(stack_values(df, columns, "double"), columns)
+
+
 def revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order revenue in 50 equal-width bins."""
     return histograms(load_orders(spark, data_dir), ["revenue_usd"], REVENUE_BINS).drop("column_name")
 
 
+def revenue_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth density curve of order revenue, to draw over its histogram."""
+    return density_curves(_cells(load_orders(spark, data_dir), ["revenue_usd"]), "value", by="column_name")
+
+
 def usage_histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of daily users and feature adoption, with the number of bins chosen from the data."""
     return histograms(load(spark, data_dir, "fact_usage_monthly"), [USERS, ADOPTION])
 
 
+def usage_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth density curves of daily users and feature adoption, to draw over their histograms."""
+    cells = _cells(load(spark, data_dir, "fact_usage_monthly"), [USERS, ADOPTION])
+    return density_curves(cells, "value", by="column_name")
+
+
+def usage_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of daily users and feature adoption, which show how much outlier capping would cut off."""
+    cells = _cells(load(spark, data_dir, "fact_usage_monthly"), [USERS, ADOPTION])
+    return box_plots(cells, "value", by="column_name")
+
+
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of monthly feature adoption, for churned and for retained customers."""
     return density_curves(_labelled_usage(spark, data_dir), ADOPTION, by=LABEL)

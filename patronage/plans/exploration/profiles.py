@@ -23,6 +23,7 @@ from patronage.sources.tables import load, write_table
 from patronage.sources.workspace import scratch_path
 
 MAIN_TABLES = ("fact_customers", "fact_transactions", "transaction_history")
+ORDER_MEASURES = ("fiscal_year", "fiscal_quarter", "quantity", "unit_price", "revenue_usd")
 PREVIEW_ROWS = 5
 
 
@@ -95,3 +96,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations between all numeric customer measures and the churn label."""
     customers = load(spark, data_dir, "fact_customers")
     return correlations(customers, numeric_columns(customers, exclude=CUSTOMER_IDENTITY))
+
+
+def order_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations between the period, quantity, price and revenue of order lines."""
+    return correlations(load_orders(spark, data_dir), ORDER_MEASURES)

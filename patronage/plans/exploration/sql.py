@@ -1,6 +1,6 @@
 """What the exact profiles and distributions return, in DuckDB SQL."""
 
-from patronage.plans.exploration.profiles import MAIN_TABLES
+from patronage.plans.exploration.profiles import MAIN_TABLES, ORDER_MEASURES
 from patronage.plans.sql import CUSTOMERS, ORDER_LINES, each, histogram
 from patronage.sources.schemas import CUSTOMER_MEASURES, TABLES
 
@@ -65,42 +65,55 @@ SELECT column_name, x AS value, count(*) AS row_count, count(*) / sum(count(*))
        nullif(count(x), 0) / sum(count(x)) OVER w AS share_of_values
 FROM cells GROUP BY column_name, x WINDOW w AS (PARTITION BY column_name)"""
 
+
+def _correlations(table: str, names: list[str]) -> str:
+    return f"""
+    WITH cells AS ({each(f"SELECT row_no, '@' AS name, @::DOUBLE AS x FROM {table}", names, " UNION ALL ")}),
+    names AS (SELECT unnest({names}) AS name),
+    measured AS (
+        SELECT a.name AS column_a, b.name AS column_b, count(*) AS n,
+               CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
+        FROM cells a JOIN cells b USING (row_no) WHERE a.x IS NOT NULL AND b.x IS NOT NULL GROUP BY ALL)
+    SELECT column_a, column_b, coalesce(n, 0) AS pair_count, correlation
+    FROM (SELECT name AS column_a, unnest({names}) AS column_b FROM names)
+    LEFT JOIN measured USING (column_a, column_b)"""
+
+
 _NUMERIC_MEASURES = [name for name, kind in CUSTOMER_MEASURES.items() if kind != "string"]
 
-CORRELATION_MATRIX = f"""
-WITH cells AS (
-    {each("SELECT row_no, '@' AS name, @::DOUBLE AS x FROM fact_customers", _NUMERIC_MEASURES, " UNION ALL ")}),
-names AS (SELECT unnest({_NUMERIC_MEASURES}) AS name),
-measured AS (
-    SELECT a.name AS column_a, b.name AS column_b, count(*) AS n,
-           CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
-    FROM cells a JOIN cells b USING (row_no) WHERE a.x IS NOT NULL AND b.x IS NOT NULL GROUP BY ALL)
-SELECT column_a, column_b, coalesce(n, 0) AS pair_count, correlation
-FROM (SELECT name AS column_a, unnest({_NUMERIC_MEASURES}) AS column_b FROM names)
-LEFT JOIN measured USING (column_a, column_b)"""
-
-REVENUE_HISTOGRAM = f"""
-WITH {ORDER_LINES}, revenues AS (SELECT '' AS column_name, revenue_usd AS x FROM order_lines)
-SELECT * EXCLUDE (column_name) FROM ({histogram("revenues", "50")})"""
+CORRELATION_MATRIX = _correlations("fact_customers", _NUMERIC_MEASURES)
+
+ORDER_CORRELATION_MATRIX = f"WITH {ORDER_LINES} SELECT * FROM ({_correlations('order_lines', list(ORDER_MEASURES))})"
+
+_REVENUES = f"(WITH {ORDER_LINES} SELECT *, 'revenue_usd' AS column_name, revenue_usd AS x FROM order_lines)"
+_USAGE_CELLS = f"({_cells('fact_usage_monthly', ['daily_active_users', 'feature_adoption_pct'], 'DOUBLE')})"
+
+REVENUE_HISTOGRAM = f"SELECT * EXCLUDE (column_name) FROM ({histogram(_REVENUES, '50')})"
 
 _AUTOMATIC_BINS = """if(min(x) = max(x), 1, ceil((max(x) - min(x)) / least(
     (max(x) - min(x)) / (log2(count(*)) + 1),
     nullif(2 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)), 0) / pow(count(*), 1 / 3))))"""
 
-USAGE_HISTOGRAM_AUTO = f"""
-WITH cells AS ({_cells("fact_usage_monthly", ["daily_active_users", "feature_adoption_pct"], "DOUBLE")})
-SELECT * FROM ({histogram("cells", _AUTOMATIC_BINS)})"""
+USAGE_HISTOGRAM_AUTO = histogram(_USAGE_CELLS, _AUTOMATIC_BINS)
 
-KERNEL_DENSITY = f"""
-WITH {_LABELLED_USAGE},
-points AS (SELECT churn, feature_adoption_pct AS v FROM labelled WHERE feature_adoption_pct IS NOT NULL),
-classes AS (
-    SELECT churn, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) - 3 * h AS lo, max(v) + 3 * h AS hi
-    FROM points GROUP BY churn HAVING min(v) < max(v)),
-grid AS (
-    SELECT *, lo + (hi - lo) * point_no / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS point_no FROM classes))
-SELECT churn, point_no, x, avg(exp(-pow((x - v) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS density, h AS bandwidth
-FROM grid JOIN points USING (churn) GROUP BY churn, point_no, x, h"""
+
+def _density(table: str, value: str, by: str) -> str:
+    return f"""
+    WITH points AS (SELECT {by}, {value} AS v FROM {table} WHERE {value} IS NOT NULL),
+    curves AS (
+        SELECT {by}, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) - 3 * h AS lo, max(v) + 3 * h AS hi
+        FROM points GROUP BY {by} HAVING min(v) < max(v)),
+    grid AS (
+        SELECT *, lo + (hi - lo) * point_no / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS point_no FROM curves))
+    SELECT {by}, point_no, x, avg(exp(-pow((x - v) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS density, h AS bandwidth
+    FROM grid JOIN points USING ({by}) GROUP BY {by}, point_no, x, h"""
+
+
+KERNEL_DENSITY = f"WITH {_LABELLED_USAGE} SELECT * FROM ({_density('labelled', 'feature_adoption_pct', 'churn')})"
+
+REVENUE_DENSITY = _density(_REVENUES, "x", "column_name")
+
+USAGE_DENSITY = _density(_USAGE_CELLS, "x", "column_name")
 
 _GRID_BIN = "least(coalesce(floor((@ - min(@) OVER ()) / nullif(max(@) OVER () - min(@) OVER (), 0) * 20), 0), 19)::INT"
 
@@ -111,13 +124,18 @@ cells (churn, users_bin, adoption_bin) AS (
     FROM labelled WHERE daily_active_users IS NOT NULL AND feature_adoption_pct IS NOT NULL)
 SELECT *, count(*) AS row_count FROM cells GROUP BY ALL"""
 
-BOX_STATS = f"""
-WITH {ORDER_LINES},
-fenced AS (
-    SELECT fiscal_quarter, revenue_usd AS x, quantile_cont(x, 0.25) OVER w AS q1, median(x) OVER w AS median,
-           quantile_cont(x, 0.75) OVER w AS q3, x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
-    FROM order_lines WHERE fiscal_quarter IS NOT NULL AND revenue_usd IS NOT NULL
-    WINDOW w AS (PARTITION BY fiscal_quarter))
-SELECT fiscal_quarter, count(*) AS value_count, q1, median, q3, min(x) FILTER (inside) AS lower_whisker,
-       max(x) FILTER (inside) AS upper_whisker, count(*) FILTER (NOT inside) AS outlier_count
-FROM fenced GROUP BY ALL"""
+
+def _box_plots(table: str, by: str) -> str:
+    return f"""
+    WITH fenced AS (
+        SELECT {by}, x, quantile_cont(x, 0.25) OVER w AS q1, median(x) OVER w AS median,
+               quantile_cont(x, 0.75) OVER w AS q3, x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+        FROM {table} WHERE {by} IS NOT NULL AND x IS NOT NULL WINDOW w AS (PARTITION BY {by}))
+    SELECT {by}, count(*) AS value_count, q1, median, q3, min(x) FILTER (inside) AS lower_whisker,
+           max(x) FILTER (inside) AS upper_whisker, count(*) FILTER (NOT inside) AS outlier_count
+    FROM fenced GROUP BY ALL"""
+
+
+BOX_STATS = _box_plots(_REVENUES, "fiscal_quarter")
+
+USAGE_BOX_STATS = _box_plots(_USAGE_CELLS, "column_name")

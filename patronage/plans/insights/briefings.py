@@ -1,5 +1,6 @@
 """Briefing prompts for a language model, and the retention advice that one writes from them."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 
 from patronage.plans.customers import KEY
 from patronage.plans.insights.reports import cards
-from patronage.plans.insights.store import INSIGHTS, load_staff_insights
+from patronage.plans.insights.store import INSIGHTS, load_staff_insights, save_store
 from patronage.plans.job import JobResult, finish
 from patronage.sources.keyed_table import KeyedTable
+from patronage.sources.language_model import NAME_SETTING, URL_SETTING, HostedModel
 from patronage.sources.schemas import ddl
 from patronage.sources.tables import read_table
+from patronage.sources.workspace import scratch_path
+
+Ask = Callable[[str], str]
 
 # Filled with the customer's id, revenue, churn probability, status and segment, in this order.
 PROMPT_TEMPLATE = (
@@ -24,9 +29,12 @@ PROMPT_TEMPLATE = (
     "Answer in bullet points under three headings: the likely reasons for churn or retention, "
     "the engagement strategies you would use, and the customer's value if retained."
 )
+NO_MODEL = f"no language model was asked: set {URL_SETTING} and {NAME_SETTING}"
 
 _SUMMARIES = {KEY: "bigint", "prompt": "string", "summary": "string", "error": "string"}
 
+log = logging.getLogger(__name__)
+
 
 def prompts(insights: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """Each customer's status, segment and briefing ``prompt``."""
@@ -40,7 +48,7 @@ def insight_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts(load_staff_insights(spark, data_dir))
 
 
-def _ask_patiently(ask: Callable[[str], str], pauses: Sequence[float], prompt: str) -> tuple[str | None, str | None]:
+def _ask_patiently(ask: Ask, pauses: Sequence[float], prompt: str) -> tuple[str | None, str | None]:
     """The answer, or the last error once all attempts have failed with an ``OSError``."""
     failure = None
     for pause in (0, *pauses):
@@ -52,34 +60,51 @@ def _ask_patiently(ask: Callable[[str], str], pauses: Sequence[float], prompt: s
     return None, failure
 
 
+def _with_answers(pending: DataFrame, ask: Ask, requests_per_task: int, pauses: Sequence[float]) -> DataFrame:
+    """Add each prompt's ``summary``, or the ``error`` that kept it from being written."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(requests_per_task) as pool:
+            for batch in batches:
+                replies = pool.map(partial(_ask_patiently, ask, pauses), batch["prompt"].to_pylist())
+                summaries, errors = (pa.array(part, pa.string()) for part in zip(*replies))
+                yield batch.append_column("summary", summaries).append_column("error", errors)
+
+    return pending.mapInArrow(answer, ddl(_SUMMARIES))
+
+
 def run_executive_summaries(
     spark: SparkSession,
     insights: str,
     output: str,
-    ask: Callable[[str], str],
+    ask: Ask | None = None,
     tasks: int = 8,
     requests_per_task: int = 4,
     retry_seconds: Sequence[float] = (1, 5, 25),
 ) -> JobResult:
     """Have a language model write retention advice for every customer of an insights store, into ``summaries``.
 
-    ``ask`` sends one prompt to the model of your choice and returns its answer. It runs on the executors, at most
-    ``tasks * requests_per_task`` times at once, and should raise ``OSError`` for failures worth retrying. Answers cost
-    money, so a rerun asks only for customers whose prompt has changed or whose last request failed.
+    The model is the one that the session's settings name, unless ``ask`` is a client of your own, which should raise
+    ``OSError`` for failures worth retrying. Executors keep at most ``tasks * requests_per_task`` requests open, so
+    size those by your quota. Answers cost money: a rerun asks only for customers whose prompt has changed or who have
+    no summary yet. Without any model, every customer is listed with its prompt and an error that says so.
     """
     table = KeyedTable(spark, f"{output}/summaries", _SUMMARIES, [KEY])
     wanted = prompts(read_table(spark, insights, INSIGHTS, required=INSIGHTS)).select(KEY, "prompt")
     pending = wanted.join(table.read().where("summary IS NOT NULL"), [KEY, "prompt"], "left_anti")
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(requests_per_task) as pool:
-            for batch in batches:
-                replies = pool.map(partial(_ask_patiently, ask, retry_seconds), batch["prompt"].to_pylist())
-                summaries, errors = (pa.array(part, pa.string()) for part in zip(*replies))
-                yield batch.append_column("summary", summaries).append_column("error", errors)
-
-    answered = pending.repartition(tasks, KEY).mapInArrow(answer, ddl(_SUMMARIES))
+    if ask := ask or HostedModel.from_settings(spark):
+        answered = _with_answers(pending.repartition(tasks, KEY), ask, requests_per_task, retry_seconds)
+    else:
+        log.warning(NO_MODEL)
+        answered = pending.withColumns({"summary": F.lit(None), "error": F.lit(NO_MODEL)})
     table.upsert(answered, version=max(table.versions(), default=-1) + 1)
     summaries = table.read().join(wanted, KEY, "left_semi")
     done, failed = summaries.agg(F.count("summary"), F.count("error")).first()
     return finish(summaries, output, summaries=done, failed=failed)
+
+
+def executive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paying customer's prompt with the advice of ``run_executive_summaries``, or the reason why it has none."""
+    output = scratch_path(spark, "summaries")
+    save_store(load_staff_insights(spark, data_dir), f"{output}/insights")
+    return run_executive_summaries(spark, f"{output}/insights", output).table

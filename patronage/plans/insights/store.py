@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.arithmetic import total
 from patronage.functions.labels import map_labels
+from patronage.operators.columns import require_columns
 from patronage.plans.customers import KEY, SEGMENT_NAMES, UNKNOWN_SEGMENT, first_records, load_customers
 from patronage.plans.job import JobResult, finish
 from patronage.plans.revenue.rollups import customer_total_revenue
@@ -76,20 +77,27 @@ def save_store(insights: DataFrame, path: str) -> Written:
     return write_table(insights.orderBy(KEY), path)
 
 
+def store_merged(revenue: DataFrame, predictions: DataFrame, clusters: DataFrame, output: str) -> JobResult:
+    """Check the three inputs' columns, merge them into the store ``insights``, and load that back."""
+    require_columns(revenue, REVENUE_TOTALS, "the table of revenue totals")
+    require_columns(predictions, PREDICTIONS, "the table of predictions")
+    require_columns(clusters, CLUSTERS, "the table of clusters")
+    store = save_store(merge_insights(revenue, predictions, clusters), f"{output}/insights")
+    return finish(store.table, output, insights=store.shape)
+
+
 def run_customer_insights(spark: SparkSession, revenue: str, predictions: str, clusters: str, output: str) -> JobResult:
     """Merge stored revenue totals, churn predictions and clusters into the store ``insights``."""
     inputs = (revenue, REVENUE_TOTALS), (predictions, PREDICTIONS), (clusters, CLUSTERS)
-    tables = [read_table(spark, path, schema, required=schema) for path, schema in inputs]
-    store = save_store(merge_insights(*tables), f"{output}/insights")
-    return finish(store.table, output, insights=store.shape)
+    return store_merged(*(read_table(spark, path, schema) for path, schema in inputs), output)
 
 
 def customer_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue totals, every record's staff estimate and the hand-picked segments, merged, stored and loaded back."""
     records = load(spark, data_dir, "fact_customers")
-    merged = merge_insights(
+    return store_merged(
         customer_total_revenue(spark, data_dir),
         records.selectExpr(KEY, *_STAFF_PREDICTION),
         first_records(records, "segment_code").toDF(*CLUSTERS),
-    )
-    return save_store(merged, scratch_path(spark, "insights")).table
+        scratch_path(spark, "insights"),
+    ).table

@@ -74,7 +74,7 @@ def run_sparse_column_check(spark: SparkSession, customers: str, usage: str, out
 
     A column that only one table has is null in the other's rows, which is what makes most columns too sparse.
     """
-    tables = [read_table(spark, customers, CUSTOMERS, required=[]), read_table(spark, usage, USAGE, required=[])]
+    tables = [read_table(spark, customers, CUSTOMERS), read_table(spark, usage, USAGE)]
     stack = union_by_name(tables).drop("row_no")
     limits = {"kept_for_churn": SPARSE_FOR_CHURN, "kept_for_segments": SPARSE_FOR_SEGMENTS}
     verdicts = null_counts(stack, stack.columns).withColumns(

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from patronage.learning.density import density_clusters
 from patronage.learning.hierarchy import ward_tree
 from patronage.learning.kmeans import describe_clusters, fit_centres, refine_centres, with_clusters
-from patronage.learning.layout import lay_out
 from patronage.learning.selection import best_candidate, try_cluster_counts
 from patronage.learning.validity import cluster_silhouettes, overall_silhouette, validity_indices
 from patronage.operators.keys import drop_incomplete
 from patronage.operators.scaling import with_standard_features
-from patronage.plans.customers import KEY, SEGMENT_NAMES, first_records
-from patronage.sources.tables import load
-from patronage.sources.workspace import small_table
+from patronage.plans.customers import KEY, SEGMENT_NAMES, load_customers
+from patronage.sources.workspace import materialize, small_table
 
 CORE_MEASURES = (
     "daily_active_users",
@@ -27,8 +25,7 @@ REFINING_ITERATIONS = 20
 
 def load_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's id, hand-picked ``segment_code``, and core measures as standardized ``features``."""
-    records = load(spark, data_dir, "fact_customers")
-    customers = lay_out(first_records(records, "segment_code", *CORE_MEASURES), KEY, rows=records.count())
+    customers = materialize(load_customers(spark, data_dir, "segment_code", *CORE_MEASURES))
     return with_standard_features(customers, CORE_MEASURES)
 
 
@@ -39,7 +36,7 @@ def _hand_picked(points: DataFrame) -> DataFrame:
 def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Every customer in one of four k-means clusters, with its distance to that cluster's mean."""
     points = load_points(spark, data_dir).drop("segment_code")
-    return with_clusters(points, fit_centres(points, k))
+    return with_clusters(points, fit_centres(points, KEY, k))
 
 
 def kmeans_from_named_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +78,7 @@ def cluster_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ward_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Ward merge tree over 200 small clusters that together hold every customer."""
-    return ward_tree(load_points(spark, data_dir))
+    return ward_tree(load_points(spark, data_dir), KEY)
 
 
 def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ _NUMERIC_INPUTS = (
     "csat_score",
     "nps_score",
 )
+SCORE_INPUTS = ("price_sensitivity", *_NUMERIC_INPUTS)
 
 
 def with_scores(customers: DataFrame) -> DataFrame:
@@ -68,6 +69,6 @@ def with_scores(customers: DataFrame) -> DataFrame:
 
 def segment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's usage ratios and its engagement, revenue, risk and support scores, with gaps counted as 0."""
-    customers = load_customers(spark, data_dir, "price_sensitivity", *_NUMERIC_INPUTS)
+    customers = load_customers(spark, data_dir, *SCORE_INPUTS)
     coded = ordinal_encode(fill_nulls(customers, dict.fromkeys(_NUMERIC_INPUTS, 0.0)), ORDINAL_SCALES)
     return with_scores(coded).drop(*(name for name in customers.columns if name != KEY))

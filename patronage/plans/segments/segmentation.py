@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from patronage.functions.names import quoted
 from patronage.learning.kmeans import describe_clusters, distance_to_centre, nearest_cluster
-from patronage.learning.layout import lay_out
 from patronage.learning.selection import best_candidate, try_cluster_counts
 from patronage.learning.validity import validity_indices
 from patronage.operators.columns import existing, name_columns, stack_values
@@ -13,6 +12,7 @@ from patronage.operators.keys import drop_incomplete
 from patronage.plans.customers import KEY, load_customers
 from patronage.plans.job import JobResult, finish
 from patronage.plans.segments.clustering_table import feature_stages, population_paths, read_population
+from patronage.plans.segments.scores import SCORE_INPUTS
 from patronage.session import concurrently
 from patronage.sources.tables import write_table
 from patronage.sources.workspace import materialize, scratch_path
@@ -50,7 +50,7 @@ def run_segmentation(spark: SparkSession, customers: str, scored: str, output: s
     """
     scaled = feature_stages(read_population(spark, customers, scored))["scaled"]
     names = [quoted(name) for name in scaled.columns if name != KEY]
-    points = lay_out(scaled.selectExpr(KEY, f"CAST(array({', '.join(names)}) AS array<double>) AS features"), KEY)
+    points = materialize(scaled.selectExpr(KEY, f"CAST(array({', '.join(names)}) AS array<double>) AS features"))
     columns = [KEY, *(f"get(features, {no}) AS {name}" for no, name in enumerate(names)), "cluster", "distance"]
 
     candidates = try_cluster_counts(points, KEY)
@@ -96,6 +96,7 @@ def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-picked segments, each described by its means of the interpretation features in scaled units."""
-    scaled = feature_stages(read_population(spark, *population_paths(data_dir)))["scaled"]
+    # Each column is cleaned and scaled by itself, so those that no interpretation feature needs are never read.
+    scaled = feature_stages(read_population(spark, *population_paths(data_dir)).select(KEY, *SCORE_INPUTS))["scaled"]
     segments = drop_incomplete(load_customers(spark, data_dir, "segment_code").toDF(KEY, "cluster"), ["cluster"])
     return profile_clusters(scaled.join(segments, KEY))

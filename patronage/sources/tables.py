@@ -56,7 +56,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema, required: Collection[str]) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: Schema, required: Collection[str] = ()) -> DataFrame:
     """A Parquet table, or CSV files with a header, conformed to a declared schema.
 
     A missing ``required`` column is an error. The exception is ``row_no``, a row's place in its export: an input

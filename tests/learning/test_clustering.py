@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from patronage.learning import kmeans
 from patronage.learning.hierarchy import ward_tree
 from patronage.learning.kmeans import describe_clusters, fit_centres, nearest_cluster, refine_centres, with_clusters
-from patronage.learning.layout import lay_out, task_count
+from patronage.learning.layout import task_count
 from patronage.learning.selection import Candidate, best_candidate, try_cluster_counts
 from patronage.learning.validity import PROBES, cluster_silhouettes, validity_indices
 from tests.support import exact_silhouettes, frame, points_table, rows, table_of
@@ -25,7 +25,7 @@ def labelled_points(spark, matrix: np.ndarray, labels):
 
 def test_planted_clusters_and_their_number_are_recovered(spark):
     matrix, labels = planted([200, 100, 50], spread=1)
-    points = lay_out(points_table(spark, matrix), "id")
+    points = points_table(spark, matrix)
     best = best_candidate(try_cluster_counts(points, "id"))
     assert best.k == 3
     assert best.silhouette == pytest.approx(exact_silhouettes(matrix, labels).mean())
@@ -33,9 +33,9 @@ def test_planted_clusters_and_their_number_are_recovered(spark):
 
 
 def test_only_counts_below_the_number_of_distinct_points_are_tried(spark):
-    points = lay_out(points_table(spark, np.repeat([[0.0], [1.0], [5.0], [9.0]], [3_000, 1, 1, 1], axis=0)), "id")
+    points = points_table(spark, np.repeat([[0.0], [1.0], [5.0], [9.0]], [3_000, 1, 1, 1], axis=0))
     assert [(tried.k, len(tried.centres)) for tried in try_cluster_counts(points, "id")] == [(2, 2), (3, 3)]
-    assert fit_centres(points, 6).tolist() == [[0.0], [1.0], [5.0], [9.0]]
+    assert fit_centres(points, "id", 6).tolist() == [[0.0], [1.0], [5.0], [9.0]]
 
 
 def test_the_smallest_count_wins_a_tie():
@@ -79,7 +79,7 @@ def test_validity_indices_worked_by_hand(spark):
 
 
 def test_ward_merges_worked_by_hand(spark):
-    tree = rows(ward_tree(points_table(spark, np.array([[0.0], [0.0], [3.0], [10.0]]))), "node_id")
+    tree = rows(ward_tree(points_table(spark, np.array([[0.0], [0.0], [3.0], [10.0]])), "id"), "node_id")
     assert tree[3:] == [
         (3, 0, 1, pytest.approx(3 * (4 / 3) ** 0.5), 3, [1.0]),
         (4, 2, 3, pytest.approx(9 * 1.5**0.5), 4, [3.25]),

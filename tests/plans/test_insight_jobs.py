@@ -5,7 +5,7 @@ import pytest
 from patronage.learning.boosting import Boosting
 from patronage.operators.columns import MissingColumnsError
 from patronage.plans.insights import end_to_end, sql
-from patronage.plans.insights.briefings import insight_prompts, run_executive_summaries
+from patronage.plans.insights.briefings import NO_MODEL, executive_summaries, insight_prompts, run_executive_summaries
 from patronage.plans.insights.dashboard import run_dashboard_refresh
 from patronage.plans.insights.end_to_end import run_end_to_end
 from patronage.plans.insights.reports import customer_cards, largest_customers, look_up_card, spotlights
@@ -88,6 +88,12 @@ def test_summaries_are_asked_for_again_only_if_they_failed_or_are_stale(spark, t
     assert rows(second.table.select("customer_id", "summary")) == [(1, "first"), (2, "second"), (3, "second")]
 
 
+def test_without_a_model_no_advice_is_invented(spark, odd_data):
+    summaries = executive_summaries(spark, odd_data)
+    assert summaries.count() == insight_prompts(spark, odd_data).count()
+    assert rows(summaries.select("summary", "error").distinct()) == [(None, NO_MODEL)]
+
+
 def test_a_stopped_run_resumes_with_the_stage_that_did_not_finish(spark, tiny_data, tmp_path, monkeypatch):
     inputs = table_path(tiny_data, "fact_transactions"), table_path(tiny_data, "fact_customers")
 
