@@ -59,7 +59,9 @@ def sum_intervals(
             F.max(value).alias("largest"),
         )
     )
-    groups = buckets.groupBy(*by).agg(
+    # Left to their few bytes, all groups would be resampled in one task.
+    spread = buckets.repartition(df.sparkSession.sparkContext.defaultParallelism, *by)
+    groups = spread.groupBy(*by).agg(
         F.sum("rows").alias("row_count"),
         F.sum("total").alias("total"),
         F.min("smallest").alias("smallest"),

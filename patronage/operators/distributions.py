@@ -106,8 +106,10 @@ def density_curves(df: DataFrame, column: str, by: str, points: int = 200) -> Da
     start, stop = F.col("low") - _TAIL_BANDWIDTHS * bandwidth, F.col("high") + _TAIL_BANDWIDTHS * bandwidth
     x = start + (stop - start) * F.col("point_no") / (points - 1)
     z = (x - value) / bandwidth
+    # Each value is worked on once per point, so even a table of few bytes is worth all the cores.
+    spread = frequencies.repartition(df.sparkSession.sparkContext.defaultParallelism, "value")
     heights = (
-        small_lookup_join(frequencies, kernels, by)
+        small_lookup_join(spread, kernels, by)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy(*kernels.columns, "point_no")
         .agg(F.sum(count * F.exp(-0.5 * z * z)).alias("height"))

@@ -47,7 +47,7 @@ def _first_levels(df: DataFrame, columns: Sequence[str], data_type: str, limit:
     if not columns:
         return {}
     distinct = stack_values(df, columns, data_type).distinct()
-    first = leading_rows(distinct, ["column_no"], [F.asc_nulls_last("value")], limit + 1)
+    first = leading_rows(distinct, ["column_no"], [F.asc_nulls_last("value")], limit + 1, "place")
     levels = {name: [] for name in columns}
     for row in sorted(first.collect(), key=lambda row: row.place):
         levels[columns[row.column_no]].append(row.value)

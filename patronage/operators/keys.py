@@ -13,19 +13,21 @@ def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in required))
 
 
-def leading_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """Each key's first ``count`` rows, with their ``place`` from 1.
+def leading_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place_as: str = "_place"
+) -> DataFrame:
+    """Each key's first ``count`` rows, with their place from 1.
 
     For a ``count`` up to 1,000 Spark applies the limit in every task before the shuffle, so the rows of a hot key never
     meet.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("place", place).where(F.col("place") <= count)
+    return df.withColumn(place_as, place).where(F.col(place_as) <= count)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the smallest ``order`` for each non-null key. ``order`` must be unique within a key."""
-    return leading_rows(drop_incomplete(df, keys), keys, [order], 1).drop("place")
+    return leading_rows(drop_incomplete(df, keys), keys, [order], 1).drop("_place")
 
 
 def first_and_count_per_key(df: DataFrame, keys: Sequence[str], order: str, count_as: str) -> DataFrame:

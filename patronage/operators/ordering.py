@@ -6,10 +6,10 @@ each slice, and then carry one small record from slice to slice.
 
 from collections import Counter
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from patronage.functions.names import named
 from patronage.operators.joins import hot_key_filter
@@ -32,26 +32,29 @@ def _range_slices(df: DataFrame, order: Order) -> DataFrame:
 
 
 def with_position(
-    df: DataFrame, order: Order, name: str, within: Sequence[str] = (), size_as: str | None = None
+    df: DataFrame, order: Order, name: str, within: str | None = None, size_as: str | None = None
 ) -> DataFrame:
     """Number the rows from 1, without gaps, in an order that has no ties.
 
-    Numbering restarts for each value of ``within``, which suits a few large groups such as classes. ``size_as``
-    also adds the number of rows in the row's group.
+    Numbering restarts for each value of the column ``within``, which suits a few large groups such as classes.
+    ``size_as`` also adds the number of rows in the row's group.
     """
-    sliced = _range_slices(df, [*within, *order]).withColumn("_group", F.to_json(F.struct(F.lit(0), *within)))
-    extents = sliced.groupBy(_SLICE, "_group").agg(F.min(_ROW), F.count("*"))
+    sliced = _range_slices(df, [within, *order] if within else order)
+    own_group = F.col(within).cast("string") if within else F.lit("")
+    extents = sliced.groupBy(_SLICE, own_group).agg(F.min(_ROW).alias(_ROW), F.count("*"))
+    in_order = sorted(collect_at_most(extents, _MAX_SLICE_GROUPS, "groups to number"), key=itemgetter(_ROW))
     sizes, shifts = Counter(), []
-    for slice_no, group, first_row, rows in sorted(collect_at_most(extents, _MAX_SLICE_GROUPS, "groups to number")):
+    for slice_no, group, first_row, rows in in_order:
         shifts.append((slice_no, group, sizes[group] + 1 - first_row))
         sizes[group] += rows
     carried = small_table(
         df.sparkSession,
         [(slice_no, group, shift, sizes[group]) for slice_no, group, shift in shifts],
-        StructType().add(_SLICE, "integer").add("_group", "string").add("_shift", "long").add("_size", "long"),
+        "_into int, _group string, _shift bigint, _size bigint",
     )
+    joined = sliced.join(F.broadcast(carried), [F.col(_SLICE) == F.col("_into"), own_group.eqNullSafe(F.col("_group"))])
     added = [(F.col(_ROW) + F.col("_shift")).alias(name), *([F.col("_size").alias(size_as)] if size_as else [])]
-    return sliced.join(F.broadcast(carried), [_SLICE, "_group"]).select(*map(named, df.columns), *added)
+    return joined.select(*map(named, df.columns), *added)
 
 
 def top_k(df: DataFrame, order: Order, k: int, rank_as: str) -> DataFrame:

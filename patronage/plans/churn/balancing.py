@@ -66,5 +66,5 @@ def minority_neighbours(spark: SparkSession, data_dir: str, radius_share: float
 
 
 def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the same neighbours as ``minority_neighbours``, with true distances, for a fraction of the shuffle."""
+    """Nearly the same neighbours as ``minority_neighbours``, with true distances, from a narrower search."""
     return minority_neighbours(spark, data_dir, APPROXIMATE_RADIUS_SHARE)

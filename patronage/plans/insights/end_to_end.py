@@ -14,13 +14,11 @@ from patronage.plans.job import JobResult, finish
 from patronage.plans.revenue.billing import IDENTITY, kept_transactions, revenue_by
 from patronage.plans.segments.segmentation import run_segmentation
 from patronage.session import concurrently
-from patronage.sources.files import is_file, read_text, write_text
+from patronage.sources.files import FINISHED_MARK, is_file, read_text, write_text
 from patronage.sources.schemas import TRANSACTIONS
 from patronage.sources.tables import read_table, table_path, write_table
 from patronage.sources.workspace import scratch_path
 
-FINISHED_MARK = "_FINISHED"
-
 _EXPLAINED_PREDICTIONS = PREDICTIONS | {"churn_prediction": "int", "shap_explanation": "string"}
 
 

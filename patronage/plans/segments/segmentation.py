@@ -1,5 +1,8 @@
 """Segmenting customers on their full clustering table, and describing the segments."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,9 @@ INTERPRETATION_FEATURES = (
     "support_tickets",
 )
 
+# What marks out the loyal, the at-risk, the price-sensitive and the growing customers: the named segments in order.
+HALLMARKS = ("lifetime_revenue_usd", "renewal_risk_score", "price_sensitivity", "feature_adoption_pct")
+
 
 def profile_clusters(clustered: DataFrame) -> DataFrame:
     """Per ``cluster`` and interpretation feature that the table has: the cluster's size and the feature's mean."""
@@ -42,6 +48,34 @@ def profile_clusters(clustered: DataFrame) -> DataFrame:
     return name_columns(means, features, "feature")
 
 
+def in_business_order(centres: np.ndarray, features: Sequence[str]) -> np.ndarray:
+    """Number the centres to fit the segment names: each name in turn takes the centre that is highest in its hallmark.
+
+    K-means numbers its clusters arbitrarily, and reports name them by number.
+    """
+    unnamed, named = centres.tolist(), []
+    for hallmark in HALLMARKS[: len(centres)]:
+        strengths = [centre[features.index(hallmark)] if hallmark in features else 0 for centre in unnamed]
+        named.append(unnamed.pop(int(np.argmax(strengths))))
+    return np.array(named + unnamed)
+
+
+def _as_points(scaled: DataFrame, features: Sequence[str]) -> DataFrame:
+    return scaled.selectExpr(KEY, f"CAST(array({', '.join(map(quoted, features))}) AS array<double>) AS features")
+
+
+def _write_clustered(points: DataFrame, features: Sequence[str], output: str) -> DataFrame:
+    columns = [f"get(features, {no}) AS {quoted(name)}" for no, name in enumerate(features)]
+    return write_table(points.selectExpr(KEY, *columns, "cluster", "distance"), f"{output}/clustered").table
+
+
+def _profiles(clustered: DataFrame) -> dict[int, dict]:
+    profiles = {}
+    for row in sorted(profile_clusters(clustered).collect()):
+        profiles.setdefault(row.cluster, {"customer_count": row.customer_count})[row.feature] = row.mean_value
+    return profiles
+
+
 def run_segmentation(spark: SparkSession, customers: str, scored: str, output: str) -> JobResult:
     """Choose the number of k-means clusters by silhouette, and write each scored customer's cluster to ``clustered``.
 
@@ -49,27 +83,20 @@ def run_segmentation(spark: SparkSession, customers: str, scored: str, output: s
     customers are too few or too alike to form two clusters.
     """
     scaled = feature_stages(read_population(spark, customers, scored))["scaled"]
-    names = [quoted(name) for name in scaled.columns if name != KEY]
-    points = materialize(scaled.selectExpr(KEY, f"CAST(array({', '.join(names)}) AS array<double>) AS features"))
-    columns = [KEY, *(f"get(features, {no}) AS {name}" for no, name in enumerate(names)), "cluster", "distance"]
-
+    features = [name for name in scaled.columns if name != KEY]
+    points = materialize(_as_points(scaled, features))
     candidates = try_cluster_counts(points, KEY)
     best = best_candidate(candidates)
     if best is None:
-        nobody = points.limit(0).selectExpr("*", "0 AS cluster", "0D AS distance").selectExpr(*columns)
-        return finish(write_table(nobody, f"{output}/clustered").table, output, k=None, silhouette=None, tried=[])
+        nobody = points.limit(0).selectExpr("*", "0 AS cluster", "0D AS distance")
+        return finish(_write_clustered(nobody, features, output), output, k=None, silhouette=None, tried=[])
 
-    assigned = materialize(points.withColumn("cluster", nearest_cluster(best.centres)))
+    assigned = materialize(points.withColumn("cluster", nearest_cluster(in_business_order(best.centres, features))))
     clusters = describe_clusters(assigned, F.col("cluster"))
     measured = assigned.withColumn("distance", distance_to_centre(F.col("cluster"), clusters.means))
     clustered, indices = concurrently(
-        spark,
-        lambda: write_table(measured.selectExpr(*columns), f"{output}/clustered").table,
-        lambda: validity_indices(assigned, clusters),
+        spark, lambda: _write_clustered(measured, features, output), lambda: validity_indices(assigned, clusters)
     )
-    profiles = {cluster: {} for cluster in clusters.labels}
-    for row in sorted(profile_clusters(clustered).collect()):
-        profiles[row.cluster] |= {"customer_count": row.customer_count, row.feature: row.mean_value}
     return finish(
         clustered,
         output,
@@ -78,7 +105,7 @@ def run_segmentation(spark: SparkSession, customers: str, scored: str, output: s
         davies_bouldin=indices.davies_bouldin,
         calinski_harabasz=indices.calinski_harabasz,
         tried=[{"k": tried.k, "inertia": tried.inertia, "silhouette": tried.silhouette} for tried in candidates],
-        profiles=profiles,
+        profiles=_profiles(clustered),
     )
 
 

@@ -37,6 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use SQL settings for the length of a block, except those that the session has chosen for itself.

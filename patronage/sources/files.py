@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# The file that marks a folder as complete. Spark's own ``_SUCCESS`` will not do, as a cluster may have it turned off.
+FINISHED_MARK = "_FINISHED"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.sources.files import matching_paths
+from patronage.sources.files import FINISHED_MARK, matching_paths, write_text
 from patronage.sources.schemas import Schema, ddl
 from patronage.sources.workspace import small_table
 
@@ -18,7 +18,7 @@ _CHANGES = "changes"
 class KeyedTable:
     """A table with one row per key, changed by numbered versions.
 
-    A version writes only its changed rows, to a folder of its own, and counts once Spark has marked that folder as
+    A version writes only its changed rows, to a folder of its own, and counts once that folder has been marked as
     finished. Readers take each key's newest row. Every ``snapshot_every`` versions the whole table is written, which
     bounds the work of a read; folders older than the newest snapshot are no longer needed and may be expired.
     """
@@ -61,10 +61,12 @@ class KeyedTable:
             kind, entries = _SNAPSHOT, self._newest(entries.unionByName(self._entries(folders)))
         else:
             kind = _CHANGES
-        entries.write.mode("overwrite").parquet(f"{self.path}/{version}.{kind}")
+        folder = f"{self.path}/{version}.{kind}"
+        entries.write.mode("overwrite").parquet(folder)
+        write_text(self.spark, f"{folder}/{FINISHED_MARK}", "")
 
     def _folders(self) -> dict[int, str]:
-        names = [marker.split("/")[-2] for marker in matching_paths(self.spark, self.path, "[0-9]*.*/_SUCCESS")]
+        names = [mark.split("/")[-2] for mark in matching_paths(self.spark, self.path, f"[0-9]*.*/{FINISHED_MARK}")]
         return dict(sorted((int(name.split(".")[0]), f"{self.path}/{name}") for name in names))
 
     def _current_folders(self) -> list[str]:

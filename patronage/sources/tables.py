@@ -5,12 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from patronage.operators.columns import coerce, normalize_names, rename_aliases, require_columns
 from patronage.operators.ordering import with_position
 from patronage.session import WIDE_TABLE_SETTINGS, unless_set
-from patronage.sources.files import has_extension
+from patronage.sources.files import escape_glob, has_extension
 from patronage.sources.schemas import ALIASES, TABLES, Schema
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -80,14 +79,15 @@ def _numbered_in_file_order(raw: DataFrame) -> DataFrame:
     return with_position(raw.withColumn("_place", place), ["_place"], "row_no").drop("_place")
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str | None = None
-) -> DataFrame:
-    """CSV files that share one header. Without a schema every column is text.
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """CSV files that share one header. Every column is text, unless its type is to be inferred from all its values.
 
-    Line ends are detected unless ``line_end`` names them, which also keeps carriage returns inside values as they are.
+    A first scan looks for line breaks inside quotes. Without any, large files are split between tasks.
     """
-    return spark.read.options(**_CSV_DIALECT).csv(path, schema, multiLine=True, enforceSchema=False, lineSep=line_end)
+    open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
+    reader = spark.read.options(**_CSV_DIALECT)
+    return reader.csv(path, multiLine=spans_lines, inferSchema=infer_types, enforceSchema=False)
 
 
 def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> Written:
@@ -98,13 +98,15 @@ def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> Writte
     first, *others = df.columns
     marked = df.toDF(BYTE_ORDER_MARK + first, *others) if byte_order_mark else df
     rows = _write(marked, path, "csv", **_CSV_DIALECT, **_CSV_WRITING, lineSep=_WRITTEN_LINE_END)
-    return Written(read_csv(df.sparkSession, path, df.schema, _WRITTEN_LINE_END), rows)
+    # Naming the line end keeps carriage returns inside values as they are.
+    reader = df.sparkSession.read.options(**_CSV_DIALECT, multiLine=True, lineSep=_WRITTEN_LINE_END)
+    return Written(reader.csv(escape_glob(path), df.schema), rows)
 
 
 def write_table(df: DataFrame, path: str) -> Written:
     """Replace the folder's content with the table as Parquet."""
     rows = _write(df, path, "parquet")
-    return Written(df.sparkSession.read.schema(df.schema).parquet(path), rows)
+    return Written(df.sparkSession.read.schema(df.schema).parquet(escape_glob(path)), rows)
 
 
 def _write(df: DataFrame, path: str, file_format: str, **options: object) -> int:

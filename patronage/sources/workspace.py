@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from patronage.session import WIDE_TABLE_SETTINGS, unless_set
+from patronage.session import WIDE_TABLE_SETTINGS, is_single_machine, unless_set
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS_SETTING = "spark.patronage.smallTableRows"
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+            if not configured and not is_single_machine(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="patronage-"))
         return context.getCheckpointDir()

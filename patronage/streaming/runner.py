@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronage.operators.columns import coerce
-from patronage.session import unless_set
+from patronage.session import is_single_machine, unless_set
 from patronage.sources.files import escape_glob, is_file
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import Schema, ddl
@@ -48,11 +48,18 @@ def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates(list(keys))
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition has state stores of its own, and Spark's default of 200 is too many for one machine."""
+    if not is_single_machine(spark):
+        return _STATE_SETTINGS
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None) -> None:
     """Process all that has arrived and return; or, given an interval such as ``"5 minutes"``, keep going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings as it starts, after which they can be put back.
-    with unless_set(spark, _STATE_SETTINGS):
+    with unless_set(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()

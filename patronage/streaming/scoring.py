@@ -13,7 +13,7 @@ from patronage.operators.cleaning import Fills, fill_nulls, fit_medians
 from patronage.plans.churn.model import PREDICTION, PROBABILITY
 from patronage.plans.customers import KEY, LABEL, first_records, is_labelled
 from patronage.plans.job import JobResult, finish
-from patronage.sources.files import is_file, read_text, write_text
+from patronage.sources.files import FINISHED_MARK, is_file, read_text, write_text
 from patronage.sources.schemas import CUSTOMERS, USAGE
 from patronage.sources.tables import read_table, table_path
 from patronage.sources.workspace import materialize, scratch_path
@@ -55,12 +55,12 @@ class UsageModel:
         """Store the model. The mark comes last, so that a model that was saved only in part is not found."""
         self.classifier.write().overwrite().save(f"{path}/classifier")
         write_text(spark, f"{path}/fills.json", json.dumps(self.fills))
-        write_text(spark, f"{path}/_SUCCESS", "")
+        write_text(spark, f"{path}/{FINISHED_MARK}", "")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "UsageModel | None":
         """The model that was stored at the path, if any."""
-        if not is_file(spark, f"{path}/_SUCCESS"):
+        if not is_file(spark, f"{path}/{FINISHED_MARK}"):
             return None
         fills = json.loads(read_text(spark, f"{path}/fills.json"))
         return cls(fills, GBTClassificationModel.load(f"{path}/classifier"))

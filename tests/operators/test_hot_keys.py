@@ -79,7 +79,7 @@ def test_positions_equal_row_numbers(skewed):
     assert largest_partition(numbered) < ROWS / 4
 
     per_key = {"position": F.row_number().over(group.orderBy(*order)).cast("bigint"), "size": F.count("*").over(group)}
-    assert_same_rows(with_position(skewed, order, "position", ["key"], "size"), skewed.withColumns(per_key))
+    assert_same_rows(with_position(skewed, order, "position", "key", "size"), skewed.withColumns(per_key))
 
 
 def test_the_first_row_of_a_key_keeps_its_nulls(spark):

@@ -19,6 +19,7 @@ from patronage.plans.revenue.incremental import run_incremental_revenue
 from patronage.plans.revenue.orders import revenue_sum_interval, run_transaction_features
 from patronage.plans.revenue.rollups import look_up_quarter, quarter_trend, run_revenue_rollup
 from patronage.plans.sql import KEPT, REVENUE
+from patronage.sources.files import FINISHED_MARK
 from patronage.sources.schemas import TRANSACTIONS
 from patronage.sources.tables import table_path
 from tests.support import assert_same_rows, frame, read_csv_folder, rows, run_sql, write_rows
@@ -77,20 +78,23 @@ def test_product_forecasts_fit_the_year_before(spark, small_data):
         assert 1 - ((predicted - both.revenue_usd) ** 2).mean() / both.revenue_usd.var(ddof=0) >= 0.75
 
 
-def test_next_quarter_models_learn_from_the_past_only(spark, tmp_path):
-    def predictions(name: str, latest_factor: float):
+def test_next_quarter_models_learn_the_season_from_the_past_only(spark, tmp_path):
+    def predictions(name: str, latest_bonus: float):
+        sizes = [1e6, *(100.0 * (customer % 10) for customer in range(200))]
+        bonuses = [0, 0, 0, 500, 0, 0, 0, 500, 0, 0, 0, latest_bonus]
         records = [
-            billing_row(customer, f"Q{period % 4 + 1}-{2022 + period // 4}", 100.0 * (customer % 10) * factor)
-            for customer in range(200)
-            for period, factor in enumerate([1, 1, 1, 1, 1, 1, latest_factor])
+            billing_row(customer, f"Q{period % 4 + 1}-{2022 + period // 4}", size + bonus)
+            for customer, size in enumerate(sizes)
+            for period, bonus in enumerate(bonuses)
         ]
         source = write_rows(tmp_path / f"{name}.parquet", TRANSACTIONS, records)
         return run_next_quarter_model(spark, source, str(tmp_path / name))
 
-    steady, surprising = predictions("steady", 1), predictions("surprising", 50)
-    assert all(errors["r2"] > 0.95 for errors in steady.report["held_out_errors"].values())
-    assert rows(steady.table.groupBy("year", "quarter").count()) == [(2023, 3, 200)]
-    assert rows(steady.table.drop("revenue_usd")) == rows(surprising.table.drop("revenue_usd"))
+    usual, surprising = predictions("usual", 500), predictions("surprising", 50_000)
+    # The rolling mean alone is off by the whole bonus, and plain trees by most of the one huge customer's revenue.
+    assert all(errors["rmse"] < 250 for errors in usual.report["held_out_errors"].values())
+    assert rows(usual.table.groupBy("year", "quarter").count()) == [(2024, 4, 201)]
+    assert rows(usual.table.drop("revenue_usd")) == rows(surprising.table.drop("revenue_usd"))
 
 
 @pytest.mark.parametrize("query", [revenue_forecast_job, forecast_revenue_by_product, next_quarter_revenue_model])
@@ -119,7 +123,7 @@ def test_incremental_loads_resume_after_a_stop_and_count_once(spark, odd_data, t
     source, expected = table_path(odd_data, "fact_transactions"), run_sql(sql.INCREMENTAL_REVENUE_UPSERT, odd_data)
     run_incremental_revenue(spark, source, str(tmp_path))
     for unfinished in (2024, 2026):
-        (tmp_path / "totals" / f"{unfinished}.changes" / "_SUCCESS").unlink()
+        (tmp_path / "totals" / f"{unfinished}.changes" / FINISHED_MARK).unlink()
 
     resumed = run_incremental_revenue(spark, source, str(tmp_path))
     assert resumed.report == {"merged_loads": [2024, 2026], "skipped_loads": [2022, 2023]}

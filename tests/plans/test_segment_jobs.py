@@ -15,7 +15,12 @@ from patronage.plans.segments.clusters import (
     silhouette,
     ward_hierarchy,
 )
-from patronage.plans.segments.segmentation import INTERPRETATION_FEATURES, run_segmentation, segmentation_job
+from patronage.plans.segments.segmentation import (
+    INTERPRETATION_FEATURES,
+    in_business_order,
+    run_segmentation,
+    segmentation_job,
+)
 from tests.support import (
     all_distances,
     exact_density_clusters,
@@ -132,6 +137,12 @@ def test_segmentation_takes_the_best_silhouette_and_describes_it(spark, any_data
         assert report["profiles"][cluster] == pytest.approx(profile)
 
 
+def test_learned_clusters_are_numbered_to_fit_the_segment_names():
+    loyal, at_risk, other = [5.0, 3.0], [0.0, 2.0], [1.0, 1.0]
+    ordered = in_business_order(np.array([other, at_risk, loyal]), ["lifetime_revenue_usd", "renewal_risk_score"])
+    assert ordered.tolist() == [loyal, at_risk, other]
+
+
 @pytest.mark.parametrize(
     ("query", "without_customers", "with_three_equal_customers"),
     [

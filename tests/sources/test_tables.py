@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from patronage.operators.columns import MissingColumnsError
 from patronage.session import unless_set
+from patronage.sources.files import FINISHED_MARK
 from patronage.sources.keyed_table import KeyedTable
-from patronage.sources.tables import read_table, write_csv, write_table
+from patronage.sources.tables import read_csv, read_table, write_csv, write_table
 from patronage.sources.workspace import SHARED_FOLDER_SETTING, collect_at_most, shared_folder, small_table
 from tests.support import read_csv_folder, rows, settings, table_of
 
@@ -58,6 +59,16 @@ def test_csv_input_is_conformed_and_numbered_in_file_order(spark, tmp_path):
         read_table(spark, str(tmp_path), schema, required=["quantity"])
 
 
+@pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, note, is_split):
+    (tmp_path / "large.csv").write_text("id,note\n" + "".join(f'{no},"{note}"\n' for no in range(1, 2_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5_000}):
+        inferred = read_csv(spark, str(tmp_path), infer_types=True)
+        assert (inferred.dtypes, inferred.rdd.getNumPartitions() > 1) == ([("id", "int"), ("note", "string")], is_split)
+        numbered = read_table(spark, str(tmp_path), {"id": "bigint"}, required=["row_no"])
+    assert rows(numbered) == [(no, note, no) for no in range(1, 2_000)]
+
+
 @pytest.fixture
 def keyed(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "string"}, ["key"], snapshot_every=2)
@@ -76,7 +87,7 @@ def test_a_version_counts_only_once_and_only_when_finished(spark, keyed, tmp_pat
     keyed.upsert(table_of(spark, key=[1], value=["first"]), 5)
     keyed.upsert(table_of(spark, key=[1], value=["again"]), 5)
     keyed.upsert(table_of(spark, key=[2], value=["half-written"]), 6)
-    (tmp_path / "6.changes" / "_SUCCESS").unlink()
+    (tmp_path / "6.changes" / FINISHED_MARK).unlink()
     assert rows(keyed.read()) == [(1, "first")]
 
     keyed.upsert(table_of(spark, key=[3], value=["retried"]), 6)
