@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from patronage.functions.arithmetic import total
 from patronage.functions.text import format_fixed
-from patronage.operators.cleaning import UNKNOWN
 from patronage.operators.distributions import histograms
 from patronage.operators.ordering import top_k
 from patronage.plans.customers import KEY, load_customers
+from patronage.plans.dimensions import with_attributes
 from patronage.plans.insights.store import load_staff_insights, segment_name, status
 from patronage.plans.revenue.rollups import customer_quarter_revenue
-from patronage.sources.tables import load
 from patronage.sources.workspace import materialize
 
 PROBABILITY_BINS = 20
@@ -83,12 +82,9 @@ def spotlight_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_at_risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to aim retention work: revenue, flagged revenue and expected loss per region and segment."""
-    regions = load(spark, data_dir, "dim_geography").select("geo_id", "region")
     revenue = F.col("revenue_usd")
     return (
-        load_staff_insights(spark, data_dir, "geo_id")
-        .join(regions, "geo_id", "left")
-        .fillna(UNKNOWN, ["region"])
+        with_attributes(load_staff_insights(spark, data_dir, "geo_id"), data_dir, "region")
         .groupBy("region", segment_name())
         .agg(
             F.count("*").alias("customer_count"),

@@ -74,3 +74,18 @@ sums AS (
     SELECT {_SEGMENT}, fiscal_quarter, {REVENUE}, count(DISTINCT customer_id) AS customer_count
     FROM kept JOIN customers USING (customer_id) GROUP BY ALL)
 SELECT *, revenue_usd / nullif(sum(revenue_usd) OVER (PARTITION BY fiscal_quarter), 0) AS quarter_share FROM sums"""
+
+CUSTOMER_SCORECARDS = f"""
+WITH {KEPT}
+SELECT customer_id, coalesce(sum(revenue_usd), 0) AS lifetime_value_usd,
+       count(*) FILTER (category = 'Add-on') AS add_on_purchases, count(*) AS invoice_count,
+       count(*) / count(DISTINCT fiscal_quarter) AS invoices_per_quarter
+FROM kept LEFT JOIN dim_product USING (product_id) GROUP BY customer_id"""
+
+RETAINED_REVENUE_BY_CATEGORY = f"""
+WITH {KEPT}, {CUSTOMERS},
+sums AS (
+    SELECT coalesce(category, 'Unknown') AS category, {REVENUE}
+    FROM kept LEFT JOIN dim_product USING (product_id)
+    WHERE customer_id IN (SELECT customer_id FROM customers WHERE renewal_risk_flag = 0) GROUP BY ALL)
+SELECT *, revenue_usd / nullif(sum(revenue_usd) OVER (), 0) AS share FROM sums"""

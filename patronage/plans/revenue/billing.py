@@ -11,6 +11,7 @@ from patronage.functions.arithmetic import total
 from patronage.functions.parsing import parse_number
 from patronage.functions.periods import is_quarter_label, label_quarter, label_year, month_of
 from patronage.functions.revenue import net_revenue_usd
+from patronage.plans.dimensions import with_attributes
 from patronage.sources.tables import load
 
 NUMBERS = ("transaction_amount_local", "fx_rate_to_usd", "discount_pct")
@@ -73,6 +74,11 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_transactions(load(spark, data_dir, "fact_transactions"))
 
 
+def categorized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept transactions of a data folder, each with the ``category`` of its product."""
+    return with_attributes(kept_with_product(load(spark, data_dir, "fact_transactions")), data_dir, "category")
+
+
 def transaction_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of arrival: how many raw rows cleaning keeps, and why it drops the others.
 

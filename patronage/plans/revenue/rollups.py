@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from patronage.functions.arithmetic import total
 from patronage.functions.text import format_dollars
-from patronage.operators.cleaning import UNKNOWN
 from patronage.operators.columns import union_by_name
 from patronage.operators.ordering import top_k
 from patronage.plans.customers import load_customers
+from patronage.plans.dimensions import with_attributes
 from patronage.plans.job import JobResult, finish
 from patronage.plans.revenue.billing import (
     IDENTITY,
+    categorized_transactions,
     clean_transactions,
     in_calendar,
     kept_transactions,
-    kept_with_product,
     revenue_by,
     with_year_and_quarter,
 )
 from patronage.session import concurrent_map
 from patronage.sources.schemas import TRANSACTIONS
-from patronage.sources.tables import load, read_table, table_path, write_csv, write_table
+from patronage.sources.tables import read_table, table_path, write_csv, write_table
 from patronage.sources.workspace import materialize, scratch_path
 
 PLANNING_YEARS = (2023, 2024)
@@ -110,16 +110,9 @@ def revenue_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     Whatever the dimensions cannot name is ``Unknown``, so the rows add up to total revenue. Transactions are summed per
     customer before they meet the customer table, which leaves that join without a hot key.
     """
-
-    def named_by(df: DataFrame, dimension: str, key: str, name: str) -> DataFrame:
-        return df.join(load(spark, data_dir, dimension).select(key, name), key, "left").fillna(UNKNOWN, [name])
-
-    kept = kept_with_product(load(spark, data_dir, "fact_transactions"))
-    categorized = named_by(kept, "dim_product", "product_id", "category")
-    placed = revenue_by(categorized, "customer_id", "fiscal_quarter", "category").join(
-        load_customers(spark, data_dir, "geo_id", "industry_id"), "customer_id", "left"
-    )
-    placed = named_by(named_by(placed, "dim_geography", "geo_id", "region"), "dim_industry", "industry_id", "sector")
+    sums = revenue_by(categorized_transactions(spark, data_dir), "customer_id", "fiscal_quarter", "category")
+    customers = load_customers(spark, data_dir, "geo_id", "industry_id")
+    placed = with_attributes(sums.join(customers, "customer_id", "left"), data_dir, "region", "sector")
     return placed.groupBy("fiscal_quarter", "region", "sector", "category").agg(
         total("revenue_usd").alias("revenue_usd"), F.count("*").alias("customer_count")
     )
