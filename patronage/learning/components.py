@@ -11,24 +11,6 @@ from patronage.operators.joins import lookup_join
 from patronage.sources.workspace import materialize
 
 
-def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Add edges to a union-find in which every index points straight at the smallest index of its component."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
-    return roots
-
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by one edge from each node to the smallest node it is connected with here."""
-    if ends := [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]:
-        nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
-        roots = nodes[unite(np.arange(len(nodes)), *indices)]
-        yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root``, the smallest node of its component; roots themselves have no row.
 
@@ -38,8 +20,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("node", "root")
     while True:
         links = materialize(edges.repartition("node").mapInArrow(_contract, "node bigint, root bigint"))
-        mentions = links.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (id, as_node, as_root)").groupBy("id")
-        if mentions.agg((F.sum("as_node") + F.max("as_root")).alias("roles")).where("roles > 1").isEmpty():
+        if _is_settled(links):
             return links
         onward = links.groupBy("node").agg(F.min("root")).toDF("root", "next_root")
         edges = lookup_join(links, onward, "root", "left").select("node", F.coalesce("next_root", "root").alias("root"))
+
+
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node has a single root, and no root has a root of its own."""
+    ends = links.selectExpr("stack(2, node, false, root, true) AS (id, is_root)")
+    roles = ends.groupBy("id").agg(F.count_if(~F.col("is_root")).alias("roots"), F.bool_or("is_root").alias("is_root"))
+    return roles.where("roots > 1 OR (roots = 1 AND is_root)").isEmpty()
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's edges by one edge from each node to the smallest node it is connected with here."""
+    if ends := [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]:
+        nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
+        roots = nodes[unite(np.arange(len(nodes)), *indices)]
+        yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to a union-find in which every index points straight at the smallest index of its component."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots

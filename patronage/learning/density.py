@@ -1,21 +1,13 @@
 """Exact DBSCAN (Ester, Kriegel, Sander and Xu, 1996) that never lists the pairs of a dense area.
 
-Whether a point is *core* depends only on its few nearest points. To connect the core points they are grouped into
-grid cells so small that a cell's points are all neighbours (Gan and Tao, 2015), and the cells are linked instead.
-Their number depends on the volume that the data fill, not on the number of rows.
+Whether a point is *core* depends only on its few nearest points, and a point that is not core has only a few
+neighbours at all. Both come from the neighbour search; ``linkage`` then connects the core points.
 """
 
-from collections.abc import Iterable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.vectors import distance, norm, to_matrix
-from patronage.learning import kdtree
-from patronage.learning.components import connected_components, unite
-from patronage.learning.distances import MARGIN, lengths
+from patronage.learning.linkage import link_within
 from patronage.learning.neighbours import search, with_search_radius, without_surplus_copies
 from patronage.learning.regions import Regions
 from patronage.operators.joins import lookup_join, small_lookup_join
@@ -23,10 +15,6 @@ from patronage.sources.workspace import materialize
 
 NOISE = -1
 
-_CELLS_PER_LEAF = 128
-_EDGES_PER_MERGE = 200_000
-_POINTS_PER_CHUNK = 2_000
-
 
 def density_clusters(df: DataFrame, key: str, radius: float = 0.5, min_points: int = 10) -> DataFrame:
     """Each row's key with its ``role`` (core, border or noise), ``cluster`` and ``cluster_size``.
@@ -38,16 +26,9 @@ def density_clusters(df: DataFrame, key: str, radius: float = 0.5, min_points: i
     rows = df.select(F.col(key).alias("id"), "features")
     points = without_surplus_copies(rows, min_points)
     sparse = materialize(_sparse_points(points, radius, min_points))
-    core = materialize(_label_core(points.where("copy_no = 1").join(sparse, "id", "left_anti"), radius))
+    core = materialize(link_within(points.where("copy_no = 1").join(sparse, "id", "left_anti"), radius))
 
-    adjacent = sparse.select("features", F.explode("nearest.id").alias("id"))
-    outskirts = adjacent.join(core.select("id", "cluster"), "id", "left").groupBy("features")
-    labels = core.select("features", F.lit("core").alias("role"), "cluster").unionByName(
-        outskirts.agg(
-            F.when(F.count("cluster") > 0, "border").otherwise("noise").alias("role"),
-            F.coalesce(F.min("cluster"), F.lit(NOISE)).alias("cluster"),
-        )
-    )
+    labels = core.select("features", F.lit("core").alias("role"), "cluster").unionByName(_label_sparse(sparse, core))
     labelled = materialize(lookup_join(rows, labels, "features").select(F.col("id").alias(key), "role", "cluster"))
     sizes = labelled.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return small_lookup_join(labelled, sizes, "cluster").select(key, "role", "cluster", "cluster_size")
@@ -61,108 +42,14 @@ def _sparse_points(points: DataFrame, radius: float, min_points: int) -> DataFra
     return found.where(F.size("nearest") < min_points)
 
 
-def _label_core(core: DataFrame, radius: float) -> DataFrame:
-    """The distinct core points as ``id``, ``features`` and ``cluster``."""
-    side = radius * (1 - MARGIN) / F.sqrt(F.size("features"))
-    cell = F.transform("features", lambda x: F.floor(x / side))
-    members = materialize(core.select("id", "features", cell.alias("cell")))
-    first = members.first()
-    if first is None:
-        return members.select("id", "features", F.col("id").alias("cluster"))
-
-    axes = [F.get("features", axis) for axis in range(len(first.features))]
-    off_centre = distance("features", F.transform("cell", lambda index: (index + 0.5) * side))
-    cells = materialize(
-        members.groupBy("cell").agg(
-            F.min("id").alias("id"),
-            F.min_by("features", off_centre).alias("features"),
-            F.array(*map(F.min, axes)).alias("low"),
-            F.array(*map(F.max, axes)).alias("high"),
-            F.count("*").alias("points"),
+def _label_sparse(sparse: DataFrame, core: DataFrame) -> DataFrame:
+    """The ``features`` of each sparse point with its ``role`` and ``cluster``."""
+    return (
+        sparse.select("features", F.explode("nearest.id").alias("id"))
+        .join(core.select("id", "cluster"), "id", "left")
+        .groupBy("features")
+        .agg(
+            F.when(F.count("cluster") > 0, "border").otherwise("noise").alias("role"),
+            F.coalesce(F.min("cluster"), F.lit(NOISE)).alias("cluster"),
         )
     )
-    links = materialize(_cell_links(cells, radius))
-    confirmed = _touching(links.where("NOT sure"), cells, members, radius)
-    roots = connected_components(links.where("sure").select("a", "b").unionByName(confirmed))
-    rooted = cells.join(roots, F.col("id") == F.col("node"), "left")
-    clusters = rooted.select("cell", F.coalesce("root", "id").alias("cluster"))
-    return lookup_join(members, clusters, "cell").select("id", "features", "cluster")
-
-
-def _cell_links(cells: DataFrame, radius: float) -> DataFrame:
-    """Pairs of cells ``a`` and ``b`` that are ``sure`` to be connected, or else whose points have to be compared.
-
-    Each cell is represented by its most central point, and its other points lie within ``spread`` of that. If two cells
-    hold a pair of neighbours, the region of the pair's midpoint receives both cells.
-    """
-
-    def link(region: pa.Table) -> pa.Table:
-        ids, spread = region["id"].to_numpy(), region["spread"].to_numpy()
-        centres, low, high = (to_matrix(region[name]) for name in ("features", "low", "high"))
-        tree = kdtree.build(centres, _CELLS_PER_LEAF)
-        roots = _connect(kdtree.pairs_within(tree, centres, centres, np.full(len(ids), radius)), len(ids))
-        joined = np.flatnonzero(roots != np.arange(len(ids)))
-        pairs = [(joined, roots[joined])]
-
-        # Of two cells that are not yet connected, at least one lies outside the largest component.
-        strays = np.flatnonzero(roots != np.bincount(roots).argmax())
-        reaches = (radius + spread[strays] + spread.max()) * (1 + MARGIN)
-        for stray, b, _ in kdtree.pairs_within(tree, centres, centres[strays], reaches):
-            apart = roots[strays[stray]] != roots[b]
-            a, b = strays[stray[apart]], b[apart]
-            gaps = np.maximum(np.maximum(low[a] - high[b], low[b] - high[a]), 0)
-            close = lengths(gaps) <= radius * (1 + MARGIN)
-            pairs.append((a[close], b[close]))
-        a, b = (ids[np.concatenate(end)] for end in zip(*pairs))
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b), "sure": np.arange(len(a)) < len(joined)})
-
-    extent = F.transform("features", lambda x, axis: F.greatest(x - F.get("low", axis), F.get("high", axis) - x))
-    regions = Regions.fit(cells)
-    visited = F.explode(regions.within(F.col("spread") + radius / 2))
-    boxes = cells.select("id", "features", "low", "high", norm(extent).alias("spread"))
-    return regions.grouped(boxes, visited).applyInArrow(link, "a bigint, b bigint, sure boolean").distinct()
-
-
-def _connect(pairs: Iterable[kdtree.Pairs], nodes: int) -> np.ndarray:
-    """Each node's component. Once a dense area is connected, its further edges are dropped as they come."""
-    roots, edges, pending = np.arange(nodes), [np.empty((2, 0), int)], 0
-    for left, right, _ in pairs:
-        edges.append(np.array([left, right])[:, roots[left] > roots[right]])
-        pending += edges[-1].shape[1]
-        if pending > _EDGES_PER_MERGE:
-            roots, edges, pending = unite(roots, *np.hstack(edges)), edges[:1], 0
-    return unite(roots, *np.hstack(edges))
-
-
-def _touching(pairs: DataFrame, cells: DataFrame, members: DataFrame, radius: float) -> DataFrame:
-    """Those pairs of cells that hold a pair of neighbours.
-
-    Only points within reach of the other cell's box take part, in chunks, so that no task gets all of a crowded cell.
-    """
-    extent = F.struct("cell", "low", "high", F.ceil(F.col("points") / _POINTS_PER_CHUNK).alias("chunks"))
-    for end in "ab":
-        pairs = pairs.join(cells.select(F.col("id").alias(end), extent.alias(f"{end}_box")), end)
-
-    def facing(own: str, other: str) -> DataFrame:
-        box = F.col(f"{other}_box")
-
-        def gap(x: Column, axis: Column) -> Column:
-            return F.greatest(F.get(box["low"], axis) - x, x - F.get(box["high"], axis), F.lit(0.0))
-
-        return (
-            members.join(pairs, F.col("cell") == F.col(f"{own}_box.cell"))
-            .where(norm(F.transform("features", gap)) <= radius * (1 + MARGIN))
-            .select(
-                "a",
-                "b",
-                F.pmod(F.xxhash64("id"), F.col(f"{own}_box.chunks")).alias(f"{own}_chunk"),
-                F.explode(F.sequence(F.lit(0), box["chunks"] - 1)).alias(f"{other}_chunk"),
-                F.col("features").alias(f"{own}_point"),
-            )
-        )
-
-    keys = ["a", "b", "a_chunk", "b_chunk"]
-    left, right = facing("a", "b").alias("left"), facing("b", "a").alias("right")
-    same_chunks = [F.col(f"left.{name}") == F.col(f"right.{name}") for name in keys]
-    touching = left.join(right, [*same_chunks, distance("a_point", "b_point") <= radius], "left_semi")
-    return touching.select("a", "b").distinct()

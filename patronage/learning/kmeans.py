@@ -3,7 +3,6 @@
 MLlib does the fitting. This module adds what it lacks: starting from given centres, and never leaving a cluster empty.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from patronage.functions.draws import SEED
 from patronage.functions.vectors import distance, to_matrix
 from patronage.learning.layout import VECTOR, lay_out
 from patronage.session import concurrent_map
-from patronage.sources.workspace import collect_at_most
+from patronage.sources.workspace import cached, collect_at_most
 
 MAX_ITERATIONS = 100
 # A fit ends once no centre moves farther than this, in standard deviations.
@@ -119,16 +118,12 @@ def fit_several(
 
     def fit(k: int) -> np.ndarray:
         model = KMeans(featuresCol=VECTOR, k=k, seed=seed, maxIter=iterations, tol=_TOLERANCE).fit(vectors)
-        return np.array(model.clusterCenters())
+        centres = np.array(model.clusterCenters())
+        if len(centres) == k and all(model.summary.clusterSizes):
+            return centres
+        return refine_centres(points, _replace_unused(points, centres, k), iterations, keep_all_used=True)
 
-    fitted = list(concurrent_map(points.sparkSession, fit, counts).values())
-    assignments = points.select(F.array(*map(nearest_cluster, fitted)).alias("clusters"))
-    used = Counter(fit_no for fit_no, _ in assignments.select(F.posexplode("clusters")).distinct().collect())
-    for fit_no, k in enumerate(counts):
-        if used[fit_no] < k:
-            completed = _replace_unused(points, fitted[fit_no], k)
-            fitted[fit_no] = refine_centres(points, completed, iterations, keep_all_used=True)
-    return fitted
+    return list(concurrent_map(points.sparkSession, fit, counts).values())
 
 
 def _replace_unused(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
@@ -148,13 +143,14 @@ def refine_centres(points: DataFrame, centres: np.ndarray, iterations: int, keep
 
     A centre without points stays where it is, unless all are to be kept in use.
     """
-    for _ in range(iterations):
-        clusters = describe_clusters(points, nearest_cluster(centres))
-        moved = centres.copy()
-        moved[clusters.labels] = clusters.means
-        if np.array_equal(moved, centres):
-            break
-        centres = _replace_unused(points, moved, len(moved)) if keep_all_used else moved
+    with cached(points.select("features")) as vectors:
+        for _ in range(iterations):
+            clusters = describe_clusters(vectors, nearest_cluster(centres))
+            moved = centres.copy()
+            moved[clusters.labels] = clusters.means
+            if np.array_equal(moved, centres):
+                break
+            centres = _replace_unused(vectors, moved, len(moved)) if keep_all_used else moved
     return centres
 
 

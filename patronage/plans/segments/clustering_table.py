@@ -57,7 +57,7 @@ def feature_stages(population: DataFrame) -> dict[str, DataFrame]:
 
     Indicators and the customer id are never scaled.
     """
-    engineered = materialize(with_scores(cleaned_features(population)))
+    engineered = with_scores(cleaned_features(population))
     nominal = existing(engineered, [LABEL, *NOMINAL_COLUMNS])
     quantities = [name for name in engineered.columns if name not in (KEY, *nominal)]
     complete = engineered.fillna(0.0, quantities)

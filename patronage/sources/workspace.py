@@ -3,7 +3,8 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -53,6 +54,15 @@ def stage_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a loop. Those of a lost executor are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def if_small(df: DataFrame) -> DataFrame | None:
     """The table, computed and held in the query plan, or ``None`` if it has more rows than ``smallTableRows``."""
     spark = df.sparkSession

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.learning import density, regions
+from patronage.learning import linkage, regions
 from patronage.learning.components import connected_components
 from patronage.learning.density import NOISE, density_clusters
 from patronage.learning.neighbours import nearest_neighbours
@@ -83,7 +83,7 @@ def test_only_a_rare_class_with_enough_members_is_topped_up(negatives, positives
     ],
 )
 def test_density_clusters_are_exact(spark, monkeypatch, matrix, radius, min_points):
-    monkeypatch.setattr(density, "_POINTS_PER_CHUNK", 2)
+    monkeypatch.setattr(linkage, "_POINTS_PER_CHUNK", 2)
     actual = rows(density_clusters(points_table(spark, matrix), "id", radius, min_points))
     assert actual == exact_density_clusters(matrix, np.arange(len(matrix)), radius, min_points)
 
