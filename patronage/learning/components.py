@@ -14,12 +14,12 @@ from patronage.sources.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root``, the smallest node of its component; roots themselves have no row.
 
-    ``edges`` has two bigint columns. Each pass contracts the edges within partitions and then points every node at its
+    ``edges`` has two bigint columns. Each pass collapses the edges within partitions and then points every node at its
     root's root, so the number of passes grows with the logarithm of the longest chain.
     """
     edges = edges.toDF("node", "root")
     while True:
-        links = materialize(edges.repartition("node").mapInArrow(_contract, "node bigint, root bigint"))
+        links = materialize(edges.repartition("node").mapInArrow(_collapse, "node bigint, root bigint"))
         if _is_settled(links):
             return links
         onward = links.groupBy("node").agg(F.min("root")).toDF("root", "next_root")
@@ -33,7 +33,7 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.where("roots > 1 OR (roots = 1 AND is_root)").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's edges by one edge from each node to the smallest node it is connected with here."""
     if ends := [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]:
         nodes, indices = np.unique(np.hstack(ends), return_inverse=True)

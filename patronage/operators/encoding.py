@@ -33,6 +33,7 @@ class Indicator(NamedTuple):
 
     @property
     def label(self) -> str:
+        """The source and the level, like ``account_tier_Gold``."""
         return _label(self.source, self.level)
 
 

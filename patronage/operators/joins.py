@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.names import quoted
+from patronage.session import shuffle_partitions
 from patronage.sources.workspace import if_small
 
 JoinKind = Literal["inner", "left"]
@@ -24,8 +25,7 @@ def hot_key_filter(df: DataFrame, key: str) -> Column | None:
     Such a key has more rows than the ``hotKeyRows`` setting, and more than an average shuffle partition gets. Sizes are
     estimated from a sample. The answer only chooses a plan; no result depends on it.
     """
-    settings = df.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     # Hashes stand in for the keys, which may be long texts or vectors.
     key_hash = f"xxhash64({quoted(key)})"
@@ -34,7 +34,7 @@ def hot_key_filter(df: DataFrame, key: str) -> Column | None:
     large = sizes.where(F.col("rows") >= hot_rows).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
     if not large:
         return None
-    rows_per_partition = df.count() / int(settings.get("spark.sql.shuffle.partitions"))
+    rows_per_partition = df.count() / shuffle_partitions(df.sparkSession)
     hashes = [f"{size.hash}L" for size in large if size.rows >= rows_per_partition]
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
 

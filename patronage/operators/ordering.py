@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.names import named
 from patronage.operators.joins import hot_key_filter
+from patronage.session import shuffle_partitions
 from patronage.sources.workspace import collect_at_most, materialize, small_table
 
 Order = Sequence[Column | str]
@@ -89,7 +90,8 @@ def _sliced_history(
     sliced = _range_slices(df, [key, *order])
     window = Window.partitionBy(key, _SLICE).orderBy(_ROW)
     within_slice = _history_columns(window, value, total_as, lags_as) | {"_place": F.row_number().over(window)}
-    local = sliced.withColumns(within_slice)
+    # Hashing the slices would give some tasks several and others none.
+    local = sliced.repartitionById(shuffle_partitions(df.sparkSession), F.col(_SLICE)).withColumns(within_slice)
 
     # One row per slice of a hot key: at most the number of slices plus the number of hot keys.
     carried = _carried_into_slices(sliced, key, value, len(lags_as))

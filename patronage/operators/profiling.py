@@ -12,6 +12,8 @@ from patronage.sources.workspace import small_table
 
 # A sketch with 2^14 registers estimates distinct counts with a standard error below 1%.
 _SKETCH_BITS = 14
+# One task merges the sketches of all others, so a huge table is scanned in fewer, longer tasks.
+MAX_SKETCHING_TASKS = 10_000
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,7 +64,8 @@ def estimate_distinct(df: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
-    return df.agg(F.array(*map(counts, df.columns)).alias("counts")).select(F.inline("counts"))
+    sketched = df.coalesce(MAX_SKETCHING_TASKS).agg(F.array(*map(counts, df.columns)).alias("counts"))
+    return sketched.select(F.inline("counts"))
 
 
 def describe_numeric_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.columns import stack_values
@@ -40,6 +40,7 @@ class Summary:
 
     @property
     def sample_deviation(self) -> float | None:
+        """The standard deviation with ``n - 1``; ``None`` for fewer than two values."""
         return math.sqrt(self.squared_deviations / (self.count - 1)) if self.count > 1 else None
 
 
@@ -83,7 +84,7 @@ def summarize(df: DataFrame, columns: Sequence[str], probabilities: Sequence[flo
     return summaries
 
 
-def _extent() -> list:
+def _extent() -> list[Column]:
     return [F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")]
 
 
@@ -161,7 +162,7 @@ def grouped_quantiles(frequencies: DataFrame, group: str, probabilities: Mapping
     sizes = frequencies.groupBy(group).agg(F.sum("count").alias("value_count"))
     cumulative = with_history(small_lookup_join(frequencies, sizes, group), group, ["value"], "count", "through")
 
-    def quantile(probability: float):
+    def quantile(probability: float) -> Column:
         position = (F.col("value_count") - 1) * probability
         lower, upper = (F.min(F.when(F.col("through") > rank(position), F.col("value"))) for rank in (F.floor, F.ceil))
         return lower + (upper - lower) * (position - F.floor(position))

@@ -22,6 +22,7 @@ class Scale(NamedTuple):
     deviation: float
 
     def apply(self, value: Column) -> Column:
+        """The value, filled if there is a fill, in deviations from the mean."""
         filled = value if self.fill is None else F.coalesce(value, F.lit(self.fill))
         return (filled - self.mean) / self.deviation
 

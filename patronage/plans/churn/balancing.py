@@ -51,7 +51,7 @@ def run_churn_balancing(spark: SparkSession, customers: str, output: str) -> Job
 
 
 def churn_balancing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real and synthetic customers of ``run_churn_balancing``."""
+    """The labelled customers, plus the synthetic ones with which ``run_churn_balancing`` evens out the classes."""
     return run_churn_balancing(spark, table_path(data_dir, "fact_customers"), scratch_path(spark, "balancing")).table
 
 

@@ -8,6 +8,7 @@ from patronage.operators.columns import name_columns, stack_values
 from patronage.operators.distributions import box_plots, density_curves, histograms, joint_histogram
 from patronage.operators.joins import lookup_join
 from patronage.operators.keys import drop_incomplete
+from patronage.operators.profiling import MAX_SKETCHING_TASKS
 from patronage.operators.quantiles import QUARTILES
 from patronage.plans.customers import KEY, LABEL, load_customers
 from patronage.plans.revenue.orders import load_orders
@@ -76,6 +77,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of order revenue, overall and per region, from mergeable sketches in a single scan."""
     sketched = (
         drop_incomplete(load_orders(spark, data_dir), ["revenue_usd"])
+        .coalesce(MAX_SKETCHING_TASKS)
         .rollup("region")
         .agg(
             F.when(F.grouping("region") == 1, "all").otherwise("region").alias("scope"),

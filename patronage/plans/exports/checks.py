@@ -128,7 +128,7 @@ def run_bad_row_audit(spark: SparkSession, exports: str, output: str) -> JobResu
 
 
 def bad_row_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that ``run_bad_row_audit`` quarantines."""
+    """Every bad line of the CSV exports with its number and reason, as ``run_bad_row_audit`` quarantines it."""
     return run_bad_row_audit(spark, table_path(data_dir, "export_lines"), scratch_path(spark, "audit")).table
 
 

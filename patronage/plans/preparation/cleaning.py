@@ -87,6 +87,6 @@ def run_sparse_column_check(spark: SparkSession, customers: str, usage: str, out
 
 
 def stacked_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What ``run_sparse_column_check`` finds for each column."""
+    """Per column of the stacked customer and usage tables: its nulls, and whether it is full enough to model."""
     inputs = table_path(data_dir, "fact_customers"), table_path(data_dir, "fact_usage_monthly")
     return run_sparse_column_check(spark, *inputs, scratch_path(spark, "stack")).table

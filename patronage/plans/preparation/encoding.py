@@ -41,7 +41,7 @@ def run_one_hot(spark: SparkSession, customers: str, output: str) -> JobResult:
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indicators of ``run_one_hot``, one row per record, column and level."""
+    """The nominal customer columns as 0/1 indicators from ``run_one_hot``, one row per record, column and level."""
     return run_one_hot(spark, table_path(data_dir, "fact_customers"), scratch_path(spark, "one-hot")).table
 
 

@@ -39,6 +39,7 @@ class RevenueStore:
 
     @property
     def totals(self) -> KeyedTable:
+        """The totals, with one version for each finished load."""
         return KeyedTable(self.spark, f"{self.path}/totals", _TOTALS, _KEYS)
 
     def merge(self, raw: DataFrame, load_no: int) -> bool:
@@ -106,6 +107,6 @@ def run_incremental_revenue(spark: SparkSession, transactions: str, output: str)
 
 
 def incremental_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals after ``run_incremental_revenue`` has merged every load into an empty store."""
+    """Revenue per customer and quarter, after ``run_incremental_revenue`` has merged every load into a new store."""
     transactions = table_path(data_dir, "fact_transactions")
     return run_incremental_revenue(spark, transactions, scratch_path(spark, "revenue-store")).table

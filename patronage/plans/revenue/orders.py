@@ -88,7 +88,7 @@ def run_transaction_features(spark: SparkSession, orders: str, output: str) -> J
 
 
 def transaction_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that ``run_transaction_features`` gives every order line."""
+    """Every order line's calendar fields, tenure and revenue history, from ``run_transaction_features``."""
     result = run_transaction_features(spark, table_path(data_dir, "transaction_history"), scratch_path(spark, "orders"))
     return result.table.select("row_no", "customer_id", "transaction_date", *FEATURES)
 

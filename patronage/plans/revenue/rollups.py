@@ -57,7 +57,7 @@ def run_revenue_rollup(
 
 
 def revenue_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summaries of ``run_revenue_rollup``."""
+    """Net revenue by customer and quarter, by customer and by quarter, as ``run_revenue_rollup`` publishes it."""
     return run_revenue_rollup(spark, table_path(data_dir, "fact_transactions"), scratch_path(spark, "rollup")).table
 
 

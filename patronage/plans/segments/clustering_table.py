@@ -89,10 +89,10 @@ def run_segment_features(spark: SparkSession, customers: str, scored: str, outpu
 
 
 def segment_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of ``run_segment_cleaning``, one row per customer and feature."""
+    """The scored customers' filled and coded measures from ``run_segment_cleaning``, one row for each value."""
     return _long_form(run_segment_cleaning(spark, *population_paths(data_dir), scratch_path(spark, "cleaning")).table)
 
 
 def segment_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaled table of ``run_segment_features``, one row per customer and feature."""
+    """The scaled measures and scores that customers are clustered on, from ``run_segment_features``, in long form."""
     return _long_form(run_segment_features(spark, *population_paths(data_dir), scratch_path(spark, "features")).table)

@@ -3,6 +3,8 @@
 That SQL says what each query returns in the most direct way, for one machine and tables without NaN or infinity.
 """
 
+from collections.abc import Iterable
+
 WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 
@@ -30,7 +32,7 @@ def tidied(text: str) -> str:
     return f"array_to_string(list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:])), '')"
 
 
-def each(template: str, names, separator: str = ", ") -> str:
+def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     """The template once for each name, which takes the place of ``@``."""
     return separator.join(template.replace("@", name) for name in names)
 

@@ -1,14 +1,17 @@
 """Listings and small control files, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # The file that marks a folder as complete. Spark's own ``_SUCCESS`` will not do, as a cluster may have it turned off.
 FINISHED_MARK = "_FINISHED"
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path. PySpark has no interface of its own to them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -24,7 +27,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str):
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return system.globStatus(location) or []
 

@@ -1,17 +1,19 @@
 """Upserts on plain Parquet, for clusters without a table format that offers ``MERGE``."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.sources.files import FINISHED_MARK, matching_paths, write_text
+from patronage.sources.files import FINISHED_MARK, matching_paths, read_text, write_text
 from patronage.sources.schemas import Schema, ddl
 from patronage.sources.workspace import small_table
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_DEFINITION = "_table.json"
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,11 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """A table that some job has written, with the columns and keys that were stored beside it."""
+        return cls(spark, path, **json.loads(read_text(spark, f"{path}/{_DEFINITION}")))
+
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
         return list(self._folders())
@@ -56,6 +63,8 @@ class KeyedTable:
         )
         folders = self._current_folders()
         if not folders:
+            definition = {"schema": dict(self.schema), "keys": list(self.keys)}
+            write_text(self.spark, f"{self.path}/{_DEFINITION}", json.dumps(definition))
             kind, entries = _SNAPSHOT, entries.where("NOT _removed")
         elif len(folders) >= self.snapshot_every:
             kind, entries = _SNAPSHOT, self._newest(entries.unionByName(self._entries(folders)))

@@ -42,6 +42,7 @@ class Written:
 
     @property
     def shape(self) -> dict[str, int]:
+        """The numbers of rows and columns, for a report."""
         return {"rows": self.rows, "columns": len(self.table.columns)}
 
 

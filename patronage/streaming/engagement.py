@@ -83,12 +83,12 @@ def run_low_usage_stream(
 
 
 def stream_engagement_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly counts of ``run_engagement_stream`` once all events have arrived."""
+    """Each customer's interactions, tickets and minutes per month, once ``run_engagement_stream`` has seen them all."""
     source = table_path(data_dir, "fact_engagement_events")
     return run_engagement_stream(spark, source, scratch_path(spark, "engagement-stream")).table
 
 
 def stream_low_usage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of ``run_low_usage_stream`` once all usage has arrived."""
+    """The customers whose latest month of usage is low, once ``run_low_usage_stream`` has seen all reports."""
     inputs = table_path(data_dir, "fact_usage_monthly"), table_path(data_dir, "fact_customers")
     return run_low_usage_stream(spark, *inputs, scratch_path(spark, "alert-stream")).table

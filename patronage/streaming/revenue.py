@@ -101,12 +101,12 @@ def run_customer_value_stream(
 
 
 def stream_quarter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of ``run_quarter_revenue_stream`` once the whole billing export has arrived."""
+    """Transactions and net revenue per quarter, once ``run_quarter_revenue_stream`` has seen all billing rows."""
     source = table_path(data_dir, "fact_transactions")
     return run_quarter_revenue_stream(spark, source, scratch_path(spark, "quarter-stream")).table
 
 
 def stream_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer values of ``run_customer_value_stream`` once all orders have arrived."""
+    """Each customer's lifetime value and latest revenues, once ``run_customer_value_stream`` has seen all orders."""
     source = table_path(data_dir, "transaction_history")
     return run_customer_value_stream(spark, source, scratch_path(spark, "value-stream")).table

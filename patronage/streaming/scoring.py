@@ -42,6 +42,7 @@ class UsageModel:
 
     @classmethod
     def fit(cls, records: DataFrame, size: Boosting = DEEP) -> "UsageModel":
+        """Learn the fills and the classifier from the first record of every labelled customer."""
         examples = materialize(first_records(records, LABEL, *USAGE_FEATURES).where(is_labelled()))
         fills = fit_medians(examples, USAGE_FEATURES, default=0.0)
         return cls(fills, fit_classifier(lay_out(_with_features(examples, fills), KEY), LABEL, len(fills), size))
@@ -90,6 +91,6 @@ def run_churn_scoring_stream(
 
 
 def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores of ``run_churn_scoring_stream`` once all usage has arrived."""
+    """A churn score for every month of usage, once ``run_churn_scoring_stream`` has seen all reports."""
     inputs = table_path(data_dir, "fact_usage_monthly"), table_path(data_dir, "fact_customers")
     return run_churn_scoring_stream(spark, *inputs, scratch_path(spark, "scoring-stream")).table

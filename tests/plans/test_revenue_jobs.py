@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators.columns import MissingColumnsError
-from patronage.plans.revenue import sql
+from patronage.plans.revenue import incremental, sql
 from patronage.plans.revenue.forecasts import (
     forecast_revenue_by_product,
     next_quarter_revenue_model,
@@ -15,7 +15,7 @@ from patronage.plans.revenue.forecasts import (
     run_next_quarter_model,
     run_revenue_forecast,
 )
-from patronage.plans.revenue.incremental import run_incremental_revenue
+from patronage.plans.revenue.incremental import incremental_revenue_upsert, run_incremental_revenue
 from patronage.plans.revenue.orders import revenue_sum_interval, run_transaction_features
 from patronage.plans.revenue.rollups import look_up_quarter, quarter_trend, run_revenue_rollup
 from patronage.plans.sql import KEPT, REVENUE
@@ -131,6 +131,11 @@ def test_incremental_loads_resume_after_a_stop_and_count_once(spark, odd_data, t
     assert_same_rows(run_incremental_revenue(spark, source, str(tmp_path)).table, expected)
 
 
+def test_loads_with_too_many_labels_to_list_give_the_same_totals(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(incremental, "_MAX_LISTED_QUARTERS", 2)
+    assert_same_rows(incremental_revenue_upsert(spark, odd_data), run_sql(sql.INCREMENTAL_REVENUE_UPSERT, odd_data))
+
+
 def test_a_load_writes_only_the_keys_that_it_changes(spark, tmp_path):
     first = [billing_row(customer, "Q1-2023", 5, loaded_at=datetime(2023, 1, 1)) for customer in (1, 2, 3)]
     later = [billing_row(no, "Q1-2023", x, loaded_at=datetime(2024, 1, 1)) for no, x in ((1, 5.0), (2, 7), (4, 1))]

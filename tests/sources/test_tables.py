@@ -80,7 +80,7 @@ def test_upserts_insert_replace_and_remove_across_snapshots(spark, keyed):
     for version, changes in enumerate([{1: "a", 2: "b", 9: "gone"}, {2: None, 3: "c"}, {1: "gone"}, {1: "back"}]):
         keyed.upsert(small_table(spark, changes.items(), "key int, value string"), version, F.col("value") == "gone")
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
-        assert rows(keyed.read()) == sorted(expected.items())
+        assert rows(KeyedTable.open(spark, keyed.path).read()) == sorted(expected.items())
 
 
 def test_a_version_counts_only_once_and_only_when_finished(spark, keyed, tmp_path):

@@ -12,6 +12,7 @@ from patronage.sources.tables import load, table_path
 from patronage.streaming import sql
 from patronage.streaming.engagement import run_engagement_stream, run_low_usage_stream
 from patronage.streaming.revenue import run_customer_value_stream, run_quarter_revenue_stream
+from patronage.streaming.runner import without_repeats
 from patronage.streaming.scoring import UsageModel, run_churn_scoring_stream
 from tests.support import assert_same_rows, exact_auc, first_records_of, frame, run_sql
 
@@ -56,6 +57,12 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, odd_data, tmp_path, j
     assert_same_rows(resumed.table, run_sql(expected, odd_data))
 
 
+def test_a_hot_group_of_copies_is_thinned_out_before_the_shuffle(spark, monkeypatch):
+    copies = spark.range(0, 3_000, numPartitions=4).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    monkeypatch.setattr(type(copies), "dropDuplicates", lambda thinned, keys: thinned)
+    assert without_repeats(copies, ["key"]).count() == 2_000 + 4
+
+
 def test_every_row_is_scored_once_and_by_the_same_model(spark, small_data, empty_data, tmp_path):
     first, second = shuffled_parts(small_data, "fact_usage_monthly", 2)
     inbox, output = tmp_path / "inbox", str(tmp_path)
