@@ -42,6 +42,11 @@ def has_extension(spark: SparkSession, path: str, extension: str) -> bool:
     return path.rstrip("/").endswith(extension) or len(_glob(spark, path, f"*{extension}")) > 0
 
 
+def holds_foreign_files(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at the path other than the parts and marks of a table that Spark wrote."""
+    return is_file(spark, path) or len(_glob(spark, path, "[!_.]*")) > len(_glob(spark, path, "part-*"))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -4,6 +4,7 @@ import json
 import os
 from dataclasses import dataclass
 from http import HTTPStatus
+from http.client import IncompleteRead
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -43,6 +44,8 @@ class HostedModel:
         try:
             with urlopen(request, timeout=self.timeout_seconds) as response:
                 return json.load(response)["choices"][0]["message"]["content"]
+        except IncompleteRead as error:
+            raise ConnectionError("the answer was cut off") from error
         except HTTPError as error:
             if error.code in _WORTH_RETRYING or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
                 raise

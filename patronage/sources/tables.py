@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronage.operators.columns import coerce, normalize_names, rename_aliases, require_columns
 from patronage.operators.ordering import with_position
 from patronage.session import WIDE_TABLE_SETTINGS, unless_set
-from patronage.sources.files import escape_glob, has_extension
+from patronage.sources.files import escape_glob, has_extension, holds_foreign_files
 from patronage.sources.schemas import ALIASES, TABLES, Schema
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -92,7 +92,7 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
 
 
 def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> Written:
-    """Replace the folder's content with the table as UTF-8 CSV with a header. Null and empty text are empty fields.
+    """Write the table as UTF-8 CSV with a header, replacing earlier output. Null and empty text are empty fields.
 
     Spreadsheets need the byte-order mark to recognize UTF-8.
     """
@@ -105,13 +105,15 @@ def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> Writte
 
 
 def write_table(df: DataFrame, path: str) -> Written:
-    """Replace the folder's content with the table as Parquet."""
+    """Write the table as Parquet, replacing earlier output."""
     rows = _write(df, path, "parquet")
     return Written(df.sparkSession.read.schema(df.schema).parquet(escape_glob(path)), rows)
 
 
 def _write(df: DataFrame, path: str, file_format: str, **options: object) -> int:
-    """Write the rows and count them on the way, without a second pass."""
+    """Write the rows and count them on the way, without a second pass. Only an earlier table is ever replaced."""
+    if holds_foreign_files(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not an earlier output; choose another location")
     written = Observation()
     with unless_set(df.sparkSession, WIDE_TABLE_SETTINGS):
         df.observe(written, F.count("*").alias("rows")).write.save(path, file_format, "overwrite", **options)

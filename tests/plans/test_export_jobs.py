@@ -9,6 +9,7 @@ from patronage.plans.exports import sql
 from patronage.plans.exports.checks import RejectedFileError, load_strictly, run_bad_row_audit
 from patronage.plans.exports.loads import run_churn_assembly, run_segment_extract, run_transactions_ingest
 from patronage.sources.exports import read_export_lines
+from patronage.sources.tables import write_csv
 from tests.odd_tables import EXPORTS
 from tests.support import assert_same_rows, read_csv_folder, rows, run_sql, settings
 
@@ -52,7 +53,7 @@ def test_the_ingest_names_the_columns_that_a_rejected_file_lacks(spark, exports,
 
 
 def test_the_assembly_reports_unreadable_files_and_replaces_its_output(spark, exports, odd_data, tmp_path):
-    write_files(tmp_path, {"churn_records/earlier.csv": ["customer_id", "1"]})
+    write_csv(spark.range(3), str(tmp_path / "churn_records"))
     result = run_churn_assembly(spark, exports, str(tmp_path))
     assert_same_rows(result.table, run_sql(sql.CHURN_ASSEMBLY_JOB, odd_data))
     assert result.report["churn_records"] == {"rows": len(read_csv_folder(tmp_path / "churn_records")), "columns": 13}

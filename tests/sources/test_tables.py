@@ -49,6 +49,14 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path, write):
     assert read_table(spark, str(tmp_path), {"id": "bigint"}, required=["id"]).count() == 0
 
 
+@pytest.mark.parametrize("target", ["", "export.csv"], ids=["its folder", "the file itself"])
+def test_a_file_that_is_no_earlier_output_is_never_replaced(spark, tmp_path, target):
+    (tmp_path / "export.csv").write_text("id\n1\n")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(5), str(tmp_path / target))
+    assert (tmp_path / "export.csv").read_text() == "id\n1\n"
+
+
 def test_csv_input_is_conformed_and_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes(b"CustomerID, Unit Price \r\n3,n/a\r\n")
     (tmp_path / "a.csv").write_text("CustomerID, Unit Price \n9.0,1e2\nC-1,NaN\n", encoding="utf-8-sig")
