@@ -1,20 +1,25 @@
-"""The command line: one subcommand per job, with the job's parameters as its options."""
+"""The command line: one subcommand per job, with the job's parameters as its options, and one for the queries."""
 
 import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
+from pyspark.sql import DataFrame, SparkSession
+
+import patronage
 from patronage.plans.churn import balancing, model, training_table
 from patronage.plans.exploration import profiles
 from patronage.plans.exports import checks, loads
 from patronage.plans.insights import briefings, dashboard, end_to_end, store
-from patronage.plans.job import report_text
+from patronage.plans.job import JobResult, report_text
 from patronage.plans.preparation import cleaning, encoding
 from patronage.plans.revenue import forecasts, incremental, orders, rollups
 from patronage.plans.segments import clustering_table, segmentation
 from patronage.session import build_session
+from patronage.sources.tables import write_table
 from patronage.streaming import engagement, revenue, scoring
 
 JOBS = {
@@ -74,18 +79,44 @@ OPTIONS = {
 }
 
 
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions that take ``(spark, data_dir)``, other than jobs and loaders."""
+    modules = [import_module(found.name) for found in pkgutil.walk_packages(patronage.__path__, "patronage.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and not name.startswith(("_", "run_", "load"))
+    }
+
+
+def write_query(spark: SparkSession, name: str, data_dir: str, output: str) -> JobResult:
+    """Write the rows of one query to ``<output>/<name>`` as Parquet."""
+    written = write_table(find_queries()[name](spark, data_dir), f"{output}/{name}")
+    return JobResult(written.table, {name: written.shape})
+
+
+def _query_name(name: str) -> str:
+    if name not in (known := find_queries()):
+        raise argparse.ArgumentTypeError(f"choose one of {', '.join(sorted(known))}")
+    return name
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs. Their help is their docstrings."""
+    """The parser for all jobs and for single queries. Their help is their docstrings."""
     parser = argparse.ArgumentParser(prog="patronage", description="Run a CRM analytics job and print its report.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in (JOBS | {"query": write_query}).items():
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in OPTIONS:
                 flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
                 command.add_argument(flag, required=required, default=parameter.default, **OPTIONS[parameter.name])
+    commands.choices["query"].add_argument("name", type=_query_name, help="a query, such as quarter_trend")
     return parser
 
 
@@ -93,5 +124,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print its report as JSON."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    job, spark = JOBS[options.pop("job")], build_session(options.pop("master"))
+    job, spark = options.pop("job"), build_session(options.pop("master"))
     print(report_text(job(spark, **options).report))

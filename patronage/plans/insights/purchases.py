@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.arithmetic import total
 from patronage.plans.customers import KEY, load_customers
-from patronage.plans.revenue.billing import categorized_transactions, revenue_by
+from patronage.plans.revenue.billing import load_categorized_transactions, revenue_by
 from patronage.sources.workspace import materialize
 
 ADD_ON_CATEGORY = "Add-on"
@@ -14,7 +14,7 @@ ADD_ON_CATEGORY = "Add-on"
 def customer_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying customer's lifetime value, add-on purchases, and invoices per quarter in which it was billed."""
     per_quarter = (
-        categorized_transactions(spark, data_dir)
+        load_categorized_transactions(spark, data_dir)
         .groupBy(KEY, "fiscal_quarter")
         .agg(
             total("revenue_usd").alias("revenue_usd"),
@@ -33,6 +33,6 @@ def customer_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 def retained_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the revenue of customers not flagged as at risk is made of: the check on the dashboard's assumed split."""
     retained = load_customers(spark, data_dir, "renewal_risk_flag").where("renewal_risk_flag = 0")
-    per_customer = revenue_by(categorized_transactions(spark, data_dir), KEY, "category")
+    per_customer = revenue_by(load_categorized_transactions(spark, data_dir), KEY, "category")
     sums = materialize(revenue_by(per_customer.join(retained, KEY), "category"))
     return sums.withColumn("share", F.try_divide("revenue_usd", sums.agg(F.sum("revenue_usd")).scalar()))

@@ -74,7 +74,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_transactions(load(spark, data_dir, "fact_transactions"))
 
 
-def categorized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_categorized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept transactions of a data folder, each with the ``category`` of its product."""
     return with_attributes(kept_with_product(load(spark, data_dir, "fact_transactions")), data_dir, "category")
 

@@ -14,10 +14,10 @@ from patronage.plans.dimensions import with_attributes
 from patronage.plans.job import JobResult, finish
 from patronage.plans.revenue.billing import (
     IDENTITY,
-    categorized_transactions,
     clean_transactions,
     in_calendar,
     kept_transactions,
+    load_categorized_transactions,
     revenue_by,
     with_year_and_quarter,
 )
@@ -110,7 +110,7 @@ def revenue_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     Whatever the dimensions cannot name is ``Unknown``, so the rows add up to total revenue. Transactions are summed per
     customer before they meet the customer table, which leaves that join without a hot key.
     """
-    sums = revenue_by(categorized_transactions(spark, data_dir), "customer_id", "fiscal_quarter", "category")
+    sums = revenue_by(load_categorized_transactions(spark, data_dir), "customer_id", "fiscal_quarter", "category")
     customers = load_customers(spark, data_dir, "geo_id", "industry_id")
     placed = with_attributes(sums.join(customers, "customer_id", "left"), data_dir, "region", "sector")
     return placed.groupBy("fiscal_quarter", "region", "sector", "category").agg(

@@ -3,12 +3,14 @@
 import inspect
 import json
 import pkgutil
+import re
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
 import patronage
-from patronage.cli import JOBS, OPTIONS, main
+from patronage.cli import JOBS, OPTIONS, find_queries, main
 from patronage.plans.job import JobResult
 from patronage.sources.tables import table_path
 
@@ -31,6 +33,23 @@ def test_a_job_runs_and_prints_its_report(tiny_data, tmp_path, capsys):
     assert report["rows"]["quarter_2025"] >= 4
 
 
+def test_a_query_is_written_under_its_name(spark, tiny_data, tmp_path, capsys):
+    main(["query", "top_customers", "--data-dir", tiny_data, "--output", str(tmp_path)])
+    assert json.loads(capsys.readouterr().out) == {"top_customers": {"rows": 5, "columns": 4}}
+    assert spark.read.parquet(str(tmp_path / "top_customers")).count() == 5
+
+
+def test_an_unknown_query_is_answered_with_the_known_ones(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "best_customers", "--data-dir", "data", "--output", "out"])
+    assert "top_customers" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_exactly_the_queries():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"\*\*`(\w+)`\*\*", catalogue)) == find_queries().keys()
+
+
 def test_a_missing_location_is_a_usage_error(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["segmentation", "--customers", "somewhere"])

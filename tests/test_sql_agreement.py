@@ -1,31 +1,22 @@
 """Every query whose result SQL can state returns what DuckDB computes from that SQL."""
 
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 import pytest
 
-import patronage
+from patronage.cli import find_queries
 from patronage.session import concurrent_map
 from tests.support import assert_same_rows, run_sql, settings
 
 
-def _queries_with_sql() -> dict[str, tuple[Callable, str]]:
-    """Pair each constant of a ``sql`` module with the function of the same name that lies beside it."""
-    modules = [import_module(found.name) for found in pkgutil.walk_packages(patronage.__path__, "patronage.")]
-    statements = {module.__package__: module for module in modules if module.__name__.endswith(".sql")}
-    return {
-        name: (query, getattr(statements[module.__package__], name.upper()))
-        for module in modules
-        for name, query in vars(module).items()
-        if not name.startswith("_")
-        and getattr(query, "__module__", None) == module.__name__
-        and hasattr(statements.get(module.__package__), name.upper())
-    }
+def sql_of(query: Callable) -> str | None:
+    """The constant of the same name in the ``sql`` module that lies beside the query."""
+    package = query.__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.sql"), query.__name__.upper(), None)
 
 
-QUERIES = _queries_with_sql()
+QUERIES = {name: (query, sql) for name, query in find_queries().items() if (sql := sql_of(query))}
 
 WITH_A_PLAN_FOR_LARGE_TABLES = (
     "assign_ids",
