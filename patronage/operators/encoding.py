@@ -70,13 +70,8 @@ def position_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A column may have as many values as rows: its codes are then numbered and joined in parallel.
     """
-    levels = _first_levels(df, columns, "string", MAX_INLINE_LEVELS)
-    many = [name for name in columns if len(levels[name]) > MAX_INLINE_LEVELS]
-    inline = {
-        name: {level: code for code, level in enumerate(levels[name]) if level is not None}
-        for name in columns
-        if name not in many
-    }
+    inline = _few_codes(df, columns)
+    many = [name for name in columns if name not in inline]
     encoded = df.withColumns({name: map_labels(named(name), codes).cast("bigint") for name, codes in inline.items()})
     for name in many:
         codes = with_position(drop_incomplete(df.select(name), [name]).distinct(), [name], "_position")
@@ -85,6 +80,18 @@ def position_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return encoded
 
 
+def _few_codes(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
+    """The code of each value, for those of the columns that have few enough values."""
+    # A glance at the first rows rules out columns such as names, and saves shuffling all their values twice.
+    glance = df.select(*map(named, columns)).take(10 * MAX_INLINE_LEVELS) if columns else []
+    possible = [name for name in columns if len({row[name] for row in glance}) <= MAX_INLINE_LEVELS]
+    return {
+        name: {level: code for code, level in enumerate(levels) if level is not None}
+        for name, levels in _first_levels(df, possible, "string", MAX_INLINE_LEVELS).items()
+        if len(levels) <= MAX_INLINE_LEVELS
+    }
+
+
 def fit_indicators(
     df: DataFrame, columns: Sequence[str], data_type: str = "string", null_is_level: bool = False
 ) -> list[Indicator]:

@@ -38,11 +38,17 @@ def complete_transactions(raw: DataFrame) -> DataFrame:
     return with_parsed_numbers(raw).where(" AND ".join(REQUIREMENTS.values()))
 
 
+def distinct_transactions(complete: DataFrame, *extra: Column) -> DataFrame:
+    """One row per identity, with any ``extra`` aggregates over its repeats."""
+    # Nearly all rows are distinct, so Spark's small first-level hash map only costs time. A struct key bypasses it.
+    keys = ["customer_id", "fiscal_quarter", F.struct(*NUMBERS).alias("numbers")]
+    distinct = complete.groupBy(*keys).agg(*extra) if extra else complete.select(*keys).distinct()
+    return distinct.select("customer_id", "fiscal_quarter", "numbers.*", *distinct.columns[len(keys) :])
+
+
 def kept_transactions(raw: DataFrame, *extra: Column) -> DataFrame:
     """Each distinct complete transaction with its ``revenue_usd``, and any ``extra`` aggregates over its repeats."""
-    complete = complete_transactions(raw)
-    distinct = complete.groupBy(*IDENTITY).agg(*extra) if extra else complete.select(*IDENTITY).distinct()
-    return distinct.withColumn("revenue_usd", net_revenue_usd())
+    return distinct_transactions(complete_transactions(raw), *extra).withColumn("revenue_usd", net_revenue_usd())
 
 
 def kept_with_product(raw: DataFrame) -> DataFrame:

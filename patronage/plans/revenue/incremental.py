@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from patronage.functions.arithmetic import total
 from patronage.functions.revenue import net_revenue_usd
 from patronage.plans.job import JobResult, finish
-from patronage.plans.revenue.billing import IDENTITY, complete_transactions
+from patronage.plans.revenue.billing import IDENTITY, complete_transactions, distinct_transactions
+from patronage.session import unless_set
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import TRANSACTIONS
 from patronage.sources.tables import read_table, table_path, write_table
@@ -74,7 +75,7 @@ class RevenueStore:
         if finished:
             ledger = self.spark.read.schema(arrived.schema).parquet(*map(self._ledger, finished))
             both = both.unionByName(ledger.where(touched).withColumn("known", F.lit(True)))
-        new = both.groupBy(*IDENTITY).agg(F.bool_or("known").alias("known")).where("NOT known").drop("known")
+        new = distinct_transactions(both, F.bool_or("known").alias("known")).where("NOT known").drop("known")
         written = write_table(new.sortWithinPartitions("fiscal_quarter"), self._ledger(load_no))
         return written.table.withColumn("revenue_usd", net_revenue_usd())
 
@@ -99,9 +100,13 @@ def run_incremental_revenue(spark: SparkSession, transactions: str, output: str)
     Years that an earlier run finished are skipped, so a stopped run resumes with its first unfinished load.
     """
     raw = read_table(spark, transactions, TRANSACTIONS, required=[*IDENTITY, "loaded_at"])
+    years = sorted(year for (year,) in raw.select(F.year("loaded_at")).distinct().collect())
     store, merged, skipped = RevenueStore(spark, output), [], []
-    for (year,) in sorted(raw.select(F.year("loaded_at")).distinct().collect()):
-        (merged if store.merge(raw.where(_loaded_in(year)), year) else skipped).append(year)
+    # A load lies in its own stretch of the files, so they are cut finely enough for each load to use all cores.
+    splits = spark.sparkContext.defaultParallelism * max(len(years), 1)
+    with unless_set(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        for year in years:
+            (merged if store.merge(raw.where(_loaded_in(year)), year) else skipped).append(year)
     totals = store.totals.read().withColumnsRenamed({"first_load": "first_load_year", "last_load": "last_load_year"})
     return finish(totals, output, merged_loads=merged, skipped_loads=skipped)
 
