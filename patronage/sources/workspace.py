@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from patronage.session import WIDE_TABLE_SETTINGS, is_single_machine, unless_set
+from patronage.sources.files import qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS_SETTING = "spark.patronage.smallTableRows"
@@ -24,13 +25,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not configured and not is_single_machine(spark):
+        current = context.getCheckpointDir()
+        if configured:
+            if current is None or not current.startswith(qualified(spark, configured).rstrip("/") + "/"):
+                context.setCheckpointDir(configured)
+        elif current is None:
+            if not is_single_machine(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="patronage-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="patronage-"))
         return context.getCheckpointDir()
 
 

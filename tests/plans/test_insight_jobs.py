@@ -1,5 +1,6 @@
 """The insights store, the reports that read it, and the resumable run of the whole project."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from patronage.learning.boosting import Boosting
@@ -10,8 +11,9 @@ from patronage.plans.insights.dashboard import run_dashboard_refresh
 from patronage.plans.insights.end_to_end import run_end_to_end
 from patronage.plans.insights.reports import customer_cards, largest_customers, look_up_card, spotlights
 from patronage.plans.insights.store import INSIGHTS, run_customer_insights
+from patronage.sources.language_model import NAME_SETTING, URL_SETTING
 from patronage.sources.tables import table_path
-from tests.support import assert_same_rows, plan_of, read_csv_folder, rows, run_sql, write_rows
+from tests.support import assert_same_rows, plan_of, read_csv_folder, rows, run_sql, settings, write_rows
 
 ONE_TREE = Boosting(trees=1, depth=3, learning_rate=0.3)
 
@@ -88,6 +90,15 @@ def test_summaries_are_asked_for_again_only_if_they_failed_or_are_stale(spark, t
     assert rows(second.table.select("customer_id", "summary")) == [(1, "first"), (2, "second"), (3, "second")]
 
 
+def test_executors_ask_the_model_that_the_session_names(spark, odd_data, tmp_path):
+    # A file with a made-up answer stands in for the model's address.
+    answer = tmp_path / "answer.json"
+    answer.write_text('{"choices": [{"message": {"content": "- Call them."}}]}')
+    with settings(spark, {URL_SETTING: answer.as_uri(), NAME_SETTING: "adviser"}):
+        summaries = executive_summaries(spark, odd_data)
+    assert rows(summaries.select("summary", "error").distinct()) == [("- Call them.", None)]
+
+
 def test_without_a_model_no_advice_is_invented(spark, odd_data):
     summaries = executive_summaries(spark, odd_data)
     assert summaries.count() == insight_prompts(spark, odd_data).count()
@@ -115,6 +126,17 @@ def test_a_stopped_run_resumes_with_the_stage_that_did_not_finish(spark, tiny_da
     assert all(row.churn_probability == scores[row.customer_id] for row in resumed.table.collect())
 
 
+def test_a_changed_input_reruns_only_the_stages_that_read_it(spark, tiny_data, tmp_path):
+    billing = pq.read_table(table_path(tiny_data, "fact_transactions"))
+    locations = str(tmp_path / "billing.parquet"), table_path(tiny_data, "fact_customers"), str(tmp_path / "output")
+    pq.write_table(billing.slice(0, 100), locations[0])
+    customers_before = run_end_to_end(spark, *locations, ONE_TREE).table.count()
+    pq.write_table(billing, locations[0])
+    rerun = run_end_to_end(spark, *locations, ONE_TREE)
+    assert rerun.report["stages"] == {"churn": "reused", "revenue": "ran", "segments": "reused", "store": "ran"}
+    assert rerun.table.count() > customers_before
+
+
 def test_a_run_checks_both_inputs_before_it_writes(spark, tiny_data, tmp_path):
     transactions = table_path(tiny_data, "fact_transactions")
     with pytest.raises(MissingColumnsError, match="churn"):

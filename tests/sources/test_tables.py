@@ -13,7 +13,7 @@ from patronage.session import unless_set
 from patronage.sources.files import FINISHED_MARK
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.tables import read_csv, read_table, write_csv, write_table
-from patronage.sources.workspace import SHARED_FOLDER_SETTING, collect_at_most, shared_folder, small_table
+from patronage.sources.workspace import SHARED_FOLDER_SETTING, collect_at_most, materialize, shared_folder, small_table
 from tests.support import read_csv_folder, rows, settings, table_of
 
 AWKWARD_TEXT = st.lists(st.sampled_from([*',"\\\r\n\t #\0\ufeffa😀', "null", "\\N"]), max_size=6).map("".join)
@@ -117,6 +117,15 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
         shared_folder(cluster_session({}))
 
 
+def test_the_setting_wins_over_a_folder_chosen_earlier(spark, tmp_path):
+    shared_folder(spark)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with settings(spark, {SHARED_FOLDER_SETTING: tmp_path.as_uri()}):
+            assert shared_folder(spark) == shared_folder(spark)
+            kept = materialize(spark.range(3))
+    assert (len(list(tmp_path.glob("*/rdd-*"))), kept.count()) == (1, 3)
+
+
 def test_a_result_that_should_be_small_is_refused_if_it_is_not(spark):
     assert len(collect_at_most(spark.range(3), 3, "labels")) == 3
     with pytest.raises(ValueError, match="more than 3 labels"):

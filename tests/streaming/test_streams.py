@@ -1,5 +1,7 @@
 """Streams reach the batch result whatever the order and batches of arrival, and across stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -25,9 +27,11 @@ def shuffled_parts(data_dir: str, name: str, count: int) -> list[pa.Table]:
 
 
 def deliver(inbox: Path, *parts: pa.Table) -> str:
+    """Add files to the folder. Each becomes visible to a stream only once it is complete."""
     inbox.mkdir(exist_ok=True)
     for part in parts:
-        pq.write_table(part, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        pq.write_table(part, inbox / "_arriving")
+        (inbox / "_arriving").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
     return str(inbox)
 
 
@@ -57,6 +61,28 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, odd_data, tmp_path, j
     assert_same_rows(resumed.table, run_sql(expected, odd_data))
 
 
+def test_a_running_stream_picks_up_later_files(spark, odd_data, tmp_path):
+    first, second = shuffled_parts(odd_data, "fact_transactions", 2)
+    inbox = deliver(tmp_path / "inbox", first)
+
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "checkpoint" / "commits" / str(batch_id)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_quarter_revenue_stream, spark, inbox, str(tmp_path), every="1 second")
+        try:
+            wait_for_batch(0)
+            deliver(tmp_path / "inbox", second)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result().table, run_sql(sql.STREAM_QUARTER_REVENUE, odd_data))
+
+
 def test_a_hot_group_of_copies_is_thinned_out_before_the_shuffle(spark, monkeypatch):
     copies = spark.range(0, 3_000, numPartitions=4).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
     monkeypatch.setattr(type(copies), "dropDuplicates", lambda thinned, keys: thinned)
