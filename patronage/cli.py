@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import patronage
+from patronage import plans, streaming
 from patronage.plans.churn import balancing, model, training_table
 from patronage.plans.exploration import profiles
 from patronage.plans.exports import checks, loads
@@ -81,7 +81,11 @@ OPTIONS = {
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query by name: the public functions that take ``(spark, data_dir)``, other than jobs and loaders."""
-    modules = [import_module(found.name) for found in pkgutil.walk_packages(patronage.__path__, "patronage.")]
+    modules = [
+        import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in modules

@@ -1,7 +1,9 @@
 """Listings and small control files, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -71,3 +73,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path in absolute form, with its file system's scheme."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
+
+
+@contextmanager
+def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name inside ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

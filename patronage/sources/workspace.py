@@ -5,19 +5,24 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from patronage.session import WIDE_TABLE_SETTINGS, is_single_machine, unless_set
-from patronage.sources.files import qualified
+from patronage.session import WIDE_TABLE_SETTINGS, is_single_machine, shuffle_partitions, unless_set
+from patronage.sources.files import new_folder, qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS_SETTING = "spark.patronage.smallTableRows"
 DEFAULT_SMALL_TABLE_ROWS = 50_000
 
+# Once a result is in the shared folder, the shuffle files that led to it need not wait for a garbage collection.
+_STAGING_SETTINGS = WIDE_TABLE_SETTINGS | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _choosing_folder = threading.Lock()
+_scratch_folder = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,13 +56,53 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage_table(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: later scans prune columns, and joins know the table's true size."""
-    path = scratch_path(df.sparkSession, "staged")
+    """Like ``materialize``, but as Parquet: later scans prune columns, and joins know the table's true size.
+
+    Inside a ``scratch_space`` block, the table lasts only as long as that block.
+    """
+    path = f"{_scratch_folder.get() or shared_folder(df.sparkSession)}/staged-{uuid.uuid4().hex}"
     with unless_set(df.sparkSession, WIDE_TABLE_SETTINGS):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stages the intermediate tables of one piece of work. Get one from ``scratch_space``."""
+
+    def __init__(self, folder: str) -> None:
+        self._folder = folder
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """The rows, computed once and read back from Parquet."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with unless_set(df.sparkSession, _STAGING_SETTINGS):
+            df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def stage_by(self, df: DataFrame, key: str) -> DataFrame:
+        """Like ``stage``, but in buckets, so that no later join or grouping on ``key`` shuffles these rows."""
+        spark, name = df.sparkSession, f"staged_{uuid.uuid4().hex}"
+        with unless_set(spark, _STAGING_SETTINGS):
+            writer = df.write.bucketBy(shuffle_partitions(spark), key)
+            writer.saveAsTable(name, "parquet", path=f"{self._folder}/{name}")
+        try:
+            return spark.table(name).select("*")
+        finally:
+            # The plan now knows the buckets. Dropping a table that has a path of its own leaves its files.
+            spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """A place for tables that are needed only for the length of a block. ``materialize`` what must outlive it."""
+    with new_folder(spark, shared_folder(spark)) as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield Scratch(folder)
+        finally:
+            _scratch_folder.reset(outer)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a loop. Those of a lost executor are computed again."""
