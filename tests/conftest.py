@@ -48,6 +48,12 @@ def small_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """The sample tables with about 15,000 customers."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     """Tables in which most rows are awkward in some way."""
