@@ -11,7 +11,7 @@ from patronage.operators.columns import existing
 from patronage.operators.scaling import with_standard_features
 from patronage.plans.churn.training_table import read_churn_records
 from patronage.plans.customers import KEY, LABEL, first_records, is_labelled
-from patronage.plans.job import JobResult, finish
+from patronage.plans.job import JobResult, finish, stale_outputs
 from patronage.session import concurrently
 from patronage.sources.schemas import CHURN_FEATURES
 from patronage.sources.tables import table_path, write_table
@@ -47,7 +47,9 @@ def run_churn_balancing(spark: SparkSession, customers: str, output: str) -> Job
     if before.shortfall():
         balanced = write_table(balanced, f"{output}/balanced").table
         after = ClassCounts.of(balanced, LABEL)
-    return finish(balanced, output, before=asdict(before), after=asdict(after), rows_added=before.shortfall())
+    stale = stale_outputs(spark, output, [] if before.shortfall() else ["balanced"])
+    counts = {"before": asdict(before), "after": asdict(after), "rows_added": before.shortfall()}
+    return finish(balanced, output, **counts, stale_outputs=stale)
 
 
 def churn_balancing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from patronage.functions.parsing import parse_integer, parse_number, parse_whole
 from patronage.functions.records import field_at, unquote
 from patronage.functions.text import trim
-from patronage.plans.job import JobResult, finish, listing
+from patronage.plans.job import JobResult, finish, frees_staged_tables, listing
 from patronage.session import concurrently
-from patronage.sources.exports import index_of, read_export_lines, read_headers, typed_rows, with_fields
+from patronage.sources.exports import hidden_exports, index_of, read_export_lines, read_headers, typed_rows, with_fields
 from patronage.sources.schemas import Schema
 from patronage.sources.tables import table_path, write_csv
 from patronage.sources.workspace import materialize, scratch_path
@@ -84,6 +84,8 @@ def validate_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def load_strictly(spark: SparkSession, exports: str, schema: Schema, name_prefix: str = "") -> DataFrame:
     """Load the exports in full or not at all: any file that is not accepted raises an error that names it."""
+    if hidden := hidden_exports(spark, exports, name_prefix)[:_FILES_NAMED_IN_ERROR]:
+        raise RejectedFileError("cannot load " + ", ".join(f"{path} (hidden name)" for path in hidden))
     lines = read_export_lines(spark, exports, name_prefix)
     headers = read_headers(lines)
     statuses = headers.join(validate_files(lines, headers), "file_path", "left").fillna("bad_header", ["status"])
@@ -111,6 +113,7 @@ def find_bad_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+@frees_staged_tables
 def run_bad_row_audit(spark: SparkSession, exports: str, output: str) -> JobResult:
     """Check every line of the CSV exports, write the bad ones to ``quarantine``, and count both kinds per file."""
     lines = read_export_lines(spark, exports)
@@ -124,7 +127,7 @@ def run_bad_row_audit(spark: SparkSession, exports: str, output: str) -> JobResu
     quarantine, files = concurrently(
         spark, lambda: write_csv(bad, f"{output}/quarantine"), lambda: listing(per_file, f"{output}/line_counts")
     )
-    return finish(bad, output, bad_lines=quarantine.rows, files=files)
+    return finish(bad, output, bad_lines=quarantine.rows, files=files, hidden_files=hidden_exports(spark, exports))
 
 
 def bad_row_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from patronage.plans.segments.segmentation import run_segmentation
 from patronage.session import concurrently
 from patronage.sources.files import FINISHED_MARK, is_file, read_text, write_text
 from patronage.sources.schemas import TRANSACTIONS
-from patronage.sources.tables import read_table, table_path, write_table
+from patronage.sources.tables import conform, read_table, read_written_csv, table_path, write_table
 from patronage.sources.workspace import scratch_path
 
 _EXPLAINED_PREDICTIONS = PREDICTIONS | {"churn_prediction": "int", "shap_explanation": "string"}
@@ -43,15 +43,10 @@ def _run_unless_finished(spark: SparkSession, folder: str, inputs: str, stage: C
 
 
 def _merged(spark: SparkSession, output: str) -> DataFrame:
-    revenue, predictions, clusters = (
-        read_table(spark, f"{output}/{table}", schema, required=schema).select(*schema)
-        for table, schema in (
-            ("revenue/totals", REVENUE_TOTALS),
-            ("churn/predictions", _EXPLAINED_PREDICTIONS),
-            ("segments/clustered", CLUSTERS),
-        )
-    )
-    return revenue.join(predictions, KEY).join(clusters, KEY)
+    revenue = spark.read.parquet(f"{output}/revenue/totals").select(*REVENUE_TOTALS)
+    predictions = conform(read_written_csv(spark, f"{output}/churn/predictions"), _EXPLAINED_PREDICTIONS)
+    clusters = spark.read.parquet(f"{output}/segments/clustered").select(*CLUSTERS)
+    return revenue.join(predictions.select(*_EXPLAINED_PREDICTIONS), KEY).join(clusters, KEY)
 
 
 def run_end_to_end(

@@ -2,12 +2,15 @@
 
 import json
 import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from patronage.sources.files import write_text
+from patronage.sources.files import exists, write_text
 from patronage.sources.tables import write_csv
+from patronage.sources.workspace import scratch_space
 
 REPORT_FILE = "report.json"
 _LISTED_ROWS = 100
@@ -41,3 +44,19 @@ def listing(df: DataFrame, path: str) -> dict:
     written = write_csv(df, path)
     first = written.table.orderBy(df.columns[0]).take(_LISTED_ROWS) if written.rows else []
     return {"count": written.rows, "path": path, "first": [row.asDict() for row in first]}
+
+
+def stale_outputs(spark: SparkSession, output: str, unwritten: Iterable[str]) -> list[str]:
+    """Those of the tables that this run did not write but an earlier one left behind. They are never removed."""
+    return [name for name in unwritten if exists(spark, f"{output}/{name}")]
+
+
+def frees_staged_tables(job: Callable[..., JobResult]) -> Callable[..., JobResult]:
+    """Run a job in a ``scratch_space``. Its result must be a written or materialized table."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> JobResult:
+        with scratch_space(spark):
+            return job(spark, *arguments, **options)
+
+    return run

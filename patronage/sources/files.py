@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # The file that marks a folder as complete. Spark's own ``_SUCCESS`` will not do, as a cluster may have it turned off.
 FINISHED_MARK = "_FINISHED"
 
+_HIDDEN_NAME = re.compile(r"\..*|_(?!metadata|common_metadata)[^=]*", re.DOTALL)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path. PySpark has no interface of its own to them."""
@@ -29,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or a folder lies at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return system.globStatus(location) or []
@@ -39,6 +47,17 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """The folders and the files, at any depth, that Spark's listings pass over because of their names."""
+    folders, files, depth = [], [], ""
+    while len(_glob(spark, folder, f"{depth}*")):
+        for status in _glob(spark, folder, f"{depth}[_.]*"):
+            if _HIDDEN_NAME.fullmatch(status.getPath().getName()):
+                (folders if status.isDirectory() else files).append(status.getPath().toString())
+        depth += "*/"
+    return folders, files
+
+
 def has_extension(spark: SparkSession, path: str, extension: str) -> bool:
     """Whether the path, or a file directly inside it, ends in the extension."""
     return path.rstrip("/").endswith(extension) or len(_glob(spark, path, f"*{extension}")) > 0

@@ -5,14 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.operators.columns import coerce, normalize_names, rename_aliases, require_columns
 from patronage.operators.ordering import with_position
 from patronage.session import WIDE_TABLE_SETTINGS, unless_set
-from patronage.sources.files import escape_glob, has_extension, holds_foreign_files
+from patronage.sources.files import escape_glob, exists, has_extension, holds_foreign_files
 from patronage.sources.schemas import ALIASES, TABLES, Schema
 
 BYTE_ORDER_MARK = "\ufeff"
+MULTI_LINE_SETTING = "spark.patronage.csvMultiLine"
 
 # A CSV file with line breaks inside quotes cannot be split between tasks, so no file may grow large.
 ROWS_PER_CSV_FILE = 1_000_000
@@ -32,6 +34,13 @@ _CSV_WRITING = {
 }
 _WRITTEN_LINE_END = "\n"
 
+# A line whose last field opens a quote and does not close it.
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+class UnclosedQuoteError(ValueError):
+    """A CSV file opens a quote that would swallow the rows after it."""
+
 
 @dataclass(frozen=True)
 class Written:
@@ -52,16 +61,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the CRM tables of a data folder."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
+    """One of the CRM tables of a data folder, from ``<name>.parquet`` or else from ``<name>.csv``."""
+    numbered = ["row_no"] if "row_no" in TABLES[name] else []
+    return read_table(spark, table_path(data_dir, name), TABLES[name], required=numbered)
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, required: Collection[str] = ()) -> DataFrame:
     """A Parquet table, or CSV files with a header, conformed to a declared schema.
 
     A missing ``required`` column is an error. The exception is ``row_no``, a row's place in its export: an input
-    that lacks it is numbered in file order.
+    that lacks it is numbered in file order. Where ``x.parquet`` does not exist, ``x.csv`` stands in for it.
     """
+    if path.endswith(".parquet") and not exists(spark, path):
+        as_csv = f"{path.removesuffix('.parquet')}.csv"
+        path = as_csv if exists(spark, as_csv) else path
     raw = read_csv(spark, path) if has_extension(spark, path, ".csv") else spark.read.parquet(path)
     if "row_no" in required and "row_no" not in normalize_names(raw).columns:
         raw = _numbered_in_file_order(raw)
@@ -80,15 +93,26 @@ def _numbered_in_file_order(raw: DataFrame) -> DataFrame:
     return with_position(raw.withColumn("_place", place), ["_place"], "row_no").drop("_place")
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool | None = None) -> DataFrame:
     """CSV files that share one header. Every column is text, unless its type is to be inferred from all its values.
 
-    A first scan looks for line breaks inside quotes. Without any, large files are split between tasks.
+    Each line is a record, so large files are split between tasks. Only with ``multi_line``, which defaults to the
+    session's ``csvMultiLine`` setting, may quoted values hold line breaks; each file is then read by a single task.
+    Either way, a first scan refuses a file with a quote that is never closed.
     """
-    open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
+    if multi_line is None:
+        multi_line = spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
+    quoting = spark.read.text(path).where(F.col("value").contains('"')).select("_metadata.file_path", "value")
+    if multi_line:
+        quotes = quoting.groupBy("file_path").agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
+        broken, problem = quotes.where("quotes % 2 = 1"), "a quote is never closed"
+    else:
+        broken = quoting.where(F.col("value").rlike(_ENDS_IN_QUOTES))
+        problem = f"a line ends inside quotes; set {MULTI_LINE_SETTING} if values are meant to span lines"
+    if found := broken.first():
+        raise UnclosedQuoteError(f"in {found.file_path}, {problem}")
     reader = spark.read.options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=spans_lines, inferSchema=infer_types, enforceSchema=False)
+    return reader.csv(path, multiLine=multi_line, inferSchema=infer_types, enforceSchema=False)
 
 
 def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> Written:
@@ -99,9 +123,13 @@ def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> Writte
     first, *others = df.columns
     marked = df.toDF(BYTE_ORDER_MARK + first, *others) if byte_order_mark else df
     rows = _write(marked, path, "csv", **_CSV_DIALECT, **_CSV_WRITING, lineSep=_WRITTEN_LINE_END)
+    return Written(read_written_csv(df.sparkSession, path, df.schema), rows)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A table that ``write_csv`` wrote, whose quoting can be trusted. Without a schema, every column is text."""
     # Naming the line end keeps carriage returns inside values as they are.
-    reader = df.sparkSession.read.options(**_CSV_DIALECT, multiLine=True, lineSep=_WRITTEN_LINE_END)
-    return Written(reader.csv(escape_glob(path), df.schema), rows)
+    return spark.read.options(**_CSV_DIALECT, multiLine=True, lineSep=_WRITTEN_LINE_END).csv(escape_glob(path), schema)
 
 
 def write_table(df: DataFrame, path: str) -> Written:

@@ -10,11 +10,27 @@ from pyspark.sql import functions as F
 
 from patronage.operators.columns import MissingColumnsError
 from patronage.session import unless_set
-from patronage.sources.files import FINISHED_MARK
+from patronage.sources.files import FINISHED_MARK, exists
 from patronage.sources.keyed_table import KeyedTable
-from patronage.sources.tables import read_csv, read_table, write_csv, write_table
-from patronage.sources.workspace import SHARED_FOLDER_SETTING, collect_at_most, materialize, shared_folder, small_table
-from tests.support import read_csv_folder, rows, settings, table_of
+from patronage.sources.tables import (
+    MULTI_LINE_SETTING,
+    UnclosedQuoteError,
+    load,
+    read_csv,
+    read_table,
+    write_csv,
+    write_table,
+)
+from patronage.sources.workspace import (
+    SHARED_FOLDER_SETTING,
+    collect_at_most,
+    materialize,
+    scratch_space,
+    shared_folder,
+    small_table,
+    stage_table,
+)
+from tests.support import plan_of, read_csv_folder, rows, settings, table_of
 
 AWKWARD_TEXT = st.lists(st.sampled_from([*',"\\\r\n\t #\0\ufeffa😀', "null", "\\N"]), max_size=6).map("".join)
 CELLS = st.tuples(
@@ -68,15 +84,34 @@ def test_csv_input_is_conformed_and_numbered_in_file_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, note, is_split):
+def test_a_large_csv_file_is_split_unless_values_may_span_lines(spark, tmp_path, note, is_split):
     (tmp_path / "large.csv").write_text("id,note\n" + "".join(f'{no},"{note}"\n' for no in range(1, 2_000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5_000}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5_000, MULTI_LINE_SETTING: not is_split}):
         inferred = read_csv(spark, str(tmp_path), infer_types=True)
         assert (inferred.dtypes, inferred.rdd.getNumPartitions() > 1) == ([("id", "int"), ("note", "string")], is_split)
         numbered = read_table(spark, str(tmp_path), {"id": "bigint"}, required=["row_no"])
     assert rows(numbered) == [(no, note, no) for no in range(1, 2_000)]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_quote_that_never_closes_is_refused_with_the_name_of_its_file(spark, tmp_path, multi_line):
+    # The broken file is made up for the test.
+    (tmp_path / "sound.csv").write_text('id,note\n1,"a ""b"", c"\n')
+    (tmp_path / "broken.csv").write_text('id,note\n"2","open ""\n3,swallowed\n')
+    with pytest.raises(UnclosedQuoteError, match="broken.csv"):
+        read_csv(spark, str(tmp_path), multi_line=multi_line)
+
+
+def test_a_quote_inside_a_plain_value_is_only_a_character(spark, tmp_path):
+    (tmp_path / "parts.csv").write_text('id,note\n1,5" disk\n2,"a,"\n')
+    assert rows(read_csv(spark, str(tmp_path))) == [("1", '5" disk'), ("2", "a,")]
+
+
+def test_a_data_folder_may_hold_a_table_as_csv(spark, tmp_path):
+    (tmp_path / "fact_usage_monthly.csv").write_text("Customer_ID,Daily_Active_Users\n7,12\n8,n/a\n")
+    assert rows(load(spark, str(tmp_path), "fact_usage_monthly")) == [(7, 12, 1), (8, None, 2)]
+
+
 @pytest.fixture
 def keyed(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "string"}, ["key"], snapshot_every=2)
@@ -126,6 +161,16 @@ def test_the_setting_wins_over_a_folder_chosen_earlier(spark, tmp_path):
     assert (len(list(tmp_path.glob("*/rdd-*"))), kept.count()) == (1, 3)
 
 
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    earlier = stage_table(spark.range(3))
+    with scratch_space(spark) as scratch:
+        staged = [scratch.stage(earlier), stage_table(earlier), scratch.stage_by(earlier, "id")]
+        files, kept = [path for table in staged for path in table.inputFiles()], materialize(staged[2])
+        assert "Exchange" not in plan_of(staged[2].groupBy("id").count())
+    assert files and not any(exists(spark, path) for path in files) and not spark.catalog.listTables()
+    assert rows(earlier) == rows(kept) == [(0,), (1,), (2,)]
+
+
 def test_a_result_that_should_be_small_is_refused_if_it_is_not(spark):
     assert len(collect_at_most(spark.range(3), 3, "labels")) == 3
     with pytest.raises(ValueError, match="more than 3 labels"):
