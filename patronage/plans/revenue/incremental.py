@@ -10,6 +10,7 @@ from patronage.functions.revenue import net_revenue_usd
 from patronage.plans.job import JobResult, finish
 from patronage.plans.revenue.billing import IDENTITY, complete_transactions, distinct_transactions
 from patronage.session import unless_set
+from patronage.sources.files import read_text, write_text
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import TRANSACTIONS
 from patronage.sources.tables import read_table, table_path, write_table
@@ -25,6 +26,7 @@ _TOTALS = {
     "last_load": "int",
 }
 _MAX_LISTED_QUARTERS = 1_000
+_FINGERPRINT = "_fingerprint"
 
 
 @dataclass(frozen=True)
@@ -40,47 +42,56 @@ class RevenueStore:
 
     @property
     def totals(self) -> KeyedTable:
-        """The totals, with one version for each finished load."""
+        """The totals, with one version for each finished merge."""
         return KeyedTable(self.spark, f"{self.path}/totals", _TOTALS, _KEYS)
 
-    def merge(self, raw: DataFrame, load_no: int) -> bool:
-        """Merge a complete load of raw billing rows; numbers must rise. False if that load was merged before.
+    def fingerprints(self) -> set[str]:
+        """The fingerprints of all finished merges."""
+        return {read_text(self.spark, f"{self._part(version)}/{_FINGERPRINT}") for version in self.totals.versions()}
+
+    def merge(self, raw: DataFrame, load_no: int, fingerprint: str = "") -> None:
+        """Merge a load of raw billing rows, in any order and as often as it grows. Rows merged before add nothing.
 
         Only the quarters that the load mentions are read back, so its cost does not grow with the years of history.
         """
         finished = self.totals.versions()
-        if load_no in finished:
-            return False
-        touched = _in_quarters_of(raw)
-        added = self._record_new(raw, load_no, finished, touched).selectExpr(
-            *_KEYS, "1L AS transaction_count", "revenue_usd", f"{load_no} AS first_load", f"{load_no} AS last_load"
-        )
+        version, touched = max(finished, default=0) + 1, _in_quarters_of(raw)
+        arrived = complete_transactions(raw).selectExpr(*IDENTITY, f"{load_no} AS load", f"{version} AS version")
+
+        def ledger(versions: list[int]) -> DataFrame:
+            return self.spark.read.schema(arrived.schema).parquet(*map(self._part, versions)).where(touched)
+
+        new = _earliest(arrived.unionByName(ledger(finished)) if finished else arrived).where(f"version = {version}")
+        write_table(new.sortWithinPartitions("fiscal_quarter"), self._part(version))
+        write_text(self.spark, f"{self._part(version)}/{_FINGERPRINT}", fingerprint)
         merged = (
-            added.unionByName(self.totals.read().where(touched))
+            _earliest(ledger([*finished, version]))
             .groupBy(*_KEYS)
             .agg(
-                F.sum("transaction_count").alias("transaction_count"),
-                total("revenue_usd").alias("revenue_usd"),
-                F.min("first_load").alias("first_load"),
-                F.max("last_load").alias("last_load"),
+                F.count("*").alias("transaction_count"),
+                total(net_revenue_usd()).alias("revenue_usd"),
+                F.min("load").alias("first_load"),
+                F.max("load").alias("last_load"),
+                F.max("version").alias("version"),
             )
         )
-        self.totals.upsert(merged.where(F.col("last_load") == load_no), load_no)
-        return True
+        self.totals.upsert(merged.where(f"version = {version}"), version)
+
+    def _part(self, version: int) -> str:
+        return f"{self.path}/ledger/{version}"
+
+
+def _earliest(entries: DataFrame) -> DataFrame:
+    """Each transaction once, with the first ``load`` that has it and the first ``version`` that said so."""
+    first = F.min(F.struct("load", "version")).alias("first")
+    return distinct_transactions(entries, first).select(*IDENTITY, "first.*")
 
-    def _record_new(self, raw: DataFrame, load_no: int, finished: list[int], touched: Column) -> DataFrame:
-        """Write the load's transactions that no finished load had to the ledger, and return them with their revenue."""
-        arrived = complete_transactions(raw).select(*IDENTITY)
-        both = arrived.withColumn("known", F.lit(False))
-        if finished:
-            ledger = self.spark.read.schema(arrived.schema).parquet(*map(self._ledger, finished))
-            both = both.unionByName(ledger.where(touched).withColumn("known", F.lit(True)))
-        new = distinct_transactions(both, F.bool_or("known").alias("known")).where("NOT known").drop("known")
-        written = write_table(new.sortWithinPartitions("fiscal_quarter"), self._ledger(load_no))
-        return written.table.withColumn("revenue_usd", net_revenue_usd())
 
-    def _ledger(self, load_no: int) -> str:
-        return f"{self.path}/ledger/{load_no}"
+def _fingerprints(raw: DataFrame) -> dict[int, str]:
+    """For each year of arrival in order, a digest of its rows that does not depend on their order."""
+    digest = F.sum(F.xxhash64(F.to_json(F.struct(*IDENTITY))).cast("decimal(28, 0)"))
+    loads = raw.groupBy(F.year("loaded_at")).agg(F.count("*"), digest).collect()
+    return {year: f"{year} {rows} {digest}" for year, rows, digest in sorted(loads)}
 
 
 def _in_quarters_of(raw: DataFrame) -> Column:
@@ -97,18 +108,20 @@ def _loaded_in(year: int) -> Column:
 def run_incremental_revenue(spark: SparkSession, transactions: str, output: str) -> JobResult:
     """Merge the billing export into a revenue store, one load per calendar year of arrival, oldest first.
 
-    Years that an earlier run finished are skipped, so a stopped run resumes with its first unfinished load.
+    A year is skipped only if an earlier run merged exactly its present rows. So a stopped run resumes with its first
+    unfinished load, and a year that has gained rows is merged again. Rows that leave the export stay in the store.
     """
     raw = read_table(spark, transactions, TRANSACTIONS, required=[*IDENTITY, "loaded_at"])
-    years = sorted(year for (year,) in raw.select(F.year("loaded_at")).distinct().collect())
-    store, merged, skipped = RevenueStore(spark, output), [], []
+    store = RevenueStore(spark, output)
+    years, known = _fingerprints(raw), store.fingerprints()
+    merged = [year for year in years if years[year] not in known]
     # A load lies in its own stretch of the files, so they are cut finely enough for each load to use all cores.
     splits = spark.sparkContext.defaultParallelism * max(len(years), 1)
     with unless_set(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
-        for year in years:
-            (merged if store.merge(raw.where(_loaded_in(year)), year) else skipped).append(year)
+        for year in merged:
+            store.merge(raw.where(_loaded_in(year)), year, years[year])
     totals = store.totals.read().withColumnsRenamed({"first_load": "first_load_year", "last_load": "last_load_year"})
-    return finish(totals, output, merged_loads=merged, skipped_loads=skipped)
+    return finish(totals, output, merged_loads=merged, skipped_loads=[year for year in years if year not in merged])
 
 
 def incremental_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.learning.boosting import Boosting, Forest
 from patronage.operators.columns import MissingColumnsError
 from patronage.plans.revenue import incremental, sql
 from patronage.plans.revenue.forecasts import (
@@ -21,7 +22,7 @@ from patronage.plans.revenue.rollups import look_up_quarter, quarter_trend, run_
 from patronage.plans.sql import KEPT, REVENUE
 from patronage.sources.files import FINISHED_MARK
 from patronage.sources.schemas import TRANSACTIONS
-from patronage.sources.tables import table_path
+from patronage.sources.tables import UnclosedQuoteError, table_path
 from tests.support import assert_same_rows, frame, read_csv_folder, rows, run_sql, write_rows
 
 
@@ -49,6 +50,15 @@ def test_the_rollup_refuses_an_input_without_a_required_column(spark, tmp_path):
         run_revenue_rollup(spark, str(tmp_path / "billing.csv"), str(tmp_path / "output"))
 
 
+def test_an_unclosed_quote_in_an_unused_column_stops_the_rollup(spark, tmp_path):
+    # The broken memo is made up for the test.
+    lines = [f"{no},Q1-2023,5,1,0,{'"oops' if no == 10 else ''}\n" for no in range(1_000)]
+    header = "Customer_ID,Fiscal_Quarter,Transaction_Amount_Local,FX_Rate_To_USD,Discount_Pct,Memo\n"
+    (tmp_path / "billing.csv").write_text(header + "".join(lines))
+    with pytest.raises(UnclosedQuoteError, match="billing.csv"):
+        run_revenue_rollup(spark, str(tmp_path / "billing.csv"), str(tmp_path / "output"))
+
+
 def test_one_quarter_can_be_looked_up(spark, tiny_data):
     trend = quarter_trend(spark, tiny_data)
     assert [row.period_no for row in look_up_quarter(trend, "Q1-2024").collect()] == [5]
@@ -63,6 +73,7 @@ def test_the_forecast_repeats_the_pattern_of_the_training_year(spark, tmp_path):
     forecast = frame(result.table, "quarter")
     assert forecast.revenue_usd.tolist() == revenues[2022]
     np.testing.assert_allclose([forecast.predicted_classic, forecast.predicted_deep], [revenues[2021]] * 2)
+    assert result.report["trees"] == {"classic": 100, "deep": 200}
     assert result.report["training_errors"]["r2"] == pytest.approx(1)
     assert result.report["forecast_errors"]["mae"] == pytest.approx(2e6)
     assert [row["quarter"] for row in read_csv_folder(tmp_path / "forecast")] == list("1234")
@@ -88,7 +99,8 @@ def test_next_quarter_models_learn_the_season_from_the_past_only(spark, tmp_path
             for period, bonus in enumerate(bonuses)
         ]
         source = write_rows(tmp_path / f"{name}.parquet", TRANSACTIONS, records)
-        return run_next_quarter_model(spark, source, str(tmp_path / name))
+        sizes = Forest(trees=10, depth=5), Boosting(trees=5, depth=3, learning_rate=0.2)
+        return run_next_quarter_model(spark, source, str(tmp_path / name), *sizes, from_rolling_mean=True)
 
     usual, surprising = predictions("usual", 500), predictions("surprising", 50_000)
     # The rolling mean alone is off by the whole bonus, and plain trees by most of the one huge customer's revenue.
@@ -97,6 +109,16 @@ def test_next_quarter_models_learn_the_season_from_the_past_only(spark, tmp_path
     assert rows(usual.table.drop("revenue_usd")) == rows(surprising.table.drop("revenue_usd"))
 
 
+def test_full_size_next_quarter_models_beat_the_training_mean(spark, large_data):
+    examples = run_sql(sql.QUARTERLY_LAG_FEATURES, large_data).to_pandas().dropna(subset="lag4_usd")
+    period = examples.year * 4 + examples.quarter
+    held_out = frame(next_quarter_revenue_model(spark, large_data), "customer_id")
+    guesses = held_out.predicted_forest, held_out.predicted_boosted, examples.revenue_usd[period < period.max()].mean()
+    *errors, baseline = ((held_out.revenue_usd - guess).abs().mean() for guess in guesses)
+    assert len(held_out) == (period == period.max()).sum()
+    assert max(errors) < baseline
+
+
 @pytest.mark.parametrize("query", [revenue_forecast_job, forecast_revenue_by_product, next_quarter_revenue_model])
 def test_nothing_is_forecast_without_a_past(spark, tmp_path, query):
     write_rows(tmp_path / "fact_transactions.parquet", TRANSACTIONS, [billing_row(1, "Q1-2024", 5, product_id=1)])
@@ -122,7 +144,7 @@ def test_order_features_keep_given_revenue_and_are_written_in_order(spark, tmp_p
 def test_incremental_loads_resume_after_a_stop_and_count_once(spark, odd_data, tmp_path):
     source, expected = table_path(odd_data, "fact_transactions"), run_sql(sql.INCREMENTAL_REVENUE_UPSERT, odd_data)
     run_incremental_revenue(spark, source, str(tmp_path))
-    for unfinished in (2024, 2026):
+    for unfinished in (3, 4):
         (tmp_path / "totals" / f"{unfinished}.changes" / FINISHED_MARK).unlink()
 
     resumed = run_incremental_revenue(spark, source, str(tmp_path))
@@ -131,6 +153,21 @@ def test_incremental_loads_resume_after_a_stop_and_count_once(spark, odd_data, t
     assert_same_rows(run_incremental_revenue(spark, source, str(tmp_path)).table, expected)
 
 
+def test_late_rows_of_a_merged_year_give_the_result_of_a_fresh_run(spark, tmp_path):
+    def run(records: list[tuple], store: str):
+        billing = [billing_row(no, "Q1-2023", x, loaded_at=datetime(year, month, 1)) for no, x, year, month in records]
+        source = write_rows(tmp_path / f"billing{len(records)}.parquet", TRANSACTIONS, billing)
+        return run_incremental_revenue(spark, source, str(tmp_path / store))
+
+    early = [(1, 5, 2022, 1), (1, 6, 2023, 1), (2, 7, 2024, 1)]
+    late = [(1, 8, 2024, 6), (1, 6, 2024, 6), (2, 7, 2023, 12)]
+    run(early, "store")
+    rerun, unchanged = run(early + late, "store"), run(early + late, "store")
+    assert rerun.report == {"merged_loads": [2023, 2024], "skipped_loads": [2022]}
+    assert unchanged.report == {"merged_loads": [], "skipped_loads": [2022, 2023, 2024]}
+    assert rows(unchanged.table) == [(1, "Q1-2023", 3, 19.0, 2022, 2024), (2, "Q1-2023", 1, 7.0, 2023, 2023)]
+
+
 def test_loads_with_too_many_labels_to_list_give_the_same_totals(spark, odd_data, monkeypatch):
     monkeypatch.setattr(incremental, "_MAX_LISTED_QUARTERS", 2)
     assert_same_rows(incremental_revenue_upsert(spark, odd_data), run_sql(sql.INCREMENTAL_REVENUE_UPSERT, odd_data))
@@ -140,5 +177,5 @@ def test_a_load_writes_only_the_keys_that_it_changes(spark, tmp_path):
     first = [billing_row(customer, "Q1-2023", 5, loaded_at=datetime(2023, 1, 1)) for customer in (1, 2, 3)]
     later = [billing_row(no, "Q1-2023", x, loaded_at=datetime(2024, 1, 1)) for no, x in ((1, 5.0), (2, 7), (4, 1))]
     run_incremental_revenue(spark, write_rows(tmp_path / "billing.parquet", TRANSACTIONS, first + later), str(tmp_path))
-    changes = spark.read.parquet(str(tmp_path / "totals" / "2024.changes"))
+    changes = spark.read.parquet(str(tmp_path / "totals" / "2.changes"))
     assert rows(changes.select("customer_id", "revenue_usd", "first_load")) == [(2, 12.0, 2023), (4, 1.0, 2024)]
