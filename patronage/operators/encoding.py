@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from patronage.functions.labels import map_labels
 from patronage.functions.names import named
-from patronage.operators.columns import existing, stack_values
+from patronage.operators.columns import existing, name_columns, stack_values
 from patronage.operators.joins import lookup_join
 from patronage.operators.keys import drop_incomplete, leading_rows
 from patronage.operators.ordering import with_position
-from patronage.sources.workspace import materialize
+from patronage.sources.workspace import collect_at_most, if_small, materialize
 
 # Up to this many levels, a column's codes are written into the plan; beyond it they are a table to join.
 MAX_INLINE_LEVELS = 100
-# Spark applies a limit on ranks before the shuffle only up to 1,000, and one more level than this is asked for.
-MAX_INDICATOR_LEVELS = 999
+# Every level becomes a column of the query plan, so a column of names or ids is refused unless this is raised.
+MAX_INDICATORS_SETTING = "spark.patronage.maxIndicatorColumns"
+DEFAULT_MAX_INDICATORS = 20_000
 NULL_LEVEL = "nan"
 
 
@@ -95,11 +96,17 @@ def _few_codes(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int
 def fit_indicators(
     df: DataFrame, columns: Sequence[str], data_type: str = "string", null_is_level: bool = False
 ) -> list[Indicator]:
-    """One indicator for each level of each column but its first, which the others imply."""
+    """One indicator for each level of each column but its first, which the others imply.
+
+    The session's ``maxIndicatorColumns`` setting bounds the width of the table; ``indicator_cells`` needs no bound.
+    """
+    limit = int(df.sparkSession.conf.get(MAX_INDICATORS_SETTING, str(DEFAULT_MAX_INDICATORS)))
+    distinct = stack_values(df, columns, data_type).distinct()
+    found = collect_at_most(distinct, limit, f"levels; raise {MAX_INDICATORS_SETTING} or encode by position")
+    found.sort(key=lambda row: (row.value is None, row.value))
     indicators, taken = [], {name.lower() for name in df.columns}
-    for source, levels in _first_levels(df, columns, data_type, MAX_INDICATOR_LEVELS).items():
-        if len(levels) > MAX_INDICATOR_LEVELS:
-            raise ValueError(f"{source} has over {MAX_INDICATOR_LEVELS:,} levels; encode it by position instead")
+    for column_no, source in enumerate(columns):
+        levels = [row.value for row in found if row.column_no == column_no]
         for level in levels[1:]:
             if level is not None or null_is_level:
                 name = _label(source, level)
@@ -113,3 +120,14 @@ def fit_indicators(
 def with_indicators(df: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
     """Add the indicator columns. A level that was not seen in fitting gives 0 in all of them."""
     return df.withColumns({name: named(source).eqNullSafe(level).cast("int") for source, level, name in indicators})
+
+
+def indicator_cells(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """The indicators of text columns in long form, ``(key, column_name, level, value)``, for any number of levels."""
+    cells = stack_values(df, columns, "string", keep=[key])
+    levels = materialize(cells.select("column_no", F.col("value").alias("level")).dropna().distinct())
+    kept = levels.subtract(levels.groupBy("column_no").agg(F.min("level")))
+    few = if_small(kept)
+    held = F.col("value").eqNullSafe(F.col("level")).cast("int").alias("value")
+    paired = cells.join(kept if few is None else F.broadcast(few), "column_no")
+    return name_columns(paired.select(key, "column_no", "level", held), columns)

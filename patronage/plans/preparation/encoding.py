@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.columns import name_columns, stack_values
-from patronage.operators.encoding import fit_indicators, position_encode, with_indicators
+from patronage.operators.encoding import fit_indicators, indicator_cells, position_encode, with_indicators
 from patronage.operators.scaling import fit_scales, load_scales, save_scales, standardize
 from patronage.plans.job import JobResult, finish
 from patronage.plans.segments.clustering_table import NOMINAL_COLUMNS
@@ -33,11 +32,7 @@ def run_one_hot(spark: SparkSession, customers: str, output: str) -> JobResult:
     records = read_table(spark, customers, CUSTOMERS, required=columns).select(columns)
     indicators = fit_indicators(records, NOMINAL_COLUMNS)
     wide = write_table(with_indicators(records, indicators).drop(*NOMINAL_COLUMNS), f"{output}/indicators")
-
-    level = F.lit([indicator.level for indicator in indicators]).cast("array<string>")[F.col("column_no")]
-    cells = stack_values(wide.table, [indicator.name for indicator in indicators], "int", keep=["row_no"])
-    named = name_columns(cells.withColumn("level", level), [indicator.source for indicator in indicators])
-    return finish(named.select("row_no", "column_name", "level", "value"), output, indicators=wide.shape)
+    return finish(indicator_cells(records, NOMINAL_COLUMNS, "row_no"), output, indicators=wide.shape)
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from patronage.operators.cleaning import (
     reduce_skew,
 )
 from patronage.operators.encoding import (
-    MAX_INDICATOR_LEVELS,
+    MAX_INDICATORS_SETTING,
     MAX_INLINE_LEVELS,
     fit_indicators,
     ordinal_encode,
@@ -22,7 +22,7 @@ from patronage.operators.encoding import (
     with_indicators,
 )
 from patronage.operators.scaling import fit_scales, load_scales, save_scales, standardize
-from tests.support import columns_of, rows, table_of
+from tests.support import columns_of, rows, settings, table_of
 
 
 def test_a_column_at_exactly_the_null_limit_is_sparse(spark):
@@ -87,9 +87,10 @@ def test_indicators_leave_out_the_first_level_and_keep_case_apart(spark):
     ]
 
 
-def test_too_many_levels_for_indicator_columns_are_refused(spark):
-    with pytest.raises(ValueError, match="encode it by position"):
-        fit_indicators(spark.range(MAX_INDICATOR_LEVELS + 1), ["id"])
+def test_a_setting_bounds_the_number_of_indicator_columns(spark):
+    assert len(fit_indicators(spark.range(1_500), ["id"])) == 1_499
+    with settings(spark, {MAX_INDICATORS_SETTING: 10}), pytest.raises(ValueError, match=MAX_INDICATORS_SETTING):
+        fit_indicators(spark.range(11), ["id"])
 
 
 def test_stored_scales_apply_to_rows_that_they_were_not_learned_from(spark, tmp_path):

@@ -9,7 +9,7 @@ from patronage.plans.exploration.samples import sample_fraction, sample_n, strat
 from patronage.plans.preparation.cleaning import run_sparse_column_check
 from patronage.plans.preparation.encoding import run_one_hot
 from patronage.sources.tables import table_path
-from tests.support import columns_of, first_records_of, frame, read_frame, rows, run_sql, table_of
+from tests.support import columns_of, first_records_of, frame, read_frame, rows, run_sql, table_of, write_tables
 
 
 def as_tuples(table: pa.Table, columns: list[str]) -> set[tuple]:
@@ -81,3 +81,11 @@ def test_the_written_stack_has_only_the_columns_kept_for_churn(spark, tiny_data,
 def test_the_wide_table_has_one_column_per_kept_level(spark, odd_data, tmp_path):
     levels = run_one_hot(spark, table_path(odd_data, "fact_customers"), str(tmp_path)).table.drop("row_no", "value")
     assert len(spark.read.parquet(str(tmp_path / "indicators")).columns) == 1 + levels.distinct().count()
+
+
+def test_indicators_for_fifteen_hundred_levels(spark, tmp_path):
+    customers = [{"row_no": no, "contract_type": f"type {no:04}"} for no in range(1_500)]
+    data = write_tables(tmp_path, fact_customers=customers)
+    result = run_one_hot(spark, table_path(data, "fact_customers"), str(tmp_path))
+    assert result.report["indicators"] == {"rows": 1_500, "columns": 1_500}
+    assert rows(result.table.groupBy("value").count()) == [(0, 1_499 * 1_499), (1, 1_499)]
