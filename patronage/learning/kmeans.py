@@ -114,16 +114,23 @@ def fit_several(
     points: DataFrame, key: str, counts: Sequence[int], seed: int = SEED, iterations: int = MAX_ITERATIONS
 ) -> list[np.ndarray]:
     """The centres for each number of clusters, fitted side by side. There must be more distinct points than that."""
-    vectors = lay_out(points.select(key, "features"), key)
+    spark = points.sparkSession
 
     def fit(k: int) -> np.ndarray:
         model = KMeans(featuresCol=VECTOR, k=k, seed=seed, maxIter=iterations, tol=_TOLERANCE).fit(vectors)
-        centres = np.array(model.clusterCenters())
-        if len(centres) == k and all(model.summary.clusterSizes):
-            return centres
-        return refine_centres(points, _replace_unused(points, centres, k), iterations, keep_all_used=True)
-
-    return list(concurrent_map(points.sparkSession, fit, counts).values())
+        return np.array(model.clusterCenters())
+
+    def with_all_used(k: int) -> np.ndarray:
+        if used[str(k)] == k:
+            return fitted[k]
+        return refine_centres(points, _replace_unused(points, fitted[k], k), iterations, keep_all_used=True)
+
+    # Given a table that is not cached, each fit would cache a copy of its own.
+    with cached(lay_out(points.select(key, "features"), key)) as vectors:
+        fitted = concurrent_map(spark, fit, counts)
+    nearest = points.select(*(nearest_cluster(centres).alias(str(k)) for k, centres in fitted.items()))
+    used = nearest.agg(*(F.size(F.collect_set(name)).alias(name) for name in nearest.columns)).first()
+    return list(concurrent_map(spark, with_all_used, counts).values())
 
 
 def _replace_unused(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:

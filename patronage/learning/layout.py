@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.sources.workspace import materialize
 
@@ -11,16 +11,17 @@ VECTOR = "_vector"
 
 # Starting a task takes about as long as one pass of a learner over this many rows.
 _ROWS_WORTH_A_TASK = 2_000
-_MAX_ROWS_PER_TASK = 2_000_000
 
+ROWS_PER_TASK_SETTING = "spark.patronage.rowsPerFitTask"
+DEFAULT_ROWS_PER_TASK = 10_000
 
-def task_count(rows: int, rows_worth_a_task: int = _ROWS_WORTH_A_TASK, max_rows: int = _MAX_ROWS_PER_TASK) -> int:
-    """The number of tasks that balances the cost of starting them against the rows that each has to work through.
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for a fit, which grows in proportion to its rows by the ``rowsPerFitTask`` setting.
 
     It ignores the size of the cluster on purpose: a seeded result must not change when executors come and go.
     """
-    balanced = math.sqrt(max(rows / rows_worth_a_task, 1))
-    return max(2 ** math.floor(math.log2(balanced)), math.ceil(rows / max_rows))
+    return max(math.ceil(rows / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))), 1)
 
 
 def with_vector(df: DataFrame) -> DataFrame:
@@ -34,11 +35,11 @@ def lay_out(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
     MLlib seeds its samples by partition and position, so this is what makes a seeded fit repeatable. ``rows`` saves
     counting them.
     """
-    tasks = task_count(df.count() if rows is None else rows)
+    tasks = task_count(df.sparkSession, df.count() if rows is None else rows)
     return materialize(with_vector(df.repartition(tasks, *keys).sortWithinPartitions(*keys)).drop("features"))
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread the rows over all cores for one costly pass. The table is scanned twice."""
     rows, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(task_count(rows), min(cores, rows // _ROWS_WORTH_A_TASK)), key)
+    return df.repartition(max(task_count(df.sparkSession, rows), min(cores, rows // _ROWS_WORTH_A_TASK)), key)

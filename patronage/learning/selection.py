@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.draws import SEED
 from patronage.learning.kmeans import distinct_points, fit_several, nearest_centre
-from patronage.learning.validity import mean_silhouettes
+from patronage.learning.validity import PROBES, mean_silhouettes
 from patronage.session import concurrently
-from patronage.sources.workspace import materialize
 
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
 
@@ -26,20 +25,20 @@ class Candidate(NamedTuple):
 
 
 def try_cluster_counts(
-    points: DataFrame, key: str, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED
+    points: DataFrame, key: str, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = SEED, probes: int = PROBES
 ) -> list[Candidate]:
-    """Fit each k that is below the number of distinct points, and rate all of them in the same scans."""
+    """Fit each k that is below the number of distinct points, and rate them all by the same silhouette ``probes``."""
     few = distinct_points(points, max(counts))
     possible = [k for k in counts if few is None or k < len(few)]
     if not possible:
         return []
     fitted = fit_several(points, key, possible, seed)
-    assigned = materialize(points.select(key, "features", F.array(*map(nearest_centre, fitted)).alias("nearest")))
+    assigned = points.select(key, "features", F.array(*map(nearest_centre, fitted)).alias("nearest"))
     squares = [F.sum(F.get("nearest", no)["squared_distance"]) for no in range(len(fitted))]
     inertias, silhouettes = concurrently(
         points.sparkSession,
         lambda: assigned.agg(*squares).first(),
-        lambda: mean_silhouettes(assigned.withColumn("clusters", F.col("nearest.cluster")), key, seed),
+        lambda: mean_silhouettes(assigned.withColumn("clusters", F.col("nearest.cluster")), key, seed, probes),
     )
     return list(map(Candidate, possible, fitted, inertias, silhouettes))
 

@@ -1,7 +1,8 @@
 """How well clusters separate: silhouettes and the Davies-Bouldin and Calinski-Harabasz indices.
 
 Distances are Euclidean and not squared, which rules out MLlib's evaluator. The exact mean silhouette would need the
-distance of every pair of points. Instead random *probes* are scored exactly against every point of the table.
+distance of every pair of points. Instead random *probes* are scored exactly against every point of the table. Time
+grows with their number and the error falls with its square root; with a probe for every point the result is exact.
 """
 
 from collections import Counter, defaultdict
@@ -57,8 +58,10 @@ def validity_indices(points: DataFrame, clusters: Clusters) -> ValidityIndices:
     return ValidityIndices(n, k, float(np.mean(worst_overlaps)), float(variance_ratio))
 
 
-def cluster_silhouettes(points: DataFrame, key: str, clusters: Clusters, seed: int = SEED) -> dict[int, float | None]:
-    """Each cluster's mean silhouette, from about ``PROBES`` of its points or all; ``None`` for a lone cluster.
+def cluster_silhouettes(
+    points: DataFrame, key: str, clusters: Clusters, seed: int = SEED, probes: int = PROBES
+) -> dict[int, float | None]:
+    """Each cluster's mean silhouette, from about ``probes`` of its points or all; ``None`` for a lone cluster.
 
     ``points`` has a unique key, ``features`` and a non-null ``cluster``, which ``clusters`` describes.
     """
@@ -67,7 +70,7 @@ def cluster_silhouettes(points: DataFrame, key: str, clusters: Clusters, seed: i
         return dict.fromkeys(sizes)
     listed, silhouettes = points.withColumn("clusters", F.array("cluster")), {}
     for labels in batched(sizes, _CLUSTERS_PER_SCAN):
-        share = map_labels(F.col("cluster"), {label: PROBES / sizes[label] for label in labels}, 0.0)
+        share = map_labels(F.col("cluster"), {label: probes / sizes[label] for label in labels}, 0.0)
         scores = _probe_scores(listed, random_fraction(key, "silhouette", seed) < share)
         silhouettes.update(scores.groupBy("own").agg(F.avg("score")).collect())
     return silhouettes
@@ -80,12 +83,12 @@ def overall_silhouette(silhouettes: Mapping[int, float | None], clusters: Cluste
     return float(np.average([silhouettes[label] for label in clusters.labels], weights=clusters.sizes))
 
 
-def mean_silhouettes(points: DataFrame, key: str, seed: int = SEED) -> list[float]:
-    """The mean silhouettes of several clusterings of the same points, at the cost of one.
+def mean_silhouettes(points: DataFrame, key: str, seed: int = SEED, probes: int = PROBES) -> list[float]:
+    """The mean silhouettes of several clusterings of the same points, from about ``probes`` of them or all.
 
     ``points`` has a unique key, ``features``, and ``clusters``, which lists its cluster in each clustering.
     """
-    scores = _probe_scores(points, random_fraction(key, "silhouette", seed) * points.count() < PROBES)
+    scores = _probe_scores(points, random_fraction(key, "silhouette", seed) * points.count() < probes)
     return [mean for _, mean in sorted(scores.groupBy("clustering").agg(F.avg("score")).collect())]
 
 

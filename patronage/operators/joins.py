@@ -30,12 +30,10 @@ def hot_key_filter(df: DataFrame, key: str) -> Column | None:
     # Hashes stand in for the keys, which may be long texts or vectors.
     key_hash = f"xxhash64({quoted(key)})"
     sample = df.selectExpr(f"{key_hash} AS hash").sample(fraction, seed=0)
-    sizes = sample.groupBy("hash").agg((F.count("*") / fraction).alias("rows"))
-    large = sizes.where(F.col("rows") >= hot_rows).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
-    if not large:
-        return None
-    rows_per_partition = df.count() / shuffle_partitions(df.sparkSession)
-    hashes = [f"{size.hash}L" for size in large if size.rows >= rows_per_partition]
+    sizes = sample.rollup("hash").agg((F.count("*") / fraction).alias("rows"))
+    large = dict(sizes.where(F.col("rows") >= hot_rows).orderBy(F.desc("rows")).take(MAX_HOT_KEYS + 1))
+    rows_per_partition = large.pop(None, 0) / shuffle_partitions(df.sparkSession)
+    hashes = [f"{digest}L" for digest, rows in large.items() if rows >= rows_per_partition]
     return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
 
 

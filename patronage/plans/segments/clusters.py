@@ -1,5 +1,6 @@
 """Clusterings of all customers by five measures of usage, value and risk, and ratings of the hand-picked segments."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from patronage.learning.density import density_clusters
 from patronage.learning.hierarchy import ward_tree
 from patronage.learning.kmeans import describe_clusters, fit_centres, refine_centres, with_clusters
 from patronage.learning.selection import best_candidate, try_cluster_counts
-from patronage.learning.validity import cluster_silhouettes, overall_silhouette, validity_indices
+from patronage.learning.validity import PROBES, cluster_silhouettes, overall_silhouette, validity_indices
 from patronage.operators.keys import drop_incomplete
 from patronage.operators.scaling import with_standard_features
 from patronage.plans.customers import KEY, SEGMENT_NAMES, load_customers
@@ -39,30 +40,41 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame
     return with_clusters(points, fit_centres(points, KEY, k))
 
 
+def refine_named_segments(points: DataFrame, iterations: int) -> tuple[list[int], np.ndarray]:
+    """The codes of the named segments that occur, and their centres after so many iterations from their own means."""
+    named = describe_clusters(points.where(F.col("segment_code").isin(*SEGMENT_NAMES)), F.col("segment_code"))
+    return named.labels, refine_centres(points, named.means, iterations) if named.labels else named.means
+
+
 def kmeans_from_named_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-picked segments, refined by k-means from their own means, so that clusters keep their business names."""
     points = load_points(spark, data_dir)
-    named = describe_clusters(points.where(F.col("segment_code").isin(*SEGMENT_NAMES)), F.col("segment_code"))
     # Assigning the points and measuring them against their clusters' means is itself the last iteration.
-    centres = refine_centres(points, named.means, REFINING_ITERATIONS - 1) if named.labels else named.means
-    code = F.get(F.lit(named.labels).cast("array<int>"), "cluster")
+    codes, centres = refine_named_segments(points, REFINING_ITERATIONS - 1)
+    code = F.get(F.lit(codes).cast("array<int>"), "cluster")
     return with_clusters(points, centres).select(KEY, "segment_code", code.alias("cluster"), "distance")
 
 
-def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elbow and silhouette curves for two to six k-means clusters, and the k that the silhouette selects."""
-    candidates = try_cluster_counts(load_points(spark, data_dir), KEY)
+def choose_k(spark: SparkSession, data_dir: str, probes: int = PROBES) -> DataFrame:
+    """The elbow and silhouette curves for two to six k-means clusters, and the k that the silhouette selects.
+
+    Each silhouette is the mean over about ``probes`` customers, or over all if there are no more.
+    """
+    candidates = try_cluster_counts(load_points(spark, data_dir), KEY, probes=probes)
     best = best_candidate(candidates)
     rows = [(tried.k, tried.centres.tolist(), tried.inertia, tried.silhouette, tried is best) for tried in candidates]
     schema = "k int, centres array<array<double>>, inertia double, silhouette double, chosen boolean"
     return small_table(spark, rows, schema)
 
 
-def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the hand-picked segments separate: the mean silhouette of each, and of all under a null cluster."""
+def silhouette(spark: SparkSession, data_dir: str, probes: int = PROBES) -> DataFrame:
+    """How well the hand-picked segments separate: the mean silhouette of each, and of all under a null cluster.
+
+    A segment's mean is over about ``probes`` of its customers, or over all if it has no more.
+    """
     points = _hand_picked(load_points(spark, data_dir))
     clusters = describe_clusters(points, F.col("cluster"))
-    scores = cluster_silhouettes(points, KEY, clusters)
+    scores = cluster_silhouettes(points, KEY, clusters, probes=probes)
     rows = [(label, size, scores[label]) for label, size in zip(clusters.labels, clusters.sizes.tolist())]
     rows.append((None, int(clusters.sizes.sum()), overall_silhouette(scores, clusters)))
     return small_table(spark, rows, "cluster int, point_count bigint, silhouette double")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronage.functions.names import quoted
 from patronage.learning.kmeans import describe_clusters, distance_to_centre, nearest_cluster
 from patronage.learning.selection import best_candidate, try_cluster_counts
-from patronage.learning.validity import validity_indices
+from patronage.learning.validity import PROBES, validity_indices
 from patronage.operators.columns import existing, name_columns, stack_values
 from patronage.operators.keys import drop_incomplete
 from patronage.plans.customers import KEY, load_customers
@@ -76,22 +76,22 @@ def _profiles(clustered: DataFrame) -> dict[int, dict]:
     return profiles
 
 
-def run_segmentation(spark: SparkSession, customers: str, scored: str, output: str) -> JobResult:
+def run_segmentation(spark: SparkSession, customers: str, scored: str, output: str, probes: int = PROBES) -> JobResult:
     """Choose the number of k-means clusters by silhouette, and write each scored customer's cluster to ``clustered``.
 
     The table also holds the customer's scaled features and its distance to the cluster's mean. It is empty if the
-    customers are too few or too alike to form two clusters.
+    customers are too few or too alike to form two clusters. Silhouettes are the mean over about ``probes`` customers.
     """
     scaled = feature_stages(read_population(spark, customers, scored))["scaled"]
     features = [name for name in scaled.columns if name != KEY]
     points = materialize(_as_points(scaled, features))
-    candidates = try_cluster_counts(points, KEY)
+    candidates = try_cluster_counts(points, KEY, probes=probes)
     best = best_candidate(candidates)
     if best is None:
         nobody = points.limit(0).selectExpr("*", "0 AS cluster", "0D AS distance")
         return finish(_write_clustered(nobody, features, output), output, k=None, silhouette=None, tried=[])
 
-    assigned = materialize(points.withColumn("cluster", nearest_cluster(in_business_order(best.centres, features))))
+    assigned = points.withColumn("cluster", nearest_cluster(in_business_order(best.centres, features)))
     clusters = describe_clusters(assigned, F.col("cluster"))
     measured = assigned.withColumn("distance", distance_to_centre(F.col("cluster"), clusters.means))
     clustered, indices = concurrently(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from patronage.learning import kmeans
 from patronage.learning.hierarchy import ward_tree
 from patronage.learning.kmeans import describe_clusters, fit_centres, nearest_cluster, refine_centres, with_clusters
-from patronage.learning.layout import task_count
+from patronage.learning.layout import ROWS_PER_TASK_SETTING, task_count
 from patronage.learning.selection import Candidate, best_candidate, try_cluster_counts
 from patronage.learning.validity import PROBES, cluster_silhouettes, validity_indices
-from tests.support import exact_silhouettes, frame, points_table, rows, table_of
+from tests.support import exact_silhouettes, frame, points_table, rows, settings, table_of
 
 
 def planted(sizes: list[int], spread: float) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +86,14 @@ def test_ward_merges_worked_by_hand(spark):
     ]
 
 
-def test_tasks_grow_with_the_rows_and_stay_small():
-    sizes = [0, 10**3, 10**5, 10**7, 10**10]
-    tasks = list(map(task_count, sizes))
-    assert tasks == sorted(tasks) and tasks[0] == 1
-    assert all(size / count <= 2_000_000 for size, count in zip(sizes, tasks))
+def test_tasks_grow_in_proportion_to_the_rows(spark):
+    assert [task_count(spark, size) for size in (0, 10**3, 10**5, 2 * 10**6, 10**8)] == [1, 1, 10, 200, 10_000]
+    with settings(spark, {ROWS_PER_TASK_SETTING: 500}):
+        assert task_count(spark, 10**3) == 2
+
+
+def test_with_a_probe_for_every_point_silhouettes_are_exact(spark):
+    matrix, labels = planted([PROBES + 500, 50], spread=6)
+    points = points_table(spark, matrix).withColumn("cluster", (F.col("id") >= PROBES + 500).cast("int"))
+    found = cluster_silhouettes(points, "id", describe_clusters(points, F.col("cluster")), probes=len(matrix))
+    assert found[0] == pytest.approx(exact_silhouettes(matrix, labels)[labels == 0].mean(), abs=1e-6)
