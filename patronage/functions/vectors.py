@@ -1,5 +1,7 @@
 """Feature vectors: ``array<double>`` columns in Spark, matrices inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -27,3 +29,10 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as an Arrow column with one vector per row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), matrix.ravel())
+
+
+def split_by_first_column(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, one batch for each value of its first column."""
+    numbered = pa.table({"key": batch[0], "row": np.arange(len(batch))})
+    for rows in numbered.group_by("key", use_threads=False).aggregate([("row", "list")])["row_list"]:
+        yield batch.take(rows.values)

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.names import named
+from patronage.functions.vectors import split_by_first_column, to_matrix
 
 # A difference that keeps less than this share of its operands has lost too many digits to be trusted.
 _MIN_KEPT_SHARE = 1e-4
 
+_PAIRS = "a int, b int, rows bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double"
+
 
 class _Moments(NamedTuple):
     """Matrices whose entry ``[a, b]`` describes column ``a`` over the rows where ``b`` is also present.
@@ -31,8 +34,8 @@ class _Moments(NamedTuple):
     products: np.ndarray
 
 
-def _batch_moments(batch: pa.RecordBatch) -> _Moments:
-    values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+def _moments_of(values: np.ndarray) -> _Moments:
+    """``values`` has one row for each column of the table, with NaN for null."""
     present = ~np.isnan(values)
     weights = present.astype(float)
     origin = np.nansum(values, axis=1, keepdims=True) / np.maximum(weights.sum(axis=1, keepdims=True), 1)
@@ -65,46 +68,47 @@ def _merge(left: _Moments, right: _Moments) -> _Moments:
     )
 
 
+def _by_pair(moments: _Moments) -> pa.RecordBatch:
+    """One row for each pair of columns that occurs together."""
+    rows, mean, squares, products = moments
+    a, b = np.nonzero(rows)
+    return pa.record_batch(
+        {
+            "a": a.astype(np.int32),
+            "b": b.astype(np.int32),
+            "rows": rows[a, b].astype(np.int64),
+            "mean_a": mean[a, b],
+            "mean_b": mean[b, a],
+            "squares_a": squares[a, b],
+            "squares_b": squares[b, a],
+            "products": products[a, b],
+        }
+    )
+
+
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each pair of columns that occurs together in the task's rows."""
-    parts = map(_batch_moments, batches)
+    parts = (_moments_of(np.array([column.to_numpy(False) for column in batch.columns])) for batch in batches)
     if (first := next(parts, None)) is not None:
-        rows, mean, squares, products = reduce(_merge, parts, first)
-        a, b = np.nonzero(rows)
-        yield pa.record_batch(
-            {
-                "a": a.astype(np.int32),
-                "b": b.astype(np.int32),
-                "rows": rows[a, b].astype(np.int64),
-                "mean_a": mean[a, b],
-                "mean_b": mean[b, a],
-                "squares_a": squares[a, b],
-                "squares_b": squares[b, a],
-                "products": products[a, b],
-            }
-        )
+        yield _by_pair(reduce(_merge, parts, first))
 
 
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``pair_count`` and ``correlation`` for every ordered pair of columns; null where either is constant."""
-    per_task = df.select(*(named(name).cast("double") for name in columns)).mapInArrow(
-        _task_moments,
-        "a int, b int, rows bigint, mean_a double, mean_b double, squares_a double, squares_b double, products double",
-    )
-    # A row without observations keeps each pair in the result, even for an empty table.
-    width = len(columns)
-    every_pair = df.sparkSession.range(width * width, numPartitions=1).selectExpr(
-        f"int(id DIV {width}) AS a", f"int(id % {width}) AS b", "0L AS rows"
-    )
+def _group_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in (group for batch in batches for group in split_by_first_column(batch)):
+        pairs = _by_pair(_moments_of(to_matrix(group[1]).T))
+        yield pairs.append_column(group.schema[0].name, pa.repeat(group[0][0], len(pairs)))
+
+
+def _coefficients(moments: DataFrame, *by: str) -> DataFrame:
+    """Merge the moments of each group and pair ``(a, b)`` into its ``pair_count`` and ``correlation``."""
+    pair = [*by, "a", "b"]
 
     def from_overall(mean: str) -> Column:
-        pair = Window.partitionBy("a", "b")
-        return F.col(mean) - F.try_divide(F.sum(F.col("rows") * F.col(mean)).over(pair), F.sum("rows").over(pair))
+        own = Window.partitionBy(*pair)
+        return F.col(mean) - F.try_divide(F.sum(F.col("rows") * F.col(mean)).over(own), F.sum("rows").over(own))
 
     merged = (
-        per_task.unionByName(every_pair, allowMissingColumns=True)
-        .withColumns({"step_a": from_overall("mean_a"), "step_b": from_overall("mean_b")})
-        .groupBy("a", "b")
+        moments.withColumns({"step_a": from_overall("mean_a"), "step_b": from_overall("mean_b")})
+        .groupBy(*pair)
         .agg(
             F.sum("rows").alias("pair_count"),
             F.expr("max(squares_a) > 0 OR min(mean_a) < max(mean_a) AS a_varies"),
@@ -114,11 +118,27 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("sum(products + rows * (step_a * step_b)) AS products"),
         )
     )
-    names, defined = F.lit(list(columns)), F.expr("a_varies AND b_varies AND scale_a * scale_b > 0")
+    defined = F.expr("a_varies AND b_varies AND scale_a * scale_b > 0")
     coefficient = F.expr("IF(a = b, 1D, greatest(-1D, least(1D, products / (scale_a * scale_b))))")
-    return merged.select(
-        F.get(names, "a").alias("column_a"),
-        F.get(names, "b").alias("column_b"),
-        "pair_count",
-        F.when(defined, coefficient).alias("correlation"),
+    return merged.select(*pair, "pair_count", F.when(defined, coefficient).alias("correlation"))
+
+
+def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``pair_count`` and ``correlation`` for every ordered pair of columns; null where either is constant."""
+    per_task = df.select(*(named(name).cast("double") for name in columns)).mapInArrow(_task_moments, _PAIRS)
+    # A row without observations keeps each pair in the result, even for an empty table.
+    width, names = len(columns), F.lit(list(columns))
+    every_pair = df.sparkSession.range(width * width, numPartitions=1).selectExpr(
+        f"int(id DIV {width}) AS a", f"int(id % {width}) AS b", "0L AS rows"
+    )
+    return _coefficients(per_task.unionByName(every_pair, allowMissingColumns=True)).select(
+        F.get(names, "a").alias("column_a"), F.get(names, "b").alias("column_b"), "pair_count", "correlation"
     )
+
+
+def grouped_correlations(df: DataFrame, numbers: str, by: str) -> DataFrame:
+    """The same for the places ``a`` and ``b``, from 0, of an array column, within each value of the text column ``by``.
+
+    A group's arrays are of one length. Places that are never filled together have no row.
+    """
+    return _coefficients(df.select(by, numbers).mapInArrow(_group_moments, f"{_PAIRS}, {by} string"), by)

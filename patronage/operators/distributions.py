@@ -1,12 +1,17 @@
 """The numbers behind histograms, density curves, box plots and scatter plots."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from patronage.functions.vectors import split_by_first_column
 from patronage.operators.cleaning import outlier_fences
 from patronage.operators.columns import name_columns, stack_values, union_by_name
 from patronage.operators.joins import small_lookup_join
@@ -65,6 +70,20 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int | None = None) -
     return name_columns(edged, columns)
 
 
+def grouped_histograms(df: DataFrame, column: str, by: str, bins: int) -> DataFrame:
+    """Like ``histograms``, for one column in any number of groups, each over its own range."""
+    frequencies = _frequencies(df, column, by)
+    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
+    grids = frequencies.groupBy(by).agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
+    low, high = F.col("low"), F.col("high")
+    own_bin = _bin_of(F.col("value"), low, high, F.lit(bins))
+    filled = small_lookup_join(frequencies, grids, by).withColumn("bin", own_bin)
+    empty = grids.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin", "0L AS count")
+    counted = union_by_name([filled, empty]).groupBy(*grids.columns, "bin").agg(F.sum("count").alias("row_count"))
+    lower, upper = (low + (F.col("bin") + step) * (high - low) / bins for step in (0, 1))
+    return counted.select(by, "bin", lower.alias("lower_edge"), upper.alias("upper_edge"), "row_count")
+
+
 def joint_histogram(df: DataFrame, axes: Mapping[str, str], by: str, bins: int) -> DataFrame:
     """Rows per group and occupied cell of one grid that all groups share. ``axes`` names each bin column's source."""
     sources = list(axes.values())
@@ -104,18 +123,32 @@ def density_curves(df: DataFrame, column: str, by: str, points: int = 200) -> Da
     )
 
     start, stop = F.col("low") - _TAIL_BANDWIDTHS * bandwidth, F.col("high") + _TAIL_BANDWIDTHS * bandwidth
-    x = start + (stop - start) * F.col("point_no") / (points - 1)
-    z = (x - value) / bandwidth
+    grids = kernels.select(
+        by, "rows", "bandwidth", start.alias("start"), ((stop - start) / (points - 1)).alias("step")
+    )
     # Each value is worked on once per point, so even a table of few bytes is worth all the cores.
     spread = frequencies.repartition(df.sparkSession.sparkContext.defaultParallelism, "value")
+    schema = StructType([*grids.schema, *StructType.fromDDL("point_no int, height double")]).toNullable()
     heights = (
-        small_lookup_join(spread, kernels, by)
-        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .groupBy(*kernels.columns, "point_no")
-        .agg(F.sum(count * F.exp(-0.5 * z * z)).alias("height"))
+        small_lookup_join(spread, grids, by)
+        .select(*grids.columns, "value", "count")
+        .mapInArrow(partial(_kernel_sums, points=points), schema)
+        .groupBy(*grids.columns, "point_no")
+        .agg(F.sum("height").alias("height"))
     )
     density = F.col("height") / (rows * bandwidth * math.sqrt(math.tau))
-    return heights.select(by, "point_no", x.alias("x"), density.alias("density"), "bandwidth")
+    return heights.select(by, "point_no", F.expr("start + step * point_no AS x"), density.alias("density"), "bandwidth")
+
+
+def _kernel_sums(batches: Iterator[pa.RecordBatch], points: int) -> Iterator[pa.RecordBatch]:
+    """For each group of a batch and each point of its grid, the summed heights of the batch's kernels there."""
+    for group in (group for batch in batches for group in split_by_first_column(batch)):
+        start, step, bandwidth = (group[name][0].as_py() for name in ("start", "step", "bandwidth"))
+        values, counts = group["value"].to_numpy(), group["count"].to_numpy()
+        grid = start + step * np.arange(points)
+        heights = [(counts * np.exp(-0.5 * ((x - values) / bandwidth) ** 2)).sum() for x in grid]
+        keys = group.drop_columns(["value", "count"]).take([0] * points)
+        yield keys.append_column("point_no", pa.array(range(points), pa.int32())).append_column("height", heights)
 
 
 def box_plots(df: DataFrame, column: str, by: str) -> DataFrame:
