@@ -1,18 +1,23 @@
 """Revenue figures that follow billing rows and orders as they arrive."""
 
+from collections.abc import Iterator
+from math import isnan, nan
+from statistics import fmean
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from patronage.functions.arithmetic import row_mean, total
+from patronage.functions.arithmetic import total
 from patronage.functions.revenue import net_revenue_usd
-from patronage.operators.columns import union_by_name
-from patronage.operators.keys import drop_incomplete, leading_rows
+from patronage.operators.keys import drop_incomplete
 from patronage.plans.customers import KEY
 from patronage.plans.job import JobResult, finish
 from patronage.plans.revenue.billing import IDENTITY, complete_transactions
 from patronage.plans.revenue.orders import with_parsed_date, with_revenue
 from patronage.sources.keyed_table import KeyedTable
-from patronage.sources.schemas import ORDERS, TRANSACTIONS
+from patronage.sources.schemas import ORDERS, TRANSACTIONS, ddl
 from patronage.sources.tables import table_path
 from patronage.sources.workspace import scratch_path
 from patronage.streaming.runner import read_arrivals, run_stream, upserting, without_repeats
@@ -28,8 +33,9 @@ _CUSTOMER_VALUES = {
     "last_revenue_usd": "double",
     "revenue_growth_usd": "double",
     "rolling_revenue_usd": "double",
-    "recent": "array<struct<undated boolean, transaction_date timestamp_ntz, row_no bigint, revenue_usd double>>",
 }
+_ORDER_SUMMARIES = f"{KEY} bigint, date string, row_no bigint, revenue_usd double, orders bigint, total double"
+_CUSTOMER_STATE = "orders bigint, total double, dates array<string>, row_nos array<bigint>, revenues array<double>"
 
 
 def run_quarter_revenue_stream(
@@ -47,39 +53,33 @@ def run_quarter_revenue_stream(
     return finish(table.read(), output, batches=len(table.versions()))
 
 
-def updated_customer_values(orders: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new rows of the customers that have orders in a batch.
+def _summarize_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce a task's orders to each customer's last three, of which the last carries the count and total of all.
 
-    A customer's count, total and last three orders are all that its figures need, and such summaries merge in any
-    order. Each task reduces its own rows to them, so a reseller's orders never meet in one task.
+    Such summaries merge in any order, so a reseller's orders never meet in one task.
     """
-    # Orders compare like these structs: by date, with the undated ones last, then by arrival.
-    order = F.struct(F.isnull("transaction_date").alias("undated"), "transaction_date", "row_no", "revenue_usd")
-    latest = leading_rows(orders, [KEY], [F.desc_nulls_first("transaction_date"), F.desc("row_no")], RECENT_ORDERS)
-    sums = orders.groupBy(KEY).agg(
-        F.count("*").alias("transaction_count"), total("revenue_usd").alias("lifetime_value_usd")
-    )
-    parts = [sums, latest.select(KEY, F.array(order).alias("recent")), stored.join(sums, KEY, "left_semi")]
-
-    recent = F.slice(F.sort_array(F.flatten(F.collect_list("recent")), asc=False), 1, RECENT_ORDERS)
-    revenues = [F.get("recent", age)["revenue_usd"] for age in range(RECENT_ORDERS)]
-    return (
-        union_by_name(parts)
-        .groupBy(KEY)
-        .agg(
-            F.sum("transaction_count").alias("transaction_count"),
-            F.sum("lifetime_value_usd").alias("lifetime_value_usd"),
-            recent.alias("recent"),
-        )
-        .withColumns(
-            {
-                "last_row_no": F.get("recent", 0)["row_no"],
-                "last_revenue_usd": revenues[0],
-                "revenue_growth_usd": revenues[0] - revenues[1],
-                "rolling_revenue_usd": row_mean(*revenues),
-            }
-        )
-    )
+    for orders in batches:
+        ordered = orders.sort_values(["date", "row_no"])
+        revenues = ordered.groupby(KEY)["revenue_usd"]
+        age = revenues.cumcount(ascending=False)
+        sums = {"orders": revenues.transform("size"), "total": revenues.transform("sum")}
+        yield ordered.assign(**{name: value.where(age == 0, 0) for name, value in sums.items()})[age < RECENT_ORDERS]
+
+
+def _update_customer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a batch's summaries into one customer's state, and give the customer's new row."""
+    count, value, *columns = state.get if state.exists else (0, 0.0)
+    recent = list(zip(*columns))
+    for summaries in batches:
+        count, value = count + sum(summaries["orders"].tolist()), value + sum(summaries["total"].tolist())
+        recent += zip(*(summaries[name].tolist() for name in ("date", "row_no", "revenue_usd")))
+        recent = sorted(recent, reverse=True)[:RECENT_ORDERS]
+    dates, row_nos, revenues = map(list, zip(*recent))
+    state.update((count, value, dates, row_nos, revenues))
+    # Pandas holds an unknown revenue as NaN, which turns back into null on the way out.
+    known, (last, previous, *_) = [revenue for revenue in revenues if not isnan(revenue)], [*revenues, nan]
+    figures = *key, count, value, row_nos[0], last, last - previous, fmean(known or [nan])
+    yield pd.DataFrame({name: [figure] for name, figure in zip(_CUSTOMER_VALUES, figures)})
 
 
 def run_customer_value_stream(
@@ -87,17 +87,22 @@ def run_customer_value_stream(
 ) -> JobResult:
     """Keep each customer's lifetime value, latest revenue, growth and rolling mean up to date in ``values``.
 
-    A late order takes its place by date, so the result does not depend on the order of arrival.
+    A late order takes its place by date, so the result does not depend on the order of arrival. Each customer's count,
+    total and last three orders live in the stream's state, so a batch costs only as much as the customers in it.
     """
     arrivals = drop_incomplete(read_arrivals(spark, orders, ORDERS, files_per_batch), [KEY])
-    dated = with_parsed_date(with_revenue(arrivals)).select(KEY, "row_no", "transaction_date", "revenue_usd")
+    # As text, dates sort in order of time, and a tilde puts the undated orders last.
+    date = F.coalesce(F.col("transaction_date").cast("string"), F.lit("~")).alias("date")
+    values = (
+        with_parsed_date(with_revenue(arrivals))
+        .select(KEY, date, "row_no", "revenue_usd")
+        .mapInPandas(_summarize_orders, _ORDER_SUMMARIES)
+        .groupBy(KEY)
+        .applyInPandasWithState(_update_customer, ddl(_CUSTOMER_VALUES), _CUSTOMER_STATE, "update", "NoTimeout")
+    )
     table = KeyedTable(spark, f"{output}/values", _CUSTOMER_VALUES, [KEY])
-
-    def merge(batch: DataFrame, version: int) -> None:
-        table.upsert(updated_customer_values(batch, table.read()), version)
-
-    run_stream(spark, upserting(dated, table, merge), output, every)
-    return finish(table.read().drop("recent"), output, batches=len(table.versions()))
+    run_stream(spark, upserting(values, table), output, every)
+    return finish(table.read(), output, batches=len(table.versions()))
 
 
 def stream_quarter_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
