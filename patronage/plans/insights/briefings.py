@@ -1,6 +1,5 @@
 """Briefing prompts for a language model, and the retention advice that one writes from them."""
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -10,15 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators.ordering import with_position
 from patronage.plans.customers import KEY
 from patronage.plans.insights.reports import cards
 from patronage.plans.insights.store import INSIGHTS, load_staff_insights, save_store
 from patronage.plans.job import JobResult, finish
 from patronage.sources.keyed_table import KeyedTable
-from patronage.sources.language_model import NAME_SETTING, URL_SETTING, HostedModel
+from patronage.sources.language_model import NAME_SETTING, URL_SETTING, HostedModel, RefusedRequestError
 from patronage.sources.schemas import ddl
 from patronage.sources.tables import read_table
-from patronage.sources.workspace import scratch_path
+from patronage.sources.workspace import scratch_path, scratch_space
 
 Ask = Callable[[str], str]
 
@@ -29,12 +29,10 @@ PROMPT_TEMPLATE = (
     "Answer in bullet points under three headings: the likely reasons for churn or retention, "
     "the engagement strategies you would use, and the customer's value if retained."
 )
-NO_MODEL = f"no language model was asked: set {URL_SETTING} and {NAME_SETTING}"
+NO_MODEL = f"there is no language model to ask: set {URL_SETTING} and {NAME_SETTING}"
 
 _SUMMARIES = {KEY: "bigint", "prompt": "string", "summary": "string", "error": "string"}
 
-log = logging.getLogger(__name__)
-
 
 def prompts(insights: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """Each customer's status, segment and briefing ``prompt``."""
@@ -49,14 +47,20 @@ def insight_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ask_patiently(ask: Ask, pauses: Sequence[float], prompt: str) -> tuple[str | None, str | None]:
-    """The answer, or the last error once all attempts have failed with an ``OSError``."""
+    """The answer, or else the error. Only an ``OSError`` is worth another attempt, and only a refusal ends the job."""
     failure = None
     for pause in (0, *pauses):
         sleep(pause)
         try:
-            return ask(prompt), None
+            answer = ask(prompt)
+        except RefusedRequestError:
+            raise
         except OSError as error:
             failure = repr(error)
+        except Exception as error:
+            return None, repr(error)
+        else:
+            return (answer, None) if answer and isinstance(answer, str) else (None, f"the answer was {answer!r}")
     return None, failure
 
 
@@ -81,23 +85,28 @@ def run_executive_summaries(
     tasks: int = 8,
     requests_per_task: int = 4,
     retry_seconds: Sequence[float] = (1, 5, 25),
+    prompts_per_commit: int = 10_000,
 ) -> JobResult:
     """Have a language model write retention advice for every customer of an insights store, into ``summaries``.
 
     The model is the one that the session's settings name, unless ``ask`` is a client of your own, which should raise
     ``OSError`` for failures worth retrying. Executors keep at most ``tasks * requests_per_task`` requests open, so
     size those by your quota. Answers cost money: a rerun asks only for customers whose prompt has changed or who have
-    no summary yet. Without any model, every customer is listed with its prompt and an error that says so.
+    no summary yet, and answers are stored after about every ``prompts_per_commit``, so a stop loses few of them.
+
+    A bad reply costs only its own row, which records the error. Having no model is an error, as is a refused key.
     """
+    if not (ask := ask or HostedModel.from_settings(spark)):
+        raise ValueError(NO_MODEL)
     table = KeyedTable(spark, f"{output}/summaries", _SUMMARIES, [KEY])
     wanted = prompts(read_table(spark, insights, INSIGHTS, required=INSIGHTS)).select(KEY, "prompt")
-    pending = wanted.join(table.read().where("summary IS NOT NULL"), [KEY, "prompt"], "left_anti")
-    if ask := ask or HostedModel.from_settings(spark):
-        answered = _with_answers(pending.repartition(tasks, KEY), ask, requests_per_task, retry_seconds)
-    else:
-        log.warning(NO_MODEL)
-        answered = pending.withColumns({"summary": F.lit(None), "error": F.lit(NO_MODEL)})
-    table.upsert(answered, version=max(table.versions(), default=-1) + 1)
+    unanswered = wanted.join(table.read().where("summary IS NOT NULL"), [KEY, "prompt"], "left_anti")
+    with scratch_space(spark) as scratch:
+        pending = scratch.stage(with_position(unanswered, [KEY], "place"))
+        for first in range(1, pending.count() + 1, prompts_per_commit):
+            some = pending.where(F.col("place").between(first, first + prompts_per_commit - 1)).drop("place")
+            answered = _with_answers(some.repartition(tasks, KEY), ask, requests_per_task, retry_seconds)
+            table.upsert(answered, version=max(table.versions(), default=-1) + 1)
     summaries = table.read().join(wanted, KEY, "left_semi")
     done, failed = summaries.agg(F.count("summary"), F.count("error")).first()
     return finish(summaries, output, summaries=done, failed=failed)

@@ -16,6 +16,7 @@ NAME_SETTING = "spark.patronage.languageModel.name"
 KEY_VARIABLE = "PATRONAGE_MODEL_KEY"
 
 _WORTH_RETRYING = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+_REFUSALS = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND, HTTPStatus.METHOD_NOT_ALLOWED)
 
 
 class RefusedRequestError(RuntimeError):
@@ -49,4 +50,6 @@ class HostedModel:
         except HTTPError as error:
             if error.code in _WORTH_RETRYING or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
                 raise
-            raise RefusedRequestError(f"{self.url} refused the request: {error}") from error
+            if error.code in _REFUSALS:
+                raise RefusedRequestError(f"{self.url} refused the request: {error}") from error
+            raise ValueError(f"{self.url} rejected this prompt: {error}") from error

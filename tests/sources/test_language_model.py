@@ -30,7 +30,9 @@ def test_a_prompt_is_sent_with_the_key_and_its_answer_returned(monkeypatch):
     assert MODEL("Advice?") == "- Call them."
 
 
-@pytest.mark.parametrize(("status", "error"), [(429, OSError), (503, OSError), (401, RefusedRequestError)])
+@pytest.mark.parametrize(
+    ("status", "error"), [(429, OSError), (503, OSError), (401, RefusedRequestError), (400, ValueError)]
+)
 def test_only_passing_failures_invite_a_retry(monkeypatch, status, error):
     def fail(request, timeout):
         raise HTTPError(request.full_url, status, "no", None, None)
