@@ -13,7 +13,9 @@ from patronage import plans, streaming
 from patronage.plans.churn import balancing, model, training_table
 from patronage.plans.exploration import profiles
 from patronage.plans.exports import checks, loads
-from patronage.plans.insights import briefings, dashboard, end_to_end, store
+from patronage.plans.exports.profiles import run_csv_profile
+from patronage.plans.exports.scoring import run_export_scoring, run_model_training
+from patronage.plans.insights import briefings, dashboard, end_to_end, publishing, spreadsheets, store
 from patronage.plans.job import JobResult, report_text
 from patronage.plans.preparation import cleaning, encoding
 from patronage.plans.revenue import forecasts, incremental, orders, rollups
@@ -27,6 +29,7 @@ JOBS = {
     "transactions-ingest": loads.run_transactions_ingest,
     "churn-assembly": loads.run_churn_assembly,
     "segment-extract": loads.run_segment_extract,
+    "csv-profile": run_csv_profile,
     "table-overview": profiles.run_table_overview,
     "sparse-column-check": cleaning.run_sparse_column_check,
     "one-hot": encoding.run_one_hot,
@@ -46,6 +49,10 @@ JOBS = {
     "dashboard-refresh": dashboard.run_dashboard_refresh,
     "executive-summaries": briefings.run_executive_summaries,
     "end-to-end": end_to_end.run_end_to_end,
+    "learned-reports": publishing.run_learned_reports,
+    "spreadsheet-export": spreadsheets.run_spreadsheet_export,
+    "model-training": run_model_training,
+    "export-scoring": run_export_scoring,
     "quarter-revenue-stream": revenue.run_quarter_revenue_stream,
     "customer-value-stream": revenue.run_customer_value_stream,
     "engagement-stream": engagement.run_engagement_stream,
@@ -56,8 +63,8 @@ JOBS = {
 # The job parameters that can be given on the command line. Any other keeps its default.
 OPTIONS = {
     "output": {"help": "folder for the job's tables and its report"},
-    "data_dir": {"help": "folder that holds the CRM tables as <name>.parquet"},
-    "exports": {"help": "folder tree of CSV exports, or a Parquet table of their lines"},
+    "data_dir": {"help": "folder that holds the CRM tables as <name>.parquet or <name>.csv"},
+    "exports": {"help": "folder tree of CSV exports, or a table of their lines named *.parquet"},
     "transactions": {"help": "billing export"},
     "orders": {"help": "dated order lines"},
     "customers": {"help": "customer master records"},
@@ -68,6 +75,15 @@ OPTIONS = {
     "predictions": {"help": "churn predictions by customer"},
     "clusters": {"help": "clusters by customer"},
     "insights": {"help": "insights store"},
+    "models": {"help": "output folder of model-training"},
+    "rollup": {"help": "output folder of revenue-rollup"},
+    "forecast": {"help": "output folder of revenue-forecast"},
+    "churn": {"help": "output folder of churn-prediction"},
+    "segment_cleaning": {"help": "output folder of segment-cleaning"},
+    "segment_features": {"help": "output folder of segment-features"},
+    "segmentation": {"help": "output folder of segmentation"},
+    "probes": {"type": int, "help": "customers that each silhouette is averaged over (default: %(default)s)"},
+    "from_rolling_mean": {"action": "store_true", "help": "learn how revenue departs from its rolling mean"},
     "years": {"type": int, "nargs": "+", "help": "planning years (default: %(default)s)"},
     "training_year": {"type": int, "help": "year to learn from (default: %(default)s)"},
     "forecast_year": {"type": int, "help": "year to forecast (default: %(default)s)"},
@@ -76,6 +92,7 @@ OPTIONS = {
     "ask": {"type": pkgutil.resolve_name, "help": "module:function that answers a prompt (default: hosted model)"},
     "tasks": {"type": int, "help": "tasks that send requests (default: %(default)s)"},
     "requests_per_task": {"type": int, "help": "open requests in each task (default: %(default)s)"},
+    "prompts_per_commit": {"type": int, "help": "answers that are stored together (default: %(default)s)"},
 }
 
 

@@ -53,14 +53,18 @@ def standardize(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     return df.withColumns({name: scale.apply(named(name)) for name, scale in scales.items()})
 
 
+def standard_features(scales: Mapping[str, Scale]) -> Column:
+    """The standardized columns as one vector, with 0 for a column that there was nothing to learn from."""
+    return F.array(*(or_zero(scale.apply(named(name))) for name, scale in scales.items()))
+
+
 def with_standard_features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the columns by one ``features`` vector, median-filled and standardized over this table.
 
     The table is scanned several times, so materialize it first if it is costly to compute.
     """
     scales = fit_scales(df, columns, fill_with_median=True)
-    features = F.array(*(or_zero(scale.apply(named(name))) for name, scale in scales.items()))
-    return df.withColumn("features", features).drop(*columns)
+    return df.withColumn("features", standard_features(scales)).drop(*columns)
 
 
 def save_scales(spark: SparkSession, scales: Mapping[str, Scale], path: str) -> None:

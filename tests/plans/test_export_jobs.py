@@ -5,13 +5,19 @@ from pathlib import Path
 
 import pytest
 
+from patronage.learning.boosting import Boosting
+from patronage.plans.churn.model import run_churn_prediction
 from patronage.plans.exports import sql
 from patronage.plans.exports.checks import RejectedFileError, load_strictly, run_bad_row_audit
 from patronage.plans.exports.loads import run_churn_assembly, run_segment_extract, run_transactions_ingest
+from patronage.plans.exports.profiles import run_csv_profile
+from patronage.plans.exports.scoring import SCORED_COLUMNS, run_export_scoring, run_model_training
+from patronage.plans.segments.clusters import kmeans_from_named_segments
+from patronage.session import concurrently
 from patronage.sources.exports import read_export_lines
-from patronage.sources.tables import write_csv
+from patronage.sources.tables import table_path, write_csv
 from tests.odd_tables import EXPORTS
-from tests.support import assert_same_rows, read_csv_folder, rows, run_sql, settings
+from tests.support import assert_same_rows, first_records_of, read_csv_folder, rows, run_sql, settings
 
 
 def write_files(folder: Path, files: dict[str, list[str]], line_end: str = "\n") -> str:
@@ -74,3 +80,76 @@ def test_a_strict_load_takes_all_or_names_the_files_at_fault(spark, exports):
     assert rows(load_strictly(spark, exports, schema, "usage").select(*schema)) == [(5, 10.0), (6, None), (7, 8.0)]
     with pytest.raises(RejectedFileError, match=r"transactions.csv \(malformed\), .*_broken.csv \(bad_header\)"):
         load_strictly(spark, exports, schema, "transactions")
+
+
+def test_every_matching_file_is_read_or_reported_whatever_else_the_folder_holds(spark, tmp_path):
+    names = ["x/c.csv", "_archive/c.csv", "x/.old/_older/c.csv", "_year=2024/c.csv", "_c.csv", "x/.c.csv"]
+    folder = write_files(tmp_path / "in", dict.fromkeys([*names, "other.parquet", "_SUCCESS"], ["Customer_ID", "1"]))
+    result = run_churn_assembly(spark, folder, str(tmp_path / "out"))
+    assert sorted(row.file_path for row in result.table.collect()) == sorted(names[:4])
+    assert result.report["hidden_files"] == names[4:]
+    with pytest.raises(RejectedFileError, match=r"_c.csv \(hidden name\)"):
+        load_strictly(spark, folder, {"customer_id": "bigint"})
+
+
+def test_the_extract_names_the_folders_that_an_earlier_run_left(spark, exports, tmp_path):
+    write_csv(spark.range(3), str(tmp_path / "usage"))
+    assert run_segment_extract(spark, exports, str(tmp_path)).report["stale_outputs"] == ["usage"]
+
+
+def test_a_profile_worked_by_hand(spark, tmp_path):
+    files = {
+        "a.csv": ["id,x,y,Churn,note", "9007199254740992,7.0,1,TRUE, a", "9007199254740993,7,1,true,a", "", "1,-0,8"],
+        "deep/b.csv": ["x,same", "b,2", '"open', "a,2", "a,2,too many", "b"],
+        "header.csv": ["only"],
+    }
+    files["a.csv"].append("+1,0,8,False,")
+    result = run_csv_profile(spark, write_files(tmp_path / "in", files), str(tmp_path))
+    profile = {(row.file_path, row.column_name): row[3:] for row in result.table.collect()}
+    no_numbers = [None] * 7
+    assert len(profile) == 8 and profile["a.csv", "id"][:4] == ("bigint", 4, 0, 3)
+    assert profile["a.csv", "x"] == ("double", 4, 0, 2, 3.5, pytest.approx(7 / 3**0.5), 0, 0, 3.5, 7, 7, None, None)
+    assert profile["a.csv", "Churn"] == ("boolean", 4, 1, 2, *no_numbers, "true", 2)
+    assert profile["a.csv", "note"] == ("string", 4, 2, 2, *no_numbers, " a", 1)
+    assert profile["deep/b.csv", "x"] == ("string", 3, 0, 2, *no_numbers, "b", 2)
+    assert profile["deep/b.csv", "same"] == ("bigint", 3, 1, 1, 2, 0, 2, 2, 2, 2, 2, None, None)
+    assert profile["header.csv", "only"] == ("empty", 0, 0, 0, *no_numbers, None, None)
+
+    def listed(name: str) -> set[tuple]:
+        return {tuple(entry.values()) for entry in result.report[name]["first"]}
+
+    def written(name: str, condition: str, *columns: str) -> list[tuple]:
+        table = spark.read.parquet(str(tmp_path / name))
+        return rows(table.where(f"file_path = 'a.csv' AND {condition}").select(*columns))
+
+    assert listed("files") == {("a.csv", 5, 4, 0), ("deep/b.csv", 2, 3, 2), ("header.csv", 1, 0, 0)}
+    assert listed("churn_classes") == {("a.csv", "true", 2, 0.5), ("a.csv", "false", 1, 0.25), ("a.csv", None, 1, 0.25)}
+    assert ("a.csv", 5, "1,-0,8") in listed("first_rows")
+    assert written("histograms", "column_no = 2", "bin", "row_count") == [(n, 2 * (n in (0, 19))) for n in range(20)]
+    assert written("box_plots", "column_no = 3", "lower_whisker", "median", "upper_whisker") == [(1, 4.5, 8)]
+    assert written("correlations", "column_no_a = 2 AND column_no_b = 3", "correlation") == [(pytest.approx(-1),)]
+
+
+def test_saved_models_score_exports_as_they_score_the_training_table(spark, small_data, tmp_path):
+    size, customers = Boosting(trees=3, depth=3, learning_rate=0.3), table_path(small_data, "fact_customers")
+    (tmp_path / "in").mkdir()
+    first_records_of(small_data).select(list(SCORED_COLUMNS)).to_pandas().to_csv(tmp_path / "in" / "customers.csv")
+    new = ["Account_Tier,Daily_Active_Users,Feature_Adoption_Pct", "Diamond,1e308,1e308", ",-5,n/a", ",,"]
+    folder = write_files(tmp_path / "in", {"customers_new.csv": new})
+    _, predicted, clustered = concurrently(
+        spark,
+        lambda: run_model_training(spark, customers, str(tmp_path / "models"), size),
+        lambda: run_churn_prediction(spark, customers, str(tmp_path / "churn"), size).table,
+        lambda: kmeans_from_named_segments(spark, small_data),
+    )
+    scores = run_export_scoring(spark, str(tmp_path / "models"), folder, str(tmp_path / "out")).table
+    known = scores.where("file_path = 'customers.csv'").drop("file_path", "line_no")
+    assert_same_rows(known, predicted.join(clustered, "customer_id").select(known.columns))
+    assert scores.where("customer_id IS NULL AND churn_probability BETWEEN 0 AND 1 AND distance >= 0").count() == 3
+
+
+def test_without_customers_to_learn_from_no_line_is_lost(spark, empty_data, tmp_path):
+    run_model_training(spark, table_path(empty_data, "fact_customers"), str(tmp_path / "models"))
+    folder = write_files(tmp_path / "in", {"customers.csv": ["Customer_ID", "7"]})
+    scores = run_export_scoring(spark, str(tmp_path / "models"), folder, str(tmp_path / "out")).table
+    assert rows(scores) == [("customers.csv", 2, 7, 0.5, 0, None, None)]

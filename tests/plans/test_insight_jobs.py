@@ -1,7 +1,11 @@
 """The insights store, the reports that read it, and the resumable run of the whole project."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from patronage.learning.boosting import Boosting
 from patronage.operators.columns import MissingColumnsError
@@ -9,11 +13,25 @@ from patronage.plans.insights import end_to_end, sql
 from patronage.plans.insights.briefings import NO_MODEL, executive_summaries, insight_prompts, run_executive_summaries
 from patronage.plans.insights.dashboard import run_dashboard_refresh
 from patronage.plans.insights.end_to_end import run_end_to_end
+from patronage.plans.insights.publishing import LEARNED_INSIGHTS, look_up_learned_card, run_learned_reports
 from patronage.plans.insights.reports import customer_cards, largest_customers, look_up_card, spotlights
+from patronage.plans.insights.spreadsheets import MAIN_DATASETS, spreadsheet_export_job
 from patronage.plans.insights.store import INSIGHTS, run_customer_insights
-from patronage.sources.language_model import NAME_SETTING, URL_SETTING
+from patronage.plans.revenue import sql as revenue_sql
+from patronage.sources.keyed_table import KeyedTable
+from patronage.sources.language_model import NAME_SETTING, URL_SETTING, RefusedRequestError
 from patronage.sources.tables import table_path
-from tests.support import assert_same_rows, plan_of, read_csv_folder, rows, run_sql, settings, write_rows
+from tests.support import (
+    assert_same_rows,
+    exact_auc,
+    first_records_of,
+    plan_of,
+    read_csv_folder,
+    rows,
+    run_sql,
+    settings,
+    write_rows,
+)
 
 ONE_TREE = Boosting(trees=1, depth=3, learning_rate=0.3)
 
@@ -99,10 +117,66 @@ def test_executors_ask_the_model_that_the_session_names(spark, odd_data, tmp_pat
     assert rows(summaries.select("summary", "error").distinct()) == [("- Call them.", None)]
 
 
-def test_without_a_model_no_advice_is_invented(spark, odd_data):
-    summaries = executive_summaries(spark, odd_data)
-    assert summaries.count() == insight_prompts(spark, odd_data).count()
-    assert rows(summaries.select("summary", "error").distinct()) == [(None, NO_MODEL)]
+def test_without_a_model_no_advice_is_invented(spark, tmp_path):
+    with pytest.raises(ValueError, match=NO_MODEL):
+        run_executive_summaries(spark, write_insights(tmp_path / "store", (1, 10.0)), str(tmp_path))
+
+
+def test_a_bad_reply_costs_one_row_and_finished_answers_survive_a_stop(spark, tmp_path):
+    # A made-up stand-in for a hosted model.
+    def moody(prompt: str) -> str | None:
+        if "customer 5," in prompt:
+            raise RefusedRequestError("the key was withdrawn")
+        return {"1": "first", "3": None, "4": "first"}[prompt.split(",")[0][-1]]
+
+    store = write_insights(tmp_path / "store", *((customer, 10.0) for customer in range(1, 6)))
+    with pytest.raises(PySparkException, match="the key was withdrawn"):
+        run_executive_summaries(spark, store, str(tmp_path), moody, tasks=1, prompts_per_commit=2)
+    stored = KeyedTable.open(spark, f"{tmp_path}/summaries").read().select("customer_id", "error")
+    assert rows(stored) == [(1, None), (2, "KeyError('2')"), (3, "the answer was None"), (4, None)]
+    resumed = run_executive_summaries(spark, store, str(tmp_path), lambda prompt: "second").table
+    assert [row[2] for row in rows(resumed)] == ["first", "second", "second", "first", "second"]
+
+
+def test_learned_reports_come_from_one_store_and_replace_earlier_ones(spark, tmp_path):
+    customers = [(no, 100.0 * min(no, 6), no / 8, int(no > 4), no, f"reason {no}") for no in range(9)]
+    store = write_rows(tmp_path / "store", LEARNED_INSIGHTS, [dict(zip(LEARNED_INSIGHTS, row)) for row in customers])
+    published = {row[:2]: row[2:] for row in rows(run_learned_reports(spark, store, str(tmp_path)).table)}
+    assert len(published) == 9 + 5 + 2 + 20
+    assert published["card", 1] == (1, 100.0, 0.125, "Active", "reason 1", 1, "At-Risk Customers", None, None, None)
+    assert [published["card", no][3] for no in (4, 5)] == ["Active", "Churn"]
+    leaders = [*(("top_customer", rank) for rank in range(1, 6)), ("highest_revenue", 1), ("most_at_risk", 1)]
+    assert list(map(published.get, leaders)) == [published["card", no] for no in (6, 7, 8, 5, 4, 6, 8)]
+    assert [published["probability_bin", no][-3:] for no in (1, 19)] == [(0.05, 0.1, 0), (0.95, 1.0, 1)]
+    assert ("Churned Customers", 2_300.0) in rows(spark.read.parquet(f"{tmp_path}/panels/churn_vs_retained"))
+    assert rows(look_up_learned_card(spark, store, 1)) == [published["card", 1][:7]]
+    assert look_up_learned_card(spark, store, 404).isEmpty()
+
+    nobody = write_rows(tmp_path / "nobody", LEARNED_INSIGHTS, [])
+    assert run_learned_reports(spark, nobody, str(tmp_path)).table.isEmpty()
+
+
+def test_spreadsheets_start_with_one_mark_and_lose_no_digit(spark, small_data):
+    result = spreadsheet_export_job(spark, small_data)
+    output, cells = Path(result.inputFiles()[0].removeprefix("file:")).parents[1], result.toArrow().to_pandas()
+    assert len({path.parent for path in output.glob("*/*.csv")}) == 12
+    assert all(re.match(b"\xef\xbb\xbf[a-z_]+,", path.read_bytes()) for path in output.glob("*/*.csv"))
+    for dataset, key in MAIN_DATASETS.items():
+        read_back = cells[cells.dataset == dataset].itertuples()
+        assert {(cell.row_key, cell.column_name): cell.text_value or cell.number_value for cell in read_back} == {
+            (record[key], name): value if name == "shap_explanation" else float(value)
+            for record in read_csv_folder(output / dataset)
+            for name, value in record.items()
+            if name != key
+        }
+
+    numbers = cells.set_index(["dataset", "column_name", "row_key"], verify_integrity=True).number_value.sort_index()
+    totals = run_sql(revenue_sql.CUSTOMER_TOTAL_REVENUE, small_data).to_pandas()
+    exported = numbers["customer_revenue", "revenue_usd"]
+    assert dict(exported) == pytest.approx(dict(zip(totals.customer_id.map(str), totals.revenue_usd)), abs=1e-6)
+    labelled = first_records_of(small_data, "churn IN (0, 1)").to_pandas()
+    probabilities = numbers["churn_predictions", "churn_probability"]
+    assert exact_auc(labelled.churn, probabilities[labelled.customer_id.map(str)]) > 0.9
 
 
 def test_a_stopped_run_resumes_with_the_stage_that_did_not_finish(spark, tiny_data, tmp_path, monkeypatch):

@@ -9,14 +9,15 @@ from pathlib import Path
 
 import pytest
 
-import patronage
+from patronage import plans, streaming
 from patronage.cli import JOBS, OPTIONS, find_queries, main
 from patronage.plans.job import JobResult
 from patronage.sources.tables import table_path
 
 
 def test_every_job_is_offered_with_all_that_it_needs():
-    modules = [import_module(found.name) for found in pkgutil.walk_packages(patronage.__path__, "patronage.")]
+    walks = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    modules = [import_module(found.name) for walk in walks for found in walk]
     runners = {function for module in modules for name, function in vars(module).items() if name.startswith("run_")}
     assert set(JOBS.values()) == {job for job in runners if inspect.signature(job).return_annotation is JobResult}
     for job in JOBS.values():
