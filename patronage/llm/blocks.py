@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from patronage.llm.texts import slices, starts_of, whole_text
+from patronage.sources.workspace import Scratch
 
 BLOCK_BYTES = 6_000_000
 WORDS_PER_SHARD = 1_000_000
@@ -132,12 +133,12 @@ class Corpus:
         return both.applyInArrow(lambda record, received: work(Block(record, received, shards)), schema)
 
 
-def to_corpus(docs: DataFrame, carried: Sequence[Column | str], stage_by: Callable[[DataFrame, str], DataFrame]) -> Corpus:
+def to_corpus(docs: DataFrame, carried: Sequence[Column | str], scratch: Scratch) -> Corpus:
     """Hash the words of all texts, with A-Z in lower case, and store them in blocks with the ``carried`` columns."""
     rows = docs.select(F.struct(*carried).alias("rows"), whole_text().alias("text"))
     schema = StructType.fromDDL("block bigint, size bigint, lengths binary, vocabulary binary, words binary")
     schema.add("rows", ArrayType(rows.schema["rows"].dataType))
-    blocks = stage_by(rows.mapInArrow(_hash_words, schema), "block")
+    blocks = scratch.stage_by(rows.mapInArrow(_hash_words, schema), "block")
     size = blocks.agg(F.sum("size")).first()[0] or 0
     return Corpus(blocks, size // WORDS_PER_SHARD + 1)
 
@@ -176,7 +177,8 @@ def add_up(packets: DataFrame, with_table: bool = False) -> DataFrame:
         keys, places = np.unique(np.concatenate(asked), return_inverse=True)
         values = np.hstack([unpack(packed) for packed in received["values"].to_pylist()])
         totals = np.array([np.bincount(places, row) for row in values], np.result_type(values, np.int64))
-        answers = _answers(received, [totals[:, own] for own in np.split(places, starts_of(list(map(len, asked)))[1:-1])])
+        by_packet = np.split(places, starts_of(list(map(len, asked)))[1:-1])
+        answers = _answers(received, [totals[:, own] for own in by_packet])
         if not with_table:
             return answers
         used = totals.any(axis=0)
@@ -199,7 +201,8 @@ def look_up(packets: DataFrame, table: DataFrame, width: int) -> DataFrame:
             found.append(values[:, np.where(keys[places] == asked, places, -1)])
         return _answers(received, found)
 
-    return packets.groupBy("shard", "topic").cogroup(table.groupBy("shard", "topic")).applyInArrow(look_up_shard, PACKETS)
+    both = packets.groupBy("shard", "topic").cogroup(table.groupBy("shard", "topic"))
+    return both.applyInArrow(look_up_shard, PACKETS)
 
 
 def _pack_rising(keys: np.ndarray) -> bytes:

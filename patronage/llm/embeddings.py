@@ -37,7 +37,7 @@ _QUERIES_AT_ONCE = 128
 
 @dataclass(frozen=True)
 class Calibration:
-    """The search settings that follow from a threshold and a recall. Cells and counting may each cause half the misses."""
+    """The settings that follow from a threshold and a recall. Cells and counting may each cause half the misses."""
 
     threshold: float
     recall: float

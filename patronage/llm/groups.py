@@ -14,7 +14,7 @@ def with_group_minimums(
 ) -> DataFrame:
     """Add, under each name, the smallest value of its column among all rows that a row is linked with at any remove.
 
-    ``rows`` have a ``node``, which rows of equal content share, and ``links`` are pairs of nodes. A row with a null node
+    ``rows`` have a ``node``, which rows of equal content share, and ``links`` are pairs of nodes. A row without a node
     is a group of its own. Every lookup side is staged, which lets adaptive execution split the join of a huge group.
     """
 

@@ -40,7 +40,10 @@ _COLUMNS_PER_PRODUCT = 2_048
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id in the row's group.
 
@@ -53,7 +56,9 @@ def near_duplicate_groups(
     return groups.select("key.doc_id", "n_shingles", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns: one with the group's smallest id."""
     rank = F.struct(F.col("key.doc_id").isNull(), "key")
     groups = _grouped_rows(docs, {"first": rank}, threshold, shingle_words, TILE_SHINGLES)
@@ -71,7 +76,7 @@ def _grouped_rows(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
     with scratch_space(docs.sparkSession) as scratch:
-        corpus = to_corpus(docs, [_row_key().alias("key")], scratch.stage_by)
+        corpus = to_corpus(docs, [_row_key().alias("key")], scratch)
         schema = StructType([*corpus.row_type, *StructType.fromDDL("n_shingles bigint, node bigint, block bigint")])
         rows = scratch.stage(corpus.map(partial(_describe_rows, width=width), schema))
         join = _SelfJoin(corpus, scratch, Fraction(threshold).limit_denominator(10_000), width, tile_shingles)
@@ -179,7 +184,8 @@ def _list_entries(block: Block, threshold: Fraction, width: int) -> pa.Table:
     lists, probes = lists[order].view(np.int64), probes[order]
     is_first = np.ones(len(lists), bool)
     is_first[1:] = (lists[1:] != lists[:-1]) | (probes[1:] != probes[:-1])
-    nodes = pa.ListArray.from_arrays(np.append(np.flatnonzero(is_first), len(lists)), sets.fingerprints()[owners[order]])
+    starts = np.append(np.flatnonzero(is_first), len(lists))
+    nodes = pa.ListArray.from_arrays(starts, sets.fingerprints()[owners[order]])
     return pa.table({"list": lists[is_first], "probes": probes[is_first], "nodes": nodes})
 
 

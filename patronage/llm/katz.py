@@ -4,7 +4,7 @@ A text's tokens are its words, with A-Z in lower case, and one end mark; the sam
 A token that has followed its history gets its Good-Turing discounted relative frequency. Any other gets the
 probability of a history shorter by one word, times a weight that makes the history's probabilities sum to one.
 
-The model is two Parquet tables, partitioned by order and sharded by the 64-bit hash of the n-gram. Nothing in them is
+The model is two tables on Parquet, partitioned into shards by order and the 64-bit hash of the n-gram. Nothing is
 pruned, broadcast or collected:
 
 - ``counts``: how often each n-gram occurred, which is also how often it was a history;
@@ -39,7 +39,7 @@ _END = np.uint64(1)
 class Discounting:
     """The few numbers that describe a model's counts as a whole.
 
-    ``kinds[order - 1, r]`` is the number of different n-grams seen ``r`` times; its last column holds all commoner ones.
+    ``kinds[order - 1, r]`` is the number of different n-grams seen ``r`` times; its last column has all commoner ones.
     """
 
     kinds: np.ndarray
@@ -127,7 +127,7 @@ def score(docs: DataFrame, model: KatzModel, carried: Sequence[str] = ("doc_id",
 
 def _to_corpus(docs: DataFrame, carried: Sequence[str], learn: Column, scratch: Scratch) -> Corpus:
     kept = [named(name) for name in carried if name not in StructType.fromDDL(SCORES).names]
-    return to_corpus(docs, [F.struct(*kept).alias("kept"), learn.eqNullSafe(True).alias("learn")], scratch.stage_by)
+    return to_corpus(docs, [F.struct(*kept).alias("kept"), learn.eqNullSafe(True).alias("learn")], scratch)
 
 
 def _scores(corpus: Corpus, discounting: Discounting, answers: DataFrame) -> DataFrame:
@@ -145,7 +145,8 @@ def _fit_discounting(counts: DataFrame, order: int) -> Discounting:
                 seen = unpack(shard["values"])[0].astype(np.int64)
                 times = np.minimum(seen, width - 1)
                 kinds, tokens = np.bincount(times, minlength=width), np.bincount(times, seen, width).astype(np.int64)
-                yield pa.record_batch([[shard["topic"]] * width, range(width), kinds, tokens], ["n", "r", "kinds", "tokens"])
+                orders = [shard["topic"]] * width
+                yield pa.record_batch({"n": orders, "r": range(width), "kinds": kinds, "tokens": tokens})
 
     tallies = counts.select("topic", "values").mapInArrow(tally, "n bigint, r bigint, kinds bigint, tokens bigint")
     kinds, tokens = np.zeros((2, order, width), np.int64)
@@ -198,7 +199,8 @@ class _NGrams:
         freed, covered = self.block.answer(1 - order)
         freed, total = _with_room(freed, self.block.answer(order - 1)[0].astype(np.int64))
         weight = freed / total / np.maximum(1 - covered, np.finfo(float).eps)
-        own = np.where(counts > 0, counts * discounting.ratios(order, counts) / total[history], weight[history] * shorter)
+        discounted = counts * discounting.ratios(order, counts)
+        own = np.where(counts > 0, discounted / total[history], weight[history] * shorter)
         return np.where(self.complete(order), own, shorter)
 
 

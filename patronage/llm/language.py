@@ -108,7 +108,9 @@ def _buckets(points: np.ndarray) -> Iterator[np.ndarray]:
         yield (np.maximum(hashes >> (32 - BUCKET_BITS), 1) * has_letter).astype(np.intp)
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], languages: list[str], folding: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(
+    batches: Iterator[pa.RecordBatch], languages: list[str], folding: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(1 << BUCKET_BITS, np.int64))
     for batch in batches:
         for language in batch["lang"].unique():
@@ -129,7 +131,7 @@ def _classify(
         return [pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))]
     points, starts = _folded(texts, folding)
     ngrams = list(_buckets(points))
-    evidence = [np.add.reduceat(sum(row.take(buckets) for buckets in ngrams), starts, dtype=float) for row in likelihoods]
+    evidence = [np.add.reduceat(sum(map(row.take, ngrams)), starts, dtype=float) for row in likelihoods]
     # N-grams of every length repeat the same characters, so their evidence is averaged rather than added.
     joint = priors[:, None] + np.array(evidence) / LONGEST_NGRAM
     posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)

@@ -22,13 +22,13 @@ _WORD = r"[\p{L}\p{N}]+"
 def with_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least_dice: float = LEAST_DICE
 ) -> DataFrame:
-    """Add the ``matches`` of each text with ``(licence, wording)`` templates, and its ``license`` and that one's ``dice``.
+    """Add each text's ``matches`` with ``(licence, wording)`` templates, its ``license``, and that one's ``dice``.
 
     Every line, every paragraph and the whole text is compared, as a set of word bigrams, in lower case and without
     punctuation, comment marks, addresses and copyright statements. A match is the best template of such a passage, if
     their Dice coefficient is ``least_dice`` or more: ``(license, dice, shared, first_line, last_line)``, with lines
     counted from 1. The document's licence is that of the match with the most ``shared`` bigrams. Ties go to the higher
-    coefficient and then to the first name. Without a match, as in a null or empty text, ``license`` and ``dice`` are null.
+    coefficient and then to the first name. Without a match, as in a null or empty text, the last two columns are null.
     """
     if not templates or not 0 < least_dice <= 1:
         raise ValueError("there must be a template, and the least coefficient must lie in (0, 1]")

@@ -89,7 +89,7 @@ def mix_sources(
     targets = plan_targets(sized.sources, weights, share * sum(sized.sources.values()), max_passes)
     plan = small_table(
         spark,
-        [(number, source, sized.sources[source], target, round(target)) for number, (source, target) in enumerate(targets.items())],
+        [(no, source, sized.sources[source], goal, round(goal)) for no, (source, goal) in enumerate(targets.items())],
         "source_no int, source string, source_size bigint, target double, quota bigint",
     )
     planned = sized.rows.join(F.broadcast(plan), F.col("key.source").eqNullSafe(F.col("source")))
@@ -121,7 +121,8 @@ def _cut_into_blocks(laid_out: DataFrame, max_passes: int, block_words: int) ->
     start = F.col("pass") * F.col("source_size") + F.col("offset")
     passes = laid_out.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
     passes = passes.withColumns({"start": start, "end": F.least(start + F.col("size"), "quota")}).where("start < end")
-    blocks = passes.withColumn("block", F.expr(f"explode(sequence(start div {block_words}, (end - 1) div {block_words}))"))
+    touched = F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")
+    blocks = passes.withColumn("block", F.explode(touched))
     block_start = F.col("block") * block_words
     first = F.greatest("start", block_start)
     return blocks.withColumns(
@@ -150,8 +151,8 @@ def _schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
     weights = small_table(spark, ranges, "cell bigint, source_no int, low bigint, high bigint")
     point = (F.col("slot").cast("decimal(18, 0)") * golden_step(slots) % max(slots, 1)).cast("bigint")
     points = spark.range(slots).toDF("slot").withColumn("point", point).withColumn("cell", F.expr(f"point div {width}"))
-    mapped = points.join(F.broadcast(weights), "cell").where("low <= point AND point < high").select("slot", "source_no")
-    return with_offsets(mapped, ["slot"], {"block": F.lit(1)}, within=["source_no"])
+    mapped = points.join(F.broadcast(weights), "cell").where("low <= point AND point < high")
+    return with_offsets(mapped.select("slot", "source_no"), ["slot"], {"block": F.lit(1)}, within=["source_no"])
 
 
 def golden_step(slots: int) -> int:

@@ -254,4 +254,4 @@ def _to_text(spelled: bytes) -> str:
         return spelled.strip(_CONTROL).decode()
     except UnicodeDecodeError:
         parts = (part.decode(errors="surrogateescape") for part in spelled.split(_CONTROL))
-        return re.sub("[\udc80-\udcff]", "�", "".join(parts))
+        return re.sub("[\udc80-\udcff]", "\ufffd", "".join(parts))

@@ -40,7 +40,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
     """Add the counts that the rules read, over the whole text; all are 0 for a null or empty one.
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``, those among ``#*$%&|<>``; ``n_lines`` with a
-    word; ``n_dup_lines`` of them that equal an earlier line; ``n_repeat_words``, the words in any three-word window that
+    word; ``n_dup_lines`` of them that equal an earlier line; ``n_repeat_words``, those in any three-word window that
     occurs twice; and ``base_failed``, for fewer than 50 words or more than half of them repeated.
     """
     text = whole_text()
@@ -80,13 +80,14 @@ def fit_thresholds(measured: DataFrame, least_group_size: int = LEAST_GROUP_SIZE
         )
     )
     scoped = finest.withColumn("scope", F.explode(scopes))
-    quartiles = sketches.quantiles(sketches.merge(scoped, ["scope", "rule"]), ["scope", "rule"], {"q1": 0.25, "q3": 0.75})
+    merged = sketches.merge(scoped, ["scope", "rule"])
+    quartiles = sketches.quantiles(merged, ["scope", "rule"], {"q1": 0.25, "q3": 0.75})
     usable = quartiles.where((F.col("count") >= least_group_size) | (F.col("scope.width") == 2))
     offered = scoped.select("lang", "source", "rule", "scope").distinct().join(usable, ["scope", "rule"])
     chosen = offered.groupBy("lang", "source", "rule").agg(*(F.min_by(q, "scope.width").alias(q) for q in ("q1", "q3")))
     least_range = F.create_map(*(F.lit(value) for rule, (*_, least) in RULES.items() for value in (rule, least)))
     margin = FENCE_WIDTH * F.greatest(F.col("q3") - F.col("q1"), least_range[F.col("rule")])
-    return chosen.select("lang", "source", "rule", (F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
+    return chosen.withColumns({"low": F.col("q1") - margin, "high": F.col("q3") + margin}).drop("q1", "q3")
 
 
 def with_verdicts(measured: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:

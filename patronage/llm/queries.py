@@ -53,7 +53,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, whether it is kept, and the adaptive rules that it fails."""
     judged = quality.with_verdicts(quality.with_measures(load_documents(spark, data_dir)).drop("text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def build_conversations(messages: DataFrame, scope: Sequence[str] = (), turn_for
 
 
 def split_quotes(text: str) -> list[tuple[int, str]]:
-    """A text's stretches with their quote levels, 0 for the author's own, less the lines that only introduce a quote."""
+    """A text's stretches with their quote levels, 0 for the author's own, less the lines that introduce a quote."""
     lines, following = [], 0
     for line in reversed(text.replace("\r\n", "\n").split("\n")):
         marks = _QUOTE_MARKS.match(line)
@@ -80,7 +80,7 @@ def _passages(stretches: list[tuple[int, str]]) -> Iterator[tuple[int, int, int]
 
 def _parse_all(texts: pa.Array) -> list[pa.Array]:
     parsed = list(map(split_quotes, texts.to_pylist()))
-    own = ["\n".join(part.strip("\n") for level, part in stretches if not level and part.strip()) for stretches in parsed]
+    own = ["\n".join(part.strip("\n") for level, part in message if not level and part.strip()) for message in parsed]
     passage = pa.struct({"level": pa.int32(), "passage": pa.int64(), "length": pa.int32()})
     distinct = [list(dict.fromkeys(_passages(stretches))) for stretches in parsed]
     return [pa.array(own, pa.string()), pa.array(distinct, pa.list_(passage))]

@@ -48,7 +48,8 @@ def with_offsets(
         return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
     totals = sliced.groupBy(part).agg(*(F.sum(amount).alias(name) for name, amount in zip(carried, amounts.values())))
-    before = totals.withColumns({name: sum_before(F.col(name), F.col(part).group, F.col(part).slice) for name in carried})
+    group, slice_no = F.col(part).group, F.col(part).slice
+    before = totals.withColumns({name: sum_before(F.col(name), group, slice_no) for name in carried})
     offsets = {
         name: F.col(start) + sum_before(amount, F.col(part), *order, tie)
         for start, (name, amount) in zip(carried, amounts.items())

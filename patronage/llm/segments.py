@@ -121,14 +121,15 @@ class Signatures:
         larger, smaller = deletions[self._whole], segments[self._deleted]
         points = self._allocate(equal, larger + np.bincount(source, smaller, len(equal)).astype(np.int64))
         whole, deleted = self.keys[self._whole], self.keys[self._deleted]
+        is_segment_too = uses[self._deleted] > deletions[self._deleted]
         kinds = [
             (whole, self._owner, self._at_home & (uses[self._whole] > 1), False),
-            (~deleted, self._owner[source], self._at_home[source] & (uses[self._deleted] > deletions[self._deleted]), False),
+            (~deleted, self._owner[source], self._at_home[source] & is_segment_too, False),
             (whole, self._owner, (points >= 1) & (equal > 0), True),
             (~whole, self._owner, (points == 2) & (larger > 0), True),
             (deleted, self._owner[source], (points[source] == 2) & (smaller > 0), True),
         ]
-        columns = zip(*((keys[used], owners[used], np.full(used.sum(), probes)) for keys, owners, used, probes in kinds))
+        columns = zip(*((keys[used], sets[used], np.full(used.sum(), probes)) for keys, sets, used, probes in kinds))
         return tuple(map(np.concatenate, columns))
 
     def _allocate(self, first_cost: np.ndarray, second_cost: np.ndarray) -> np.ndarray:

@@ -69,7 +69,7 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str) -> No
 
 
 def read_shards(spark: SparkSession, path: str, ranges: Mapping[str, tuple]) -> DataFrame:
-    """The rows whose dimensions lie in the inclusive ``(low, high)`` ranges. Only shards that may hold one are opened."""
+    """The rows whose dimensions lie in inclusive ``(low, high)`` ranges. Only shards that may hold one are opened."""
     overlaps = [(F.col("low")[name] <= high) & (F.col("high")[name] >= low) for name, (low, high) in ranges.items()]
     manifest = spark.read.parquet(f"{path}/manifest").where(reduce(and_, overlaps, F.lit(True)))
     opened = F.col("shard").isin([found.shard for found in manifest.select("shard").collect()])

@@ -42,7 +42,7 @@ ODD_DOCS = [
     Doc(9006, prose(9006, 80)),
     Doc(9006, prose(9006, 80)),
     Doc(9006, prose(9007, 90), "en", None),
-    Doc(-9008, "Ünïcode ÄÖ \U0001f600 中文 x \x00 \x1f\x85 ▁mark", None),
+    Doc(-9008, "Ünïcode\xa0ÄÖ \U0001f600 中文 x \x00 \x1f\x85 ▁mark", None),
     Doc(2**62, prose(9009, 30_000)),
     Doc(9010, "ab" * 20_000),
 ]

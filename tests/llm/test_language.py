@@ -41,7 +41,8 @@ def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark,
 def test_the_score_is_the_posterior_of_plain_naive_bayes(spark):
     def ngrams(text: str) -> Counter:
         padded = f"  {text}  "
-        return Counter(gram for n in (1, 2, 3) for at in range(len(padded) - n + 1) if (gram := padded[at : at + n]).strip())
+        grams = (padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+        return Counter(filter(str.strip, grams))
 
     training, text = [Doc(1, "abc abd", "x"), Doc(2, "bcd", "y"), Doc(3, "dab", "y")], "ab cdz"
     counts = {"x": ngrams("abc abd"), "y": ngrams("bcd") + ngrams("dab")}

@@ -55,7 +55,8 @@ def test_headers_and_notices_are_found_and_other_texts_are_left_alone(spark):
     }
     docs = [Doc(1, text) for text in expected] + ODD_DOCS
     scanned = with_licenses(documents(spark, docs, clashing=True)).collect()
-    assert Counter((*row[:4], row.license) for row in scanned) == Counter((*doc, expected.get(doc.text)) for doc in docs)
+    found = Counter((*row[:4], row.license) for row in scanned)
+    assert found == Counter((*doc, expected.get(doc.text)) for doc in docs)
     assert {row["_matches"] for row in scanned} == {"extra"}
 
 

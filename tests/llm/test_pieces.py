@@ -29,7 +29,7 @@ def packed(ids: list[int]) -> bytes:
 
 def test_ids_and_decoded_texts_equal_those_of_the_library(spark, library, vocabulary):
     draw, spelled = random.Random(0), list(vocabulary.ids)
-    awkward = [" ", "  ", "▁", "\n", "\r", "\t", "a", "=", "-", ".", "é", "中", "\U0010ffff", "\x00", "�", "<s>", "<0x41>"]
+    awkward = [*" ▁\n\r\ta=-.é中\U0010ffff\x00�", "  ", "<s>", "<0x41>"]
     texts = ["".join(draw.choices(spelled, k=draw.randint(1, 30))) for _ in range(2_000)]
     texts += ["".join(one * draw.randint(1, 20) for one in draw.choices(awkward, k=6)) for _ in range(1_000)]
     texts += [" " * count + end for count in range(70) for end in ("", "the")]

@@ -28,9 +28,9 @@ def table_like(seed: int) -> str:
 
 
 def test_counts_equal_those_of_plain_python(spark):
-    draw, parts = random.Random(0), ["a", "b", "A", "#é", "<\U0001f600>", " ", " ", " ", "\n", "\r\n", "\t", " "]
+    draw, parts = random.Random(0), ["a", "b", "A", "#é", "<\U0001f600>", " ", " ", " ", "\n", "\r\n", "\t", "\xa0"]
     docs = [Doc(number, "".join(draw.choices(parts, k=number))) for number in range(400)] + ODD_DOCS
-    docs += [Doc(500, "again and " * 20_000), Doc(501, f"{prose(1, 30)} {'x ' * 30}"), Doc(502, f"{prose(1, 30)} {'x ' * 31}")]
+    docs += [Doc(500, "again and " * 20_000), *(Doc(500 + n, f"{prose(1, 30)} {'x ' * n}") for n in (30, 31))]
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     measured = with_measures(documents(spark, docs, clashing=True)).select(columns)
     assert Counter(map(tuple, measured.collect())) == Counter(map(plain_counts, docs))
@@ -66,7 +66,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.concatenate([np.zeros(300), np.random.default_rng(0).lognormal(0, 3, 1_700)])
-    parts = sketches.sketch(table_of(spark, all=[0] * 2_000, part=np.arange(2_000) % 7, x=values), ["all", "part"], F.col("x"))
+    table = table_of(spark, all=[0] * 2_000, part=np.arange(2_000) % 7, x=values)
+    parts = sketches.sketch(table, ["all", "part"], F.col("x"))
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     found = sketches.quantiles(sketches.merge(parts, ["all"]), ["all"], shares).first()
     exact = np.quantile(values, list(shares.values()), method="inverted_cdf")
