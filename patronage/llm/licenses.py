@@ -17,6 +17,7 @@ LEAST_DICE = 0.8
 # What differs between two copies of one licence: addresses, and whose copyright it is.
 _VARIABLE_PARTS = r"https?://\S+|copyright (?:\(c\) |© )?\d{4}.*?(?=all rights reserved|\. |(?m:$))"
 _WORD = r"[\p{L}\p{N}]+"
+_SENTENCE_END = r"[.!?]\s"
 
 
 def with_licenses(
@@ -24,11 +25,12 @@ def with_licenses(
 ) -> DataFrame:
     """Add each text's ``matches`` with ``(licence, wording)`` templates, its ``license``, and that one's ``dice``.
 
-    Every line, every paragraph and the whole text is compared, as a set of word bigrams, in lower case and without
-    punctuation, comment marks, addresses and copyright statements. A match is the best template of such a passage, if
-    their Dice coefficient is ``least_dice`` or more: ``(license, dice, shared, first_line, last_line)``, with lines
-    counted from 1. The document's licence is that of the match with the most ``shared`` bigrams. Ties go to the higher
-    coefficient and then to the first name. Without a match, as in a null or empty text, the last two columns are null.
+    Every sentence, line and paragraph and the whole text is compared, as a set of word bigrams, in lower case and
+    without punctuation, comment marks, addresses and copyright statements. A match is the best template of such a
+    passage, if their Dice coefficient is ``least_dice`` or more: ``(license, dice, shared, first_line, last_line)``,
+    with lines counted from 1. The document's licence is that of the match with the most ``shared`` bigrams. Ties go to
+    the higher coefficient and then to the first name. Without a match, as in a null or empty text, ``matches`` is empty
+    and the other two columns are null. Every row gets its own result, whatever its other columns hold.
     """
     if not templates or not 0 < least_dice <= 1:
         raise ValueError("there must be a template, and the least coefficient must lie in (0, 1]")
@@ -36,13 +38,16 @@ def with_licenses(
     (found,) = spare_names(docs, "matches")
     ranked = F.transform(found, lambda match: F.struct(-match.shared, -match.dice, match.license, match.alias("match")))
     best = F.array_min(ranked).match
-    scanned = docs.withColumn(found, let(_words_by_line(whole_text()), matcher.matches))
+    scanned = docs.withColumn(found, let(_normalised(whole_text()), matcher.matches))
     return scanned.withColumns({"matches": F.col(found), "license": best.license, "dice": best.dice}).drop(found)
 
 
-def _words_by_line(text: Column) -> Column:
-    normalised = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _VARIABLE_PARTS, "")
-    return F.transform(F.split(normalised, "\n"), lambda line: F.regexp_extract_all(line, F.lit(_WORD), 0))
+def _normalised(text: Column) -> Column:
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _VARIABLE_PARTS, "")
+
+
+def _words(normalised: Column) -> Column:
+    return F.regexp_extract_all(normalised, F.lit(_WORD), 0)
 
 
 def _bigrams(words: Column) -> Column:
@@ -52,22 +57,27 @@ def _bigrams(words: Column) -> Column:
 
 
 def _passages(lines: Column) -> Column:
-    """The first and last line of every line with a word, of every run of such lines, and of them all."""
+    """The ``text``, first and last line of every line with a word and its sentences, of their runs, and of them all."""
+
+    def passage(text: Column, first: Column, last: Column) -> Column:
+        return F.struct(text.alias("text"), first.alias("first_line"), last.alias("last_line"))
 
     def span(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first_line"), last.alias("last_line"))
+        return passage(F.concat_ws(" ", F.slice(lines, first, last - first + 1)), first, last)
+
+    def within_line(number: Column) -> Column:
+        texts = F.array_prepend(F.split(lines[number - 1], _SENTENCE_END), lines[number - 1])
+        return F.transform(texts, lambda text: passage(text, number, number))
 
     def from_worded(numbers: Column) -> Column:
         firsts = F.filter(numbers, lambda number, place: ~F.get(numbers, place - 1).eqNullSafe(number - 1))
         lasts = F.filter(numbers, lambda number, place: ~F.get(numbers, place + 1).eqNullSafe(number + 1))
-        first, last = F.array_min(numbers), F.array_max(numbers)
-        paragraphs = F.filter(
-            F.zip_with(firsts, lasts, span), lambda own: (own.first_line < own.last_line) & (own != span(first, last))
-        )
-        whole = F.when(first < last, F.array(span(first, last))).otherwise(F.array())
-        return F.concat(F.transform(numbers, lambda number: span(number, number)), paragraphs, whole)
+        spans = F.array_append(F.zip_with(firsts, lasts, span), span(F.array_min(numbers), F.array_max(numbers)))
+        longer = F.filter(spans, lambda own: own.first_line < own.last_line)
+        return F.concat(F.flatten(F.transform(numbers, within_line)), longer)
 
-    return let(F.filter(F.sequence(F.lit(1), F.size(lines)), lambda number: F.size(lines[number - 1]) > 0), from_worded)
+    worded = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda number: lines[number - 1].rlike(_WORD))
+    return let(worded, from_worded)
 
 
 def _anchor_words(templates: list[list[str]], least_dice: float) -> list[str]:
@@ -88,23 +98,24 @@ class _Matcher:
 
     def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], least_dice: float) -> None:
         table = small_table(spark, templates, "license string, text string")
-        worded = table.select("license", F.flatten(_words_by_line(F.col("text"))).alias("words"))
+        worded = table.select("license", _words(_normalised(F.col("text"))).alias("words"))
         records = worded.withColumn("bigrams", F.array_distinct(_bigrams(F.col("words")))).collect()
         listed = json.dumps([{"license": record.license, "bigrams": record.bigrams} for record in records])
         self._templates = F.from_json(F.lit(listed), "array<struct<license: string, bigrams: array<bigint>>>")
         self._anchors = F.lit(_anchor_words([record.words for record in records], least_dice)).cast("array<string>")
         self._least_dice = least_dice
 
-    def matches(self, lines: Column) -> Column:
-        """The best template of each passage that has one."""
+    def matches(self, normalised: Column) -> Column:
+        """The best template of each passage that has one. A text without an anchor word is never cut into passages."""
 
         def match(passage: Column) -> Column:
-            first, last = passage.first_line, passage.last_line
-            best = let(F.flatten(F.slice(lines, first, last - first + 1)), self._best_template)
-            return let(best, lambda own: own.withField("first_line", first).withField("last_line", last))
+            def located(best: Column) -> Column:
+                return best.withField("first_line", passage.first_line).withField("last_line", passage.last_line)
+
+            return let(let(_words(passage.text), self._best_template), located)
 
-        found = F.array_compact(F.transform(_passages(lines), match))
-        return F.when(F.arrays_overlap(F.flatten(lines), self._anchors), found).otherwise(F.array())
+        found = F.array_distinct(F.array_compact(F.transform(let(F.split(normalised, "\n"), _passages), match)))
+        return F.when(F.arrays_overlap(_words(normalised), self._anchors), found).otherwise(F.array())
 
     def _best_template(self, words: Column) -> Column:
         def among_templates(bigrams: Column) -> Column:

@@ -19,9 +19,11 @@ def brute_force(text: str, templates: list[tuple[str, set]]) -> set[tuple]:
     lines = text.split("\n")
     pattern = "".join("x" if re.search(r"\w", line) else " " for line in lines)
     spans = {found.span() for kind in ("x", "x+", "x.*x") for found in re.finditer(kind, pattern)}
+    passages = [(start, end, " ".join(lines[start:end])) for start, end in spans]
+    passages += [(no, no + 1, sentence) for no, line in enumerate(lines) for sentence in re.split("[.!?] ", line)]
     matches = set()
-    for start, end in spans:
-        own = bigrams(" ".join(lines[start:end]))
+    for start, end, passage in passages:
+        own = bigrams(passage)
         rank, name, shared = min((-2 * len(own & b) / (len(own) + len(b)), name, len(own & b)) for name, b in templates)
         if -rank >= 0.8:
             matches.add((name, -rank, shared, start + 1, end))
@@ -33,7 +35,7 @@ def test_pruning_loses_no_match(spark):
     for number, (_, wording) in enumerate(TEMPLATES * 4):
         words = [word if draw.random() > 0.04 * (number % 5) else draw.choice(["", "x"]) for word in wording.split(" ")]
         parts = [prose(number, draw.randint(0, 9)), " ".join(words), prose(-number, draw.randint(0, 3))]
-        texts.append(draw.choice([" ", "\n", "\n\n"]).join(parts))
+        texts.append(draw.choice([" ", ". ", "\n", "\n\n"]).join(parts))
     scanned = with_licenses(documents(spark, [Doc(number, text) for number, text in enumerate(texts)]))
     templates = [(name, bigrams(wording)) for name, wording in TEMPLATES]
     expected = [brute_force(text, templates) for text in texts]
@@ -48,6 +50,7 @@ def test_headers_and_notices_are_found_and_other_texts_are_left_alone(spark):
     expected = {
         f"/*\r\n{header} */\r\n{prose(1, 20_000)}": "MIT",
         f"{prose(2, 90)}\nLicensed under CC BY-NC 4.0.\n{prose(3, 90)}": "CC-BY-NC-4.0",
+        f"{prose(4, 90)}. Released under the ISC License. {prose(5, 90)}": "ISC",
         "# RELEASED UNDER THE GNU GENERAL PUBLIC LICENCE, VERSION 2 <https://example.org/a/b/c/d>": "GPL-2.0",
         "Copyright 1999 Madeup Widgets and Sons, all rights reserved.": "All-Rights-Reserved",
         "All rights reserved.\nLicensed under the Apache License, Version 2.0.": "Apache-2.0",
