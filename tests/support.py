@@ -193,3 +193,14 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget every shuffle file and cached block, as happens to those of a lost executor."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    shuffles = environment.mapOutputTracker().shuffleStatuses().valuesIterator()
+    while shuffles.hasNext():
+        shuffles.next().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)

@@ -10,7 +10,7 @@ from patronage.plans.revenue.billing import transaction_cleaning_audit
 from patronage.plans.revenue.orders import assign_ids, transaction_features_job
 from patronage.plans.revenue.rollups import quarter_revenue, quarter_trend, revenue_by_market
 from patronage.plans.segments.clusters import dbscan
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, lose_executor_data, plan_of
 
 
 def operators(plan: str) -> list[str]:
@@ -36,17 +36,6 @@ def test_reports_need_no_broadcast_cross_join_or_python(spark, tiny_data, query)
     assert not re.search("Broadcast|Cartesian|Python|Arrow", " ".join(operators(plan_of(query(spark, tiny_data)))))
 
 
-def lose_executor_data(spark) -> None:
-    """Forget every shuffle file and cached block, as happens to those of a lost executor."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    shuffles = environment.mapOutputTracker().shuffleStatuses().valuesIterator()
-    while shuffles.hasNext():
-        shuffles.next().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(context.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
-
-
 @pytest.mark.usefixtures("large_table_plans")
 @pytest.mark.parametrize("query", [assign_ids, label_encode, transaction_features_job, dbscan])
 def test_results_survive_the_loss_of_shuffle_files_and_cached_blocks(spark, odd_data, query):
