@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from patronage.llm import queries, sql
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, lose_executor_data
 
 
 def run_sql(text: str, data_dir: str) -> pa.Table:
@@ -49,3 +49,12 @@ def test_shards_report_each_text_by_size_and_checksum(spark, small_data, labelle
     assert list(sharded["size"]) == list(encoded.map(len) + 1)
     assert list(sharded.text_crc32) == list(encoded.map(zlib.crc32))
     assert set(sharded.shard.value_counts()) == {62, 63}
+
+
+@pytest.mark.usefixtures("large_table_plans")
+@pytest.mark.parametrize("query", [queries.source_mix, queries.hilbert_shards, queries.jaccard_groups])
+def test_results_survive_the_loss_of_shuffle_files_and_cached_blocks(spark, tiny_data, query):
+    result = query(spark, tiny_data)
+    before = result.toArrow()
+    lose_executor_data(spark)
+    assert_same_rows(result, before)
