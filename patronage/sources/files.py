@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 # The file that marks a folder as complete. Spark's own ``_SUCCESS`` will not do, as a cluster may have it turned off.
 FINISHED_MARK = "_FINISHED"
 
+# Where outputs are kept once newer ones have taken their place. Spark's readers pass over a folder with such a name.
+REPLACED_FOLDER = "_replaced"
+
 _HIDDEN_NAME = re.compile(r"\..*|_(?!metadata|common_metadata)[^=]*", re.DOTALL)
 
 
@@ -94,6 +98,30 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def replacement(spark: SparkSession, path: str) -> Iterator[str]:
+    """An empty location to write a folder to, which lies at ``path`` once the block has succeeded.
+
+    Nothing is deleted. An earlier folder stays readable until then, and is afterwards kept in ``_replaced`` beside it.
+    """
+    if not len(_glob(spark, path, "*")):
+        yield path
+        return
+    parent, _, name = qualified(spark, path).rpartition("/")
+    kept = f"{parent}/{REPLACED_FOLDER}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{kept}.draft"
+    yield draft
+    _move(spark, path, kept)
+    _move(spark, draft, path)
+    spark.catalog.refreshByPath(path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 @contextmanager
 def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a random name inside ``parent``, and remove that folder when the block ends."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.sources.files import FINISHED_MARK, matching_paths, read_text, write_text
+from patronage.sources.files import FINISHED_MARK, matching_paths, read_text, replacement, write_text
 from patronage.sources.schemas import Schema, ddl
 from patronage.sources.workspace import small_table
 
@@ -71,7 +71,8 @@ class KeyedTable:
         else:
             kind = _CHANGES
         folder = f"{self.path}/{version}.{kind}"
-        entries.write.mode("overwrite").parquet(folder)
+        with replacement(self.spark, folder) as target:
+            entries.write.mode("append").parquet(target)
         write_text(self.spark, f"{folder}/{FINISHED_MARK}", "")
 
     def _folders(self) -> dict[int, str]:

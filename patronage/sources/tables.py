@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from patronage.operators.columns import coerce, normalize_names, rename_aliases, require_columns
 from patronage.operators.ordering import with_position
 from patronage.session import WIDE_TABLE_SETTINGS, unless_set
-from patronage.sources.files import escape_glob, exists, has_extension, holds_foreign_files
+from patronage.sources.files import escape_glob, exists, has_extension, holds_foreign_files, replacement
 from patronage.sources.schemas import ALIASES, TABLES, Schema
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -143,6 +143,6 @@ def _write(df: DataFrame, path: str, file_format: str, **options: object) -> int
     if holds_foreign_files(df.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not an earlier output; choose another location")
     written = Observation()
-    with unless_set(df.sparkSession, WIDE_TABLE_SETTINGS):
-        df.observe(written, F.count("*").alias("rows")).write.save(path, file_format, "overwrite", **options)
+    with replacement(df.sparkSession, path) as target, unless_set(df.sparkSession, WIDE_TABLE_SETTINGS):
+        df.observe(written, F.count("*").alias("rows")).write.save(target, file_format, "append", **options)
     return written.get["rows"]

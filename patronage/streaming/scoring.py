@@ -13,7 +13,7 @@ from patronage.operators.cleaning import Fills, fill_nulls, fit_medians
 from patronage.plans.churn.model import PREDICTION, PROBABILITY
 from patronage.plans.customers import KEY, LABEL, first_records, is_labelled
 from patronage.plans.job import JobResult, finish
-from patronage.sources.files import FINISHED_MARK, is_file, read_text, write_text
+from patronage.sources.files import FINISHED_MARK, is_file, read_text, replacement, write_text
 from patronage.sources.schemas import CUSTOMERS, USAGE
 from patronage.sources.tables import read_table, table_path
 from patronage.sources.workspace import materialize, scratch_path
@@ -54,7 +54,8 @@ class UsageModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model. The mark comes last, so that a model that was saved only in part is not found."""
-        self.classifier.write().overwrite().save(f"{path}/classifier")
+        with replacement(spark, f"{path}/classifier") as target:
+            self.classifier.save(target)
         write_text(spark, f"{path}/fills.json", json.dumps(self.fills))
         write_text(spark, f"{path}/{FINISHED_MARK}", "")
 

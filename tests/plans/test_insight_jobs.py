@@ -80,7 +80,7 @@ def test_the_smaller_id_wins_a_tie(spark, tmp_path):
 def test_a_refresh_replaces_every_panel(spark, tmp_path):
     run_dashboard_refresh(spark, write_insights(tmp_path / "before", (1, 100.0, 0.1, 0, 0)), str(tmp_path))
     result = run_dashboard_refresh(spark, write_insights(tmp_path / "after", (1, 30.0, 0.9, 1, 2)), str(tmp_path))
-    assert sorted(path.name for path in (tmp_path / "panels").iterdir()) == sorted(result.report["panel_rows"])
+    assert {path.name for path in (tmp_path / "panels").iterdir()} == {"_replaced", *result.report["panel_rows"]}
     assert rows(spark.read.parquet(f"{tmp_path}/panels/segment_revenue")) == [("Price-Sensitive Customers", 30.0)]
     assert spark.read.parquet(f"{tmp_path}/panels/revenue_share").isEmpty()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.columns import MissingColumnsError
 from patronage.session import unless_set
-from patronage.sources.files import FINISHED_MARK, exists
+from patronage.sources.files import FINISHED_MARK, REPLACED_FOLDER, exists
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.tables import (
     MULTI_LINE_SETTING,
@@ -73,6 +73,21 @@ def test_a_file_that_is_no_earlier_output_is_never_replaced(spark, tmp_path, tar
     assert (tmp_path / "export.csv").read_text() == "id\n1\n"
 
 
+def test_a_replaced_table_is_kept_even_if_it_was_the_input(spark, tmp_path):
+    earlier = write_table(spark.range(3), str(tmp_path / "table")).table
+    later = write_table(earlier.selectExpr("id + 10 AS id"), str(tmp_path / "table")).table
+    (kept,) = (tmp_path / REPLACED_FOLDER).iterdir()
+    assert rows(later) == [(10,), (11,), (12,)]
+    assert rows(spark.read.parquet(str(kept))) == [(0,), (1,), (2,)]
+
+
+def test_a_failed_rerun_leaves_the_earlier_table_in_place(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path / "table"))
+    with pytest.raises(Exception, match="stopped halfway"):
+        write_table(spark.range(9).where("assert_true(id < 8, 'stopped halfway') IS NULL"), str(tmp_path / "table"))
+    assert rows(spark.read.parquet(str(tmp_path / "table"))) == [(0,), (1,), (2,)]
+
+
 def test_csv_input_is_conformed_and_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes(b"CustomerID, Unit Price \r\n3,n/a\r\n")
     (tmp_path / "a.csv").write_text("CustomerID, Unit Price \n9.0,1e2\nC-1,NaN\n", encoding="utf-8-sig")
