@@ -1,5 +1,7 @@
 """Intermediate results: large ones in the cluster's shared folder, small ones in memory behind a size check."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -28,7 +30,7 @@ _scratch_folder = ContextVar("scratch_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder for the process's life.
     """
     context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
@@ -39,7 +41,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif current is None:
             if not is_single_machine(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="patronage-"))
+            temporary = tempfile.mkdtemp(prefix="patronage-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
         return context.getCheckpointDir()
 
 
@@ -112,10 +116,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _small_table_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_TABLE_ROWS_SETTING, str(DEFAULT_SMALL_TABLE_ROWS)))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether a stored table has no more rows than ``smallTableRows``. Only their count leaves the executors."""
+    return df.count() <= _small_table_rows(df.sparkSession)
+
+
 def if_small(df: DataFrame) -> DataFrame | None:
     """The table, computed and held in the query plan, or ``None`` if it has more rows than ``smallTableRows``."""
     spark = df.sparkSession
-    limit = int(spark.conf.get(SMALL_TABLE_ROWS_SETTING, str(DEFAULT_SMALL_TABLE_ROWS)))
+    limit = _small_table_rows(spark)
     rows = df.limit(limit + 1).toArrow()
     return spark.createDataFrame(rows, df.schema) if rows.num_rows <= limit else None
 
