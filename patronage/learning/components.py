@@ -1,6 +1,7 @@
 """Connected components of a graph given as a table of edges."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,20 @@ from pyspark.sql import functions as F
 from patronage.operators.joins import lookup_join
 from patronage.sources.workspace import materialize
 
+EDGES_AT_ONCE = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Each ``node`` with its ``root``, the smallest node of its component; roots themselves have no row.
 
     ``edges`` has two bigint columns. Each pass collapses the edges within partitions and then points every node at its
-    root's root, so the number of passes grows with the logarithm of the longest chain.
+    root's root, so the number of passes grows with the logarithm of the longest chain. A task holds about
+    ``edges_at_once`` edges, however large its partition is and however many of them meet in one node.
     """
-    edges = edges.toDF("node", "root")
+    edges, collapse = edges.toDF("node", "root"), partial(_collapse, edges_at_once=edges_at_once)
     while True:
-        links = materialize(edges.repartition("node").mapInArrow(_collapse, "node bigint, root bigint"))
+        by_node = edges.repartition("node").sortWithinPartitions("node")
+        links = materialize(by_node.mapInArrow(collapse, "node bigint, root bigint"))
         if _is_settled(links):
             return links
         onward = links.groupBy("node").agg(F.min("root")).toDF("root", "next_root")
@@ -33,12 +38,28 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.where("roots > 1 OR (roots = 1 AND is_root)").isEmpty()
 
 
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by one edge from each node to the smallest node it is connected with here."""
-    if ends := [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]:
-        nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
-        roots = nodes[unite(np.arange(len(nodes)), *indices)]
-        yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
+def _collapse(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Turn edges in the order of their nodes into stars, one run at a time.
+
+    The last node of a run may have more edges, so its link is carried into the next run, where it meets them.
+    """
+    run = []
+    for batch in batches:
+        run.append(np.array([column.to_numpy() for column in batch.columns]))
+        if sum(ends.shape[1] for ends in run) >= edges_at_once:
+            links = _stars(np.hstack(run))
+            is_carried = links[0] == run[-1][0, -1]
+            yield pa.record_batch(list(links[:, ~is_carried]), names=["node", "root"])
+            run = [links[:, is_carried]]
+    if run:
+        yield pa.record_batch(list(_stars(np.hstack(run))), names=["node", "root"])
+
+
+def _stars(ends: np.ndarray) -> np.ndarray:
+    """Replace some edges by one from each node to the smallest node that they connect it with."""
+    nodes, indices = np.unique(ends, return_inverse=True)
+    roots = nodes[unite(np.arange(len(nodes)), *indices.reshape(ends.shape))]
+    return np.array([nodes, roots])[:, roots != nodes]
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

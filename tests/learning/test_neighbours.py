@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.learning import linkage, regions
-from patronage.learning.components import connected_components
+from patronage.learning.components import EDGES_AT_ONCE, connected_components
 from patronage.learning.density import NOISE, density_clusters
 from patronage.learning.neighbours import nearest_neighbours
 from patronage.learning.oversampling import ClassCounts
 from patronage.plans.churn.balancing import APPROXIMATE_RADIUS_SHARE
-from tests.support import all_distances, exact_density_clusters, points_table, rows, table_of
+from tests.support import all_distances, exact_density_clusters, points_table, rows, settings, table_of
 
 
 @pytest.fixture(autouse=True)
@@ -94,8 +94,11 @@ def test_copies_count_as_neighbours(spark):
 
 
 @pytest.mark.usefixtures("large_table_plans")
-def test_components_of_a_shuffled_chain_and_a_star(spark):
+@pytest.mark.parametrize("edges_at_once", [EDGES_AT_ONCE, 3])
+def test_components_of_a_shuffled_chain_and_a_star(spark, edges_at_once):
     chain, rays = np.random.default_rng(2).permutation(60), np.arange(101, 140)
     edges = table_of(spark, a=[*chain[:-1], *rays], b=[*chain[1:], *np.full_like(rays, 500)])
-    components = connected_components(edges).groupBy("root").agg(F.count("*"), F.count_distinct("node"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        links = connected_components(edges, edges_at_once)
+    components = links.groupBy("root").agg(F.count("*"), F.count_distinct("node"))
     assert rows(components, "root") == [(0, 59, 59), (101, 39, 39)]
