@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from patronage.functions.arithmetic import total
 from patronage.functions.engagement import ADOPTION, USERS, is_support_ticket, low_usage_flag
 from patronage.functions.periods import month_of
+from patronage.operators.columns import require_columns
 from patronage.operators.keys import drop_incomplete
-from patronage.plans.customers import KEY, first_records
+from patronage.plans.customers import KEY
 from patronage.plans.job import JobResult, finish
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import CUSTOMERS, EVENTS, USAGE
-from patronage.sources.tables import read_table, table_path
-from patronage.sources.workspace import scratch_path, stage_table
+from patronage.sources.tables import table_path
+from patronage.sources.workspace import scratch_path
 from patronage.streaming.runner import read_arrivals, run_stream, upserting, without_repeats
 
 _MONTHLY_COUNTS = {
@@ -61,22 +62,27 @@ def run_low_usage_stream(
 ) -> JobResult:
     """Keep in ``alerts`` the customers whose latest month of usage is low, with the annual value at stake.
 
-    A later healthy month removes a customer; an older month that arrives late changes nothing.
+    A later healthy month removes a customer; an older month that arrives late changes nothing. Customer records are
+    followed as arriving Parquet files too. Each is read once, into the stream's state, so a batch costs only its own
+    rows, and a record that comes after its customer's alert fills in the value.
     """
-    records = read_table(spark, customers, CUSTOMERS, required=["row_no", KEY, "acv_usd"])
-    annual_values = stage_table(first_records(records, "acv_usd"))
+    require_columns(spark.read.parquet(customers), ["row_no", KEY, "acv_usd"], customers)
+    records = read_arrivals(spark, customers, CUSTOMERS).select(KEY, F.struct("row_no", "acv_usd").alias("record"))
     # The largest of these structs is the latest month and, among reports of that month, the first.
     reading = F.struct("usage_month", F.bitwise_not("row_no"), USERS, ADOPTION)
+    readings = drop_incomplete(read_arrivals(spark, usage, USAGE, files_per_batch), ["usage_month"])
+    arrivals = readings.select(KEY, reading.alias("reading")).unionByName(records, allowMissingColumns=True)
     current = (
-        drop_incomplete(read_arrivals(spark, usage, USAGE, files_per_batch), [KEY, "usage_month"])
+        drop_incomplete(arrivals, [KEY])
         .groupBy(KEY)
-        .agg(F.max(reading).alias("reading"))
-        .select(KEY, "reading.*")
+        .agg(F.max("reading").alias("reading"), F.min("record").alias("record"))
+        .where(F.col("reading").isNotNull())
+        .select(KEY, "reading.*", "record.acv_usd")
     )
     table = KeyedTable(spark, f"{output}/alerts", _ALERTS, [KEY])
 
     def update_alerts(batch: DataFrame, version: int) -> None:
-        table.upsert(batch.join(annual_values, KEY, "left"), version, remove=low_usage_flag() == 0)
+        table.upsert(batch, version, remove=low_usage_flag() == 0)
 
     run_stream(spark, upserting(current, table, update_alerts), output, every)
     return finish(table.read(), output, batches=len(table.versions()))

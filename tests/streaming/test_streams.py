@@ -61,6 +61,15 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, odd_data, tmp_path, j
     assert_same_rows(resumed.table, run_sql(expected, odd_data))
 
 
+def test_customer_records_that_arrive_after_an_alert_fill_in_its_value(spark, small_data, tmp_path):
+    early, late = shuffled_parts(small_data, "fact_customers", 2)
+    usage, inbox = table_path(small_data, "fact_usage_monthly"), tmp_path / "inbox"
+    unvalued = run_low_usage_stream(spark, usage, deliver(inbox, early), str(tmp_path)).table.where("acv_usd IS NULL")
+    alerts = run_low_usage_stream(spark, usage, deliver(inbox, late), str(tmp_path)).table
+    assert alerts.where("acv_usd IS NULL").count() < unvalued.count()
+    assert_same_rows(alerts, run_sql(sql.STREAM_LOW_USAGE_ALERTS, small_data))
+
+
 def test_a_running_stream_picks_up_later_files(spark, odd_data, tmp_path):
     first, second = shuffled_parts(odd_data, "fact_transactions", 2)
     inbox = deliver(tmp_path / "inbox", first)
