@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from patronage.llm.license_templates import TEMPLATES
 from patronage.llm.rows import let, spare_names
 from patronage.llm.texts import whole_text
-from patronage.sources.workspace import small_table
 
 LEAST_DICE = 0.8
 
@@ -93,15 +92,21 @@ def _anchor_words(templates: list[list[str]], least_dice: float) -> list[str]:
     return sorted(anchors)
 
 
+def _constant(records: list[dict], fields: str) -> Column:
+    """An array of structs that Catalyst folds into one literal."""
+    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
+
+
 class _Matcher:
     """Compares passages with templates, which are constants of the query plan."""
 
     def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], least_dice: float) -> None:
-        table = small_table(spark, templates, "license string, text string")
+        wordings = [{"license": name, "text": text} for name, text in templates]
+        table = spark.range(1, numPartitions=1).select(F.inline(_constant(wordings, "license string, text string")))
         worded = table.select("license", _words(_normalised(F.col("text"))).alias("words"))
         records = worded.withColumn("bigrams", F.array_distinct(_bigrams(F.col("words")))).collect()
-        listed = json.dumps([{"license": record.license, "bigrams": record.bigrams} for record in records])
-        self._templates = F.from_json(F.lit(listed), "array<struct<license: string, bigrams: array<bigint>>>")
+        listed = [{"license": record.license, "bigrams": record.bigrams} for record in records]
+        self._templates = _constant(listed, "license string, bigrams array<bigint>")
         self._anchors = F.lit(_anchor_words([record.words for record in records], least_dice)).cast("array<string>")
         self._least_dice = least_dice
 

@@ -13,8 +13,8 @@ from patronage.functions.names import named
 from patronage.llm import sketches
 from patronage.llm.rows import let, spare_names, with_fields
 from patronage.llm.texts import WHITE_SPACE, whole_text, words
-from patronage.operators.joins import small_lookup_join
-from patronage.sources.workspace import materialize, stage_table
+from patronage.operators.joins import lookup_join
+from patronage.sources.workspace import is_small, materialize, stage_table
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -101,8 +101,12 @@ def with_verdicts(measured: DataFrame, thresholds: DataFrame | None = None) -> D
         thresholds = fit_thresholds(measured)
     group, limits = spare_names(measured, "group", "limits")
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
-    by_group = thresholds.groupBy(F.struct("lang", "source").alias(group)).agg(by_rule.alias(limits))
-    joined = small_lookup_join(measured.withColumn(group, F.struct("lang", "source")), by_group, group, "left")
+    by_group = materialize(thresholds.groupBy(F.struct("lang", "source").alias(group)).agg(by_rule.alias(limits)))
+    keyed = measured.withColumn(group, F.struct("lang", "source"))
+    if is_small(by_group):
+        joined = keyed.join(F.broadcast(by_group), group, "left")
+    else:
+        joined = lookup_join(keyed, by_group, group, "left")
     failures = [
         F.when(~_ratio(rule).between(F.col(limits)[rule].low, F.col(limits)[rule].high), rule) for rule in RULES
     ]
