@@ -5,17 +5,19 @@
 3. A cell's sets meet in *tiles* of bounded size, where overlaps are counted exactly. A tile reports only a forest that
    spans its links. A cell too large for one tile is first linked around a ring of tiles, which joins up a huge group of
    near copies in linear time. Every candidate pair that is not inside that group is then verified in a grid of tiles.
+4. Where links are to be counted, the nodes of each group meet once more, in tiles that report a count for each node.
 
 Words, shingles and sets are compared by 64-bit hashes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,8 +54,26 @@ def near_duplicate_groups(
     no link, not even with its copies. A null id never names a group that has any other. ``tile_shingles`` bounds the
     memory of a task and changes no result.
     """
-    groups = _grouped_rows(docs, {"component_id": F.col("key.doc_id")}, threshold, shingle_words, tile_shingles)
-    return groups.select("key.doc_id", "n_shingles", "component_id")
+    with _self_join(docs, threshold, shingle_words, tile_shingles) as join:
+        groups = join.grouped_rows({"component_id": F.col("key.doc_id")})
+        return materialize(groups.select("key.doc_id", "n_shingles", "component_id"))
+
+
+def similarity_join(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    tile_shingles: int = TILE_SHINGLES,
+) -> DataFrame:
+    """``near_duplicate_groups`` with ``n_links``, the exact number of other rows that a row is linked with directly.
+
+    Copies and repeated rows count, and a text without words has 0. Equal sets are compared once, however many rows hold
+    them. Memory stays bounded, but time grows with the square of the number of different texts in one group, so prefer
+    ``near_duplicate_groups`` where the counts are not needed.
+    """
+    with _self_join(docs, threshold, shingle_words, tile_shingles) as join:
+        counted = join.counted_rows({"component_id": F.col("key.doc_id")})
+        return materialize(counted.select("key.doc_id", "n_shingles", "component_id", "n_links"))
 
 
 def drop_near_duplicates(
@@ -61,7 +81,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns: one with the group's smallest id."""
     rank = F.struct(F.col("key.doc_id").isNull(), "key")
-    groups = _grouped_rows(docs, {"first": rank}, threshold, shingle_words, TILE_SHINGLES)
+    with _self_join(docs, threshold, shingle_words, TILE_SHINGLES) as join:
+        groups = materialize(join.grouped_rows({"first": rank}).select("first", "n_shingles"))
     wordless = F.count_if(F.col("n_shingles") == 0)
     return repeat_rows(docs, _row_key(), groups.groupBy("first.key").agg(F.greatest(wordless, F.lit(1))))
 
@@ -70,32 +91,48 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest"))
 
 
-def _grouped_rows(
-    docs: DataFrame, minimums: dict[str, Column], threshold: float, width: int, tile_shingles: int
-) -> DataFrame:
+@contextmanager
+def _self_join(docs: DataFrame, threshold: float, width: int, tile_shingles: int) -> Iterator["_SelfJoin"]:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
     with scratch_space(docs.sparkSession) as scratch:
         corpus = to_corpus(docs, [_row_key().alias("key")], scratch)
-        schema = StructType([*corpus.row_type, *StructType.fromDDL("n_shingles bigint, node bigint, block bigint")])
-        rows = scratch.stage(corpus.map(partial(_describe_rows, width=width), schema))
-        join = _SelfJoin(corpus, scratch, Fraction(threshold).limit_denominator(10_000), width, tile_shingles)
-        return materialize(with_group_minimums(rows.drop("block"), join.links(rows), minimums, scratch))
+        yield _SelfJoin(corpus, scratch, Fraction(threshold).limit_denominator(10_000), width, tile_shingles)
 
 
 class _SelfJoin:
     """The steps from a corpus to links that connect exactly what its similar pairs connect."""
 
     def __init__(self, corpus: Corpus, scratch: Scratch, threshold: Fraction, width: int, tile_shingles: int) -> None:
-        self._corpus, self._stage = corpus, scratch.stage
+        self._corpus, self._scratch, self._stage = corpus, scratch, scratch.stage
         self._threshold, self._width, self._tile_shingles = threshold, width, tile_shingles
 
-    def links(self, rows: DataFrame) -> DataFrame:
+    def grouped_rows(self, minimums: Mapping[str, Column]) -> DataFrame:
+        """Each row's ``key``, ``n_shingles``, ``node`` and ``block``, with the ``minimums`` of its group."""
+        described = StructType.fromDDL("n_shingles bigint, node bigint, block bigint")
+        schema = StructType([*self._corpus.row_type, *described])
+        rows = self._stage(self._corpus.map(partial(_describe_rows, width=self._width), schema))
+        return with_group_minimums(rows, self._links(rows), minimums, self._scratch)
+
+    def counted_rows(self, minimums: Mapping[str, Column]) -> DataFrame:
+        """``grouped_rows`` with ``n_links``. No link leaves a group, and two of its nodes meet in exactly one tile."""
+        rows = self._stage(self.grouped_rows({**minimums, "group": F.col("node")}))
+        linkable, threshold = rows.where(F.col("node").isNotNull()), self._threshold
+        nodes = self._stage(linkable.groupBy("group", "node").agg(*_home(), F.count("*").alias("copies")))
+        sizes = nodes.groupBy("group").agg(self._parts_for(F.lit(True)).alias("parts"), F.count("*").alias("nodes"))
+        parted = nodes.join(self._stage(sizes.where("nodes > 1")), "group").withColumn("part", _part_of("parts"))
+        paired = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        meeting = F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("tile")
+        tiles = self._tiles(paired.select("block", "node", meeting, "part", "other", "copies"))
+        found = tiles.applyInArrow(lambda tile: _count_tile(tile, threshold), "node bigint, n_links bigint")
+        own_copies = nodes.select("node", (F.col("copies") - 1).alias("n_links"))
+        counts = self._stage(found.union(own_copies).groupBy("node").agg(F.sum("n_links").alias("n_links")))
+        wordless = rows.where(F.col("node").isNull()).withColumn("n_links", F.lit(0))
+        return linkable.join(counts, "node").unionByName(wordless)
+
+    def _links(self, rows: DataFrame) -> DataFrame:
         """Pairs of similar nodes."""
-        homes = rows.groupBy("node").agg(
-            F.min("block").alias("block"), F.greatest(F.min("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight")
-        )
-        members = self._stage(self._cells().join(homes, "node"))
+        members = self._stage(self._cells().join(rows.groupBy("node").agg(*_home()), "node"))
         sizes = self._stage(members.groupBy("cell").agg(self._parts_for(F.lit(True)).alias("parts")))
         # Two parts fill one tile. Any more are linked each with the next, around a ring.
         part, is_large = _part_of("parts"), F.col("parts") > 2
@@ -148,12 +185,20 @@ class _SelfJoin:
         return F.ceil(F.sum(F.when(chosen, F.col("weight"))) / self._tile_shingles)
 
     def _verify(self, tiled: DataFrame, within_cell: Sequence[str]) -> DataFrame:
-        """Have the blocks send each node's set to its tiles, and link the similar sets of every tile."""
-        orders = tiled.select("block", "node", F.xxhash64("cell", *within_cell).alias("tile"))
-        sets = self._corpus.map(partial(_send_sets, width=self._width), "tile bigint, node bigint, set binary", orders)
+        """Link the similar sets of every tile."""
+        tiles = self._tiles(tiled.select("block", "node", F.xxhash64("cell", *within_cell).alias("tile")))
         threshold = self._threshold
-        linked = sets.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, threshold), "node bigint, root bigint")
-        return self._stage(linked)
+        return self._stage(tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "node bigint, root bigint"))
+
+    def _tiles(self, orders: DataFrame) -> GroupedData:
+        """Have each order's ``block`` send the ``set`` of its ``node`` to its ``tile``, with its other columns."""
+        schema = StructType([*orders.drop("block").schema.toNullable(), *StructType.fromDDL("set binary")])
+        return self._corpus.map(partial(_send_sets, width=self._width), schema, orders).groupBy("tile")
+
+
+def _home() -> list[Column]:
+    """Over the rows of a node: a ``block`` that holds its set, and its ``weight`` in a tile."""
+    return [F.min("block").alias("block"), F.greatest(F.min("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight")]
 
 
 def _part_of(parts: str) -> Column:
@@ -195,16 +240,30 @@ def _send_sets(block: Block, width: int) -> pa.Table:
         sets = _sets_of(block, width).distinct()
         starts, wanted = starts_of(sets.sizes), np.searchsorted(sets.fingerprints(), orders["node"].to_numpy())
         packed = [sets.elements[starts[place] : starts[place + 1]].tobytes() for place in wanted]
-    return pa.table({"tile": orders["tile"], "node": orders["node"], "set": pa.array(packed, pa.binary())})
+    return orders.drop_columns("block").append_column("set", pa.array(packed, pa.binary()))
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    nodes, packed = tile["node"].to_numpy(), tile["set"].to_pylist()
+    nodes = tile["node"].to_numpy()
+    roots = nodes[unite(np.arange(len(nodes)), *np.nonzero(_similar(tile, threshold)))]
+    return pa.table({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
+
+
+def _count_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each node, the rows that it is linked with in the ``other`` part, which it came to this tile to meet."""
+    nodes, part, other, copies = (tile[name].to_numpy() for name in ("node", "part", "other", "copies"))
+    linked = _similar(tile, threshold) & (other[:, None] == part)
+    n_links = linked @ copies + copies @ linked
+    return pa.table({"node": nodes, "n_links": n_links}).filter(n_links > 0)
+
+
+def _similar(tile: pa.Table, threshold: Fraction) -> np.ndarray:
+    """A matrix that marks the similar pairs of a tile above its diagonal."""
+    packed = tile["set"].to_pylist()
     sets = Sets(np.frombuffer(b"".join(packed), np.uint64), np.array([len(one) // 8 for one in packed]))
     shared = _overlaps(sets)
     similar = shared * threshold.denominator >= (np.add.outer(sets.sizes, sets.sizes) - shared) * threshold.numerator
-    roots = nodes[unite(np.arange(len(nodes)), *np.nonzero(np.triu(similar, 1)))]
-    return pa.table({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
+    return np.triu(similar, 1)
 
 
 def _overlaps(sets: Sets) -> np.ndarray:

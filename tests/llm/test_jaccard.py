@@ -3,12 +3,12 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
 
-from patronage.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from patronage.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similarity_join
 from patronage.llm.segments import Sets, Signatures
 from tests.llm.corpora import ODD_DOCS, Doc, documents, prose, smallest_reachable, words_of
 
@@ -18,8 +18,8 @@ def brute_force(docs: list[Doc]) -> list[tuple]:
     sets = [{tuple(own[n : n + 5]) for n in range(max(len(own) - 4, 1))} - {()} for own in words]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 9 * len(a & b) >= 4 * (len(a) + len(b))]
-    ids = [doc.doc_id for doc in docs]
-    return list(zip(ids, map(len, sets), smallest_reachable(ids, links)))
+    ids, n_links = [doc.doc_id for doc in docs], Counter(chain.from_iterable(links))
+    return list(zip(ids, map(len, sets), smallest_reachable(ids, links), (n_links[row] for row in range(len(docs)))))
 
 
 def edited(text: str, edits: int, draw: random.Random) -> str:
@@ -47,7 +47,12 @@ def corpus() -> list[Doc]:
 @pytest.mark.parametrize("tile_shingles", [400_000, 4_000])
 def test_groups_equal_those_of_all_pairs_whatever_the_tile_size(spark, corpus, tile_shingles):
     groups = near_duplicate_groups(documents(spark, corpus, clashing=True), tile_shingles=tile_shingles)
-    assert Counter(map(tuple, groups.collect())) == Counter(brute_force(corpus))
+    assert Counter(map(tuple, groups.collect())) == Counter(row[:3] for row in brute_force(corpus))
+
+
+def test_link_counts_equal_those_of_all_pairs_when_groups_span_many_tiles(spark, corpus):
+    joined = similarity_join(documents(spark, corpus, clashing=True), tile_shingles=4_000)
+    assert Counter(map(tuple, joined.collect())) == Counter(brute_force(corpus))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -59,8 +64,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(row[:4] for row in kept.collect()) == Counter([copies[2], copies[4], *set(ODD_DOCS)])
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [near_duplicate_groups, similarity_join])
+def test_an_empty_table_has_no_groups(spark, join):
+    assert join(documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(19, 20)])
