@@ -49,19 +49,42 @@ def scale_to(hashes: np.ndarray, ranges: np.ndarray | int) -> np.ndarray:
     return ((hashes >> 33).astype(np.int64) * ranges) >> 31
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of unsigned 64-bit hashes in rising order, and each hash's place among them.
+
+    Sorting numbers is much faster than sorting their positions, so each position rides in its hash's lowest bits. That
+    can misplace only hashes which differ in no other bit, and a second sort puts those right.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered.compress(is_new), places
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress one or several rows of doubles or of non-negative integers, grouping their bytes by significance."""
     values = np.atleast_2d(values)
     kind = values.dtype if values.dtype.kind == "f" else np.min_scalar_type(int(values.max(initial=0)))
     planes = np.ascontiguousarray(values, kind).reshape(-1, 1).view(np.uint8).T
-    return kind.char.encode() + bytes([len(values)]) + zstandard.compress(planes.tobytes(), 1)
+    return kind.char.encode() + bytes([len(values)]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The rows that ``pack`` was given. Integers come back in the smallest type that holds them."""
     kind = np.dtype(chr(packed[0]))
     planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(kind.itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), kind).reshape(packed[1], -1)
+    return np.stack(planes, axis=1).ravel().view(kind).reshape(packed[1], -1)
 
 
 @dataclass(frozen=True)
@@ -90,14 +113,15 @@ class Block:
     def words(self) -> np.ndarray:
         """The 64-bit hashes of all words, document after document."""
         vocabulary = np.cumsum(unpack(self.record["vocabulary"][0].as_py())[0], dtype=np.uint64)
-        return vocabulary[unpack(self.record["words"][0].as_py())[0]]
+        return vocabulary.take(unpack(self.record["words"][0].as_py())[0])
 
     def packets(self, topic: int, keys: np.ndarray, values: np.ndarray | None = None) -> pa.Table:
         """Address distinct, rising ``keys``, and their columns of ``values``, to the shards that own them."""
-        shards, starts = np.unique(scale_to(keys, self.shards), return_index=True)
+        owners = scale_to(keys, self.shards)
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
         runs = list(map(slice, starts, [*starts[1:], None]))
         return _packets(
-            shards,
+            owners[starts],
             [self.number] * len(runs),
             [topic] * len(runs),
             [_pack_rising(keys[run]) for run in runs],
@@ -152,7 +176,7 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths = np.bincount(pc.list_parent_indices(split).filter(is_word).to_numpy(), minlength=len(rows))
             coded = split.flatten().filter(is_word).cast(pa.binary()).dictionary_encode()
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
-            vocabulary, places = np.unique(hashes, return_inverse=True)
+            vocabulary, places = distinct_hashes(hashes)
             yield pa.record_batch(
                 {
                     "block": [next(numbers)],
@@ -174,7 +198,7 @@ def add_up(packets: DataFrame, with_table: bool = False) -> DataFrame:
     def add_up_shard(received: pa.Table) -> pa.Table:
         received = received.sort_by("block")
         asked = _keys_of(received)
-        keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+        keys, places = distinct_hashes(np.concatenate(asked))
         values = np.hstack([unpack(packed) for packed in received["values"].to_pylist()])
         totals = np.array([np.bincount(places, row) for row in values], np.result_type(values, np.int64))
         by_packet = np.split(places, starts_of(list(map(len, asked)))[1:-1])

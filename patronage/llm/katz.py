@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.functions.names import named
-from patronage.llm.blocks import PACKETS, Block, Corpus, add_up, look_up, scramble, to_corpus, unpack
+from patronage.llm.blocks import PACKETS, Block, Corpus, add_up, distinct_hashes, look_up, scramble, to_corpus, unpack
 from patronage.llm.texts import places_in, starts_of
 from patronage.sources.workspace import Scratch, materialize, scratch_path, scratch_space
 
@@ -173,8 +173,7 @@ class _NGrams:
         tokens = ngrams = np.insert(block.words(), np.cumsum(block.lengths), _END)
         self.keys, self.places = {}, {}
         for n in range(1, order + 1):
-            self.keys[n], places = np.unique(ngrams if n > 1 else scramble(tokens), return_inverse=True)
-            self.places[n] = places.astype(np.int32)
+            self.keys[n], self.places[n] = distinct_hashes(ngrams if n > 1 else scramble(tokens))
             # Rolling puts the block's last end mark before its first word.
             ngrams = scramble(scramble(np.roll(ngrams, 1)) + tokens)
 

@@ -15,7 +15,7 @@ from math import ceil
 
 import numpy as np
 
-from patronage.llm.blocks import scale_to, scramble
+from patronage.llm.blocks import distinct_hashes, scale_to, scramble
 from patronage.llm.texts import places_in, starts_of
 
 # Deletions cost an index entry per element, so only a band's first segments have them and can take a second point.
@@ -99,9 +99,8 @@ class Signatures:
         np.add.at(whole, slots, visits.elements)
         deletable = self._deep[slots]
         self._deleted_from = slots[deletable]
-        self.keys, places = np.unique(
-            np.concatenate([whole, whole[self._deleted_from] - visits.elements[deletable]]), return_inverse=True
-        )
+        deleted = whole[self._deleted_from] - visits.elements[deletable]
+        self.keys, places = distinct_hashes(np.concatenate([whole, deleted]))
         self._whole, self._deleted = np.split(places, [len(whole)])
 
     def tallies(self) -> np.ndarray:
