@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 of their input with every column unchanged, extra ones included. Any column may be null, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.llm import jaccard, language, mixing, pieces, quality
@@ -48,10 +50,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents. Each result is written to the shared folder and read again."""
-    docs = load_documents(spark, sf_dir)
-    *filters, (_, last) = STAGES
-    with scratch_space(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch.stage(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    """Apply the stages to a data folder's documents. Each result is written to the shared folder and read again.
+
+    Once a stage's result is written, its working tables and the result before it are removed, so the copies of the
+    corpus in the shared folder do not add up over the stages.
+    """
+
+    def after(count: int, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not count:
+            return load_documents(spark, sf_dir)
+        _, stage = STAGES[count - 1]
+        with scratch_space(spark) as scratch:
+            return write(stage(spark, after(count - 1, scratch.stage), sf_dir))
+
+    return after(len(STAGES), materialize)
