@@ -18,18 +18,24 @@ _VARIABLE_PARTS = r"https?://\S+|copyright (?:\(c\) |© )?\d{4}.*?(?=all rights
 _WORD = r"[\p{L}\p{N}]+"
 _SENTENCE_END = r"[.!?]\s"
 
+_AHEAD = "array<struct<bigram: bigint, reach: int>>"
+_RUNS = "array<struct<first: int, last: int, until: int, match: struct<license: string, dice: double, shared: int>>>"
+
 
 def with_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least_dice: float = LEAST_DICE
 ) -> DataFrame:
     """Add each text's ``matches`` with ``(licence, wording)`` templates, its ``license``, and that one's ``dice``.
 
-    Every sentence, line and paragraph and the whole text is compared, as a set of word bigrams, in lower case and
-    without punctuation, comment marks, addresses and copyright statements. A match is the best template of such a
-    passage, if their Dice coefficient is ``least_dice`` or more: ``(license, dice, shared, first_line, last_line)``,
-    with lines counted from 1. The document's licence is that of the match with the most ``shared`` bigrams. Ties go to
-    the higher coefficient and then to the first name. Without a match, as in a null or empty text, ``matches`` is empty
-    and the other two columns are null. Every row gets its own result, whatever its other columns hold.
+    Every run of consecutive lines or sentences is compared, as a set of word bigrams, in lower case and without
+    punctuation, comment marks, addresses and copyright statements. A match is the best template of such a passage, if
+    their Dice coefficient is ``least_dice`` or more: ``(license, dice, shared, first_line, last_line)``, with lines
+    counted from 1. Of passages that overlap, the one with the highest ``dice`` times ``shared`` bigrams is kept, and
+    then the shortest, so a licence text counts once and its parts do not count as other licences.
+
+    The document's licence is that of the match with the most ``shared`` bigrams. Ties go to the higher coefficient and
+    then to the first name. Without a match, as in a null or empty text, ``matches`` is empty and the other two columns
+    are null. Every row gets its own result, whatever its other columns hold.
     """
     if not templates or not 0 < least_dice <= 1:
         raise ValueError("there must be a template, and the least coefficient must lie in (0, 1]")
@@ -55,40 +61,79 @@ def _bigrams(words: Column) -> Column:
     return F.transform(leading, lambda word, place: F.xxhash64(word, words[place + 1]))
 
 
-def _passages(lines: Column) -> Column:
-    """The ``text``, first and last line of every line with a word and its sentences, of their runs, and of them all."""
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return F.try_divide(2 * shared, size + F.size(template.bigrams))
+
+
+def _sentences(normalised: Column) -> Column:
+    """The ``words`` and the ``line`` of every sentence that has a word. The end of a line also ends a sentence."""
+
+    def within_line(line: Column, place: Column) -> Column:
+        texts = F.split(line, _SENTENCE_END)
+        return F.transform(texts, lambda text: F.struct(_words(text).alias("words"), (place + 1).alias("line")))
+
+    sentences = F.flatten(F.transform(F.split(normalised, "\n"), within_line))
+    return F.filter(sentences, lambda sentence: F.size(sentence.words) > 0)
+
+
+def _bigrams_from(sentences: Column, first: Column, later: Column) -> Column:
+    """Each distinct ``bigram`` from sentence ``first`` on, in order, and the sentence a run must ``reach`` for it.
+
+    ``later`` is the same list for the next sentence. The bigrams of any run from ``first`` are a prefix of the result.
+    """
+    words = sentences[first].words
+
+    def prepend(inner: Column) -> Column:
+        def reached(bigram: Column) -> Column:
+            reach = F.when(F.array_contains(inner, bigram), first).otherwise(first + 1)
+            return F.struct(bigram.alias("bigram"), reach.alias("reach"))
+
+        def before_later(own: Column) -> Column:
+            return F.concat(F.transform(own, reached), F.filter(later, lambda old: ~F.array_contains(own, old.bigram)))
+
+        bridge = F.array(F.xxhash64(F.element_at(words, -1), sentences[first + 1].words[0]))
+        return let(F.when(first + 1 < F.size(sentences), F.array_union(inner, bridge)).otherwise(inner), before_later)
+
+    return let(F.array_distinct(_bigrams(words)), prepend)
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """Take runs from the best down, passing over any that overlaps one already taken."""
 
-    def passage(text: Column, first: Column, last: Column) -> Column:
-        return F.struct(text.alias("text"), first.alias("first_line"), last.alias("last_line"))
+    def ranked(run: Column) -> Column:
+        weight, length = -run.match.dice * run.match.shared, run.last - run.first
+        return F.struct(weight.alias("weight"), length.alias("length"), run.alias("run"))
 
-    def span(first: Column, last: Column) -> Column:
-        return passage(F.concat_ws(" ", F.slice(lines, first, last - first + 1)), first, last)
+    def take(taken: Column, run: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other.first <= run.last) & (run.first <= other.last))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(run)))
 
-    def within_line(number: Column) -> Column:
-        texts = F.array_prepend(F.split(lines[number - 1], _SENTENCE_END), lines[number - 1])
-        return F.transform(texts, lambda text: passage(text, number, number))
+    return F.sort_array(F.aggregate(F.sort_array(F.transform(runs, ranked)).run, F.array().cast(_RUNS), take))
 
-    def from_worded(numbers: Column) -> Column:
-        firsts = F.filter(numbers, lambda number, place: ~F.get(numbers, place - 1).eqNullSafe(number - 1))
-        lasts = F.filter(numbers, lambda number, place: ~F.get(numbers, place + 1).eqNullSafe(number + 1))
-        spans = F.array_append(F.zip_with(firsts, lasts, span), span(F.array_min(numbers), F.array_max(numbers)))
-        longer = F.filter(spans, lambda own: own.first_line < own.last_line)
-        return F.concat(F.flatten(F.transform(numbers, within_line)), longer)
 
-    worded = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda number: lines[number - 1].rlike(_WORD))
-    return let(worded, from_worded)
+def _located(runs: Column, sentences: Column) -> Column:
+    """The matches of ordered runs with their lines. Sentences that add no bigram belong to the run before them."""
 
+    def among(ordered: Column) -> Column:
+        def with_lines(run: Column, place: Column) -> Column:
+            last = sentences[F.least(run.until, F.get(ordered, place + 1).first - 1)]
+            return run.match.withField("first_line", sentences[run.first].line).withField("last_line", last.line)
 
-def _anchor_words(templates: list[list[str]], least_dice: float) -> list[str]:
-    """Long words, enough that a text without any of them shares too few bigrams with every template."""
+        return F.transform(ordered, with_lines)
+
+    return let(runs, among)
+
+
+def _anchor_bigrams(templates: list[list[str]], least_dice: float) -> list[tuple[str, str]]:
+    """Long bigrams, enough that a text without any of them shares too few with every template."""
     anchors = set()
     for words in sorted(templates, key=len):
         bigrams = set(pairwise(words))
-        for word in sorted(set(words), key=lambda word: (-len(word), word)):
-            avoidable = sum(map(anchors.isdisjoint, bigrams))
-            if 2 * avoidable / max(avoidable + len(bigrams), 1) < least_dice:
+        for bigram in sorted(bigrams, key=lambda bigram: (-len("".join(bigram)), bigram)):
+            avoidable = len(bigrams - anchors)
+            if 2 * avoidable / (avoidable + len(bigrams)) < least_dice:
                 break
-            anchors.add(word)
+            anchors.add(bigram)
     return sorted(anchors)
 
 
@@ -104,41 +149,91 @@ class _Matcher:
         wordings = [{"license": name, "text": text} for name, text in templates]
         table = spark.range(1, numPartitions=1).select(F.inline(_constant(wordings, "license string, text string")))
         worded = table.select("license", _words(_normalised(F.col("text"))).alias("words"))
-        records = worded.withColumn("bigrams", F.array_distinct(_bigrams(F.col("words")))).collect()
-        listed = [{"license": record.license, "bigrams": record.bigrams} for record in records]
+        records = worded.withColumn("bigrams", _bigrams(F.col("words"))).collect()
+        listed = [{"license": record.license, "bigrams": sorted(set(record.bigrams))} for record in records]
+        hashes = {pair: bigram for record in records for pair, bigram in zip(pairwise(record.words), record.bigrams)}
+        anchors = [
+            {"word": max(reversed(pair), key=len), "bigram": hashes[pair]}
+            for pair in _anchor_bigrams([record.words for record in records], least_dice)
+        ]
         self._templates = _constant(listed, "license string, bigrams array<bigint>")
-        self._anchors = F.lit(_anchor_words([record.words for record in records], least_dice)).cast("array<string>")
+        self._anchors = _constant(anchors, "word string, bigram bigint")
         self._least_dice = least_dice
 
     def matches(self, normalised: Column) -> Column:
-        """The best template of each passage that has one. A text without an anchor word is never cut into passages."""
+        """A text's matches in their order. It is cut into passages only if it holds enough of some template."""
+
+        def among(templates: Column) -> Column:
+            def in_sentences(sentences: Column) -> Column:
+                return _located(_without_overlaps(self._matching_runs(sentences, templates)), sentences)
+
+            return F.when(F.size(templates) > 0, let(_sentences(normalised), in_sentences)).otherwise(F.array())
+
+        def possible(words: Column) -> Column:
+            anchored = F.arrays_overlap(words, F.array_distinct(self._anchors.word))
+            return F.when(anchored, let(_bigrams(words), lambda bigrams: self._possible(bigrams, self._templates)))
+
+        return let(let(_words(normalised), possible), among)
+
+    def _possible(self, bigrams: Column, templates: Column) -> Column:
+        """The templates that some of these bigrams could match; null if there is no anchor among them."""
+
+        def sharing_enough(known: Column) -> Column:
+            def shares_enough(template: Column) -> Column:
+                shared = F.size(F.array_intersect(known, template.bigrams))
+                return let(shared, lambda most: _dice(most, most, template) >= self._least_dice)
+
+            return F.filter(templates, shares_enough)
+
+        known = F.array_intersect(bigrams, F.flatten(templates.bigrams))
+        return F.when(F.arrays_overlap(bigrams, self._anchors.bigram), let(known, sharing_enough))
+
+    def _matching_runs(self, sentences: Column, templates: Column) -> Column:
+        """``(first, last, until, match)`` for the runs that match. From ``last`` to ``until`` no new bigram comes.
+
+        One pass from the end carries the distinct bigrams that lie ahead, more of them than a match with the largest
+        template can have. So the work for each sentence is bounded, however long or repetitive the text is.
+        """
+
+        def scan(too_many: Column) -> Column:
+            def step(state: Column, first: Column) -> Column:
+                def with_runs(ahead: Column) -> Column:
+                    def add(near: Column) -> Column:
+                        more = F.concat(state.runs, self._runs_from(first, F.size(sentences), ahead, near))
+                        return F.when(F.size(near) > 0, more).otherwise(state.runs)
+
+                    runs = let(self._possible(ahead.bigram, templates), add)
+                    return F.struct(ahead.alias("ahead"), runs.alias("runs"))
 
-        def match(passage: Column) -> Column:
-            def located(best: Column) -> Column:
-                return best.withField("first_line", passage.first_line).withField("last_line", passage.last_line)
+                return let(F.slice(_bigrams_from(sentences, first, state.ahead), 1, too_many), with_runs)
 
-            return let(let(_words(passage.text), self._best_template), located)
+            start = F.struct(F.array().cast(_AHEAD).alias("ahead"), F.array().cast(_RUNS).alias("runs"))
+            return F.aggregate(F.sequence(F.size(sentences) - 1, F.lit(0)), start, step).runs
 
-        found = F.array_distinct(F.array_compact(F.transform(let(F.split(normalised, "\n"), _passages), match)))
-        return F.when(F.arrays_overlap(_words(normalised), self._anchors), found).otherwise(F.array())
+        largest = F.array_max(F.transform(templates, lambda template: F.size(template.bigrams)))
+        return let((F.ceil(largest * (2 / self._least_dice - 1)) + 1).cast("int"), scan)
 
-    def _best_template(self, words: Column) -> Column:
-        def among_templates(bigrams: Column) -> Column:
-            def dice(shared: Column, template: Column) -> Column:
-                return F.try_divide(2 * shared, F.size(bigrams) + F.size(template.bigrams))
+    def _runs_from(self, first: Column, end: Column, ahead: Column, templates: Column) -> Column:
+        def ending_at(entry: Column, place: Column) -> Column:
+            until = F.coalesce(F.get(ahead, place + 1).reach, end) - 1
+            best = let(F.slice(ahead.bigram, 1, place + 1), lambda bigrams: self._best_template(bigrams, templates))
+            match = F.when(until >= entry.reach, best).alias("match")
+            return F.struct(first.alias("first"), entry.reach.alias("last"), until.alias("until"), match)
 
-            def within_size_bounds(template: Column) -> Column:
-                """Two sets share no more than the smaller one holds."""
-                return dice(F.least(F.size(bigrams), F.size(template.bigrams)), template) >= self._least_dice
+        return F.filter(F.transform(ahead, ending_at), lambda run: run.match.isNotNull())
 
-            def compare(template: Column) -> Column:
-                def ranked(shared: Column) -> Column:
-                    score = dice(shared, template)
-                    match = F.struct(template.license.alias("license"), score.alias("dice"), shared.alias("shared"))
-                    return F.when(score >= self._least_dice, F.struct((-score).alias("rank"), match.alias("match")))
+    def _best_template(self, bigrams: Column, templates: Column) -> Column:
+        def within_size_bounds(template: Column) -> Column:
+            """Two sets share no more than the smaller one holds."""
+            most = F.least(F.size(bigrams), F.size(template.bigrams))
+            return _dice(most, F.size(bigrams), template) >= self._least_dice
 
-                return let(F.size(F.array_intersect(template.bigrams, bigrams)), ranked)
+        def compare(template: Column) -> Column:
+            def ranked(shared: Column) -> Column:
+                score = _dice(shared, F.size(bigrams), template)
+                match = F.struct(template.license.alias("license"), score.alias("dice"), shared.alias("shared"))
+                return F.when(score >= self._least_dice, F.struct((-score).alias("rank"), match.alias("match")))
 
-            return F.array_min(F.transform(F.filter(self._templates, within_size_bounds), compare)).match
+            return let(F.size(F.array_intersect(template.bigrams, bigrams)), ranked)
 
-        return F.when(F.arrays_overlap(words, self._anchors), let(F.array_distinct(_bigrams(words)), among_templates))
+        return F.array_min(F.transform(F.filter(templates, within_size_bounds), compare)).match

@@ -2,8 +2,9 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 
 from patronage.llm.license_templates import TEMPLATES
 from patronage.llm.licenses import with_licenses
@@ -16,20 +17,34 @@ def bigrams(text: str) -> set[tuple]:
 
 
 def brute_force(text: str, templates: list[tuple[str, set]]) -> set[tuple]:
-    lines = text.split("\n")
-    pattern = "".join("x" if re.search(r"\w", line) else " " for line in lines)
-    spans = {found.span() for kind in ("x", "x+", "x.*x") for found in re.finditer(kind, pattern)}
-    passages = [(start, end, " ".join(lines[start:end])) for start, end in spans]
-    passages += [(no, no + 1, sentence) for no, line in enumerate(lines) for sentence in re.split("[.!?] ", line)]
-    matches = set()
-    for start, end, passage in passages:
-        own = bigrams(passage)
+    parts = [(no, part) for no, line in enumerate(text.split("\n"), 1) for part in re.split("[.!?] ", line)]
+    sentences = [(no, part) for no, part in parts if re.search(r"\w", part)]
+    spans = combinations(range(len(sentences) + 1), 2)
+    passages = {(start, end): bigrams(" ".join(part for _, part in sentences[start:end])) for start, end in spans}
+    runs, kept, taken, matches = [], [], set(), set()
+    for (start, end), own in passages.items():
         rank, name, shared = min((-2 * len(own & b) / (len(own) + len(b)), name, len(own & b)) for name, b in templates)
         if -rank >= 0.8:
-            matches.add((name, -rank, shared, start + 1, end))
+            runs.append((rank * shared, end - start, start, end, (name, -rank, shared)))
+    for *_, start, end, match in sorted(runs):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            kept.append((start, end, match))
+    for start, end, match in kept:
+        while end not in taken and passages.get((start, end + 1)) == passages[start, end]:
+            end += 1
+        matches.add((*match, sentences[start][0], sentences[end - 1][0]))
     return matches
 
 
+def full_text(license_name: str) -> str:
+    return " ".join(max((wording for name, wording in TEMPLATES if name == license_name), key=len).split())
+
+
+def scan(spark, texts) -> list:
+    return sorted(with_licenses(documents(spark, [Doc(number, text) for number, text in enumerate(texts)])).collect())
+
+
 def test_pruning_loses_no_match(spark):
     draw, texts = random.Random(0), []
     for number, (_, wording) in enumerate(TEMPLATES * 4):
@@ -44,6 +59,27 @@ def test_pruning_loses_no_match(spark):
     assert "Python" not in plan_of(scanned)
 
 
+def test_a_whole_licence_inside_a_long_document_is_found_once(spark):
+    around, expected = textwrap.fill(prose(1, 600), 70), {}
+    for name, gap, width in product(["BSD-2-Clause", "BSD-3-Clause", "MIT"], ["\n", "\n\n"], [30, 78, 5_000]):
+        clauses = re.split(r" (?=\d\. |THIS SOFTWARE IS|THE SOFTWARE IS|The above)", full_text(name))
+        body = gap.join(textwrap.fill(clause, width) for clause in clauses)
+        first = (around + gap).count("\n") + 1
+        expected[gap.join([around, body, around])] = [(name, 1.0, len(bigrams(body)), first, first + body.count("\n"))]
+    assert [list(map(tuple, row.matches)) for row in scan(spark, expected)] == list(expected.values())
+
+
+def test_neighbouring_licences_and_repeated_lines_lose_no_match(spark):
+    mit = textwrap.wrap(full_text("MIT"), 78)
+    expected = {
+        " ".join(map(full_text, ["BSD-3-Clause", "MIT", "BSD-2-Clause"])): ["BSD-3-Clause", "MIT", "BSD-2-Clause"],
+        # A licence torn apart by a repeated line, made up for the test.
+        "\n".join([prose(1, 300), *mit[:3], *["next page"] * 2_000, *mit[3:], prose(2, 300)]): ["MIT"],
+        "All rights reserved.\n" * 500: ["All-Rights-Reserved"] * 500,
+    }
+    assert [[match.license for match in row.matches] for row in scan(spark, expected)] == list(expected.values())
+
+
 def test_headers_and_notices_are_found_and_other_texts_are_left_alone(spark):
     mit = max((wording for name, wording in TEMPLATES if name == "MIT"), key=len)
     header = "".join(f" * {line}\r\n" for line in ["Copyright (c) 2020 A. Madeup", "", *mit.split("\n")])
