@@ -26,17 +26,20 @@ _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió) ?:\s*$
 _PASSAGE_END = re.compile(r"[.!?](?:\s|$)|[。！？]|\n[ \t]*\n")
 _WORD = re.compile(r"\w+")
 
-_PARSED = "text string, passages array<struct<level: int, passage: bigint, length: int>>"
+_PARSED = """text string, wholes array<struct<level: int, key: bigint, levels: int>>,
+    sentences array<struct<level: int, stretch: int, sentence: bigint, length: int>>"""
 _SLICE_BYTES = 1_000_000
 
 
 def build_conversations(messages: DataFrame, scope: Sequence[str] = (), turn_format: str = TURN_FORMAT) -> DataFrame:
     """Link messages ``(message_id, sent, role, text)`` into conversations, and return one row per message.
 
-    A quoted sentence is traced to the latest earlier message that has it as its own text, among those that agree in the
-    ``scope`` columns, such as a mailing list. Case, punctuation and line wrapping do not matter. A message's parent is
-    the one that it quotes at the shallowest level; if several, the one quoted most, and then the latest. A message that
-    quotes nothing known starts a conversation. Messages are ordered by ``sent``, null first, and then by id.
+    A message's parent is the earlier one that it quotes at the shallowest level, among those that agree in the
+    ``scope`` columns, such as a mailing list. Case, punctuation and line wrapping do not matter. First choice is a
+    message whose own text is the whole quote; if several, the one whose own quotes agree with the most deeper levels.
+    Next is one that has all the quoted sentences. Failing that, each stretch and each sentence is traced to the latest
+    message that has it, and the one quoted most is taken. Ties go to the latest. A message that quotes nothing known
+    starts a conversation. Messages are ordered by ``sent``, null first, and then by id.
 
     The result has ``conversation_id`` (the first message's id), ``turn`` (from 0, by depth and then time, so that a
     reply follows what it answers), ``depth``, ``message_id``, ``parent_id``, ``role``, ``text`` without quotes and
@@ -71,41 +74,111 @@ def split_quotes(text: str) -> list[tuple[int, str]]:
     return [(level, "\n".join(content for _, content in run)) for level, run in groupby(reversed(lines), itemgetter(0))]
 
 
-def _passages(stretches: list[tuple[int, str]]) -> Iterator[tuple[int, int, int]]:
-    for level, stretch in stretches:
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+def _sentences(stretches: list[tuple[int, str]]) -> Iterator[tuple[int, int, str]]:
+    for place, (level, stretch) in enumerate(stretches):
         for sentence in _PASSAGE_END.split(stretch.casefold()):
             if normalised := " ".join(_WORD.findall(sentence)):
-                yield level, xxhash.xxh3_64_intdigest(normalised.encode()) - (1 << 63), len(normalised)
+                yield level, place, normalised
+
+
+def _wholes(sentences: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, int]]:
+    """``(level, key, levels)``: a hash of all the text at a level, of that with the next deeper level, and so on."""
+    by_level = groupby(sorted(sentences, key=itemgetter(0)), itemgetter(0))
+    digests = [(level, _hash(" ".join(text for *_, text in run))) for level, run in by_level]
+    for start, (level, _) in enumerate(digests):
+        key = 0
+        for levels, (deeper, digest) in enumerate(digests[start:], 1):
+            key = _hash(f"{key} {deeper - level} {digest}")
+            yield level, key, levels
 
 
 def _parse_all(texts: pa.Array) -> list[pa.Array]:
-    parsed = list(map(split_quotes, texts.to_pylist()))
-    own = ["\n".join(part.strip("\n") for level, part in message if not level and part.strip()) for message in parsed]
-    passage = pa.struct({"level": pa.int32(), "passage": pa.int64(), "length": pa.int32()})
-    distinct = [list(dict.fromkeys(_passages(stretches))) for stretches in parsed]
-    return [pa.array(own, pa.string()), pa.array(distinct, pa.list_(passage))]
+    own, wholes, hashed = [], [], []
+    for stretches in map(split_quotes, texts.to_pylist()):
+        sentences = list(_sentences(stretches))
+        own.append("\n".join(part.strip("\n") for level, part in stretches if not level and part.strip()))
+        wholes.append(list(_wholes(sentences)))
+        hashed.append([(level, place, _hash(text), len(text)) for level, place, text in dict.fromkeys(sentences)])
+    whole = pa.struct({"level": pa.int32(), "key": pa.int64(), "levels": pa.int32()})
+    sentence = pa.struct({"level": pa.int32(), "stretch": pa.int32(), "sentence": pa.int64(), "length": pa.int32()})
+    return [pa.array(own, pa.string()), pa.array(wholes, pa.list_(whole)), pa.array(hashed, pa.list_(sentence))]
 
 
 def _parents(numbered: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(no, parent)``. A quote meets a single original, however many messages have that sentence.
+    """``(no, parent)``. Sentences are traced only for messages whose shallowest quote is no message's whole text."""
+    wholes = numbered.select("no", "scope", F.inline("wholes")).withColumn("key", F.xxhash64("scope", "key"))
+    support = scratch.stage(_with_latest_holder(wholes.drop("scope"), scratch))
+    shallowest = F.array_min(F.array_remove("wholes.level", 0)).alias("level")
+    unplaced = scratch.stage(numbered.select("no", shallowest).dropna().join(support, ["no", "level"], "anti"))
+    support = support.withColumn("length", F.lit(0))
+    if not unplaced.isEmpty():
+        support = support.unionByName(_trace_excerpts(numbered, unplaced, scratch).withColumn("levels", F.lit(0)))
+    rank = F.struct(-F.col("level"), "levels", "length", "parent")
+    return support.groupBy("no").agg(F.max_by("parent", rank).alias("parent"))
+
+
+def _trace_excerpts(numbered: DataFrame, replies: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(no, level, parent, length)``: how much a reply quotes of a message, by levels, by stretches and by sentences.
+
+    Sentences that no earlier message has, such as a mark for an omission, are no part of an excerpt.
+    """
+
+    def sentences_of(messages: DataFrame) -> DataFrame:
+        found = messages.select("no", "scope", F.inline("sentences"))
+        return found.withColumn("sentence", F.xxhash64("scope", "sentence")).drop("scope")
+
+    own = scratch.stage(sentences_of(numbered).where("level = 0").select("sentence", "no").distinct())
+    spread = own.groupBy("sentence").agg(F.count("*").alias("holders"), F.min("no").alias("earliest"))
+    quoted = scratch.stage(sentences_of(numbered.join(replies, "no", "semi")).where("level > 0"))
+    known = lookup_join(quoted, spread, "sentence").where("earliest < no")
+    parts = known.select("*", F.posexplode(F.array("level", "stretch", "sentence")).alias("grain", "part"))
+    excerpts = parts.groupBy("no", "level", "grain", "part").agg(
+        F.sort_array(F.collect_set("sentence")).alias("sentences"),
+        F.min(F.struct("holders", "sentence")).sentence.alias("rarest"),
+        F.sum("length").alias("length"),
+    )
+    excerpts = scratch.stage(excerpts.withColumn("key", F.xxhash64("sentences")))
+    originals = _holders(excerpts, own).withColumn("level", F.lit(0))
+    uses = scratch.stage(excerpts.drop("sentences", "rarest").unionByName(originals, allowMissingColumns=True))
+    traced = _with_latest_holder(uses, scratch)
+    return traced.groupBy("no", "level", "grain", "parent").agg(F.sum("length").alias("length")).drop("grain")
+
+
+def _holders(excerpts: DataFrame, own: DataFrame) -> DataFrame:
+    """``(key, no)`` for every message that has all of an excerpt's sentences.
+
+    Such a message has the rarest of them, so only those are tried, and only once for all copies of the excerpt.
+    """
+    distinct = excerpts.select("key", "sentences", F.col("rarest").alias("sentence")).distinct()
+    needed = distinct.join(own, "sentence").select(
+        "key", "no", F.size("sentences").alias("needed"), F.explode("sentences").alias("sentence")
+    )
+    found = needed.join(own, ["sentence", "no"], "semi").groupBy("key", "no", "needed").count()
+    return found.where(F.col("count") == F.col("needed")).select("key", "no")
+
+
+def _with_latest_holder(uses: DataFrame, scratch: Scratch) -> DataFrame:
+    """The quotes among uses ``(key, no, level)``, each with the latest earlier original of its key as ``parent``.
 
-    Counting a sentence's originals in order of time gives the latest one the same number as the quotes after it.
+    Counting a key's originals in order of time gives the latest one the same number as the quotes after it. So a quote
+    meets a single original, however many messages have that key.
     """
-    found = numbered.select("no", "scope", F.inline("passages"))
-    is_original = (F.col("level") == 0).cast("int").alias("is_original")
-    uses = found.select(F.xxhash64("scope", "passage").alias("passage"), "no", "level", "length", is_original)
-    counted = with_history(uses, "passage", ["no", "is_original", "level"], "is_original", "originals")
-    counted = scratch.stage(counted.select(F.struct("passage", "originals").alias("original"), "no", "level", "length"))
+    marked = uses.withColumn("is_original", (F.col("level") == 0).cast("int"))
+    counted = with_history(marked, "key", ["no", "is_original", "level"], "is_original", "originals")
+    counted = scratch.stage(counted.select(F.struct("key", "originals").alias("original"), *uses.drop("key").columns))
     originals = counted.where("level = 0").select("original", F.col("no").alias("parent"))
-    traced = lookup_join(counted.where("level > 0"), originals, "original")
-    support = traced.groupBy("no", "level", "parent").agg(F.sum("length").alias("length"))
-    return support.groupBy("no").agg(F.max_by("parent", F.struct(-F.col("level"), "length", "parent")).alias("parent"))
+    return lookup_join(counted.where("level > 0"), originals, "original").drop("original")
 
 
 def _with_ancestry(ids: DataFrame, parents: DataFrame, scratch: Scratch) -> DataFrame:
     """Each message with its ``parent_id``, its first ancestor ``up`` and ``up_id``, and its ``depth`` below that.
 
-    Every pass doubles the distance that each message points up, so a chain of n replies takes log n passes.
+    Every pass doubles the distance that each message points up, so a chain of n replies takes log n passes. Only
+    messages that have not yet arrived are joined again.
     """
     pointing = ids.join(parents, "no", "left").select(
         "no", "message_id", F.coalesce("parent", "no").alias("up"), F.col("parent").isNull().alias("arrived")
@@ -116,5 +189,7 @@ def _with_ancestry(ids: DataFrame, parents: DataFrame, scratch: Scratch) -> Data
     while not (placed := scratch.stage(placed)).where(~F.col("arrived")).isEmpty():
         onward = placed.select(F.col("no").alias("up"), F.struct("up", "up_id", "depth", "arrived").alias("onward"))
         jump = {name: F.col("onward")[name] for name in ("up", "up_id", "arrived")}
-        placed = placed.join(onward, "up").withColumns(jump | {"depth": F.expr("depth + onward.depth")}).drop("onward")
+        moving = placed.where(~F.col("arrived")).join(onward, "up")
+        moved = moving.withColumns(jump | {"depth": F.expr("depth + onward.depth")}).drop("onward")
+        placed = placed.where("arrived").unionByName(moved)
     return placed

@@ -7,6 +7,11 @@ from tests.llm.corpora import prose
 SCHEMA = "message_id bigint, sent int, role string, text string, forum string"
 
 
+def parents_of(spark, texts: list[str]) -> list[int | None]:
+    messages = small_table(spark, [(n, n, "user", text, "a") for n, text in enumerate(texts)], SCHEMA)
+    return [row.parent_id for row in build_conversations(messages).orderBy("message_id").collect()]
+
+
 def test_quote_levels_are_parsed_and_attribution_lines_dropped():
     text = "Kim wrote:\r\n\r\n> Ash wrote:\n> > deep\n>> deeper\n> middle\nmine, a > b\nand then I wrote:"
     assert split_quotes(text) == [(0, ""), (2, "deep\ndeeper"), (1, "middle"), (0, "mine, a > b\nand then I wrote:")]
@@ -50,6 +55,28 @@ def test_replies_find_their_parents_and_lose_their_quotes(spark):
     assert turns[2].formatted == "<|im_start|>assistant\nUse a key.<|im_end|>\n"
 
 
+def test_conversations_that_share_their_middle_turns_stay_apart(spark):
+    texts = [f"Question {n}?" for n in range(30)]
+    for answer in ("Let me think.", "Please continue.", "Answer {}."):
+        texts += ["> " + text.replace("\n", "\n> ") + "\n" + answer.format(n) for n, text in enumerate(texts[-30:])]
+    assert parents_of(spark, texts) == [None] * 30 + list(range(90))
+
+
+def test_a_later_message_with_part_of_a_quote_does_not_take_the_reply(spark):
+    expected = {
+        "That is a very good question. Use a key. Then sort.": None,
+        "That is a very good question. Nobody knows.": None,
+        "Use a key. Or knock.": None,
+        "Shuffle. Then sort.": None,
+        "> That is a very good question. Use a key. Then sort.\nAll of it.": 0,
+        "> That is a very good question. Use a key.\nIts beginning.": 0,
+        "> That is a very good question.\nIn between.\n> Snipped. Then sort.\nIts end.": 0,
+        "> That is a very good question. Use a key.\nOne message.\n> Shuffle.\nAnd another.": 0,
+        "> That is a very good question.\nEither of two.": 1,
+    }
+    assert parents_of(spark, list(expected)) == list(expected.values())
+
+
 def test_a_long_chain_is_one_conversation(spark):
     chain = [(100 - n, n, "user", f"> step {n - 1}\nstep {n}", "a") for n in range(40)]
     turns = build_conversations(small_table(spark, chain, SCHEMA)).orderBy("turn").collect()
