@@ -74,7 +74,12 @@ _CREATIVE_COMMONS = {
 }
 
 # A one-line notice is one of these openings and the name of a licence.
-_OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
+_VERBS = ("licensed", "released", "distributed", "available")
+_SUBJECTS = ("work", "project", "software", "code", "file", "library", "package", "program")
+_OPENINGS = (
+    *(f"{verb.capitalize()} under" for verb in _VERBS),
+    *(f"This {subject} is {verb} under" for subject in _SUBJECTS for verb in _VERBS),
+)
 _NAMES = [
     ("MIT", "the MIT License"),
     ("ISC", "the ISC License"),
@@ -91,6 +96,16 @@ _NAMES = [
     ),
 ]
 
+# An SPDX line is this tag and the identifier of a licence.
+_SPDX_TAG = "SPDX-License-Identifier:"
+_IDENTIFIERS = [
+    *((spdx, spdx) for spdx in (*dict(_NAMES), "Unlicense")),
+    *((spdx, f"{spdx}-{versions}") for spdx in _GNU for versions in ("only", "or-later")),
+]
+
+# What notices say before the name of their licence. Alone, as on a wrapped line, it points to none.
+LEAD_INS = (*(f"{opening} {article}" for opening in _OPENINGS for article in ("the", "a")), _SPDX_TAG)
+
 # Each licence text: the paragraph that sets it apart, and the rest.
 _TEXTS = {
     "MIT": (_MIT_GRANT, _MIT_TERMS),
@@ -103,6 +118,7 @@ _TEXTS = {
 # Pairs of a licence and one of its wordings.
 TEMPLATES = (
     *((spdx, f"{opening} {name}") for spdx, name in _NAMES for opening in _OPENINGS),
+    *((spdx, f"{_SPDX_TAG} {identifier}") for spdx, identifier in _IDENTIFIERS),
     *((spdx, text) for spdx, (grant, terms) in _TEXTS.items() for text in (grant, f"{grant} {terms}")),
     *((spdx, _GNU_GRANT.format(name=name, version=version)) for spdx, (name, version) in _GNU.items()),
     ("MPL-2.0", _MOZILLA_HEADER),

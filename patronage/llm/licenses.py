@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.license_templates import TEMPLATES
+from patronage.llm.license_templates import LEAD_INS, TEMPLATES
 from patronage.llm.rows import let, spare_names
 from patronage.llm.texts import whole_text
 
@@ -31,7 +31,8 @@ def with_licenses(
     punctuation, comment marks, addresses and copyright statements. A match is the best template of such a passage, if
     their Dice coefficient is ``least_dice`` or more: ``(license, dice, shared, first_line, last_line)``, with lines
     counted from 1. Of passages that overlap, the one with the highest ``dice`` times ``shared`` bigrams is kept, and
-    then the shortest, so a licence text counts once and its parts do not count as other licences.
+    then the shortest, so a licence text counts once and its parts do not count as other licences. The opening of a
+    notice without the name of a licence matches nothing.
 
     The document's licence is that of the match with the most ``shared`` bigrams. Ties go to the higher coefficient and
     then to the first name. Without a match, as in a null or empty text, ``matches`` is empty and the other two columns
@@ -147,9 +148,11 @@ class _Matcher:
 
     def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], least_dice: float) -> None:
         wordings = [{"license": name, "text": text} for name, text in templates]
+        wordings += [{"license": None, "text": text} for text in LEAD_INS]
         table = spark.range(1, numPartitions=1).select(F.inline(_constant(wordings, "license string, text string")))
         worded = table.select("license", _words(_normalised(F.col("text"))).alias("words"))
-        records = worded.withColumn("bigrams", _bigrams(F.col("words"))).collect()
+        hashed = worded.withColumn("bigrams", _bigrams(F.col("words"))).collect()
+        records, lead_ins = hashed[: len(templates)], hashed[len(templates) :]
         listed = [{"license": record.license, "bigrams": sorted(set(record.bigrams))} for record in records]
         hashes = {pair: bigram for record in records for pair, bigram in zip(pairwise(record.words), record.bigrams)}
         anchors = [
@@ -158,6 +161,8 @@ class _Matcher:
         ]
         self._templates = _constant(listed, "license string, bigrams array<bigint>")
         self._anchors = _constant(anchors, "word string, bigram bigint")
+        nameless = sorted({bigram for record in lead_ins for bigram in record.bigrams})
+        self._nameless = _constant([{"bigram": bigram} for bigram in nameless], "bigram bigint").bigram
         self._least_dice = least_dice
 
     def matches(self, normalised: Column) -> Column:
@@ -236,4 +241,5 @@ class _Matcher:
 
             return let(F.size(F.array_intersect(template.bigrams, bigrams)), ranked)
 
-        return F.array_min(F.transform(F.filter(templates, within_size_bounds), compare)).match
+        best = F.array_min(F.transform(F.filter(templates, within_size_bounds), compare)).match
+        return F.when(F.size(F.array_except(bigrams, self._nameless)) > 0, best)

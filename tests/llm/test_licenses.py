@@ -6,7 +6,7 @@ import textwrap
 from collections import Counter
 from itertools import combinations, pairwise, product
 
-from patronage.llm.license_templates import TEMPLATES
+from patronage.llm.license_templates import LEAD_INS, TEMPLATES
 from patronage.llm.licenses import with_licenses
 from tests.llm.corpora import ODD_DOCS, Doc, documents, prose
 from tests.support import plan_of
@@ -16,6 +16,9 @@ def bigrams(text: str) -> set[tuple]:
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
+NAMELESS = set().union(*map(bigrams, LEAD_INS))
+
+
 def brute_force(text: str, templates: list[tuple[str, set]]) -> set[tuple]:
     parts = [(no, part) for no, line in enumerate(text.split("\n"), 1) for part in re.split("[.!?] ", line)]
     sentences = [(no, part) for no, part in parts if re.search(r"\w", part)]
@@ -24,7 +27,7 @@ def brute_force(text: str, templates: list[tuple[str, set]]) -> set[tuple]:
     runs, kept, taken, matches = [], [], set(), set()
     for (start, end), own in passages.items():
         rank, name, shared = min((-2 * len(own & b) / (len(own) + len(b)), name, len(own & b)) for name, b in templates)
-        if -rank >= 0.8:
+        if -rank >= 0.8 and own - NAMELESS:
             runs.append((rank * shared, end - start, start, end, (name, -rank, shared)))
     for *_, start, end, match in sorted(runs):
         if taken.isdisjoint(range(start, end)):
@@ -99,6 +102,27 @@ def test_headers_and_notices_are_found_and_other_texts_are_left_alone(spark):
     assert {row["_matches"] for row in scanned} == {"extra"}
 
 
+def test_common_notices_and_spdx_lines_name_their_licence(spark):
+    expected = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This software is released under the MIT License.": "MIT",
+        "Distributed under the MIT License. See the file beside this one.": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1+": "LGPL-2.1",
+        "Madeup is distributed under the BSD 3-Clause license.": "BSD-3-Clause",
+        "The source code is available under the Apache License (version 2.0).": "Apache-2.0",
+        "This library is licensed under the\nMIT licence.": "MIT",
+        "This library is licensed under the\nMadeup Widgets Agreement.": None,
+        "This project is licensed under the Madeup License.": None,
+        "This file is available under the downloads tab.": None,
+        "SPDX-License-Identifier: Madeup": None,
+        "SPDX-License-Identifier:": None,
+    }
+    scanned = scan(spark, [f"{prose(1, 90)}\n{notice}\n{prose(2, 90)}" for notice in expected])
+    assert dict(zip(expected, (row.license for row in scanned))) == expected
+
+
 def test_a_tie_goes_to_the_first_name_and_an_empty_table_stays_empty(spark):
     templates = [("B", "same short words"), ("A", "Same, short words!")]
     assert with_licenses(documents(spark, [Doc(1, "same short words")]), templates).first().license == "A"
