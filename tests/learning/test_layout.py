@@ -3,8 +3,13 @@
 import numpy as np
 import pytest
 
+from patronage.learning.boosting import Boosting, fit_classifier
 from patronage.learning.layout import MAX_ROWS_PER_FIT_TASK, ROWS_PER_TASK_SETTING, fit_task_count, lay_out
-from tests.support import points_table, rows, settings
+from patronage.plans.churn import model
+from patronage.plans.churn.evaluation import compare_churn_models
+from tests.support import points_table, rows, settings, write_tables
+
+STUMP = Boosting(trees=1, depth=1, learning_rate=0.3)
 
 
 @pytest.fixture
@@ -14,6 +19,27 @@ def points(spark):
         yield points_table(spark, np.random.default_rng(0).normal(size=(200, 2)))
 
 
+@pytest.fixture
+def customers(spark, tmp_path):
+    """A data folder with two equal classes of customers, which count as twenty tasks' worth of rows."""
+    records = [{"row_no": no, "customer_id": no, "churn": no % 2, "tenure_months": no % 10} for no in range(100)]
+    with settings(spark, {ROWS_PER_TASK_SETTING: 5}):
+        yield write_tables(tmp_path, fact_customers=records)
+
+
+@pytest.fixture
+def tasks_per_fit(monkeypatch) -> list[int]:
+    """The number of partitions that each churn classifier is fitted on."""
+    seen = []
+
+    def fit(training, *arguments):
+        seen.append(training.rdd.getNumPartitions())
+        return fit_classifier(training, *arguments)
+
+    monkeypatch.setattr(model, "fit_classifier", fit)
+    return seen
+
+
 def test_a_hundred_times_the_rows_take_ten_times_the_tasks(points):
     laid_out = lay_out(points, "id")
     assert laid_out.rdd.getNumPartitions() == 10
@@ -23,3 +49,8 @@ def test_a_hundred_times_the_rows_take_ten_times_the_tasks(points):
 def test_the_rows_of_a_task_stay_bounded(spark):
     assert [fit_task_count(spark, size) for size in (0, 10**4, 10**6, 10**8)] == [1, 1, 10, 100]
     assert fit_task_count(spark, 10**10) == 10**10 // MAX_ROWS_PER_FIT_TASK
+
+
+def test_compared_models_share_their_tasks(spark, customers, tasks_per_fit):
+    assert compare_churn_models(spark, customers, {"stump": STUMP}).count() == 1
+    assert tasks_per_fit == [2] * 6
