@@ -6,7 +6,7 @@ import pytest
 from patronage.learning.boosting import Boosting, fit_classifier
 from patronage.learning.layout import MAX_ROWS_PER_FIT_TASK, ROWS_PER_TASK_SETTING, fit_task_count, lay_out
 from patronage.plans.churn import model
-from patronage.plans.churn.evaluation import compare_churn_models
+from patronage.plans.churn.evaluation import churn_cross_validation, compare_churn_models
 from tests.support import points_table, rows, settings, write_tables
 
 STUMP = Boosting(trees=1, depth=1, learning_rate=0.3)
@@ -54,3 +54,8 @@ def test_the_rows_of_a_task_stay_bounded(spark):
 def test_compared_models_share_their_tasks(spark, customers, tasks_per_fit):
     assert compare_churn_models(spark, customers, {"stump": STUMP}).count() == 1
     assert tasks_per_fit == [2] * 6
+
+
+def test_folds_share_their_tasks(spark, customers, tasks_per_fit):
+    assert churn_cross_validation(spark, customers, STUMP).count() == 100
+    assert tasks_per_fit == [2] * 5
