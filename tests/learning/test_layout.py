@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from patronage.learning import kmeans
 from patronage.learning.boosting import Boosting, fit_classifier
 from patronage.learning.layout import MAX_ROWS_PER_FIT_TASK, ROWS_PER_TASK_SETTING, fit_task_count, lay_out
 from patronage.plans.churn import model
 from patronage.plans.churn.evaluation import churn_cross_validation, compare_churn_models
+from patronage.sources.workspace import cached
 from tests.support import points_table, rows, settings, write_tables
 
 STUMP = Boosting(trees=1, depth=1, learning_rate=0.3)
@@ -59,3 +61,11 @@ def test_compared_models_share_their_tasks(spark, customers, tasks_per_fit):
 def test_folds_share_their_tasks(spark, customers, tasks_per_fit):
     assert churn_cross_validation(spark, customers, STUMP).count() == 100
     assert tasks_per_fit == [2] * 5
+
+
+@pytest.mark.parametrize(("k", "tasks"), [(3, 10), (24, 20)])
+def test_k_means_gets_many_tasks_only_for_many_centres(points, monkeypatch, k, tasks):
+    seen = []
+    monkeypatch.setattr(kmeans, "cached", lambda table: seen.append(table.rdd.getNumPartitions()) or cached(table))
+    assert len(kmeans.fit_centres(points, "id", k, iterations=2)) == k
+    assert seen[0] == tasks
