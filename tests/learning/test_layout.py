@@ -5,7 +5,7 @@ import pytest
 
 from patronage.learning import kmeans
 from patronage.learning.boosting import Boosting, fit_classifier
-from patronage.learning.layout import MAX_ROWS_PER_FIT_TASK, ROWS_PER_TASK_SETTING, fit_task_count, lay_out
+from patronage.learning.layout import MAX_ROWS_PER_FIT_TASK, ROWS_PER_TASK_SETTING, fit_task_count, lay_out, spread
 from patronage.plans.churn import model
 from patronage.plans.churn.evaluation import churn_cross_validation, compare_churn_models
 from patronage.sources.workspace import cached
@@ -69,3 +69,9 @@ def test_k_means_gets_many_tasks_only_for_many_centres(points, monkeypatch, k, t
     monkeypatch.setattr(kmeans, "cached", lambda table: seen.append(table.rdd.getNumPartitions()) or cached(table))
     assert len(kmeans.fit_centres(points, "id", k, iterations=2)) == k
     assert seen[0] == tasks
+
+
+@pytest.mark.parametrize(("rows_per_core", "waves"), [(2_000, 1), (200_000, 1), (600_000, 3)])
+def test_scoring_fills_whole_waves_of_tasks(spark, rows_per_core, waves):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(cores * rows_per_core), "id").rdd.getNumPartitions() == waves * cores
