@@ -88,6 +88,7 @@ OPTIONS = {
     "training_year": {"type": int, "help": "year to learn from (default: %(default)s)"},
     "forecast_year": {"type": int, "help": "year to forecast (default: %(default)s)"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch (default: all that have arrived)"},
+    "groups": {"type": int, "help": "groups of customers in a new stream's state (default: %(default)s)"},
     "every": {"help": "keep running, and look for new files at an interval such as '5 minutes'"},
     "ask": {"type": pkgutil.resolve_name, "help": "module:function that answers a prompt (default: hosted model)"},
     "tasks": {"type": int, "help": "tasks that send requests (default: %(default)s)"},

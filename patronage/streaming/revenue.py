@@ -1,9 +1,8 @@
 """Revenue figures that follow billing rows and orders as they arrive."""
 
 from collections.abc import Iterator
-from math import isnan, nan
-from statistics import fmean
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from patronage.plans.customers import KEY
 from patronage.plans.job import JobResult, finish
 from patronage.plans.revenue.billing import IDENTITY, complete_transactions
 from patronage.plans.revenue.orders import with_parsed_date, with_revenue
+from patronage.sources.files import is_file, read_text, write_text
 from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.schemas import ORDERS, TRANSACTIONS, ddl
 from patronage.sources.tables import table_path
@@ -24,6 +24,9 @@ from patronage.streaming.runner import read_arrivals, run_stream, upserting, wit
 
 RECENT_ORDERS = 3
 
+# Handing a group and its state to Python costs as much as updating thousands of customers, so customers share groups.
+CUSTOMER_GROUPS = 4096
+
 _QUARTER_TOTALS = {"fiscal_quarter": "string", "transaction_count": "bigint", "revenue_usd": "double"}
 _CUSTOMER_VALUES = {
     KEY: "bigint",
@@ -34,8 +37,16 @@ _CUSTOMER_VALUES = {
     "revenue_growth_usd": "double",
     "rolling_revenue_usd": "double",
 }
-_ORDER_SUMMARIES = f"{KEY} bigint, date string, row_no bigint, revenue_usd double, orders bigint, total double"
-_CUSTOMER_STATE = "orders bigint, total double, dates array<string>, row_nos array<bigint>, revenues array<double>"
+_ORDER_SUMMARIES = {
+    KEY: "long",
+    "date": "long",
+    "row_no": "long",
+    "revenue_usd": "double",
+    "orders": "long",
+    "total": "double",
+}
+_PACKED_SUMMARY = np.dtype([(name, "<i8" if kind == "long" else "<f8") for name, kind in _ORDER_SUMMARIES.items()])
+_UNDATED = np.iinfo(np.int64).max
 
 
 def run_quarter_revenue_stream(
@@ -66,39 +77,74 @@ def _summarize_orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield ordered.assign(**{name: value.where(age == 0, 0) for name, value in sums.items()})[age < RECENT_ORDERS]
 
 
-def _update_customer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a batch's summaries into one customer's state, and give the customer's new row."""
-    count, value, *columns = state.get if state.exists else (0, 0.0)
-    recent = list(zip(*columns))
+def _merged(summaries: np.ndarray) -> np.ndarray:
+    """Each customer's last three orders, newest first; the newest carries the count and total of all."""
+    ordered = summaries[np.lexsort((summaries["row_no"], summaries["date"], summaries[KEY]))[::-1]]
+    newest = np.flatnonzero(np.append(True, ordered[KEY][1:] != ordered[KEY][:-1]))
+    for name in ("orders", "total"):
+        sums = np.add.reduceat(ordered[name], newest)
+        ordered[name] = 0
+        ordered[name][newest] = sums
+    age = np.arange(len(ordered)) - newest.repeat(np.diff(newest, append=len(ordered)))
+    return ordered[age < RECENT_ORDERS]
+
+
+def _customer_values(merged: np.ndarray, customers: np.ndarray) -> pd.DataFrame:
+    """The rows of the given customers. An unknown revenue is NaN here, and turns back into null on the way out."""
+    newest = np.flatnonzero((merged["orders"] > 0) & np.isin(merged[KEY], customers))
+    latest, age = merged[newest], np.arange(RECENT_ORDERS)[:, None]
+    recent = np.where(age < latest["orders"], merged["revenue_usd"].take(newest + age, mode="clip"), np.nan)
+    known = (~np.isnan(recent)).sum(axis=0)
+    revenues = recent[0], recent[0] - recent[1], np.nansum(recent, axis=0) / np.where(known, known, np.nan)
+    figures = latest[KEY], latest["orders"], latest["total"], latest["row_no"], *revenues
+    return pd.DataFrame(dict(zip(_CUSTOMER_VALUES, figures)))
+
+
+def _update_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a batch's summaries into one group's state, and give the new rows of the customers that they concern."""
+    merged, changed = np.frombuffer(state.get[0] if state.exists else b"", _PACKED_SUMMARY), np.empty(0, np.int64)
     for summaries in batches:
-        count, value = count + sum(summaries["orders"].tolist()), value + sum(summaries["total"].tolist())
-        recent += zip(*(summaries[name].tolist() for name in ("date", "row_no", "revenue_usd")))
-        recent = sorted(recent, reverse=True)[:RECENT_ORDERS]
-    dates, row_nos, revenues = map(list, zip(*recent))
-    state.update((count, value, dates, row_nos, revenues))
-    # Pandas holds an unknown revenue as NaN, which turns back into null on the way out.
-    known, (last, previous, *_) = [revenue for revenue in revenues if not isnan(revenue)], [*revenues, nan]
-    figures = *key, count, value, row_nos[0], last, last - previous, fmean(known or [nan])
-    yield pd.DataFrame({name: [figure] for name, figure in zip(_CUSTOMER_VALUES, figures)})
+        arrived = np.empty(len(summaries), _PACKED_SUMMARY)
+        for name in _ORDER_SUMMARIES:
+            arrived[name] = summaries[name].to_numpy()
+        merged, changed = _merged(np.concatenate([merged, arrived])), np.union1d(changed, arrived[KEY])
+    state.update((merged.tobytes(),))
+    yield _customer_values(merged, changed)
+
+
+def _group_count(spark: SparkSession, output: str, wanted: int) -> int:
+    """The number of groups that the stream first ran with. With any other, customers would lose their state."""
+    if wanted < 1:
+        raise ValueError(f"groups must be at least 1, not {wanted}")
+    path = f"{output}/checkpoint/customer_groups"
+    if not is_file(spark, path):
+        write_text(spark, path, str(wanted))
+    return int(read_text(spark, path))
 
 
 def run_customer_value_stream(
-    spark: SparkSession, orders: str, output: str, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    orders: str,
+    output: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    groups: int = CUSTOMER_GROUPS,
 ) -> JobResult:
     """Keep each customer's lifetime value, latest revenue, growth and rolling mean up to date in ``values``.
 
     A late order takes its place by date, so the result does not depend on the order of arrival. Each customer's count,
-    total and last three orders live in the stream's state, so a batch costs only as much as the customers in it.
+    total and last three orders live in the stream's state, in one of ``groups`` hashed groups, so a batch costs only as
+    much as the groups in it. Allow a group for every few thousand customers; a stream keeps the number it began with.
     """
     arrivals = drop_incomplete(read_arrivals(spark, orders, ORDERS, files_per_batch), [KEY])
-    # As text, dates sort in order of time, and a tilde puts the undated orders last.
-    date = F.coalesce(F.col("transaction_date").cast("string"), F.lit("~")).alias("date")
+    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', transaction_date)")
     values = (
         with_parsed_date(with_revenue(arrivals))
-        .select(KEY, date, "row_no", "revenue_usd")
-        .mapInPandas(_summarize_orders, _ORDER_SUMMARIES)
-        .groupBy(KEY)
-        .applyInPandasWithState(_update_customer, ddl(_CUSTOMER_VALUES), _CUSTOMER_STATE, "update", "NoTimeout")
+        .select(KEY, F.coalesce(seconds, F.lit(_UNDATED)).alias("date"), "row_no", "revenue_usd")
+        .mapInPandas(_summarize_orders, ddl(_ORDER_SUMMARIES))
+        .withColumn("group", F.pmod(F.xxhash64(KEY), F.lit(_group_count(spark, output, groups))))
+        .groupBy("group")
+        .applyInPandasWithState(_update_group, ddl(_CUSTOMER_VALUES), "summaries binary", "update", "NoTimeout")
     )
     table = KeyedTable(spark, f"{output}/values", _CUSTOMER_VALUES, [KEY])
     run_stream(spark, upserting(values, table), output, every)

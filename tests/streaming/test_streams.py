@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from patronage.learning.boosting import Boosting
+from patronage.sources.schemas import ORDERS
 from patronage.sources.tables import load, table_path
 from patronage.streaming import sql
 from patronage.streaming.engagement import run_engagement_stream, run_low_usage_stream
 from patronage.streaming.revenue import run_customer_value_stream, run_quarter_revenue_stream
 from patronage.streaming.runner import without_repeats
 from patronage.streaming.scoring import UsageModel, run_churn_scoring_stream
-from tests.support import assert_same_rows, exact_auc, first_records_of, frame, run_sql
+from tests.support import assert_same_rows, exact_auc, first_records_of, frame, rows, run_sql, write_rows
 
 FEW_TREES = Boosting(trees=5, depth=3, learning_rate=0.3)
 
@@ -61,6 +62,21 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, odd_data, tmp_path, j
     assert_same_rows(resumed.table, run_sql(expected, odd_data))
 
 
+def test_customers_share_state_but_only_changed_ones_are_written(spark, tmp_path):
+    def arrive(name: str, orders: list[tuple], groups: int):
+        columns = "row_no", "customer_id", "transaction_date", "unit_price"
+        write_rows(tmp_path / "inbox" / name, ORDERS, [dict(zip(columns, order), quantity=1) for order in orders])
+        return run_customer_value_stream(spark, str(tmp_path / "inbox"), str(tmp_path), groups=groups).table
+
+    arrive("early.parquet", [(no, no, "2024-03-01", 8.0) for no in range(40)], groups=2)
+    late = [(40, 0, None, None), (41, 0, "1969-12-31", 1.0), (42, 0, "2024-01-01", 2.0), (43, 1, "2024-02-01", 3.0)]
+    values = arrive("late.parquet", late, groups=7)
+    changed = [(0, 4, 11.0, 40, None, None, 5.0), (1, 2, 11.0, 1, 8.0, 5.0, 5.5)]
+    assert rows(values) == changed + [(no, 1, 8.0, no, 8.0, None, 8.0) for no in range(2, 40)]
+    assert rows(spark.read.parquet(str(tmp_path / "values" / "1.changes")).select(values.columns)) == changed
+    assert spark.read.format("statestore").load(str(tmp_path / "checkpoint")).count() == 2
+
+
 def test_customer_records_that_arrive_after_an_alert_fill_in_its_value(spark, small_data, tmp_path):
     early, late = shuffled_parts(small_data, "fact_customers", 2)
     usage, inbox = table_path(small_data, "fact_usage_monthly"), tmp_path / "inbox"
