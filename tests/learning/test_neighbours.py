@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.learning import linkage, regions
+from patronage.learning import linkage, neighbours, regions
 from patronage.learning.components import EDGES_AT_ONCE, connected_components
 from patronage.learning.density import NOISE, density_clusters
 from patronage.learning.neighbours import nearest_neighbours
@@ -47,6 +47,19 @@ def test_the_exact_search_finds_the_nearest(spark, dimensions):
     np.testing.assert_allclose(*find_neighbours(spark, awkward_points(dimensions), 5))
 
 
+def test_a_region_answers_its_visitors_one_batch_at_a_time(spark, monkeypatch):
+    closest, batch_rows = neighbours._closest, 16
+
+    def closest_of_one_batch(*arguments):
+        best = closest(*arguments)
+        assert (best.query < batch_rows).all()
+        return best
+
+    monkeypatch.setattr(neighbours, "_closest", closest_of_one_batch)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        np.testing.assert_allclose(*find_neighbours(spark, awkward_points(7, count=600), 5))
+
+
 @pytest.mark.parametrize("count", [1, 4])
 def test_with_too_few_points_all_others_are_neighbours(spark, count):
     np.testing.assert_allclose(*find_neighbours(spark, np.arange(count * 2.0).reshape(count, 2), 5))
