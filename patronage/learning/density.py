@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patronage.learning.linkage import link_within
 from patronage.learning.neighbours import search, with_search_radius, without_surplus_copies
 from patronage.learning.regions import Regions
-from patronage.operators.joins import lookup_join, small_lookup_join
+from patronage.operators.joins import lookup_join, not_broadcast, small_lookup_join
 from patronage.sources.workspace import materialize
 
 NOISE = -1
@@ -26,12 +26,14 @@ def density_clusters(df: DataFrame, key: str, radius: float = 0.5, min_points: i
     rows = df.select(F.col(key).alias("id"), "features")
     points = without_surplus_copies(rows, min_points)
     sparse = materialize(_sparse_points(points, radius, min_points))
-    core = materialize(link_within(points.where("copy_no = 1").join(sparse, "id", "left_anti"), radius))
+    dense = points.where("copy_no = 1").join(not_broadcast(sparse), "id", "left_anti")
+    core = materialize(link_within(dense, radius))
 
     labels = core.select("features", F.lit("core").alias("role"), "cluster").unionByName(_label_sparse(sparse, core))
-    labelled = materialize(lookup_join(rows, labels, "features").select(F.col("id").alias(key), "role", "cluster"))
+    joined = lookup_join(not_broadcast(rows), labels, "features")
+    labelled = materialize(joined.select(F.col("id").alias(key), "role", "cluster"))
     sizes = labelled.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    return small_lookup_join(labelled, sizes, "cluster").select(key, "role", "cluster", "cluster_size")
+    return small_lookup_join(not_broadcast(labelled), sizes, "cluster").select(key, "role", "cluster", "cluster_size")
 
 
 def _sparse_points(points: DataFrame, radius: float, min_points: int) -> DataFrame:
@@ -46,7 +48,7 @@ def _label_sparse(sparse: DataFrame, core: DataFrame) -> DataFrame:
     """The ``features`` of each sparse point with its ``role`` and ``cluster``."""
     return (
         sparse.select("features", F.explode("nearest.id").alias("id"))
-        .join(core.select("id", "cluster"), "id", "left")
+        .join(not_broadcast(core.select("id", "cluster")), "id", "left")
         .groupBy("features")
         .agg(
             F.when(F.count("cluster") > 0, "border").otherwise("noise").alias("role"),

@@ -17,7 +17,7 @@ from patronage.learning import kdtree
 from patronage.learning.components import connected_components, unite
 from patronage.learning.distances import MARGIN, lengths
 from patronage.learning.regions import Regions
-from patronage.operators.joins import lookup_join
+from patronage.operators.joins import lookup_join, not_broadcast
 from patronage.sources.workspace import materialize
 
 _CELLS_PER_LEAF = 128
@@ -50,9 +50,9 @@ def link_within(points: DataFrame, radius: float) -> DataFrame:
     edges, doubtful = links.where("sure").select("a", "b"), links.where("NOT sure").select("a", "b")
     if not doubtful.isEmpty():
         edges = edges.unionByName(_touching(doubtful, cells, members, radius))
-    rooted = cells.join(connected_components(edges), F.col("id") == F.col("node"), "left")
+    rooted = not_broadcast(cells).join(connected_components(edges), F.col("id") == F.col("node"), "left")
     clusters = rooted.select("cell", F.coalesce("root", "id").alias("cluster"))
-    return lookup_join(members, clusters, "cell").select("id", "features", "cluster")
+    return lookup_join(not_broadcast(members), clusters, "cell").select("id", "features", "cluster")
 
 
 def _cell_links(cells: DataFrame, radius: float) -> DataFrame:
@@ -113,11 +113,11 @@ def _touching(pairs: DataFrame, cells: DataFrame, members: DataFrame, radius: fl
     """
     box = F.struct("cell", "low", "high", "chunks")
     for end in "ab":
-        pairs = pairs.join(cells.select(F.col("id").alias(end), box.alias(f"{end}_box")), end)
+        pairs = pairs.join(not_broadcast(cells.select(F.col("id").alias(end), box.alias(f"{end}_box"))), end)
     pairs = materialize(pairs)
     involved = pairs.select(F.inline(F.array("a_box", "b_box"))).select("cell", "chunks").distinct()
     chunk = F.pmod(F.xxhash64("id"), "chunks").alias("chunk")
-    chunked = materialize(lookup_join(members, involved, "cell").select("cell", chunk, "features"))
+    chunked = materialize(lookup_join(not_broadcast(members), involved, "cell").select("cell", chunk, "features"))
 
     def facing(own: str, other: str) -> DataFrame:
         """The points of one end of each pair that can reach the other end, once for each chunk of that end."""
@@ -128,7 +128,7 @@ def _touching(pairs: DataFrame, cells: DataFrame, members: DataFrame, radius: fl
 
         return (
             pairs.select("*", own_box["cell"].alias("cell"), _each_chunk(own_box).alias("chunk"))
-            .join(chunked, ["cell", "chunk"])
+            .join(not_broadcast(chunked), ["cell", "chunk"])
             .where(norm(F.transform("features", gap)) <= radius * (1 + MARGIN))
             .select("a", "b", "features", "chunk", _each_chunk(other_box).alias("other_chunk"))
             .toDF("a", "b", f"{own}_point", f"{own}_chunk", f"{other}_chunk")

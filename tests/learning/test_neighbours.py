@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.learning import linkage, neighbours, regions
+from patronage.learning import density, linkage, neighbours, regions
 from patronage.learning.components import EDGES_AT_ONCE, connected_components
 from patronage.learning.density import NOISE, density_clusters
 from patronage.learning.neighbours import nearest_neighbours
 from patronage.learning.oversampling import ClassCounts
 from patronage.plans.churn.balancing import APPROXIMATE_RADIUS_SHARE
-from tests.support import all_distances, exact_density_clusters, points_table, rows, settings, table_of
+from patronage.sources.workspace import materialize
+from tests.support import all_distances, exact_density_clusters, plan_of, points_table, rows, settings, table_of
 
 
 @pytest.fixture(autouse=True)
@@ -101,6 +102,15 @@ def test_density_clusters_are_exact(spark, monkeypatch, matrix, radius, min_poin
     assert actual == exact_density_clusters(matrix, np.arange(len(matrix)), radius, min_points)
 
 
+def test_points_are_not_broadcast_on_a_guess_of_their_size(spark, monkeypatch):
+    plans, matrix = [], awkward_points(2, count=600)
+    for module in (density, linkage):
+        monkeypatch.setattr(module, "materialize", lambda table: plans.append(plan_of(table)) or materialize(table))
+    actual = rows(density_clusters(points_table(spark, matrix), "id", 0.2, 4))
+    assert actual == exact_density_clusters(matrix, np.arange(len(matrix)), 0.2, 4)
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_copies_count_as_neighbours(spark):
     labelled = density_clusters(points_table(spark, np.repeat([[0.0], [9.0]], [10, 9], axis=0)), "id")
     assert rows(labelled.drop("id").distinct()) == [("core", 0, 10), ("noise", NOISE, 9)]
