@@ -38,6 +38,24 @@ def test_only_counts_below_the_number_of_distinct_points_are_tried(spark):
     assert fit_centres(points, "id", 6).tolist() == [[0.0], [1.0], [5.0], [9.0]]
 
 
+def test_large_fits_take_turns_and_decode_their_points_once(spark, monkeypatch):
+    points, fit, steps = points_table(spark, planted([40, 30, 20], spread=3)[0]), kmeans.KMeans.fit, []
+    side_by_side = kmeans.fit_several(points, "id", [2, 3])
+
+    def watched_fit(estimator, vectors):
+        # MLlib keeps decoded points only for a table that it does not find cached.
+        assert not (vectors.storageLevel.useMemory or vectors.storageLevel.useDisk)
+        steps.append(("start", estimator.getK()))
+        model = fit(estimator, vectors)
+        steps.append(("end", estimator.getK()))
+        return model
+
+    monkeypatch.setattr(kmeans.KMeans, "fit", watched_fit)
+    monkeypatch.setattr(kmeans, "_MAX_ROWS_SIDE_BY_SIDE", 100, raising=False)
+    np.testing.assert_array_equal(np.vstack(kmeans.fit_several(points, "id", [2, 3])), np.vstack(side_by_side))
+    assert steps == [("start", 2), ("end", 2), ("start", 3), ("end", 3)]
+
+
 def test_the_smallest_count_wins_a_tie():
     assert best_candidate([Candidate(k, None, 0.0, 0.5) for k in (3, 2, 4)]).k == 2
 

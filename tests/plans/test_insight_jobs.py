@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 
 from patronage.learning.boosting import Boosting
 from patronage.operators.columns import MissingColumnsError
-from patronage.plans.insights import end_to_end, sql
+from patronage.plans.customers import KEY
+from patronage.plans.insights import end_to_end, spreadsheets, sql
 from patronage.plans.insights.briefings import NO_MODEL, executive_summaries, insight_prompts, run_executive_summaries
 from patronage.plans.insights.dashboard import run_dashboard_refresh
 from patronage.plans.insights.end_to_end import run_end_to_end
@@ -179,6 +180,18 @@ def test_spreadsheets_start_with_one_mark_and_lose_no_digit(spark, small_data):
     assert exact_auc(labelled.churn, probabilities[labelled.customer_id.map(str)]) > 0.9
 
 
+def test_numbers_become_cells_without_passing_through_text(spark):
+    schema = "customer_id bigint, score double, shap_explanation string"
+    cells = spreadsheets._cells("scores", spark.createDataFrame([(7, 1 / 3, "12"), (8, None, None)], schema), KEY)
+    assert rows(cells.drop("dataset")) == [
+        ("7", "score", 1 / 3, None),
+        ("7", "shap_explanation", None, "12"),
+        ("8", "score", None, None),
+        ("8", "shap_explanation", None, None),
+    ]
+    assert not re.search(r"cast\(score#\d+ as string\)", plan_of(cells))
+
+
 def test_a_stopped_run_resumes_with_the_stage_that_did_not_finish(spark, tiny_data, tmp_path, monkeypatch):
     inputs = table_path(tiny_data, "fact_transactions"), table_path(tiny_data, "fact_customers")
 
